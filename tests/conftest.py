@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from tests import awkward_shop
+from tests import awkward_shop, corner_shop
 from tests.support import write_source
 from tillhouse.session import build_session, session_settings
+from tillhouse.sources.dataset import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +66,11 @@ def awkward(tmp_path_factory, awkward_rows) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), awkward_rows)
 
 
+@pytest.fixture(scope="session")
+def corner(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("corner"), corner_shop.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"), {})
@@ -72,3 +79,25 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def stopped_at_commit(monkeypatch):
+    """A context in which a job dies just before, or just after, it publishes a given version."""
+
+    @contextmanager
+    def stopped(version: int, published: bool = False):
+        commit = Dataset.commit
+
+        def dying_commit(dataset: Dataset) -> None:
+            is_fatal = dataset.version + 1 == version
+            if published or not is_fatal:
+                commit(dataset)
+            if is_fatal:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Dataset, "commit", dying_commit)
+            yield
+
+    return stopped

@@ -55,10 +55,9 @@ def duck(source: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples, with instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _as_arrow(result).columns
     ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -73,9 +72,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], ordered
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, source: str, sql: str) -> None:
     """Same column names, types and rows as the SQL, in the same order if the SQL has one."""
-    actual, expected = result.toArrow(), duck(source, sql)
+    actual, expected = _as_arrow(result), duck(source, sql)
     assert _column_types(actual) == _column_types(expected)
     assert_rows(actual, rows_of(expected), ordered="\nORDER BY" in sql)
 
@@ -84,6 +83,10 @@ def assert_binomial(count: int, trials: int, chance: float) -> None:
     assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 5
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

@@ -7,6 +7,7 @@ a label and the row's key, so it is the same on any cluster and after any task r
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import accumulate
@@ -14,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import to_money
+from tillhouse.functions.money import from_cents
 
 DEFAULT_SEED = 20260614
 
@@ -43,9 +44,15 @@ def uniform_int(draw: Column, low: Column | int, high: Column | int) -> Column:
     return F.floor(draw * (high - low + 1)) + low
 
 
-def pick(draw: Column, values: Sequence) -> Column:
-    """One of the values, each equally likely."""
-    return F.get(F.lit(list(values)), uniform_int(draw, 0, len(values) - 1).cast("int"))
+def constant(values: Sequence, data_type: str = "array<string>") -> Column:
+    """A long list as one array literal; ``lit`` would hand it to Spark element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def pick(draw: Column, values: Column | Sequence[str]) -> Column:
+    """One element of an array or a word list, each equally likely; null if there is none."""
+    values = values if isinstance(values, Column) else constant(values)
+    return F.get(values, F.floor(draw * F.size(values)).cast("int"))
 
 
 def weighted_choice(draw: Column, weights: Sequence[float]) -> Column:
@@ -62,7 +69,7 @@ def mixture(draw: Column, share: float, usual: Column, otherwise: Column) -> Col
 
 def skewed_amount(first: Column, second: Column, lowest: float, span: float) -> Column:
     """A price that is more often low than high, from the product of two draws."""
-    return to_money(lowest + span * first * second)
+    return from_cents(F.floor(100 * (lowest + span * first * second) + 0.5))
 
 
 def uniform_instant(draw: Column, start: datetime, end: datetime) -> Column:

@@ -113,12 +113,14 @@ def town_name(draws: Draws) -> Column:
     return F.concat(pick(draws("town start"), _TOWN_STARTS), pick(draws("town end"), _TOWN_ENDS))
 
 
+def foreign_country(draws: Draws) -> Column:
+    return pick(draws("country"), _COUNTRIES)
+
+
 def location(draws: Draws) -> Column:
     """A struct of ``city`` and ``country``: mostly at home, else drawn apart from each other."""
     at_home = F.struct(home_city(draws).alias("city"), F.lit(HOME_COUNTRY).alias("country"))
-    abroad = F.struct(
-        town_name(draws).alias("city"), pick(draws("country"), _COUNTRIES).alias("country")
-    )
+    abroad = F.struct(town_name(draws).alias("city"), foreign_country(draws).alias("country"))
     return mixture(draws("at home"), HOME_SHARE, at_home, abroad)
 
 
@@ -139,6 +141,10 @@ def status_id(draws: Draws) -> Column:
     return weighted_choice(draws("status"), STATUS_SHARES)
 
 
+def line_count(draws: Draws) -> Column:
+    return uniform_int(draws("lines"), *LINES_PER_ORDER)
+
+
 def quantity(draws: Draws) -> Column:
     return uniform_int(draws("quantity"), *UNITS_PER_LINE).cast("int")
 

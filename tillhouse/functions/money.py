@@ -61,3 +61,8 @@ def percentage(part: Column, whole: Column) -> Column:
 def to_money(value: Column) -> Column:
     """Round a number to a storable two-place price."""
     return value.cast(MONEY)
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as a price. This is much cheaper than rounding a double."""
+    return to_money(cents.cast("decimal(12,0)") * F.lit(Decimal("0.01")))

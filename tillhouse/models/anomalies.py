@@ -1,15 +1,20 @@
 """Rank the orders that look least like the others, for review.
 
-What is normal is learned from medians and quantile ranges, which the mistakes being looked for
-cannot drag along. Each aspect of an order is scored by its distance from normal in robust
-standard deviations, on a logarithmic scale, and the order takes its worst aspect's score.
+The model is each aspect's empirical distribution. An order's surprise in an aspect is the negative
+logarithm of the share of orders that are at least as extreme, so prices, quantities and dates
+compare on one scale. Its score is the sum of its surprises; see Li et al., "ECOD" (2022).
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.draws import constant
 from tillhouse.functions.money import revenue
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.ordering import number_rows
@@ -19,62 +24,38 @@ from tillhouse.sources.workspace import stage
 
 # With fewer sales than this, a product's list price says more than its median price paid.
 _LEAST_SALES = 5
-# In a normal distribution, the 10th and 90th percentile lie this many deviations apart.
-_DECILE_RANGE = 2.563
-# Where nearly all values are the same, a tenth or two more or less should still be ordinary.
-_LEAST_DEVIATION = 0.25
+# Aspects are measured in logarithmic steps of about 5 percent. Even the widest range of amounts
+# spans only a few thousand of them, which bounds the histograms that are fetched.
+_STEPS_PER_LOG = 20
+_SHOWN = ["order_id", "customer_id", "order_date", "lines_count", "order_total"]
 
 
 def unusual_orders(
-    spark: SparkSession, source: str, target: str | None = None, threshold: float = 4.0
+    spark: SparkSession, source: str, target: str | None = None, rarity: float = 0.005
 ) -> DataFrame:
-    """Store the orders that score above ``threshold``, most unusual first, with the ``reason``.
+    """Store the unusual orders, most unusual first, each with its ``score`` and main ``reason``.
 
-    The aspects are a line's ``price`` against the product's usual one, a line's ``quantity``,
-    the order's number of ``lines``, its ``value``, and its lying ``before_signup``.
+    An order is unusual if, in some aspect, at most the share ``rarity`` of all orders is as
+    extreme as it is.
     """
-    shop = Shop(spark, source)
-    lines = shop.lines.join(stage(_usual_prices(shop)), "product_id")
-    price, quantity = _scores(
-        lines, _signed_log("unit_price") - _signed_log("usual_price"), _signed_log("quantity")
-    )
-    baskets = lines.groupBy("order_id").agg(
-        F.count("*").alias("lines_count"),
-        revenue().alias("order_total"),
-        F.max(price).alias("price"),
-        F.max(quantity).alias("quantity"),
-    )
-    signups = shop.customers.select("customer_id", utc_day("created_at").alias("signup_date"))
-    orders = stage(
-        shop.orders.join(baskets, "order_id", "left")
-        .fillna(0, baskets.columns[1:])
-        .join(signups, "customer_id", "left")
+    orders = stage(_aspects(Shop(spark, source)))
+    surprises = _surprises(orders, [column for column in orders.columns if column not in _SHOWN])
+    reasons = (
+        F.struct(F.col(name).alias("surprise"), F.lit(name).alias("reason")) for name in surprises
     )
-
-    weeks_early = F.greatest(F.datediff("signup_date", "order_date") / 7, F.lit(0.0))
-    size, value, early = _scores(
-        orders, _signed_log("lines_count"), _signed_log("order_total"), F.log1p(weeks_early)
-    )
-    aspects = {
-        "price": F.col("price"),
-        "quantity": F.col("quantity"),
-        "lines": size,
-        "value": value,
-        "before_signup": early,
-    }
-    worst = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in aspects.items())
+    flagged = (
+        orders.withColumns(surprises)
+        .withColumn("worst", F.greatest(*reasons))
+        .where(F.col("worst.surprise") >= -math.log10(rarity))
+        .select(*_SHOWN, sum(map(F.col, surprises)).alias("score"), "worst.reason")
     )
-    shown = ["order_id", "customer_id", "order_date", "lines_count", "order_total"]
-    flagged = orders.withColumn("worst", worst).select(*shown, "worst.*")
-    flagged = flagged.where(F.col("score") > threshold)
     ranked = number_rows(flagged, [F.desc("score"), "order_id"], "place")
     return publish(ranked.select("place", *flagged.columns), "unusual_orders", target)
 
 
-def _signed_log(column: str) -> Column:
+def _log(column: Column | str) -> Column:
     """Like a logarithm for large values, but defined for zero and negative ones too."""
-    return F.asinh(F.col(column).cast("double"))
+    return F.asinh(column)
 
 
 def _usual_prices(shop: Shop) -> DataFrame:
@@ -86,11 +67,53 @@ def _usual_prices(shop: Shop) -> DataFrame:
     )
 
 
-def _scores(rows: DataFrame, *measures: Column) -> list[Column]:
-    """For each measure, an expression for its distance from what is normal among ``rows``."""
-    marks = rows.agg(*(F.percentile_approx(value, [0.1, 0.5, 0.9], 1_000) for value in measures))
-    scores = []
-    for value, quantiles in zip(measures, marks.first()):
-        low, middle, high = quantiles or (0.0, 0.0, 0.0)
-        scores.append(F.abs(value - middle) / max((high - low) / _DECILE_RANGE, _LEAST_DEVIATION))
-    return scores
+def _aspects(shop: Shop) -> DataFrame:
+    """Per order, each aspect as a whole number of steps; the higher, the more extreme."""
+    markup = _log("unit_price") - _log("usual_price")
+    baskets = (
+        shop.lines.join(stage(_usual_prices(shop)), "product_id")
+        .withColumn("markup", markup)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines_count"),
+            revenue().alias("order_total"),
+            F.max("markup").alias("dearest"),
+            F.min("markup").alias("cheapest"),
+            F.max("quantity").alias("most"),
+            F.min("quantity").alias("fewest"),
+        )
+    )
+    days_early = F.greatest(F.datediff(utc_day("created_at"), "order_date"), F.lit(0))
+    aspects = {
+        "high_price": F.col("dearest"),
+        "low_price": -F.col("cheapest"),
+        "high_quantity": _log("most"),
+        "low_quantity": -_log("fewest"),
+        "many_lines": _log("lines_count"),
+        "high_value": _log("order_total"),
+        "before_signup": _log(days_early),
+    }
+    steps = (F.floor(value * _STEPS_PER_LOG + 0.5).alias(name) for name, value in aspects.items())
+    return (
+        shop.orders.join(baskets, "order_id", "left")
+        .fillna(0, baskets.columns[1:])
+        .join(shop.customers, "customer_id", "left")
+        .select(*_SHOWN, *steps)
+    )
+
+
+def _surprises(orders: DataFrame, aspects: list[str]) -> dict[str, Column]:
+    """Learn each aspect's histogram, and turn it into an expression for an order's surprise."""
+    histograms: dict[str, dict[int, int]] = defaultdict(dict)
+    counts = orders.unpivot([], aspects, "aspect", "step").groupBy("aspect", "step").count()
+    for aspect, step, count in counts.collect():
+        histograms[aspect][step] = count
+
+    surprises = {}
+    for aspect in aspects:
+        histogram = histograms[aspect] or {0: 1}
+        top, everything = max(histogram), sum(histogram.values())
+        as_extreme = accumulate(histogram.get(step, 0) for step in range(top, min(histogram) - 1, -1))
+        table = constant([math.log10(everything / count) for count in as_extreme], "array<double>")
+        surprises[aspect] = F.get(table, (top - F.col(aspect)).cast("int"))
+    return surprises

@@ -15,24 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import invented
-from tillhouse.functions.draws import DEFAULT_SEED, Draws, mixture
-from tillhouse.functions.money import or_zero, to_money
-from tillhouse.models.shop_profile import (
-    ShopProfile,
-    constant,
-    learn_profile,
-    same_category_rate,
-    situation,
-)
+from tillhouse.functions.draws import DEFAULT_SEED, Draws, constant, mixture, pick
+from tillhouse.functions.money import from_cents, or_zero
+from tillhouse.models.shop_profile import ShopProfile, learn_profile, same_category_rate, situation
 from tillhouse.operators import sales, synthetic
 from tillhouse.operators.constraints import require_no_orphans
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordering import number_rows
-from tillhouse.schema import CANCELLED, HOME_COUNTRY, MONEY
+from tillhouse.schema import CANCELLED, HOME_COUNTRY
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
 
 _NUMBERS, _NUMBER_LISTS = "array<double>", "array<array<double>>"
+_HIGHEST_CENTS = 10**12 - 1
 
 
 def gen_lookalike_dataset(
@@ -79,13 +74,8 @@ def write_lookalike(dataset: Dataset, profile: ShopProfile, scale: float, seed:
     dataset.commit()
 
 
-def _one_of(values: Column, draw: Column) -> Column:
-    """An element of an array, each equally likely; null if it is empty."""
-    return F.get(values, F.floor(draw * F.size(values)).cast("int"))
-
-
 def _learned(marks: list[float], draw: Column, otherwise: float = 0.0) -> Column:
-    return F.coalesce(_one_of(constant(marks, _NUMBERS), draw), F.lit(otherwise))
+    return F.coalesce(pick(draw, constant(marks, _NUMBERS)), F.lit(otherwise))
 
 
 def _between(marks: Column, draw: Column) -> Column:
@@ -102,13 +92,13 @@ def _for_category(values: list, data_type: str) -> Column:
 
 def _people(spark: SparkSession, profile: ShopProfile, count: int, seed: int) -> DataFrame:
     draws = Draws(seed, "customers", "id")
-    place = _one_of(constant(profile.places, "array<array<string>>"), draws("place"))
+    place = pick(draws("place"), constant(profile.places, "array<array<string>>"))
     return synthetic.id_range(spark, count).select(
         "id",
         invented.person_name(draws).alias("name"),
         invented.email_address(draws, F.col("id")).alias("email"),
         F.coalesce(place[1], invented.town_name(draws)).alias("city"),
-        F.coalesce(place[0], F.lit(HOME_COUNTRY)).alias("country"),
+        F.coalesce(place[0], invented.foreign_country(draws)).alias("country"),
         _learned(profile.orders_per_customer, draws("orders")).alias("orders"),
     )
 
@@ -124,15 +114,27 @@ def _customers(people: DataFrame, orders: DataFrame, profile: ShopProfile, seed:
     return people.join(firsts, "id", "left").withColumn("created_at", created_at)
 
 
+def _ids_before(stock: list[int]) -> Column:
+    """Each category takes a run of product ids, its best seller first."""
+    return _for_category([0, *accumulate(stock)], "array<bigint>")
+
+
+def _scaled_price(price: Column, factor: Column) -> Column:
+    cents = F.floor(100 * price.cast("double") * factor + 0.5)
+    return from_cents(F.greatest(F.least(cents, F.lit(_HIGHEST_CENTS)), F.lit(-_HIGHEST_CENTS)))
+
+
 def _products(spark: SparkSession, profile: ShopProfile, stock: list[int], seed: int) -> DataFrame:
-    """Each category takes a run of ids, its best seller first."""
+    """A product costs about as much as the real ones that sell about as well."""
     draws = Draws(seed, "products", "id")
     category_id = sum(((F.col("id") > last).cast("long") for last in accumulate(stock)), F.lit(1))
-    price = _between(_for_category(profile.prices_by_category, _NUMBER_LISTS), draws("price"))
+    standing = (F.col("id") - _ids_before(stock) - 0.5) / _for_category(stock, "array<bigint>")
+    like = pick(standing, _for_category(profile.prices_by_category, _NUMBER_LISTS))
     return (
         synthetic.id_range(spark, sum(stock))
         .withColumn("category_id", category_id.cast("long"))
-        .withColumns({"name": invented.product_name(draws), "price": to_money(price)})
+        .withColumn("name", invented.product_name(draws))
+        .withColumn("price", _scaled_price(like, 0.9 + 0.2 * draws("price")))
     )
 
 
@@ -140,7 +142,7 @@ def _orders(people: DataFrame, profile: ShopProfile, seed: int) -> DataFrame:
     draws = Draws(seed, "orders", "customer_id", "line_no")
     day = F.round(_between(constant(profile.order_days, _NUMBERS), draws("day")))
     statuses = constant(profile.status_by_situation, "array<array<bigint>>")
-    status_id = _one_of(F.get(statuses, situation(profile.last_day)), draws("status"))
+    status_id = pick(draws("status"), F.get(statuses, situation(profile.last_day)))
     placed = (
         synthetic.fan_out(people.withColumnRenamed("id", "customer_id"), F.col("orders"))
         .withColumn("day", F.coalesce(day, F.lit(profile.last_day)).cast("int"))
@@ -157,19 +159,19 @@ def _lines(dataset: Dataset, profile: ShopProfile, stock: list[int], seed: int)
     slots = synthetic.fan_out(orders, _learned(sizes, Draws(seed, "orders", "order_id")("lines")))
 
     categories = constant(profile.line_categories, "array<int>")
-    favourite = _one_of(categories, Draws(seed, "customers", "customer_id")("favourite"))
-    category_id = mixture(draws("loyal"), profile.loyalty, favourite, _one_of(categories, draws("any")))
-    standing = _between(_for_category(profile.popularity_by_category, _NUMBER_LISTS), draws("product"))
-    ids_before = _for_category([0, *accumulate(stock)], "array<bigint>")
-    product_id = ids_before + 1 + F.floor(or_zero(standing) * _for_category(stock, "array<bigint>"))
-    unit_price = F.col("price") * _learned(profile.price_ratios, draws("price"), otherwise=1.0)
+    favourite = Draws(seed, "customers", "customer_id")("favourite")
+    category_id = pick(mixture(draws("loyal"), profile.loyalty, favourite, draws("any")), categories)
+    popularity = _for_category(profile.popularity_by_category, _NUMBER_LISTS)
+    standing = or_zero(_between(popularity, draws("product")))
+    product_id = _ids_before(stock) + 1 + F.floor(standing * _for_category(stock, "array<bigint>"))
+    price_ratio = _learned(profile.price_ratios, draws("price"), otherwise=1.0)
     return (
         number_rows(slots, ["order_id", "line_no"], "id")
         .withColumn("category_id", category_id)
         .withColumn("product_id", product_id)
-        .join(dataset["products"].select(F.col("id").alias("product_id"), "price"), "product_id")
+        .join(dataset["products"].select(F.col("id").alias("product_id"), "price"), "product_id", "left")
         .withColumn("quantity", _learned(profile.quantities, draws("quantity"), 1.0).cast("int"))
-        .withColumn("unit_price", F.coalesce(unit_price.try_cast(MONEY), "price"))
+        .withColumn("unit_price", _scaled_price(F.col("price"), price_ratio))
     )
 
 

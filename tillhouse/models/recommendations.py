@@ -120,14 +120,11 @@ def _free_ranks(buyers: DataFrame, owned: DataFrame, rankings: DataFrame, count:
         .groupBy("customer_id", page_of(F.col("rank")).alias("page"))
         .agg(F.bit_or(bit_of(F.col("rank"))).alias("taken"))
     )
-    first = F.col("page") * _PAGE + 1
-    free = F.filter(
-        F.sequence(first, first + _PAGE - 1),
-        lambda rank: or_zero("taken").bitwiseAND(bit_of(rank)) == 0,
-    )
-    pages = F.sequence(F.lit(0), page_of(F.col("products") + count))
+    first, deepest = F.col("page") * _PAGE + 1, F.col("products") + count
     return (
-        buyers.withColumn("page", F.explode(pages))
+        buyers.withColumn("page", F.explode(F.sequence(F.lit(0), page_of(deepest))))
         .join(taken, ["customer_id", "page"], "left")
-        .select("customer_id", "taste", F.explode(F.slice(free, 1, count)).alias("rank"))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _PAGE - 1, deepest))))
+        .where(or_zero("taken").bitwiseAND(bit_of(F.col("rank"))) == 0)
+        .select("customer_id", "taste", "rank")
     )

@@ -8,7 +8,6 @@ not differential privacy.
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_right
 from dataclasses import dataclass
@@ -17,9 +16,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.draws import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_day
 from tillhouse.operators import sales
+from tillhouse.operators.frames import join_summary
 from tillhouse.operators.ordering import row_number, with_ordered
 from tillhouse.schema import HOME_COUNTRY
 from tillhouse.session import run_together
@@ -28,6 +29,7 @@ from tillhouse.sources.workspace import stage
 
 # A distribution is kept as this many equally likely values, whatever the size of the shop.
 _SLOTS = 2_000
+_SLOTS_PER_CATEGORY = 200
 # Orders this young have not run their course, so their statuses are learned apart.
 _RECENT_DAYS = 14
 _SITUATIONS = 4
@@ -42,6 +44,7 @@ class ShopProfile:
     customers: int
     last_day: int
     places: list[list[str | None]]
+    """Country and city; either is None where it is too rare to name."""
     signup_days: list[float]
     days_to_first_order: list[float]
     orders_per_customer: list[float]
@@ -55,15 +58,11 @@ class ShopProfile:
     """The share of lines that come from the buyer's favourite category rather than any."""
     products_by_category: list[int]
     prices_by_category: list[list[float]]
+    """Prices at even steps through a category, from its best seller to its worst."""
     popularity_by_category: list[list[float]]
     """Where a line's product stands in its category, from 0 (best seller) to 1."""
 
 
-def constant(values: list, data_type: str) -> Column:
-    """A long list as one literal; ``lit`` would hand it to Spark element by element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 def situation(last_day: int) -> Column:
     """What an order's status depends on: whether it is recent, and whether it goes abroad."""
     recent = F.unix_date("order_date") > last_day - _RECENT_DAYS
@@ -108,7 +107,8 @@ def _customer_traits(shop: Shop, min_group: int) -> dict:
         .count()
         .groupBy("country", F.when(common, F.col("city")).alias("town"))
         .agg(F.sum("count").alias("count"))
-        .where(common)
+        .groupBy(F.when(common, F.col("country")).alias("country"), "town")
+        .agg(F.sum("count").alias("count"))
         .orderBy(F.desc("count"), "country", "town")
         .limit(_SLOTS)
     )
@@ -166,25 +166,36 @@ def _product_traits(shop: Shop, category_ids: list[int]) -> dict:
         .join(shop.lines.groupBy("product_id").count(), "product_id", "left")
         .select("product_id", "category_id", "price", or_zero("count").alias("sales"))
     )
-    ranked = with_ordered(products, [F.desc("sales"), "product_id"], ["category_id"], rank=row_number())
-    ranks = shop.lines.join(stage(ranked), "product_id").groupBy("category_id").agg(_marks("rank"))
-    found = products.groupBy("category_id").agg(F.count("*"), _marks("price"))
-    found = {key: traits for key, *traits in found.join(ranks, "category_id", "left").collect()}
+    by_sales = [F.desc("sales"), "product_id"]
+    sizes = products.groupBy("category_id").agg(F.count("*").alias("size"))
+    ranked = with_ordered(products, by_sales, ["category_id"], rank=row_number())
+    standing = (F.col("rank") - 0.5) / F.col("size")
+    ranked = stage(join_summary(ranked, sizes, "category_id").withColumn("standing", standing))
+
+    prices = (
+        ranked.groupBy("category_id", "size", F.floor(_SLOTS_PER_CATEGORY * F.col("standing")))
+        .agg(F.min(F.struct("rank", F.col("price").cast("double").alias("price"))).alias("leader"))
+        .groupBy("category_id", "size")
+        .agg(F.sort_array(F.collect_list("leader"))["price"])
+    )
+    standings = (
+        shop.lines.join(ranked, "product_id")
+        .groupBy("category_id")
+        .agg(_marks(F.col("standing"), _SLOTS_PER_CATEGORY))
+    )
+    found = {key: rest for key, *rest in prices.join(standings, "category_id", "left").collect()}
     traits = [found.get(key, (0, [], [])) for key in category_ids]
     return {
-        "products_by_category": [count for count, _, _ in traits],
+        "products_by_category": [size for size, _, _ in traits],
         "prices_by_category": [prices for _, prices, _ in traits],
-        "popularity_by_category": [
-            [(rank - 0.5) / count for rank in sold or []] for count, _, sold in traits
-        ],
+        "popularity_by_category": [marks or [] for _, _, marks in traits],
     }
 
 
-def _marks(value: Column | str) -> Column:
+def _marks(value: Column, slots: int = _SLOTS) -> Column:
     """Aggregate: the value at the middle of each slot of a sorted column."""
-    value = F.col(value) if isinstance(value, str) else value
-    middles = constant([(slot + 0.5) / _SLOTS for slot in range(_SLOTS)], "array<double>")
-    return F.percentile_approx(value.cast("double"), middles, 5 * _SLOTS)
+    middles = constant([(slot + 0.5) / slots for slot in range(slots)], "array<double>")
+    return F.percentile_approx(value.cast("double"), middles, 5 * slots)
 
 
 def _quantiles(rows: DataFrame, min_group: int, **values: Column) -> dict[str, list[float]]:

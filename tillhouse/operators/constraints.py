@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import any_null, join_summary, union_all
-from tillhouse.schema import SHOP_TABLES, Table
-
-
-class Tables(Protocol):
-    """Anything that hands out tables by name: a shop, a dataset or a plain dictionary."""
-
-    def __getitem__(self, name: str, /) -> DataFrame: ...
+from tillhouse.schema import SHOP_TABLES, Table, Tables
 
 
 class IntegrityError(ValueError):
@@ -111,8 +104,9 @@ def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 def reasons(conditions: dict[str, Column]) -> Column:
     """An array with the names of the conditions that hold, in the order given."""
-    named = (F.when(condition, name) for name, condition in conditions.items())
-    return F.array_compact(F.array(*named))
+    none = F.array().cast("array<string>")
+    named = (F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions.items())
+    return F.concat(none, *named)
 
 
 def with_violations(offered: DataFrame, table: Table, tables: Tables) -> DataFrame:

@@ -97,16 +97,16 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... without gaps, using one shuffle."""
-    blocks = _sorted_blocks(rows, order_by)
-    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
-    earlier = or_zero(F.sum("size").over(_up_to(Window.orderBy(_BLOCK), -1)))
-    # One row per block, which bounds both this window and the broadcast.
-    shifts = sizes.select(_BLOCK, (earlier - F.col("start") + 1).alias("_shift"))
-    return (
-        blocks.join(F.broadcast(shifts), _BLOCK)
-        .withColumn(name, F.col(_POSITION) + F.col("_shift") + after)
-        .drop(_BLOCK, _POSITION, "_shift")
-    )
+    return _number_blocks(_sorted_blocks(rows, order_by), name, after)
+
+
+def number_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows 1, 2, ... in the order in which they lie, without a shuffle.
+
+    The rows are evaluated twice and must come out the same way each time, as they do when they
+    derive from ``spark.range`` without a shuffle.
+    """
+    return _number_blocks(_as_blocks(rows), name, after=0)
 
 
 def with_tiles(rows: DataFrame, tiles: int, **measures: Column) -> DataFrame:
@@ -129,11 +129,25 @@ def with_tiles(rows: DataFrame, tiles: int, **measures: Column) -> DataFrame:
     return rows.withColumns(scores)
 
 
+def _as_blocks(rows: DataFrame) -> DataFrame:
+    position = F.monotonically_increasing_id()
+    return rows.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: position})
+
+
 def _sorted_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    placed = rows.orderBy(*order_by).withColumns(
-        {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return stage(_as_blocks(rows.orderBy(*order_by)))
+
+
+def _number_blocks(blocks: DataFrame, name: str, after: int) -> DataFrame:
+    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
+    earlier = or_zero(F.sum("size").over(_up_to(Window.orderBy(_BLOCK), -1)))
+    # One row per block, which bounds both this window and the broadcast.
+    shifts = sizes.select(_BLOCK, (earlier - F.col("start") + 1).alias("_shift"))
+    return (
+        blocks.join(F.broadcast(shifts), _BLOCK)
+        .withColumn(name, F.col(_POSITION) + F.col("_shift") + after)
+        .drop(_BLOCK, _POSITION, "_shift")
     )
-    return stage(placed)
 
 
 def _neighbour(column: str, edge: Column, shift: Callable[[Column | str], Column]) -> Scan:

@@ -12,7 +12,10 @@ from tillhouse.functions import invented
 from tillhouse.functions.draws import Draws, uniform_int
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import literal_frame
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_in_place, number_rows
+
+# Rows to refer to: a frame with the column ``id``, or ids that are known to have no gaps.
+Parents = DataFrame | range
 
 _LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 5_000_000
@@ -36,19 +39,18 @@ def fan_out(parents: DataFrame, children: Column) -> DataFrame:
     return parents.withColumn("line_no", F.explode(line_numbers))
 
 
-def draw_parent(rows: DataFrame, parents: DataFrame, draw: Column, foreign_key: str) -> DataFrame:
+def draw_parent(rows: DataFrame, parents: Parents, draw: Column, foreign_key: str) -> DataFrame:
     """Give each row a parent, all equally likely: its id as ``foreign_key``, and its other columns.
 
-    Ids without gaps are drawn directly. Otherwise the parents are numbered and a number is drawn.
+    From a range, the id is drawn directly. A table's ids may have gaps, so its rows are numbered
+    and a number is drawn.
     """
-    count, lowest, highest = parents.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    parents = parents.withColumnRenamed("id", foreign_key)
+    count = len(parents) if isinstance(parents, range) else parents.count()
     if count == 0 and not rows.isEmpty():
         raise ValueError(f"there are no rows to draw {foreign_key} from")
-    if count and highest - lowest + 1 == count:
-        rows = rows.withColumn(foreign_key, uniform_int(draw, lowest, highest))
-        return rows.join(parents, foreign_key) if len(parents.columns) > 1 else rows
-    numbered = number_rows(parents, [foreign_key], "_drawn")
+    if isinstance(parents, range):
+        return rows.withColumn(foreign_key, uniform_int(draw, parents.start, parents.stop - 1))
+    numbered = number_rows(parents.withColumnRenamed("id", foreign_key), [foreign_key], "_drawn")
     rows = rows.withColumn("_drawn", uniform_int(draw, 1, count))
     return rows.join(numbered, "_drawn").drop("_drawn")
 
@@ -66,10 +68,9 @@ def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
     )
 
 
-def products(categories: DataFrame, count: int, seed: int) -> DataFrame:
+def products(spark: SparkSession, categories: Parents, count: int, seed: int) -> DataFrame:
     draws = Draws(seed, "products", "id")
-    ids = id_range(categories.sparkSession, count)
-    return draw_parent(ids, categories.select("id"), draws("category"), "category_id").select(
+    return draw_parent(id_range(spark, count), categories, draws("category"), "category_id").select(
         "id",
         invented.product_name(draws).alias("name"),
         "category_id",
@@ -77,10 +78,9 @@ def products(categories: DataFrame, count: int, seed: int) -> DataFrame:
     )
 
 
-def orders(buyers: DataFrame, count: int, seed: int) -> DataFrame:
+def orders(spark: SparkSession, buyers: Parents, count: int, seed: int) -> DataFrame:
     draws = Draws(seed, "orders", "id")
-    ids = id_range(buyers.sparkSession, count)
-    return draw_parent(ids, buyers.select("id"), draws("customer"), "customer_id").select(
+    return draw_parent(id_range(spark, count), buyers, draws("customer"), "customer_id").select(
         "id",
         "customer_id",
         invented.status_id(draws).alias("status_id"),
@@ -88,24 +88,36 @@ def orders(buyers: DataFrame, count: int, seed: int) -> DataFrame:
     )
 
 
-def line_slots(
-    placed: DataFrame, seed: int, lines_per_order: tuple[int, int] = invented.LINES_PER_ORDER
-) -> DataFrame:
+def line_slots(placed: DataFrame, seed: int) -> DataFrame:
     """``order_id`` and ``line_no`` of each line that the ``placed`` orders are to get."""
-    size = uniform_int(Draws(seed, "orders", "order_id")("lines"), *lines_per_order)
+    size = invented.line_count(Draws(seed, "orders", "order_id"))
     return fan_out(placed.select(F.col("id").alias("order_id")), size)
 
 
-def order_items(
-    placed: DataFrame,
-    catalogue: DataFrame,
-    seed: int,
-    lines_per_order: tuple[int, int] = invented.LINES_PER_ORDER,
-) -> DataFrame:
-    """Lines for every order, numbered in order of their orders and priced from the catalogue."""
-    draws = Draws(seed, "order_items", "order_id", "line_no")
-    slots = number_rows(line_slots(placed, seed, lines_per_order), ["order_id", "line_no"], "id")
+def order_items(placed: DataFrame, catalogue: DataFrame, seed: int) -> DataFrame:
+    """Lines for any orders, numbered in order of their orders and priced from any catalogue."""
+    draws = _line_draws(seed)
+    slots = number_rows(line_slots(placed, seed), ["order_id", "line_no"], "id")
     prices = catalogue.select("id", F.col("price").alias("unit_price"))
-    return draw_parent(slots, prices, draws("product"), "product_id").select(
-        "id", "order_id", "product_id", invented.quantity(draws).alias("quantity"), "unit_price"
-    )
+    return _finished(draw_parent(slots, prices, draws("product"), "product_id"), draws)
+
+
+def own_order_items(spark: SparkSession, orders: int, products: int, seed: int) -> DataFrame:
+    """What :func:`order_items` gives for this module's own orders and products, with no shuffle.
+
+    Those orders are made in id order, and a product's price can be drawn again from its id.
+    """
+    draws = _line_draws(seed)
+    slots = number_in_place(line_slots(id_range(spark, orders), seed), "id")
+    lines = draw_parent(slots, range(1, products + 1), draws("product"), "product_id")
+    price = invented.list_price(Draws(seed, "products", "product_id"))
+    return _finished(lines.withColumn("unit_price", price), draws)
+
+
+def _line_draws(seed: int) -> Draws:
+    return Draws(seed, "order_items", "order_id", "line_no")
+
+
+def _finished(lines: DataFrame, draws: Draws) -> DataFrame:
+    quantity = invented.quantity(draws).alias("quantity")
+    return lines.select("id", "order_id", "product_id", quantity, "unit_price")

@@ -49,6 +49,7 @@ def approx_rolling_buyers(spark: SparkSession, source: str) -> DataFrame:
             F.count("customer_id").alias("orders"),
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
         )
+        .withColumn("day_no", F.datediff("sales_date", orders.agg(F.min("sales_date")).scalar()))
     )
     # This window has one number per calendar day.
     orders_30d = F.sum("orders").over(Window.orderBy("sales_date").rowsBetween(-29, 0))
@@ -115,10 +116,11 @@ def approx_category_overlap(spark: SparkSession, source: str) -> DataFrame:
 def _rolling_distinct(daily: DataFrame, days: int, name: str) -> DataFrame:
     """The estimated size of the union of each day's ``sketch`` with the ``days - 1`` before it.
 
-    Time is cut into blocks as long as the window, so every window is the end of one block plus
-    the start of the next. Two running unions per block then replace ``days`` unions per day.
+    From the first day on, time is cut into blocks as long as the window, so every window is the
+    end of one block plus the start of the next. Two running unions per block then replace
+    ``days`` unions per day.
     """
-    block = Window.partitionBy(F.floor(F.unix_date("sales_date") / days))
+    block = Window.partitionBy(F.floor(F.col("day_no") / days))
     since_start = F.hll_union_agg("sketch").over(block.orderBy("sales_date"))
     until_end = F.hll_union_agg("sketch").over(block.orderBy(F.desc("sales_date")))
     late_parts = daily.select("sales_date", since_start.alias("late"))

@@ -34,27 +34,23 @@ def rebuild_dataset(
     job, and the earlier dataset stays in place until all of that has succeeded. Rows and time
     per table are logged. Returns each stored table's row count and id range.
     """
-    dataset = Dataset.replacing(spark, target)
-    dataset.replace_all(
-        {
-            "categories": synthetic.lookup(spark, _category_names(spark, source)),
-            "order_statuses": synthetic.lookup(spark, STATUSES),
-            "customers": synthetic.customers(spark, customers, seed),
-        }
-    )
-    run_together(
-        spark,
-        lambda: dataset.replace("products", synthetic.products(dataset["categories"], products, seed)),
-        lambda: dataset.replace("orders", synthetic.orders(dataset["customers"], orders, seed)),
-    )
-    dataset.replace("order_items", synthetic.order_items(dataset["orders"], dataset["products"], seed))
+    dataset, categories = Dataset.replacing(spark, target), _category_names(spark, source)
+    tables = {
+        "categories": synthetic.lookup(spark, categories),
+        "order_statuses": synthetic.lookup(spark, STATUSES),
+        "customers": synthetic.customers(spark, customers, seed),
+        "products": synthetic.products(spark, range(1, len(categories) + 1), products, seed),
+        "orders": synthetic.orders(spark, range(1, customers + 1), orders, seed),
+        "order_items": synthetic.own_order_items(spark, orders, products, seed),
+    }
+    dataset.load(tables)
 
     loaded = {name: dataset[name] for name in SHOP}
     statistics = stack({name: estimated_statistics(rows) for name, rows in loaded.items()})
     orphans, *_ = run_together(
         spark,
         lambda: require_no_orphans(loaded),
-        lambda: organise(loaded, dataset),
+        lambda: organise(loaded, dataset, in_order=["order_items"]),
         lambda: dataset.replace("estimated_statistics", statistics),
     )
     dataset.notes.update(ready=True, seed=seed)
@@ -84,7 +80,8 @@ def gen_products(
 ) -> DataFrame:
     """Generate a catalogue with right-skewed prices over the source's categories."""
     shop = Shop(spark, source)
-    return synthetic.products(shop["categories"], _size(shop, "products", count), seed)
+    categories = shop["categories"].select("id")
+    return synthetic.products(spark, categories, _size(shop, "products", count), seed)
 
 
 def gen_orders(
@@ -92,7 +89,8 @@ def gen_orders(
 ) -> DataFrame:
     """Generate orders for the source's customers, with weighted statuses and uniform dates."""
     shop = Shop(spark, source)
-    return synthetic.orders(shop["customers"], _size(shop, "orders", count), seed)
+    buyers = shop["customers"].select("id")
+    return synthetic.orders(spark, buyers, _size(shop, "orders", count), seed)
 
 
 def gen_order_items(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:

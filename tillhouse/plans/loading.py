@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.functions.money import id_sum, or_zero
 from tillhouse.operators.constraints import mark_matches, orphan_counts, reasons, require_no_orphans
-from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.operators.frames import any_of, literal_frame, stack
 from tillhouse.schema import SHOP, SHOP_TABLES, Table, load_waves
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
@@ -75,8 +75,7 @@ def bulk_load(spark: SparkSession, source: str, target: str | None = None) -> Da
     """
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
     shop.require_declared_schemas()
-    for wave in load_waves():
-        dataset.replace_all({table.name: shop[table.name] for table in wave})
+    dataset.load(shop)
     orphans = orphan_counts(dataset)
     dataset.notes["ready"] = not any(orphans.values())
     dataset.commit()
@@ -200,8 +199,8 @@ def _unloadable(table: Table, shop: Shop, dataset: Dataset) -> DataFrame:
         if _quarantine(key.parent) in dataset:
             rows = mark_matches(rows, key.column, dataset[_quarantine(key.parent)].select("id"), held)
             set_aside[key.column] = F.col(held)
-    reason = F.when(F.size(reasons(absent)) > 0, "orphan").otherwise("dependent")
+    reason = F.when(any_of(absent.values()), "orphan").otherwise("dependent")
     broken_keys = F.concat(reasons(absent), reasons(set_aside))
-    return rows.where(F.size(broken_keys) > 0).select(
+    return rows.where(any_of([*absent.values(), *set_aside.values()])).select(
         *table.columns, reason.alias("reason"), broken_keys.alias("broken_keys")
     )

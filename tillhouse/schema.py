@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from graphlib import TopologicalSorter
+from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -96,6 +98,12 @@ class Table:
         )
 
 
+class Tables(Protocol):
+    """Anything that hands out tables' rows by name: a shop, a dataset or a plain dictionary."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 def _required(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind, nullable=False) for name, kind in columns.items()])
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import all_of, join_summary, latest, literal_frame
-from tillhouse.schema import SHOP, Table
+from tillhouse.schema import SHOP, Table, Tables, load_waves
 from tillhouse.session import map_together
-from tillhouse.sources.files import Files, Manifests, join_path
+from tillhouse.sources.files import Files, Manifests, join_path, writer
 from tillhouse.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -124,6 +124,11 @@ class Dataset:
         """Replace several independent tables at once."""
         map_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def load(self, tables: Tables) -> None:
+        """Replace the six shop tables, parents before their children."""
+        for wave in load_waves():
+            self.replace_all({table.name: tables[table.name] for table in wave})
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if need be."""
         self.ensure(name, rows.schema)
@@ -223,7 +228,7 @@ class Dataset:
         if table.rules:
             measures.append(F.max("id").alias("last_id"))
         seen, started = Observation(), time.perf_counter()
-        rows.observe(seen, *measures).write.parquet(join_path(self.root, folder))
+        writer(rows.observe(seen, *measures)).parquet(join_path(self.root, folder))
         written, seconds = seen.get, time.perf_counter() - started
         table.seconds += seconds
         self.reserve_ids(name, written.get("last_id"))

@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tillhouse.operators.constraints import Tables
 from tillhouse.operators.frames import literal_frame
-from tillhouse.schema import SHOP_TABLES, Table
+from tillhouse.schema import SHOP_TABLES, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources import exports
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.exports import ExportRefused
-from tillhouse.sources.files import join_path
+from tillhouse.sources.files import join_path, writer
 
 FORMAT = "aes-256-gcm"
 ROWS_PER_BLOCK = 1_000
@@ -36,7 +35,7 @@ _JSON = exports.FORMAT_OPTIONS["json"]
 _SCRYPT_COST = {"n": 2**17, "r": 8, "p": 1, "maxmem": 2**28}
 
 
-class _Keys:
+class Keys:
     """The cipher key and the signing key that a passphrase gives with an export's salt."""
 
     def __init__(self, spark: SparkSession, passphrase: str, salt: str):
@@ -72,7 +71,7 @@ def write_encrypted(
     if not passphrase:
         raise ValueError("the passphrase must not be empty")
     salt = secrets.token_hex(16)
-    keys = _Keys(spark, passphrase, salt)
+    keys = Keys(spark, passphrase, salt)
 
     def write(table: Table) -> dict:
         rows, seen, path = tables[table.name], Observation(), exports.table_folder(table)
@@ -112,7 +111,7 @@ def restore_encrypted(
     leaves nothing at ``target``.
     """
     manifest = exports.read_manifest(spark, folder)
-    keys = _Keys(spark, passphrase, str(manifest.get("salt")))
+    keys = Keys(spark, passphrase, str(manifest.get("salt")))
     claimed = str(manifest.get("signature")).encode()
     if not hmac.compare_digest(keys.signature(manifest).encode(), claimed):
         raise ExportRefused("the passphrase is wrong or the manifest was altered")
@@ -133,7 +132,7 @@ def read_blocks(spark: SparkSession, folder: str, entry: dict) -> DataFrame:
 
 
 def write_blocks(blocks: DataFrame, path: str) -> None:
-    blocks.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
+    writer(blocks).option("parquet.enable.dictionary", "false").parquet(path, compression="none")
 
 
 def _block_label(table: str) -> Column:
@@ -158,7 +157,7 @@ def _rows(texts: DataFrame, table: Table) -> DataFrame:
     return columns.select(F.inline(F.arrays_zip(*table.columns)))
 
 
-def _authenticate(spark: SparkSession, folder: str, entry: dict, keys: _Keys) -> None:
+def _authenticate(spark: SparkSession, folder: str, entry: dict, keys: Keys) -> None:
     name, expected = entry["table"]["name"], entry["blocks"]
     with exports.refusing_unreadable(name):
         blocks = read_blocks(spark, folder, entry).withColumn("forged", keys.decrypt(name).isNull())

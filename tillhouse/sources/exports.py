@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import checksum
-from tillhouse.operators.constraints import Tables
-from tillhouse.schema import SHOP_TABLES, Table
+from tillhouse.schema import SHOP_TABLES, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.files import Manifests, join_path
+from tillhouse.sources.files import Manifests, join_path, writer
 
 # JSON lines is the text format: unlike CSV, it keeps null, empty text and line breaks apart.
 FORMAT_OPTIONS = {
@@ -50,7 +49,7 @@ def write_export(
     def write(table: Table) -> dict:
         seen, path = Observation(), table_folder(table)
         rows = _measured(tables[table.name].select(table.columns), seen)
-        rows.write.options(**options).save(join_path(folder, path), file_format)
+        writer(rows).options(**options).save(join_path(folder, path), file_format)
         return {"table": table.to_json(), "folder": path, **seen.get}
 
     entries = map_together(spark, write, rules)

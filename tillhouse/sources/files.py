@@ -5,13 +5,18 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder. It leaves no success marker, since manifests play that part."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 class Files:
     """Hadoop's file system API as the session is configured to use it."""
 

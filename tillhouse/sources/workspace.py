@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import Files, join_path
+from tillhouse.sources.files import Files, join_path, writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,7 +71,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    writer(rows).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

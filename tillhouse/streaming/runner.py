@@ -16,7 +16,7 @@ from tillhouse.operators.frames import join_summary
 from tillhouse.schema import FEEDS
 from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.files import Files, join_path
+from tillhouse.sources.files import Files, join_path, writer
 from tillhouse.sources.shop import feed_path
 from tillhouse.sources.workspace import fresh_folder, scratch_scope
 
@@ -90,13 +90,13 @@ def maintain(
             # Landing the batch runs its stateful steps once, however often it is then read, and
             # brings it back to the job's session, where adaptive execution is on.
             landed = fresh_folder(spark, "batch")
-            batch.write.parquet(landed)
+            writer(batch).parquet(landed)
             if batch_id > dataset.notes.get(progress, -1):
                 apply(spark.read.schema(batch.schema).parquet(landed))
                 dataset.notes[progress] = batch_id
                 dataset.commit()
 
-    writer = (
+    sink = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", _checkpoint_folder(dataset, job))
@@ -104,7 +104,7 @@ def maintain(
     )
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):
-        query = writer.start()
+        query = sink.start()
     try:
         query.awaitTermination()
     finally:
