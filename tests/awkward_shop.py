@@ -102,7 +102,7 @@ def build(seed: int = 7, size: int = 1) -> dict[str, list[tuple]]:
         return [(3 * at - 10, *row) for at, row in enumerate(rows)]
 
     categories = [(3, "Café, Bar"), (1, "Tinker's"), (-2, "Twin"), (_BIG, "Twin"), (8, "Unused")]
-    statuses = list(zip([4, 1, 9, 2, _BIG, 6], ["new", "paid", "shipped", "cancelled", "New", "new"]))
+    statuses = [(4, "new"), (1, "paid"), (9, "sent"), (2, "cancelled"), (_BIG, "New"), (6, "new")]
     category_ids, status_ids = [row[0] for row in categories[:4]], [row[0] for row in statuses]
     customer_ids, product_ids = ids(60 * size), ids(70 * size)
     order_ids, line_ids = ids(400 * size), ids(1_500 * size)

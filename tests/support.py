@@ -49,7 +49,8 @@ def duck(source: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in FILE_NAMES.values():
             path = Path(source) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return pa.table(connection.sql(sql))
 
 

@@ -53,7 +53,7 @@ def test_frequent_sets(spark, lines, ordinary_lines):
     )
     frame = literal_frame(spark, lines, "order_id bigint, product_id bigint")
     found = as_arrays(Baskets(frame, ordinary_lines).frequent_sets(min_orders=3, max_size=4))
-    assert_rows(found, [(list(ids), len(ids), count) for ids, count in counts.items() if count >= 3])
+    assert_rows(found, [(list(ids), len(ids), n) for ids, n in counts.items() if n >= 3])
 
 
 def test_centrality_with_large_baskets_and_islands(spark, lines):
@@ -72,8 +72,7 @@ def test_centrality_without_lines(spark, empty):
 
 def test_two_giant_baskets_are_never_expanded_into_pairs(spark):
     """Listing their pairs would take ten billion rows."""
-    at = F.col("id")
-    giants = spark.range(200_000).select((at % 2).alias("order_id"), F.floor(at / 2).alias("product_id"))
+    giants = spark.range(200_000).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
     small = literal_frame(spark, [(2, 7), (2, 8), (2, -1)], giants.schema)
     baskets = Baskets(giants.union(small), ordinary_lines=10)
     assert_rows(baskets.frequent_sets(min_orders=3, max_size=2)[2], [(7, 8, 3)])

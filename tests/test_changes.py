@@ -48,7 +48,7 @@ def loaded(spark, corner, target) -> str:
         (prices.merge_price_changes, "products", "unusable_price_changes"),
     ],
 )
-def test_merging_the_same_feed_again_changes_nothing(spark, awkward, target, merge, table, quarantine):
+def test_merging_a_feed_again_changes_nothing(spark, awkward, target, merge, table, quarantine):
     merged = rows_of(merge(spark, awkward, target).select(SHOP[table].columns))
     set_aside = rows_of(Dataset(spark, target)[quarantine])
     assert set_aside
@@ -100,7 +100,8 @@ def test_ids_are_never_reused_across_deletes_and_runs(spark, loaded, delivery):
 
 
 def test_a_restart_registers_nobody_twice(spark, tmp_path, target, stopped_at_commit):
-    offered = [signup(1, "kai.1@example.com"), signup(2, "m@example.com"), signup(3, "m@example.com")]
+    emails = ["kai.1@example.com", "m@example.com", "m@example.com"]
+    offered = [signup(row_no, email) for row_no, email in enumerate(emails, start=1)]
     source = write_source(tmp_path / "source", corner_shop.TABLES | {"incoming_customers": offered})
     with stopped_at_commit(1, published=True):
         signups.register_customers(spark, source, target)
@@ -108,7 +109,7 @@ def test_a_restart_registers_nobody_twice(spark, tmp_path, target, stopped_at_co
     assert_rows(outcomes, [(1, "email_taken", None), (2, "accepted", 6), (3, "email_taken", None)])
 
     dataset = Dataset(spark, target)
-    newcomer = 6, "Mari Mets", "m@example.com", "Valga", "Estonia", instant("2026-06-15T08:30:00.25")
+    newcomer = 6, "Mari Mets", emails[1], "Valga", "Estonia", instant("2026-06-15T08:30:00.25")
     assert_rows(dataset["customers"], [*corner_shop.TABLES["customers"], newcomer])
     assert ids(dataset, "refused_signups") == [1, 3]
 

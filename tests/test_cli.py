@@ -17,6 +17,12 @@ def test_a_report_is_printed_with_its_options(corner, capsys):
     assert "85.50" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_own_sql_sees_the_tables(corner, capsys):
+    cli.main(["run_sql", corner, "SELECT max(price) FROM products"])
+    assert "1990.99" in capsys.readouterr().out
+
+
 def test_a_result_can_be_written(spark, corner, target):
     cli.main(["table_row_counts", corner, "--tables", "orders", "products", "--output", target])
     assert dict(spark.read.parquet(target).collect()) == {"orders": 7, "products": 4}

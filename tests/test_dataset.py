@@ -60,7 +60,8 @@ def test_upserts_behave_like_a_dictionary_across_merges(spark, target, named, mo
     expected = dict.fromkeys(range(size), "first")
     dataset.replace("things", named(*expected.items()))
     for step in range(7):
-        rows = [(key, f"step {step}", rng.random() < 0.4) for key in rng.sample([None, *range(6)], 3)]
+        keys = rng.sample([None, *range(6)], 3)
+        rows = [(key, f"step {step}", rng.random() < 0.4) for key in keys]
         changes = literal_frame(spark, rows, f"id bigint, name string, {DELETED} boolean")
         dataset.upsert("things", changes, ["id"])
         expected |= {key: None if deleted else name for key, name, deleted in rows}

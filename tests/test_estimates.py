@@ -37,7 +37,8 @@ def test_distinct_values(spark, source):
 def test_rolling_buyers(spark, source):
     days, buyers = zip(*sorted((row[3], row[1]) for row in source_rows(source, "orders")))
     found = sorted(rows_of(estimates.approx_rolling_buyers(spark, source)))
-    assert [row[0] for row in found] == [days[0] + timedelta(n) for n in range((days[-1] - days[0]).days + 1)]
+    span = range((days[-1] - days[0]).days + 1)
+    assert [row[0] for row in found] == [days[0] + timedelta(offset) for offset in span]
     for day, orders_30d, *estimated in found:
         month, year = (
             buyers[bisect_right(days, day - timedelta(length)) : bisect_right(days, day)]

@@ -68,7 +68,8 @@ def ids_of(source: str, name: str) -> list[int]:
 
 
 def test_customers(spark, medium):
-    ids, names, emails, cities, countries, moments = columns(generation.gen_customers(spark, medium))
+    customers = generation.gen_customers(spark, medium)
+    ids, names, emails, cities, countries, moments = columns(customers)
     assert ids == tuple(range(1, len(ids_of(medium, "customers")) + 1))
     assert_identities(ids, names, emails)
     assert_locations(cities, countries)

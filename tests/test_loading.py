@@ -23,13 +23,14 @@ def mistyped(tmp_path) -> str:
 
 
 def test_created_tables_are_empty_typed_and_carry_their_rules(spark, mistyped, target):
-    described = rows_of(loading.create_tables(spark, mistyped, target))
-    assert len(described) == 23
-    assert [row[:2] for row in described if not row[-1]] == [("categories", c) for c in ("id", "name")]
-    assert ("orders", "customer_id", 2, "bigint", False, "customers", "cascade", None, True) in described
-    assert ("customers", "country", 5, "string", False, None, None, "Estonia", True) in described
-    assert sum(row[4] for row in described) == 9
-    assert Counter(row[6] for row in described) == {None: 18, "restrict": 3, "cascade": 2}
+    created = loading.create_tables(spark, mistyped, target)
+    described = {row[:2]: row[2:] for row in rows_of(created)}
+    misfits = [column for column, (*_, fits) in described.items() if not fits]
+    assert len(described) == 23 and misfits == [("categories", "id"), ("categories", "name")]
+    assert described["orders", "customer_id"][:5] == (2, "bigint", False, "customers", "cascade")
+    assert described["customers", "country"] == (5, "string", False, None, None, "Estonia", True)
+    assert sum(row[2] for row in described.values()) == 9
+    assert Counter(row[4] for row in described.values()) == {None: 18, "restrict": 3, "cascade": 2}
 
     dataset = Dataset(spark, target)
     for table in SHOP_TABLES:
@@ -54,8 +55,9 @@ def test_bulk_load_stores_every_row_and_reports_orphans(spark, awkward, awkward_
 def test_bulk_load_after_a_stop_doubles_nothing(spark, corner, target, stopped_at_commit):
     with stopped_at_commit(1):
         loading.bulk_load(spark, corner, target)
-    report = loading.bulk_load(spark, corner, target).select("table_name", "row_count", "audit_passed")
-    assert_rows(report, [(name, len(rows), True) for name, rows in corner_shop.TABLES.items()])
+    report = loading.bulk_load(spark, corner, target)
+    expected = [(name, len(rows), True) for name, rows in corner_shop.TABLES.items()]
+    assert_rows(report.select("table_name", "row_count", "audit_passed"), expected)
 
 
 def test_bulk_load_refuses_files_that_do_not_fit(spark, mistyped, target):
@@ -107,7 +109,8 @@ def test_clustered_files_cover_separate_ranges(spark, awkward, awkward_rows, tar
 
     hot = Counter(line[2] for line in awkward_rows["order_items"]).most_common(1)[0][0]
     found = loading.find_rows(spark, target, "order_items", "product_id", str(hot))
-    assert set(found.inputFiles()) == set(dataset.sorted_by("order_items", "product_id").inputFiles())
+    by_product = dataset.sorted_by("order_items", "product_id")
+    assert set(found.inputFiles()) == set(by_product.inputFiles())
     assert_rows(found, [line for line in awkward_rows["order_items"] if line[2] == hot])
 
     dataset.append("orders", dataset["orders"].limit(1))

@@ -186,8 +186,8 @@ def test_categories_are_recovered_from_names(spark, samples, target):
 
 
 def test_every_awkward_product_gets_a_learned_category(spark, awkward, awkward_rows):
-    categories = {row[0] for row in awkward_rows["categories"]}
-    products = {row[0]: row[2] if row[2] in categories else None for row in awkward_rows["products"]}
+    categories = {row[0]: row[0] for row in awkward_rows["categories"]}
+    products = {row[0]: categories.get(row[2]) for row in awkward_rows["products"]}
     asked = {key: known for key, known in products.items() if known is None or key % 5 == 0}
     found = rows_of(product_categories.classify_products(spark, awkward))
     assert sorted(row[:2] for row in found) == sorted(asked.items())

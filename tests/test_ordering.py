@@ -22,13 +22,14 @@ def events(spark):
     )
 
 
-@pytest.mark.parametrize("within", [["key"], []])
-def test_scans_equal_window_functions(events, within):
+@pytest.mark.parametrize(("within", "group_bound"), [(["key"], None), (["key"], 600), ([], None)])
+def test_scans_equal_window_functions(events, within, group_bound):
     window = Window.partitionBy(*within).orderBy(F.desc("time"))
     scanned = ordering.with_ordered(
         events,
         [F.desc("time")],
         within,
+        group_bound,
         number=ordering.row_number(),
         total=ordering.running_sum("amount"),
         before=ordering.previous("note"),

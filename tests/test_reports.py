@@ -60,7 +60,7 @@ def test_published_reports_replace_earlier_ones(spark, corner, awkward, target):
     first = rows_of(reports.publish_reports(spark, corner, target))
     assert ("loyal_customers", 0, 0) in first
 
-    controls = ["order_id", "revenue", "revenue", "total_spent", "cancel_rate_pct", "avg_order_value"]
+    controls = "order_id revenue revenue total_spent cancel_rate_pct avg_order_value".split()
     summary = rows_of(reports.publish_reports(spark, awkward, target))
     for (name, *totals), column in zip(summary, controls, strict=True):
         sql = sql_definition(getattr(reports, name))

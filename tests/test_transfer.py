@@ -47,7 +47,9 @@ def sealed_export(spark, awkward, tmp_path_factory) -> Path:
     return folder
 
 
-def test_export_lists_its_tables_and_restores_exactly(spark, awkward, awkward_rows, text_export, target):
+def test_export_lists_its_tables_and_restores_exactly(
+    spark, awkward, awkward_rows, text_export, target
+):
     manifest = rows_of(transfer.export_dataset(spark, awkward, target))
     as_text = exports.read_manifest(spark, str(text_export))["tables"]
     assert manifest == [
@@ -188,14 +190,16 @@ LITERALS = {
 
 def read_dump(source: str, name: str) -> tuple[dict, list[tuple]]:
     """A table's rows by id and its rejected lines, by going through the dump in order."""
-    opening, kinds = f"INSERT INTO {name} VALUES(", [LITERALS[f.dataType] for f in SHOP[name].schema]
+    opening = f"INSERT INTO {name} VALUES("
+    kinds = [LITERALS[field.dataType] for field in SHOP[name].schema]
     shape = re.compile(re.escape(opening) + ",".join(f"({kind[0]})" for kind in kinds) + r"\);")
     rows, rejected = {}, []
     for line_no, text in sorted(source_rows(source, "dump_statements")):
         if not (text or "").startswith(opening):
             continue
         try:
-            row = tuple(kind[1](value) for kind, value in zip(kinds, shape.fullmatch(text).groups()))
+            literals = shape.fullmatch(text).groups()
+            row = tuple(parse(literal) for (_, parse, _), literal in zip(kinds, literals))
         except (AttributeError, ValueError):
             row = None
         if not row or any(limit and not -limit <= v < limit for v, (*_, limit) in zip(row, kinds)):
@@ -224,7 +228,8 @@ def test_dump_is_restored_and_compared_like_a_plain_reading(spark, request, targ
         live = {row[0]: row for row in source_rows(source, name)}
         both = live.keys() & rows.keys()
         equal = sum(live[key] == rows[key] for key in both)
-        differences.append((name, equal, len(both) - equal, len(live) - len(both), len(rows) - len(both)))
+        missing, extra = len(live) - len(both), len(rows) - len(both)
+        differences.append((name, equal, len(both) - equal, missing, extra))
     assert_rows(summary, totals)
     assert_rows(dataset["rejected_statements"].select("line_no", "outcome"), set_aside)
     assert_rows(transfer.verify_restore(spark, source), differences)

@@ -76,5 +76,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         elif get_origin(hint) is Sequence:
             command.add_argument(option, nargs="+", default=default)
         else:
-            value_type = (get_args(hint) or (hint,))[0]
-            command.add_argument(option, type=value_type, default=default, help=f"default: {default}")
+            kind = (get_args(hint) or (hint,))[0]
+            command.add_argument(option, type=kind, default=default, help=f"default: {default}")

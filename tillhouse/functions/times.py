@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # ISO 8601 shapes. They settle the form only; whether the day exists is left to the cast.
 DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"

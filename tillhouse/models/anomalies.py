@@ -22,7 +22,7 @@ from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.workspace import stage
 
-# With fewer sales than this, a product's list price says more than its median price paid.
+# With fewer sales than this, a product's list price says more than the prices paid.
 _LEAST_SALES = 5
 # Aspects are measured in logarithmic steps of about 5 percent. Even the widest range of amounts
 # spans only a few thousand of them, which bounds the histograms that are fetched.
@@ -40,36 +40,45 @@ def unusual_orders(
     """
     orders = stage(_aspects(Shop(spark, source)))
     surprises = _surprises(orders, [column for column in orders.columns if column not in _SHOWN])
-    reasons = (
-        F.struct(F.col(name).alias("surprise"), F.lit(name).alias("reason")) for name in surprises
-    )
+    worst = F.greatest(*surprises)
+    # A tie goes to the aspect listed first, which puts causes before an order's high value.
+    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in surprises))
     flagged = (
         orders.withColumns(surprises)
-        .withColumn("worst", F.greatest(*reasons))
-        .where(F.col("worst.surprise") >= -math.log10(rarity))
-        .select(*_SHOWN, sum(map(F.col, surprises)).alias("score"), "worst.reason")
+        .where(worst >= -math.log10(rarity))
+        .select(*_SHOWN, sum(map(F.col, surprises)).alias("score"), reason.alias("reason"))
     )
     ranked = number_rows(flagged, [F.desc("score"), "order_id"], "place")
     return publish(ranked.select("place", *flagged.columns), "unusual_orders", target)
 
 
-def _log(column: Column | str) -> Column:
+def _log(value: Column | str) -> Column:
     """Like a logarithm for large values, but defined for zero and negative ones too."""
-    return F.asinh(column)
+    value = (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _step(value: Column) -> Column:
+    return F.floor(value * _STEPS_PER_LOG + 0.5)
 
 
 def _usual_prices(shop: Shop) -> DataFrame:
-    median = F.percentile_approx(F.col("unit_price").cast("double"), 0.5, 100)
-    sold = shop.lines.groupBy("product_id").agg(median.alias("median"), F.count("*").alias("sales"))
-    listed = F.when(F.col("sales") < _LEAST_SALES, F.col("price").cast("double"))
+    """Per product that was sold, the price step at which it was sold most often."""
+    sold = (
+        shop.lines.groupBy("product_id", _step(_log("unit_price")).alias("step"))
+        .count()
+        .groupBy("product_id")
+        .agg(F.max(F.struct("count", "step"))["step"].alias("mode"), F.sum("count").alias("sales"))
+    )
+    listed = F.when(F.col("sales") < _LEAST_SALES, _step(_log("price")))
     return sold.join(shop.products, "product_id", "left").select(
-        "product_id", F.coalesce(listed, "median").alias("usual_price")
+        "product_id", F.coalesce(listed, "mode").alias("usual_step")
     )
 
 
 def _aspects(shop: Shop) -> DataFrame:
     """Per order, each aspect as a whole number of steps; the higher, the more extreme."""
-    markup = _log("unit_price") - _log("usual_price")
+    markup = _step(_log("unit_price")) - F.col("usual_step")
     baskets = (
         shop.lines.join(stage(_usual_prices(shop)), "product_id")
         .withColumn("markup", markup)
@@ -87,18 +96,17 @@ def _aspects(shop: Shop) -> DataFrame:
     aspects = {
         "high_price": F.col("dearest"),
         "low_price": -F.col("cheapest"),
-        "high_quantity": _log("most"),
-        "low_quantity": -_log("fewest"),
-        "many_lines": _log("lines_count"),
-        "high_value": _log("order_total"),
-        "before_signup": _log(days_early),
+        "high_quantity": _step(_log("most")),
+        "low_quantity": -_step(_log("fewest")),
+        "many_lines": _step(_log("lines_count")),
+        "high_value": _step(_log("order_total")),
+        "before_signup": _step(_log(days_early)),
     }
-    steps = (F.floor(value * _STEPS_PER_LOG + 0.5).alias(name) for name, value in aspects.items())
     return (
         shop.orders.join(baskets, "order_id", "left")
         .fillna(0, baskets.columns[1:])
         .join(shop.customers, "customer_id", "left")
-        .select(*_SHOWN, *steps)
+        .select(*_SHOWN, *(steps.alias(name) for name, steps in aspects.items()))
     )
 
 
@@ -113,7 +121,8 @@ def _surprises(orders: DataFrame, aspects: list[str]) -> dict[str, Column]:
     for aspect in aspects:
         histogram = histograms[aspect] or {0: 1}
         top, everything = max(histogram), sum(histogram.values())
-        as_extreme = accumulate(histogram.get(step, 0) for step in range(top, min(histogram) - 1, -1))
+        downwards = range(top, min(histogram) - 1, -1)
+        as_extreme = accumulate(histogram.get(step, 0) for step in downwards)
         table = constant([math.log10(everything / count) for count in as_extreme], "array<double>")
         surprises[aspect] = F.get(table, (top - F.col(aspect)).cast("int"))
     return surprises

@@ -6,12 +6,11 @@ in the training period compared with what was to be expected of them.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, revenue
-from tillhouse.models.learning import fit_chance, model_path, store_model, with_chance
+from tillhouse.models.learning import fit_chance, load_model, store_model, with_chance
 from tillhouse.operators import sales
 from tillhouse.schema import CANCELLED
 from tillhouse.sources.dataset import Dataset
@@ -43,7 +42,8 @@ def predict_cancellation(
     training, test = orders.where(~F.col("is_test")), orders.where("is_test")
 
     record = F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations")
-    dataset.replace_all({name: training.groupBy(key).agg(*record) for key, name in _HISTORIES.items()})
+    records = {name: training.groupBy(key).agg(*record) for key, name in _HISTORIES.items()}
+    dataset.replace_all(records)
     # A training order is taken out of its own groups' records, as a future order would be.
     features = _features(own_orders=1, own_cancellations=F.col("cancelled").cast("int"))
     model = fit_chance(_with_records(training, dataset), features, "cancelled")
@@ -56,7 +56,7 @@ def predict_cancellation(
 def score_cancellation(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Give every order its chance of cancellation by the model stored in the dataset ``model``."""
     shop, dataset = Shop(spark, source), Dataset(spark, model)
-    fitted = LogisticRegressionModel.load(model_path(dataset, _MODEL))
+    fitted = load_model(dataset, _MODEL)
     orders = _with_records(_described(shop.orders, shop), dataset)
     return with_chance(orders, _features(), fitted).select("order_id", "probability")
 

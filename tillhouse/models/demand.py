@@ -36,18 +36,19 @@ def forecast_category_demand(
     history = daily.where(F.col("age") > 0)
     shares = history.groupBy("category_id").agg(_units(1, _SHARE_DAYS).alias("recent_units"))
     share = F.try_divide("recent_units", shares.agg(F.sum("recent_units")).scalar())
+    shop_units = F.lit(_shop_forecast(history, horizon_days))
     return (
         shop.categories.join(shares.withColumn("share", share), "category_id", "left")
         .withColumn("first_day", first_day)
         .where(F.isnotnull("first_day"))
-        .select("*", F.posexplode(F.lit(_shop_forecast(history, horizon_days))).alias("ahead", "all"))
+        .select("*", F.posexplode(shop_units).alias("ahead", "shop_units"))
         .withColumn("sales_date", F.date_add("first_day", "ahead"))
         .join(daily, ["category_id", "sales_date"], "left")
         .select(
             "category_id",
             "sales_date",
             or_zero("units").alias("actual_units"),
-            (or_zero("share") * F.col("all")).alias("forecast_units"),
+            (or_zero("share") * F.col("shop_units")).alias("forecast_units"),
         )
     )
 

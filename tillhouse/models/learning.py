@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLWritable
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +13,45 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import join_path
 from tillhouse.sources.workspace import fresh_folder, stage
 
+ChanceModel = GeneralizedLinearRegressionModel
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """Numeric or boolean columns as the ``features`` vector; a null counts as 0."""
-    return array_to_vector(F.array(*map(_number, features))).alias("features")
+# Features are logarithms or standardised values; a tenth of a unit tells them apart well enough.
+_GRID_STEPS = 10
 
 
-def fit_chance(rows: DataFrame, features: Sequence[Column], label: str) -> LogisticRegressionModel:
-    """Fit a logistic regression for a boolean column.
+def on_grid(rows: DataFrame, features: Sequence[Column], *labels: Column) -> DataFrame:
+    """Round the features to a fine grid, and merge equal examples into one with a ``weight``.
+
+    Every row still counts, but the passes of a learner read a table that hardly grows with them.
+    """
+    cells = {
+        f"feature_{at}": F.floor(_number(feature) * _GRID_STEPS + 0.5) / _GRID_STEPS
+        for at, feature in enumerate(features)
+    }
+    return (
+        rows.groupBy(*labels, *(cell.alias(name) for name, cell in cells.items()))
+        .agg(F.count("*").cast("double").alias("weight"))
+        .withColumn("features", array_to_vector(F.array(*cells)))
+        .drop(*cells)
+    )
+
+
+def fit_chance(rows: DataFrame, features: Sequence[Column], label: str) -> ChanceModel:
+    """Fit a logistic regression for a boolean column, by reweighted least squares.
 
     One featureless example of each outcome acts as a weak prior, so a shop with no history, or
     with only one outcome so far, still gets a model with finite odds.
     """
-    examples = rows.select(F.col(label).cast("double").alias("label"), feature_vector(features))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), feature_vector([F.lit(0)] * len(features))
+    outcome = F.col(label).cast("double").alias("label")
+    both_outcomes = rows.sparkSession.range(2, numPartitions=1).toDF(label)
+    prior = on_grid(both_outcomes, [F.lit(0)] * len(features), outcome)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3
     )
-    return LogisticRegression(regParam=1e-3, tol=1e-5).fit(stage(examples.union(prior)))
+    return regression.fit(stage(on_grid(rows, features, outcome).union(prior)))
 
 
-def with_chance(
-    rows: DataFrame, features: Sequence[Column], model: LogisticRegressionModel
-) -> DataFrame:
+def with_chance(rows: DataFrame, features: Sequence[Column], model: ChanceModel) -> DataFrame:
     """Add the model's ``probability``, without the last digits that depend on summing order.
 
     The weights are applied as plain column arithmetic, which stays inside generated code.
@@ -45,18 +61,18 @@ def with_chance(
     return rows.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 8))
 
 
-def store_model(dataset: Dataset, name: str, model: MLWritable) -> None:
+def store_model(dataset: Dataset, name: str, model: ChanceModel) -> None:
     """Save a model in a new folder of the dataset; it takes effect with the next commit."""
     folder = fresh_folder(dataset.spark, name, parent="_models")
     model.save(join_path(dataset.root, folder))
     dataset.notes[f"{name}_model"] = folder
 
 
-def model_path(dataset: Dataset, name: str) -> str:
-    """Where the dataset's current model of this name is saved."""
+def load_model(dataset: Dataset, name: str) -> ChanceModel:
+    """The dataset's current model of this name."""
     if f"{name}_model" not in dataset.notes:
         raise FileNotFoundError(f"{dataset.root} holds no {name} model")
-    return join_path(dataset.root, dataset.notes[f"{name}_model"])
+    return ChanceModel.load(join_path(dataset.root, dataset.notes[f"{name}_model"]))
 
 
 def _number(feature: Column) -> Column:

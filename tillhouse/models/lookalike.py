@@ -20,13 +20,15 @@ from tillhouse.functions.money import from_cents, or_zero
 from tillhouse.models.shop_profile import ShopProfile, learn_profile, same_category_rate, situation
 from tillhouse.operators import sales, synthetic
 from tillhouse.operators.constraints import require_no_orphans
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schema import CANCELLED, HOME_COUNTRY
+from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
 
 _NUMBERS, _NUMBER_LISTS = "array<double>", "array<array<double>>"
+_COMPARISON = "measure string, source_value double, lookalike_value double"
 _HIGHEST_CENTS = 10**12 - 1
 
 
@@ -45,9 +47,9 @@ def gen_lookalike_dataset(
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
     profile = learn_profile(shop, min_group)
     write_lookalike(dataset, profile, scale, seed)
-    return _measures(shop, "source_value").join(
-        _measures(Shop(spark, dataset.root), "lookalike_value"), "measure"
-    )
+    real, made_up = map_together(spark, _measures, [shop, Shop(spark, dataset.root)])
+    compared = [(measure, real[measure], made_up[measure]) for measure in real]
+    return literal_frame(spark, compared, _COMPARISON)
 
 
 def write_lookalike(dataset: Dataset, profile: ShopProfile, scale: float, seed: int) -> None:
@@ -106,7 +108,7 @@ def _people(spark: SparkSession, profile: ShopProfile, count: int, seed: int) ->
 def _customers(people: DataFrame, orders: DataFrame, profile: ShopProfile, seed: int) -> DataFrame:
     """Buyers sign up the usual time before their first order, but not before the shop opened."""
     draws = Draws(seed, "customers", "id")
-    firsts = orders.groupBy(F.col("customer_id").alias("id")).agg(F.min("order_date").alias("first"))
+    firsts = orders.groupBy("customer_id").agg(F.min("order_date")).toDF("id", "first")
     before_first = F.unix_date("first") - _learned(profile.days_to_first_order, draws("lead"))
     day = F.coalesce(before_first, _learned(profile.signup_days, draws("day"), profile.last_day))
     day = F.greatest(day, F.lit(min(profile.signup_days, default=profile.last_day)))
@@ -147,7 +149,8 @@ def _orders(people: DataFrame, profile: ShopProfile, seed: int) -> DataFrame:
         synthetic.fan_out(people.withColumnRenamed("id", "customer_id"), F.col("orders"))
         .withColumn("day", F.coalesce(day, F.lit(profile.last_day)).cast("int"))
         .withColumn("order_date", F.date_from_unix_date("day"))
-        .select("customer_id", "line_no", "order_date", F.coalesce(status_id, F.lit(1)).alias("status_id"))
+        .withColumn("status_id", F.coalesce(status_id, F.lit(1)))
+        .select("customer_id", "line_no", "order_date", "status_id")
     )
     return number_rows(placed, ["order_date", "customer_id", "line_no"], "id")
 
@@ -160,23 +163,24 @@ def _lines(dataset: Dataset, profile: ShopProfile, stock: list[int], seed: int)
 
     categories = constant(profile.line_categories, "array<int>")
     favourite = Draws(seed, "customers", "customer_id")("favourite")
-    category_id = pick(mixture(draws("loyal"), profile.loyalty, favourite, draws("any")), categories)
+    category_draw = mixture(draws("loyal"), profile.loyalty, favourite, draws("category"))
     popularity = _for_category(profile.popularity_by_category, _NUMBER_LISTS)
     standing = or_zero(_between(popularity, draws("product")))
     product_id = _ids_before(stock) + 1 + F.floor(standing * _for_category(stock, "array<bigint>"))
     price_ratio = _learned(profile.price_ratios, draws("price"), otherwise=1.0)
+    prices = dataset["products"].select(F.col("id").alias("product_id"), "price")
     return (
         number_rows(slots, ["order_id", "line_no"], "id")
-        .withColumn("category_id", category_id)
+        .withColumn("category_id", pick(category_draw, categories))
         .withColumn("product_id", product_id)
-        .join(dataset["products"].select(F.col("id").alias("product_id"), "price"), "product_id", "left")
+        .join(prices, "product_id", "left")
         .withColumn("quantity", _learned(profile.quantities, draws("quantity"), 1.0).cast("int"))
         .withColumn("unit_price", _scaled_price(F.col("price"), price_ratio))
     )
 
 
-def _measures(shop: Shop, name: str) -> DataFrame:
-    """A shop's size and habits, one row per ``measure``."""
+def _measures(shop: Shop) -> dict[str, float | None]:
+    """A shop's size and habits."""
 
     def share(condition: Column) -> Column:
         return F.avg(condition.cast("int"))
@@ -184,6 +188,9 @@ def _measures(shop: Shop, name: str) -> DataFrame:
     def median(column: str) -> Column:
         return F.percentile_approx(column, 0.5, 1_000)
 
+    def fetch(summary: DataFrame) -> dict:
+        return summary.select([summary[c].cast("double") for c in summary.columns]).first().asDict()
+
     count = F.count("*")
     summaries = [
         shop.customers.agg(
@@ -200,7 +207,5 @@ def _measures(shop: Shop, name: str) -> DataFrame:
         sales.order_values(shop.lines).agg(median("order_total").alias("median_order_value")),
         same_category_rate(sales.categorised_sales(shop)),
     ]
-    return union_all(
-        summary.unpivot([], [F.col(c).cast("double") for c in summary.columns], "measure", name)
-        for summary in summaries
-    )
+    rows = map_together(shop.spark, fetch, summaries)
+    return {name: value for row in rows for name, value in row.items()}

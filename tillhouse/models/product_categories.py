@@ -57,7 +57,7 @@ def _learn(products: DataFrame) -> DataFrame:
     """
     counts = stage(_clues(products, ["category_id"]).groupBy("clue", "category_id").count())
     is_prior = F.col("clue") == _ANY_PRODUCT
-    categories = counts.groupBy("category_id").agg(F.sum(F.when(~is_prior, F.col("count"))).alias("n"))
+    categories = counts.where(~is_prior).groupBy("category_id").agg(F.sum("count").alias("n"))
     # Both collected arrays have at most one entry per row of the category lookup.
     clues = (
         counts.groupBy("clue")

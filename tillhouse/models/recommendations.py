@@ -44,8 +44,8 @@ def recommend_products(
         "product_id", F.when(F.isnotnull("category"), F.col("category_id")).alias("category_id")
     )
     owned = stage(
-        shop.lines.join(orders.join(shop.customers, "customer_id", "left_semi"), "order_id")
-        .join(catalogue, "product_id")
+        shop.lines.join(catalogue, "product_id")
+        .join(orders.join(shop.customers, "customer_id", "left_semi"), "order_id")
         .select("customer_id", "product_id", "category_id")
         .distinct()
     )

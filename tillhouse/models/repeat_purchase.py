@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.learning import fit_chance, model_path, store_model, with_chance
+from tillhouse.models.learning import fit_chance, load_model, store_model, with_chance
 from tillhouse.operators import sales
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
@@ -25,7 +24,8 @@ def predict_repeat_purchase(
     customers as of the cutoff, with what they then did and the predicted probability.
     """
     shop, dataset = Shop(spark, source), Dataset(spark, target)
-    model = fit_chance(_looking_back(shop, 2 * horizon_days, horizon_days), _features(), "ordered_again")
+    training = _looking_back(shop, 2 * horizon_days, horizon_days)
+    model = fit_chance(training, _features(), "ordered_again")
     store_model(dataset, _MODEL, model)
     dataset.commit()
     scored = with_chance(_looking_back(shop, horizon_days, horizon_days), _features(), model)
@@ -34,7 +34,7 @@ def predict_repeat_purchase(
 
 def score_repeat_purchase(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Give every buyer their chance of ordering again, by the model in the dataset ``model``."""
-    fitted = LogisticRegressionModel.load(model_path(Dataset(spark, model), _MODEL))
+    fitted = load_model(Dataset(spark, model), _MODEL)
     buyers = _looking_back(Shop(spark, source), days_ago=0, horizon_days=0)
     return with_chance(buyers, _features(), fitted).select("customer_id", "probability")
 

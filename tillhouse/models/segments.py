@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED
-from tillhouse.models.learning import feature_vector
+from tillhouse.models.learning import on_grid
 from tillhouse.operators import sales
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.workspace import stage_and_count
+from tillhouse.sources.workspace import stage, stage_and_count
 
 _MODEL = "segments_model"
 _MEASURES = ("recency_days", "total_orders", "total_spent")
@@ -40,12 +40,12 @@ def customer_segments(
         F.array(*map(F.avg, _logarithms())), F.array(*map(F.stddev_pop, _logarithms()))
     ).first()
     model = {"measures": _MEASURES, "means": means, "spreads": spreads}
-    points = buyers.select(feature_vector(_coordinates(model)))
-    fits = map_together(
-        spark,
-        lambda attempt: KMeans(k=segments, seed=seed + attempt, maxIter=60, tol=3e-3).fit(points),
-        range(attempts),
-    )
+    points = stage(on_grid(buyers, _coordinates(model)))
+    learners = [
+        KMeans(k=segments, weightCol="weight", seed=seed + attempt, maxIter=60, tol=3e-3)
+        for attempt in range(attempts)
+    ]
+    fits = map_together(spark, lambda learner: learner.fit(points), learners)
     centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
     model["centres"] = sorted((centre.tolist() for centre in centres), key=lambda at: at[::-1])
 
@@ -57,8 +57,8 @@ def customer_segments(
 
 def score_segments(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Put every buyer into the nearest of the segments stored in the dataset ``model``."""
-    shop = Shop(spark, source)
-    return _with_segment(sales.buyer_measures(shop, shop.orders), Dataset(spark, model).notes[_MODEL])
+    shop, stored = Shop(spark, source), Dataset(spark, model).notes[_MODEL]
+    return _with_segment(sales.buyer_measures(shop, shop.orders), stored)
 
 
 def _logarithms() -> list[Column]:

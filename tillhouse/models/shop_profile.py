@@ -200,9 +200,9 @@ def _marks(value: Column, slots: int = _SLOTS) -> Column:
 
 def _quantiles(rows: DataFrame, min_group: int, **values: Column) -> dict[str, list[float]]:
     """Each value's distribution with its tails flattened; empty if too few rows have one."""
-    found = rows.agg(*(F.struct(F.count(value), _marks(value)) for value in values.values())).first()
+    summaries = rows.agg(*(F.struct(F.count(value), _marks(value)) for value in values.values()))
     learned = {}
-    for name, (count, marks) in zip(values, found):
+    for name, (count, marks) in zip(values, summaries.first()):
         if count <= 2 * min_group:
             learned[name] = []
             continue
@@ -216,4 +216,5 @@ def _slots(counted: list[tuple]) -> list:
     if not counted:
         return []
     edges = list(accumulate(count for _, count in counted))
-    return [counted[bisect_right(edges, (at + 0.5) / _SLOTS * edges[-1])][0] for at in range(_SLOTS)]
+    middles = ((slot + 0.5) / _SLOTS * edges[-1] for slot in range(_SLOTS))
+    return [counted[bisect_right(edges, middle)][0] for middle in middles]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import join_summary, top_per_group, union_all
+from tillhouse.operators.frames import join_summary, spread, top_per_group, union_all
 from tillhouse.session import map_together, run_together
 from tillhouse.sources.workspace import stage, stage_and_count
 
@@ -86,13 +86,14 @@ class Baskets:
             members = member_columns(size)
             candidates = seen.select(members).union(unseen)
             in_large = stage(self._large_counts(candidates))
+            heavy = in_large.where(F.col("large_orders") >= min_orders)
             frequent[size] = (
-                seen.unionByName(in_large.select(seen.columns))
+                seen.join(in_large, members, "left")
+                .where(or_zero("large_orders") + F.col("orders_count") >= min_orders)
+                .unionByName(heavy, allowMissingColumns=True)
                 .groupBy(members)
-                .agg(F.sum("orders_count").alias("orders_count"))
-                .where(F.col("orders_count") >= min_orders)
+                .agg(F.max(or_zero("large_orders") + or_zero("orders_count")).alias("orders_count"))
             )
-            heavy = in_large.where(F.col("orders_count") >= min_orders)
             heavy_pairs = heavy if heavy_pairs is None else heavy_pairs
             unseen = _grow(heavy, heavy_pairs, size)
         return frequent
@@ -112,35 +113,34 @@ class Baskets:
         )
 
     @cached_property
-    def sized_large(self) -> DataFrame:
+    def _sized_large(self) -> DataFrame:
         """``large`` with each basket's number of products as ``basket_size``."""
         sizes = self.large.groupBy("order_id").agg(F.count("*").alias("basket_size"))
         return stage(join_summary(self.large, sizes, "order_id"))
 
     @cached_property
-    def _spread(self) -> DataFrame:
+    def _reach(self) -> DataFrame:
         """Per product of a large basket, the number of large baskets that hold it."""
         return stage(self.large.groupBy("product_id").count())
 
     def _large_counts(self, candidates: DataFrame) -> DataFrame:
-        """``orders_count`` among the large baskets for the candidate sets that any of them holds.
+        """``large_orders``, the number of large baskets that hold it, per candidate that has any.
 
         Only the baskets of a set's ``rarest`` member are tried, so a best seller that is in every
         basket costs nothing extra. ``commonest`` is the member at the other extreme.
         """
         members, ranks = candidates.columns, []
         for member in members:
-            spread = f"{member}_spread"
-            candidates = candidates.join(self._spread.toDF(member, spread), member)
-            ranks.append(F.struct(F.col(spread).alias("spread"), F.col(member).alias("id")))
+            reach = f"{member}_reach"
+            candidates = candidates.join(self._reach.toDF(member, reach), member)
+            ranks.append(F.struct(F.col(reach).alias("reach"), F.col(member).alias("id")))
         rarest, commonest = F.least(*ranks)["id"], F.greatest(*ranks)["id"]
         ranked = candidates.select(*members, rarest.alias("rarest"), commonest.alias("commonest"))
 
-        held = ranked.distinct().join(self.large.withColumnRenamed("product_id", "rarest"), "rarest")
+        held = ranked.distinct().join(self.large.toDF("order_id", "rarest"), "rarest")
         for member in members:
-            holders = self.large.withColumnRenamed("product_id", member)
-            held = held.join(holders, ["order_id", member], "left_semi")
-        return held.groupBy(ranked.columns).agg(F.count("*").alias("orders_count"))
+            held = held.join(self.large.toDF("order_id", member), ["order_id", member], "left_semi")
+        return spread(held).groupBy(ranked.columns).agg(F.count("*").alias("large_orders"))
 
     def _large_only_pairs(self, min_orders: int) -> DataFrame:
         """Candidates that include every pair held by at least ``min_orders`` large baskets.
@@ -150,7 +150,7 @@ class Baskets:
         similarity joins; it keeps the very largest baskets from producing any pair at all.
         """
         by_size = [F.desc("basket_size"), "order_id"]
-        largest = top_per_group(self.sized_large, ["product_id"], by_size, min_orders - 1)
+        largest = top_per_group(self._sized_large, ["product_id"], by_size, min_orders - 1)
         rest = stage(self.large.join(largest, ["order_id", "product_id"], "left_anti"))
         first, second = member_columns(2)
         pairs = _meet(rest, rest.withColumnRenamed("product_id", second))
@@ -167,7 +167,7 @@ class Baskets:
         hashes = (F.bit_xor(F.xxhash64(F.lit(salt), "order_id")) for salt in (1, 2))
         largest = F.max(F.struct("basket_size", "order_id"))
         products = stage(
-            self.sized_large.groupBy("product_id").agg(
+            self._sized_large.groupBy("product_id").agg(
                 F.array(F.count("*"), *hashes).alias("baskets"), largest.alias("home")
             )
         )

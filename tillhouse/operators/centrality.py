@@ -28,23 +28,26 @@ def product_ranks(baskets: Baskets, damping: float, tolerance: float) -> DataFra
     pairs = baskets.ordinary_counts(2)
     scores, neighbours = run_together(
         pairs.sparkSession,
-        lambda: _solve(pairs, baskets.large, damping, tolerance),
+        lambda: _solve(_edges(pairs), baskets.large, damping, tolerance),
         lambda: stage(baskets.neighbour_counts(pairs)),
     )
     return scores.join(neighbours, "product_id").select("product_id", "neighbours", "score")
 
 
-def _weighted_sums(values: DataFrame, pairs: DataFrame, large: DataFrame) -> DataFrame:
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Both directions of every pair, sorted by target so that a pass adds them up in place."""
+    first, second, weight = pairs.columns
+    directions = F.stack(F.lit(2), first, second, second, first).alias("product_id", "to")
+    edges = pairs.select(directions, F.col(weight).alias("weight"))
+    return stage(edges.orderBy("to", "product_id"))
+
+
+def _weighted_sums(values: DataFrame, edges: DataFrame, large: DataFrame) -> DataFrame:
     """``W`` times the column ``value``, as ``received`` per product.
 
     A large basket has no edges: each of its products receives the basket's sum less its own value.
     """
-    first, second, weight = (F.col(column) for column in pairs.columns)
-    edges = pairs.select(
-        F.stack(F.lit(2), first, second, second, first).alias("product_id", "to"), weight
-    )
-    along_edges = edges.join(values, "product_id").select("to", weight * F.col("value"))
-
+    along_edges = edges.join(values, "product_id").select("to", F.col("weight") * F.col("value"))
     members = large.join(values, "product_id")
     sums = members.groupBy("order_id").agg(F.sum("value").alias("basket_sum"))
     within_large = join_summary(members, sums, "order_id").select(
@@ -54,17 +57,16 @@ def _weighted_sums(values: DataFrame, pairs: DataFrame, large: DataFrame) -> Dat
     return parts.groupBy("product_id").agg(F.sum("part").alias("received"))
 
 
-def _total_weights(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    first, second, weight = pairs.columns
+def _total_weights(edges: DataFrame, large: DataFrame) -> DataFrame:
     sizes = large.groupBy("order_id").agg((F.count("*") - 1).alias("others"))
-    parts = pairs.select(F.explode(F.array(first, second)), weight).union(
+    parts = edges.select("to", "weight").union(
         join_summary(large, sizes, "order_id").select("product_id", "others")
     )
     totals = parts.toDF("product_id", "part").groupBy("product_id").agg(F.sum("part").alias("d"))
     return totals.where(F.col("d") > 0)
 
 
-def _solve(pairs: DataFrame, large: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve(edges: DataFrame, large: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Run the iteration on one row per product.
 
     ``d`` is the product's total weight, ``x`` the solution so far, ``r`` the residual, ``p`` the
@@ -72,11 +74,11 @@ def _solve(pairs: DataFrame, large: DataFrame, damping: float, tolerance: float)
     """
     d, x, r, p, s, w = (F.col(name) for name in "dxrpsw")
     start: dict[str, Column] = {"x": F.lit(0.0), "r": F.lit(1.0), "p": F.lit(0.0), "s": F.lit(0.0)}
-    state = stage(_total_weights(pairs, large)).withColumns(start)
+    state = stage(_total_weights(edges, large)).withColumns(start)
     step = earlier_norm = None
 
     for _ in range(_MAX_PASSES):
-        received = _weighted_sums(state.select("product_id", (r / d).alias("value")), pairs, large)
+        received = _weighted_sums(state.select("product_id", (r / d).alias("value")), edges, large)
         seen = Observation()
         state = stage(
             state.join(received, "product_id")

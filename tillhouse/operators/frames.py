@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillhouse.session import map_together
 
 
 def literal_frame(
@@ -32,6 +34,18 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def stack_summaries(summaries: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Like :func:`stack` for summaries of a few rows each, but computed now and side by side.
+
+    Spark plans a query again after every stage, so many small queries beat one large union.
+    """
+    first = next(iter(summaries.values()))
+    fetched = map_together(first.sparkSession, lambda frame: frame.collect(), summaries.values())
+    rows = [(name, *row) for name, found in zip(summaries, fetched) for row in found]
+    schema = StructType([StructField(label, StringType()), *first.schema.toNullable()])
+    return literal_frame(first.sparkSession, rows, schema)
+
+
 def in_listed_order(frame: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Sort a summary that has one row per listed value into the order of the list."""
     values = list(values)
@@ -50,17 +64,23 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.col(column).isNull() for column in columns)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, between two steps that would otherwise share one partitioning.
+
+    Adaptive execution splits a join's hot key over many tasks only if both sides come straight
+    from a shuffle and no later step counts on equal keys lying together.
+    """
+    return rows.hint("rebalance")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose key may be hot to an aggregate that has one row per key.
+    """Join rows whose key may be hot to an aggregate on that key, so that the key can be split.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle. An aggregate on the join key would reuse its own partitioning and
-    rule that out, so it is rebalanced first. That also shows Spark the summary's true size, and
-    a small one is then broadcast.
+    Spreading the aggregate also shows Spark its true size, and a small one is then broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(spread(summary), on, how)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -21,6 +21,9 @@ from tillhouse.sources.workspace import stage, stage_and_count
 
 _BLOCK, _POSITION, _GROUP = "_block", "_position", "_group"
 
+# A group of up to this many rows is no burden for a single task.
+SMALL_GROUP = 1_000
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -58,14 +61,29 @@ def following(column: str) -> Scan:
     return _neighbour(column, F.min_by(column, _POSITION), F.lead)
 
 
+def largest_group(rows: DataFrame, key: str) -> int:
+    """The number of rows of the most frequent key."""
+    return rows.groupBy(key).count().agg(or_zero(F.max("count"))).first()[0]
+
+
 def with_ordered(
-    rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = (), **scans: Scan
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    group_bound: int | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed in ``order_by`` order within each group.
 
     ``within`` and ``order_by`` together should identify a row, so that any run of rows can be
-    cut between two blocks.
+    cut between two blocks. If ``group_bound`` proves that no group is large, an ordinary window
+    does the work with fewer shuffles.
     """
+    if group_bound is not None and group_bound <= SMALL_GROUP:
+        whole = Window.partitionBy(*within).orderBy(*order_by)
+        values = {name: scan.value(F.lit(None), whole) for name, scan in scans.items()}
+        return rows.withColumns(values)
+
     group = F.struct(*within) if within else F.lit(0)
     blocks = _sorted_blocks(rows, [*within, *order_by]).withColumn(_GROUP, group)
 
@@ -152,7 +170,7 @@ def _number_blocks(blocks: DataFrame, name: str, after: int) -> DataFrame:
 
 def _neighbour(column: str, edge: Column, shift: Callable[[Column | str], Column]) -> Scan:
     def value(carry: Column, rows: WindowSpec) -> Column:
-        at_edge = shift(_POSITION).over(rows).isNull()
+        at_edge = shift(F.lit(True)).over(rows).isNull()
         return F.when(at_edge, carry).otherwise(shift(column).over(rows))
 
     return Scan(edge, lambda summary, blocks: shift(summary).over(blocks), value)

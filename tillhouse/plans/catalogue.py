@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import AMOUNT, revenue
 from tillhouse.functions.times import quarter_label
 from tillhouse.operators import sales
-from tillhouse.operators.frames import top_per_group
+from tillhouse.operators.frames import spread, top_per_group
 from tillhouse.operators.ordering import row_number, running_sum, with_ordered
 from tillhouse.schema import NEW
 from tillhouse.sources.shop import Shop
@@ -59,7 +59,9 @@ def product_abc_classes(
     whole = F.col("whole")
     earlier = 100 * (F.col("running_revenue") - F.col("revenue"))
     abc_class = (
-        F.when(earlier < a_percent * whole, "A").when(earlier < b_percent * whole, "B").otherwise("C")
+        F.when(earlier < a_percent * whole, "A")
+        .when(earlier < b_percent * whole, "B")
+        .otherwise("C")
     )
     return ranked.withColumn("whole", ranked.agg(F.sum("revenue")).scalar()).select(
         "product_id",
@@ -89,8 +91,9 @@ def idle_products(spark: SparkSession, source: str, idle_days: int = 180) -> Dat
 def pending_pick_list(spark: SparkSession, source: str, status: str = NEW) -> DataFrame:
     """Tell the warehouse the units that unprocessed orders need, and who has waited longest."""
     shop = Shop(spark, source)
+    wanted = shop.lines.join(sales.in_status(shop.orders, shop.statuses, status), "order_id")
     return (
-        shop.lines.join(sales.in_status(shop.orders, shop.statuses, status), "order_id")
+        spread(wanted)
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),

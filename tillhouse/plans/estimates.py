@@ -41,7 +41,7 @@ def approx_hot_keys(spark: SparkSession, source: str, share: float = 0.0075) ->
 
 def approx_rolling_buyers(spark: SparkSession, source: str) -> DataFrame:
     """Estimate, for every day, how many customers ordered in the last 30 and 365 days."""
-    orders = Shop(spark, source).orders.select(F.col("order_date").alias("sales_date"), "customer_id")
+    orders = Shop(spark, source).orders.withColumnRenamed("order_date", "sales_date")
     daily = stage(
         orders.unionByName(calendar(orders, "sales_date"), allowMissingColumns=True)
         .groupBy("sales_date")

@@ -56,9 +56,9 @@ def signup_days(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, source: str) -> DataFrame:
     """Put sign-ups and orders into one log. Two orders on one day are two rows."""
-    orders = Shop(spark, source).orders.select("customer_id", "order_date")
-    events = {"signup": signup_days(spark, source), "order": orders}
-    return stack({kind: rows.toDF("customer_id", "day") for kind, rows in events.items()}, "activity")
+    signups = signup_days(spark, source).withColumnRenamed("signup_date", "day")
+    orders = Shop(spark, source).orders.select("customer_id", F.col("order_date").alias("day"))
+    return stack({"signup": signups, "order": orders}, "activity")
 
 
 def customer_order_history(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +108,7 @@ def line_amounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_returns(spark: SparkSession, source: str) -> DataFrame:
-    """List every line with the units it takes back, which is null unless its quantity is negative."""
+    """List every line with the units it takes back: null unless its quantity is negative."""
     returned = F.when(F.col("quantity") < 0, -F.col("quantity").cast("long"))
     return Shop(spark, source).lines.select("line_id", returned.alias("returned_units"))
 

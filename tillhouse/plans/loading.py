@@ -67,6 +67,12 @@ def find_rows(spark: SparkSession, source: str, table: str, column: str, value:
     return Shop(spark, source).sorted_by(table, column).where(F.col(column) == wanted)
 
 
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query over the six tables, which it can use by their names."""
+    Shop(spark, source).create_views()
+    return spark.sql(statement)
+
+
 def bulk_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the six source tables as a new dataset, parents first, then audit the foreign keys.
 
@@ -112,8 +118,8 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
         fates = dataset[name].select(F.lit("loaded").alias("reason"))
         if _quarantine(name) in dataset:
             fates = fates.union(dataset[_quarantine(name)].select("reason"))
-        kinds = ("loaded", "orphan", "dependent")
-        return fates.agg(*(F.count_if(fates.reason == kind).alias(f"{kind}_rows") for kind in kinds))
+        kinds, reason = ("loaded", "orphan", "dependent"), F.col("reason")
+        return fates.agg(*(F.count_if(reason == kind).alias(f"{kind}_rows") for kind in kinds))
 
     for wave in load_waves():
         map_together(spark, load, wave)
@@ -197,7 +203,8 @@ def _unloadable(table: Table, shop: Shop, dataset: Dataset) -> DataFrame:
         rows = mark_matches(rows, key.column, shop[key.parent].select("id"), exists)
         absent[key.column] = ~F.col(exists)
         if _quarantine(key.parent) in dataset:
-            rows = mark_matches(rows, key.column, dataset[_quarantine(key.parent)].select("id"), held)
+            held_parents = dataset[_quarantine(key.parent)].select("id")
+            rows = mark_matches(rows, key.column, held_parents, held)
             set_aside[key.column] = F.col(held)
     reason = F.when(any_of(absent.values()), "orphan").otherwise("dependent")
     broken_keys = F.concat(reasons(absent), reasons(set_aside))

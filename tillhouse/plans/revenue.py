@@ -68,39 +68,33 @@ def sales_fact_table(spark: SparkSession, source: str, target: str | None = None
 def category_sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Report category sales by month, by quarter, by year and over ``all`` time.
 
-    Sales are first reduced to one row per category, buyer and month, and only those rows are
-    repeated for the four levels. An order has one date, so its count adds up; buyers do not.
+    A buyer is counted in the first month in which they buy from a category within each period.
+    That makes buyers add up like the other measures, so all four levels are sums over the months.
+    The window that finds those first months sees one row per calendar month.
     """
     shop = Shop(spark, source)
     categorised = shop.lines.join(sales.categorised_products(shop), "product_id")
     sums = [F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue")]
-    per_buyer = (
+    orders = F.sum("orders_count").alias("orders_count")
+    before = F.lag("month").over(Window.partitionBy("category_id", "customer_id").orderBy("month"))
+    never_before = F.col("before").isNull()
+    new_buyers = [
+        F.count_if(never_before | (F.col("before") < F.trunc("month", unit)))
+        for unit in ("month", "quarter", "year")
+    ]
+    periods = month_label("month"), quarter_label("month"), year_label("month"), F.lit("all")
+    return (
         sales.sales_by(categorised, "order_id", "category_id")
         .join(shop.orders, "order_id")
         .groupBy("category_id", "customer_id", month_start("order_date").alias("month"))
         .agg(F.count("*").alias("orders_count"), *sums)
-    )
-    month, start = F.col("month"), F.col("start")
-    starts = F.array(month, F.trunc(month, "quarter"), F.trunc(month, "year"), F.lit(None))
-    labels = F.array(month_label(start), quarter_label(start), year_label(start), F.lit("all"))
-    return (
-        per_buyer.select("*", F.posexplode(starts).alias("level", "start"))
-        .groupBy("category_id", "level", "start")
-        .agg(
-            F.sum("orders_count").alias("orders_count"),
-            F.count_distinct("customer_id").alias("buyers_count"),
-            *sums,
-        )
+        .withColumn("before", before)
+        .groupBy("category_id", "month")
+        .agg(orders, F.array(*new_buyers, F.count_if(never_before)).alias("buyers"), *sums)
+        .select("*", F.posexplode(F.array(*periods)).alias("level", "period"))
         .join(shop.categories, "category_id")
-        .select(
-            "category_id",
-            F.get(labels, "level").alias("period"),
-            "category",
-            "orders_count",
-            "buyers_count",
-            "units_sold",
-            "revenue",
-        )
+        .groupBy("category_id", "period", "category")
+        .agg(orders, F.sum(F.get("buyers", "level")).alias("buyers_count"), *sums)
     )
 
 

@@ -3,7 +3,8 @@ WITH totals AS (
     FROM shop_order_items
     GROUP BY ALL
 ), counted AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM shop_orders
     JOIN totals ON order_id = id
     WHERE status_id IN (SELECT id FROM shop_order_statuses WHERE name <> 'cancelled')

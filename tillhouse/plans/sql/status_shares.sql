@@ -3,4 +3,5 @@ WITH counts AS (
     FROM shop_orders
     GROUP BY status_id
 )
-SELECT status_id, ((20000 * n + whole) // (2 * whole) * 0.01)::DECIMAL(5, 2) AS share_pct FROM counts
+SELECT status_id, ((20000 * n + whole) // (2 * whole) * 0.01)::DECIMAL(5, 2) AS share_pct
+FROM counts

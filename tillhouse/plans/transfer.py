@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.checksums import content_totals
 from tillhouse.functions.money import id_sum
 from tillhouse.operators.comparison import difference_counts
-from tillhouse.operators.frames import literal_frame, stack
-from tillhouse.schema import SHOP, SHOP_TABLES, Table
+from tillhouse.operators.constraints import IntegrityError
+from tillhouse.operators.frames import literal_frame, stack, stack_summaries
+from tillhouse.schema import SHOP, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources import encrypted, exports, sql_dump
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop, read_feed
-from tillhouse.sources.workspace import fresh_folder, stage, temporary_folder
+from tillhouse.sources.workspace import fresh_folder, temporary_folder
 
 _MANIFEST_REPORT = """
     table_name string, load_order int, column_names string, row_count bigint, last_id bigint,
@@ -110,17 +111,15 @@ def encrypted_transfer(
         encrypted.hand_over(spark, outgoing, incoming)
         restored = encrypted.restore_encrypted(spark, incoming, passphrase, target)
 
-    shop, changed = Shop(spark, source), F.col("changed_rows")
-    differences = stack({name: difference_counts(shop[name], restored[name]) for name in SHOP})
-    differences = differences.select(
+    changed = F.col("changed_rows")
+    differences = compare_datasets(spark, source, restored.root).select(
         "table_name",
         (F.col("missing_rows") + changed).alias("missing_rows"),
         (F.col("extra_rows") + changed).alias("extra_rows"),
     )
-    report = stage(_control_totals(restored).join(differences, "table_name"))
-    if not report.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
-        raise exports.ExportRefused(f"the dataset restored at {restored.root} differs from {source}")
-    return report
+    if not differences.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
+        raise IntegrityError(f"the dataset restored at {restored.root} differs from {source}")
+    return _control_totals(restored).join(differences, "table_name")
 
 
 def trial_restores(spark: SparkSession, trials: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -149,9 +148,8 @@ def restore_dump(spark: SparkSession, source: str, target: str | None = None) ->
     """
     judged = sql_dump.judge_statements(read_feed(spark, source, "dump_statements"))
     rejected = judged.where(F.col("outcome") != sql_dump.RESTORED).drop("literals")
-    tables = {table.name: sql_dump.restored_rows(judged, table) for table in SHOP_TABLES}
     dataset = Dataset.replacing(spark, target)
-    dataset.replace_all(tables | {"rejected_statements": rejected})
+    dataset.replace_all(sql_dump.restored_tables(judged) | {"rejected_statements": rejected})
     dataset.commit()
 
     restored = {
@@ -173,20 +171,17 @@ def restore_dump(spark: SparkSession, source: str, target: str | None = None) ->
 
 def verify_restore(spark: SparkSession, source: str) -> DataFrame:
     """Compare the backup in the SQL dump with the live tables, and count the differences."""
-    shop = Shop(spark, source)
     judged = sql_dump.judge_statements(read_feed(spark, source, "dump_statements"))
-    return stack(
-        {
-            name: difference_counts(shop[name], sql_dump.restored_rows(judged, table))
-            for name, table in SHOP.items()
-        }
-    )
+    return _differences(Shop(spark, source), sql_dump.restored_tables(judged))
 
 
 def compare_datasets(spark: SparkSession, source: str, other: str) -> DataFrame:
     """Count the rows that are equal, changed, missing and extra in the ``other`` dataset."""
-    expected, actual = Shop(spark, source), Shop(spark, other)
-    return stack({name: difference_counts(expected[name], actual[name]) for name in SHOP})
+    return _differences(Shop(spark, source), Shop(spark, other))
+
+
+def _differences(expected: Tables, actual: Tables) -> DataFrame:
+    return stack_summaries({name: difference_counts(expected[name], actual[name]) for name in SHOP})
 
 
 def _control_totals(dataset: Dataset) -> DataFrame:

@@ -32,14 +32,9 @@ MONEY = DecimalType(12, 2)
 CASCADE, RESTRICT = "cascade", "restrict"
 
 HOME_COUNTRY = "Estonia"
+NEW, PAID, CANCELLED = "new", "paid", "cancelled"
 # The life cycle of an order, in the order of the status ids.
-STATUSES = NEW, PAID, SHIPPED, DELIVERED, CANCELLED = (
-    "new",
-    "paid",
-    "shipped",
-    "delivered",
-    "cancelled",
-)
+STATUSES = (NEW, PAID, "shipped", "delivered", CANCELLED)
 
 
 @dataclass(frozen=True)

@@ -96,7 +96,8 @@ def hand_over(spark: SparkSession, folder: str, receiving_folder: str) -> None:
     manifest = exports.read_manifest(spark, folder)
 
     def copy(entry: dict) -> None:
-        write_blocks(read_blocks(spark, folder, entry), join_path(receiving_folder, entry["folder"]))
+        blocks = read_blocks(spark, folder, entry)
+        write_blocks(blocks, join_path(receiving_folder, entry["folder"]))
 
     map_together(spark, copy, manifest["tables"])
     exports.publish_manifest(spark, receiving_folder, manifest)
@@ -152,7 +153,8 @@ def _blocks(rows: DataFrame, table: Table, row_count: int) -> DataFrame:
 
 
 def _rows(texts: DataFrame, table: Table) -> DataFrame:
-    layout = StructType([StructField(field.name, ArrayType(field.dataType)) for field in table.schema])
+    arrays = (StructField(field.name, ArrayType(field.dataType)) for field in table.schema)
+    layout = StructType(list(arrays))
     columns = texts.select(F.from_json("text", layout, _JSON).alias("block")).select("block.*")
     return columns.select(F.inline(F.arrays_zip(*table.columns)))
 

@@ -37,6 +37,11 @@ class Shop:
             return dataset[name]
         return self.spark.read.schema(SHOP[name].schema).parquet(self._plain_path(name))
 
+    def create_views(self) -> None:
+        """Make the six tables available to Spark SQL under their names."""
+        for name in SHOP:
+            self[name].createOrReplaceTempView(name)
+
     def sorted_by(self, name: str, column: str) -> DataFrame:
         """A table in the layout that suits a filter on ``column`` best."""
         dataset = self._holder(name)

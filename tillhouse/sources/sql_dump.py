@@ -44,7 +44,8 @@ def judge_statements(statements: DataFrame, rules: Sequence[Table] = SHOP_TABLES
     for table in rules:
         values = ",".join(_LITERALS[field.dataType] for field in table.schema)
         is_table = table_name == table.name
-        well_formed = F.when(is_table, text.rlike(rf"{_OPENING}{values}\);\z")).otherwise(well_formed)
+        has_shape = text.rlike(rf"{_OPENING}{values}\);\z")
+        well_formed = F.when(is_table, has_shape).otherwise(well_formed)
         fits = all_of(value.isNotNull() for value in _typed_values(table))
         fits_types = F.when(is_table, fits).otherwise(fits_types)
 
@@ -68,10 +69,17 @@ def judge_statements(statements: DataFrame, rules: Sequence[Table] = SHOP_TABLES
     )
 
 
-def restored_rows(judged: DataFrame, table: Table) -> DataFrame:
-    """The typed rows that the judged statements restore to one table."""
-    wanted = (F.col("table_name") == table.name) & (F.col("outcome") == RESTORED)
-    return judged.where(wanted).select(_typed_values(table)).toDF(*table.columns)
+def restored_tables(
+    judged: DataFrame, rules: Sequence[Table] = SHOP_TABLES
+) -> dict[str, DataFrame]:
+    """The typed rows that the judged statements restore to each table."""
+    restored = judged.where(F.col("outcome") == RESTORED)
+    return {
+        table.name: restored.where(F.col("table_name") == table.name)
+        .select(_typed_values(table))
+        .toDF(*table.columns)
+        for table in rules
+    }
 
 
 def _typed_values(table: Table) -> list[Column]:

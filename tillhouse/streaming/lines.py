@@ -45,7 +45,9 @@ def stream_ingest_lines(
         sound = checked.where(F.isnull("outcome")).drop("outcome")
 
         rivals = first_sendings(sound.unionByName(touched_by(sound, dataset[accepted], "id")))
-        per_id = rivals.groupBy("id").agg(F.min("row_no").alias("first"), F.count("*").alias("lines"))
+        per_id = rivals.groupBy("id").agg(
+            F.min("row_no").alias("first"), F.count("*").alias("lines")
+        )
         ranked = stage(join_summary(rivals, per_id, "id"))
         wins = F.col("row_no") == F.col("first")
 
@@ -129,7 +131,8 @@ def stream_top_products(
 
     def update(lines: DataFrame) -> None:
         lines = lines.withColumn("day", utc_day("added_at"))
-        dataset.append(daily, lines.groupBy("day", "product_id").agg(F.sum("quantity").alias("units")))
+        units = lines.groupBy("day", "product_id").agg(F.sum("quantity").alias("units"))
+        dataset.append(daily, units)
 
         days = lines.agg(F.collect_set(F.unix_date("day"))).first()[0]
         if not days:

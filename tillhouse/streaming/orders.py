@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import MICROS_PER_HOUR, month_label
 from tillhouse.operators import sales
-from tillhouse.operators.frames import join_summary, latest, union_all
+from tillhouse.operators.frames import join_summary, latest, spread, union_all
 from tillhouse.schema import NEW
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset
@@ -163,10 +163,11 @@ def _current_states(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 def _waits(events: DataFrame) -> DataFrame:
     """When each order first was new, and when it first had another status from then on."""
-    openings = events.where("is_new").groupBy("order_id").agg(F.min("changed_at").alias("opened_at"))
+    opened_at = F.min("changed_at").alias("opened_at")
+    openings = events.where("is_new").groupBy("order_id").agg(opened_at)
     is_move = ~F.col("is_new") & (F.col("changed_at") >= F.col("opened_at"))
     return (
-        join_summary(events, openings, "order_id")
+        spread(join_summary(events, openings, "order_id"))
         .groupBy("order_id", "opened_at")
         .agg(F.min(F.when(is_move, F.col("changed_at"))).alias("moved_at"))
     )

@@ -44,8 +44,9 @@ def stream_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     if Files(spark).is_file(path):
         # The file source takes only folders and patterns; this pattern matches the one file.
         path = join_path(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(FEEDS[name])
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.schema(FEEDS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default, Spark ignores a file that is a week older than the newest.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
