@@ -6,7 +6,6 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tillhouse.operators.baskets import Baskets, as_arrays

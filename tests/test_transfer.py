@@ -88,6 +88,14 @@ def test_an_export_without_a_manifest_is_not_complete(spark, text_export, tmp_pa
         transfer.restore_backup(spark, str(tmp_path / "stopped"))
 
 
+def test_a_manifest_cannot_point_elsewhere(spark, text_export, tmp_path):
+    folder = copy_of(text_export, tmp_path)
+    (file,) = folder.glob("_manifests/*.json")
+    file.write_text(file.read_text().replace('"orders/rows-', '"../orders/rows-'))
+    with pytest.raises(ExportRefused, match="outside"):
+        transfer.restore_backup(spark, str(folder))
+
+
 def test_reserved_ids_travel_with_an_export(spark, corner, tmp_path, target):
     dataset = Dataset(spark, target)
     dataset.load(Shop(spark, corner))

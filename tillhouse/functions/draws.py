@@ -7,7 +7,6 @@ a label and the row's key, so it is the same on any cluster and after any task r
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import accumulate
@@ -15,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import constant
 from tillhouse.functions.money import from_cents
 
 DEFAULT_SEED = 20260614
@@ -44,11 +44,6 @@ def uniform_int(draw: Column, low: Column | int, high: Column | int) -> Column:
     return F.floor(draw * (high - low + 1)) + low
 
 
-def constant(values: Sequence, data_type: str = "array<string>") -> Column:
-    """A long list as one array literal; ``lit`` would hand it to Spark element by element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 def pick(draw: Column, values: Column | Sequence[str]) -> Column:
     """One element of an array or a word list, each equally likely; null if there is none."""
     values = values if isinstance(values, Column) else constant(values)

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.draws import constant
+from tillhouse.functions.literals import constant
 from tillhouse.functions.money import revenue
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.ordering import number_rows

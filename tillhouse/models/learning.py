@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.files import join_path
-from tillhouse.sources.workspace import fresh_folder, stage
+from tillhouse.sources.files import fresh_path, join_path
+from tillhouse.sources.workspace import stage
 
 ChanceModel = GeneralizedLinearRegressionModel
 
@@ -63,7 +63,7 @@ def with_chance(rows: DataFrame, features: Sequence[Column], model: ChanceModel)
 
 def store_model(dataset: Dataset, name: str, model: ChanceModel) -> None:
     """Save a model in a new folder of the dataset; it takes effect with the next commit."""
-    folder = fresh_folder(dataset.spark, name, parent="_models")
+    folder = fresh_path("_models", name)
     model.save(join_path(dataset.root, folder))
     dataset.notes[f"{name}_model"] = folder
 

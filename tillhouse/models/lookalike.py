@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import invented
-from tillhouse.functions.draws import DEFAULT_SEED, Draws, constant, mixture, pick
+from tillhouse.functions.draws import DEFAULT_SEED, Draws, mixture, pick
+from tillhouse.functions.literals import constant
 from tillhouse.functions.money import from_cents, or_zero
 from tillhouse.models.shop_profile import ShopProfile, learn_profile, same_category_rate, situation
 from tillhouse.operators import sales, synthetic

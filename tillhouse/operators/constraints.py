@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import any_null, spread, union_all
+from tillhouse.operators.frames import any_null, join_summary, spread, union_all
 from tillhouse.schema import SHOP_TABLES, Table, Tables
 
 
@@ -97,7 +97,7 @@ def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
     offer would shuffle all of it.
     """
     wanted = offered.toDF("value").distinct()
-    return spread(stored.toDF("value").join(wanted, "value", "left_semi"))
+    return spread(join_summary(stored.toDF("value"), wanted, "value", "left_semi"))
 
 
 def reasons(conditions: dict[str, Column]) -> Column:

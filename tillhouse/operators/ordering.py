@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.sources.workspace import stage, stage_and_count
 
@@ -157,15 +158,15 @@ def _sorted_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
 
 
 def _number_blocks(blocks: DataFrame, name: str, after: int) -> DataFrame:
-    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
-    earlier = or_zero(F.sum("size").over(_up_to(Window.orderBy(_BLOCK), -1)))
-    # One row per block, which bounds both this window and the broadcast.
-    shifts = sizes.select(_BLOCK, (earlier - F.col("start") + 1).alias("_shift"))
-    return (
-        blocks.join(F.broadcast(shifts), _BLOCK)
-        .withColumn(name, F.col(_POSITION) + F.col("_shift") + after)
-        .drop(_BLOCK, _POSITION, "_shift")
-    )
+    """Positions rise by one within a block, so one shift per block turns them into numbers."""
+    spans = sorted(blocks.groupBy(_BLOCK).agg(F.min(_POSITION), F.count("*")).collect())
+    shifts, numbered = {}, 0
+    for block, start, size in spans:
+        shifts[block] = numbered + 1 - start
+        numbered += size
+    by_block = [shifts.get(block) for block in range(max(shifts, default=0) + 1)]
+    shift = F.get(constant(by_block, "array<bigint>"), _BLOCK)
+    return blocks.withColumn(name, F.col(_POSITION) + shift + after).drop(_BLOCK, _POSITION)
 
 
 def _neighbour(column: str, edge: Column, shift: Callable[[Column | str], Column]) -> Scan:

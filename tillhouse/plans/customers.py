@@ -13,6 +13,7 @@ from tillhouse.operators.frames import all_of, join_summary, union_all
 from tillhouse.operators.ordering import with_tiles
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.workspace import stage
 
 # Accounts that agree in all columns of one of these sets are taken to be one person's.
 _IDENTITIES = (["email"], ["name", "city"])
@@ -107,8 +108,8 @@ def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     customers = Shop(spark, source).customers
     links = union_all(_links_to_smallest(customers, columns) for columns in _IDENTITIES)
     members = connected_components(links).toDF("customer_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_summary(members, sizes, "group_id").select("customer_id", "group_id", "group_size")
+    sizes = stage(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    return members.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
 def _links_to_smallest(customers: DataFrame, columns: list[str]) -> DataFrame:

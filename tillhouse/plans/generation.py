@@ -32,7 +32,8 @@ def rebuild_dataset(
     Category names come from ``source``, or are the standard twelve without one. Tables are
     written parents first, then organised for lookups, audited and measured; an orphan fails the
     job, and the earlier dataset stays in place until all of that has succeeded. Rows and time
-    per table are logged. Returns each stored table's row count and id range.
+    per table are logged and kept in the note ``load``. Returns each stored table's row count and
+    id range.
     """
     dataset, categories = Dataset.replacing(spark, target), _category_names(spark, source)
     tables = {
@@ -44,6 +45,10 @@ def rebuild_dataset(
         "order_items": synthetic.own_order_items(spark, orders, products, seed),
     }
     dataset.load(tables)
+    dataset.notes["load"] = {
+        name: {"rows": table.written_rows, "seconds": round(table.seconds, 2)}
+        for name, table in dataset.tables.items()
+    }
 
     loaded = {name: dataset[name] for name in SHOP}
     statistics = stack({name: estimated_statistics(rows) for name, rows in loaded.items()})

@@ -4,7 +4,7 @@ Plain Parquet has no transactions, and overwriting a folder destroys it before t
 safe. So every write goes to a new folder, and a numbered manifest, written last, lists the
 folders that make up each table::
 
-    <root>/orders/<random name>/part-*.parquet
+    <root>/orders/rows-<random>/part-*.parquet
     <root>/_versions/00000002.json
 
 Readers use the highest manifest. A job that stops half way has changed nothing for them, and
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import all_of, join_summary, latest, literal_frame
 from tillhouse.schema import SHOP, Table, Tables, load_waves
 from tillhouse.session import map_together
-from tillhouse.sources.files import Files, Manifests, join_path, writer
+from tillhouse.sources.files import Files, Manifests, fresh_path, join_path, writer
 from tillhouse.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -51,6 +50,11 @@ class StoredTable:
     sorted_copies: dict[str, list[str]] = field(default_factory=dict)
     seconds: float = 0.0
 
+    @property
+    def written_rows(self) -> int:
+        """The rows in the table's own folders, before any changes are laid over them."""
+        return sum(self.folders.values())
+
 
 class Dataset:
     """One version of a dataset, plus the changes made to it since. ``commit`` publishes them."""
@@ -163,7 +167,7 @@ class Dataset:
         table.key, table.sorted_copies = list(key), {}
         if len(table.changes) <= MAX_FOLDERS:
             return
-        if 4 * sum(table.changes.values()) >= sum(table.folders.values()):
+        if 4 * sum(table.changes.values()) >= table.written_rows:
             table.folders, table.changes = self._write(name, self[name]), {}
         else:
             merged = self._newest_changes(table).withColumn(_SEQUENCE, F.lit(0))
@@ -175,14 +179,26 @@ class Dataset:
         marks = no_rows.unionByName(keys, allowMissingColumns=True).withColumn(DELETED, F.lit(True))
         self.upsert(name, marks, keys.columns)
 
-    def add_sorted_copy(self, name: str, column: str, rows: DataFrame | None = None) -> None:
-        """Keep ``rows`` as the table sorted by ``column``, until the table next changes.
+    def store_sorted(
+        self, name: str, rows: DataFrame, columns: Sequence[str], in_order: bool = False
+    ) -> None:
+        """Store a table sorted by the first column, with a sorted copy for each of the others.
 
-        Without ``rows``, the table's own files are declared to be in that order already.
+        The copies are dropped when the table next changes. ``in_order`` says that the table is
+        stored in the first order already. The id is part of every sort key, so the rows of a hot
+        value are spread over as many files as they need.
         """
+        if not in_order:
+            self.create(name, rows.schema)
         table = self.tables[name]
-        folders = table.folders if rows is None else self._write(name, rows)
-        table.sorted_copies[column] = list(folders)
+
+        def write(column: str) -> dict[str, int]:
+            is_written = in_order and column == columns[0]
+            return table.folders if is_written else self._write(name, rows.orderBy(column, "id"))
+
+        copies = map_together(self.spark, write, columns)
+        table.folders = copies[0]
+        table.sorted_copies = {column: list(copy) for column, copy in zip(columns, copies)}
 
     def reserve_ids(self, name: str, up_to: int | None) -> None:
         """Record that a table's ids up to ``up_to`` are used, so that none is issued again."""
@@ -223,7 +239,7 @@ class Dataset:
     def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
         """Write rows to a new folder; return it with its row count, or nothing without rows."""
         table = self.tables[name]
-        folder = join_path(name, uuid.uuid4().hex)
+        folder = fresh_path(name, "rows")
         measures = [F.count("*").alias("rows")]
         if table.rules:
             measures.append(F.max("id").alias("last_id"))

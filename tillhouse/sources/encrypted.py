@@ -121,7 +121,7 @@ def restore_encrypted(
     def restore(dataset: Dataset, table: Table, entry: dict) -> None:
         texts = read_blocks(spark, folder, entry).select(keys.decrypt(table.name).alias("text"))
         dataset.replace(table.name, _rows(texts, table), table)
-        if sum(dataset.tables[table.name].folders.values()) != entry["row_count"]:
+        if dataset.tables[table.name].written_rows != entry["row_count"]:
             raise ExportRefused(f"{table.name} changed while it was being restored")
 
     return exports.restore_tables(spark, manifest, target, restore)

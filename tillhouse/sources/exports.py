@@ -5,7 +5,7 @@ The manifest is written last. A folder without one is an export that did not fin
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -18,7 +18,7 @@ from tillhouse.functions.checksums import checksum
 from tillhouse.schema import SHOP_TABLES, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.files import Manifests, join_path, writer
+from tillhouse.sources.files import Manifests, fresh_path, join_path, writer
 
 # JSON lines is the text format: unlike CSV, it keeps null, empty text and line breaks apart.
 FORMAT_OPTIONS = {
@@ -89,8 +89,6 @@ def restore_tables(
 
     def restore_one(entry: dict) -> None:
         table = Table.from_json(entry["table"])
-        if not table.name.isidentifier():
-            raise ExportRefused(f"{table.name!r} is no table name")
         with refusing_unreadable(table.name):
             restore(dataset, table, entry)
         dataset.reserve_ids(table.name, manifest["reserved_ids"].get(table.name))
@@ -102,7 +100,7 @@ def restore_tables(
 
 def table_folder(table: Table) -> str:
     """A new place for a table's rows, so that what a stopped export left is never read."""
-    return join_path(table.name, uuid.uuid4().hex)
+    return fresh_path(table.name, "rows")
 
 
 def publish_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
@@ -111,14 +109,19 @@ def publish_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:
+    """An export's newest manifest. It comes from elsewhere, so its paths are not trusted."""
     manifests = Manifests(spark, folder, "_manifests")
     number = manifests.latest_number()
     if not number:
         raise ExportRefused(f"{folder} holds no finished export")
     try:
-        return manifests.read(number)
-    except ValueError as error:
+        manifest = manifests.read(number)
+        places = [f"{entry['table']['name']}:{entry['folder']}" for entry in manifest["tables"]]
+    except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
         raise ExportRefused("the manifest is unreadable") from error
+    if not all(re.fullmatch(r"(\w+):\1/rows-\w+", place) for place in places):
+        raise ExportRefused("the manifest points outside the export")
+    return manifest
 
 
 @contextmanager

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -12,6 +14,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def fresh_path(parent: str, label: str) -> str:
+    """A path inside ``parent`` that nothing has used yet."""
+    return join_path(parent, f"{label}-{uuid.uuid4().hex}")
+
+
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. It leaves no success marker, since manifests play that part."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -61,10 +68,16 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(f"{path} was already written by another job")
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder that this run created under a name of its own."""
-        system, location = self._resolve(folder)
-        system.delete(location, True)
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and remove just that one when the block ends."""
+        folder = fresh_path(parent, label)
+        system, made_here = self._resolve(folder)
+        system.mkdirs(made_here)
+        try:
+            yield folder
+        finally:
+            system.delete(made_here, True)
 
     def _resolve(self, path: str):
         location = self._path(str(path))

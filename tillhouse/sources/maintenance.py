@@ -10,6 +10,7 @@ from tillhouse.functions.checksums import checksum
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.workspace import scratch_scope
 
 
 def open_for_change(spark: SparkSession, source: str, target: str | None) -> tuple[Shop, Dataset]:
@@ -44,6 +45,7 @@ def apply_once(
     """
     receipt = f"{job}_{delivery.agg(checksum(delivery.columns)).first()[0]}"
     if receipt not in dataset:
-        dataset.replace(receipt, apply())
+        with scratch_scope(dataset.spark):
+            dataset.replace(receipt, apply())
         dataset.commit()
     return dataset[receipt]

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import atexit
-import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import Files, join_path, writer
+from tillhouse.sources.files import Files, fresh_path, writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_until_exit = ExitStack()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,34 +33,30 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """A path that nothing has used yet, inside ``parent`` or else the shared folder."""
-    parent = parent or _scratch.get() or shared_folder(spark)
-    return join_path(parent, f"{label}-{uuid.uuid4().hex}")
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for the output of a job that was given no target."""
+    return fresh_path(_scope_folder.get() or shared_folder(spark), label)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
-    """A fresh folder that is removed when the block ends. ``parent`` itself is left alone."""
-    folder = fresh_folder(spark, label, parent)
-    try:
-        yield folder
-    finally:
-        Files(spark).remove_own_folder(folder)
+def temporary_folder(
+    spark: SparkSession, label: str, parent: str | None = None
+) -> AbstractContextManager[str]:
+    """A new folder for the length of a block, inside ``parent`` or else the shared folder."""
+    return Files(spark).temporary_folder(parent or shared_folder(spark), label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove everything that is staged within a block when the block ends.
+    """Remove what is staged within a block when the block ends, rather than when Python does.
 
     Jobs return lazy results that may read staged rows, so use those results inside the block.
     """
     with temporary_folder(spark, "scratch") as folder:
-        token = _scratch.set(folder)
+        token = _scope_folder.set(folder)
         try:
             yield
         finally:
-            _scratch.reset(token)
+            _scope_folder.reset(token)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -70,7 +66,8 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the planner the result's true size, by which it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "stage")
+    scratch = _scope_folder.get() or _session_scratch(spark, shared_folder(spark))
+    folder = fresh_path(scratch, "stage")
     writer(rows).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -84,6 +81,17 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @cache
 def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="tillhouse-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    folder = _until_exit.enter_context(tempfile.TemporaryDirectory(prefix="tillhouse-"))
     return Path(folder).as_uri()
+
+
+@cache
+def _session_scratch(spark: SparkSession, shared: str) -> str:
+    return _until_exit.enter_context(temporary_folder(spark, "scratch", shared))
+
+
+@atexit.register
+def _remove_scratch() -> None:
+    # If Spark's JVM is gone already, the folders cannot be reached any more.
+    with suppress(Py4JError, OSError):
+        _until_exit.close()

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.frames import join_summary, spread
 from tillhouse.schema import FEEDS
 from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.files import Files, join_path, writer
+from tillhouse.sources.files import Files, fresh_path, join_path, writer
 from tillhouse.sources.shop import feed_path
 from tillhouse.sources.workspace import fresh_folder, scratch_scope
 
@@ -73,7 +73,7 @@ def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     lowest, highest = batch.agg(F.min(column), F.max(column)).first()
     nearby = stored.where(F.col(column).between(lowest, highest))
     touched = join_summary(nearby, batch.select(column).distinct(), column, "left_semi")
-    return touched.select(stored.columns)
+    return spread(touched.select(stored.columns))
 
 
 def maintain(
@@ -120,6 +120,6 @@ def _checkpoint_folder(dataset: Dataset, job: str) -> str:
     """
     note = f"{job}_checkpoint"
     if note not in dataset.notes:
-        dataset.notes[note] = fresh_folder(dataset.spark, job, parent="_checkpoints")
+        dataset.notes[note] = fresh_path("_checkpoints", job)
         dataset.commit()
     return join_path(dataset.root, dataset.notes[note])
