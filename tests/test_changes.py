@@ -61,6 +61,19 @@ def test_merging_a_feed_again_changes_nothing(spark, awkward, target, merge, tab
     assert_rows(Dataset(spark, target)[quarantine], set_aside)
 
 
+def test_a_later_delivery_cannot_bring_back_an_older_state(spark, loaded, delivery):
+    def merge(event_id: int, status_id: int, day: str) -> None:
+        event = event_id, 6, 1, status_id, date(2024, 3, 31), instant(day), NOW
+        unusable = -event_id, 6, None, None, None, NOW, NOW
+        order_flow.merge_order_changes(spark, delivery(order_changes=[event, unusable]), loaded)
+
+    merge(1, 4, "2024-04-02")
+    merge(2, 2, "2024-04-01")
+    dataset = Dataset(spark, loaded)
+    assert_rows(dataset["orders"].where("id = 6").select("status_id"), [(4,)])
+    assert ids(dataset, "unusable_order_changes") == [-2, -1]
+
+
 def test_cascade_is_seen_whole_or_not_at_all(spark, loaded, delivery, stopped_at_commit):
     feeds = delivery(delete_requests=[request(1, customer=1), request(2, order=3)])
     with stopped_at_commit(2):

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import any_null, join_summary, spread, union_all
+from tillhouse.operators.frames import any_null, spread, union_all
 from tillhouse.schema import SHOP_TABLES, Table, Tables
 
 
@@ -91,13 +91,13 @@ def mark_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> Da
 
 
 def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The values of a stored key column that are among the offered. Both have a single column.
+    """The values of a stored unique column that are among the offered.
 
-    While the offer is small, the stored table is only scanned, whereas an outer join from the
-    offer would shuffle all of it.
+    Both frames have a single column. While the offer is small, the stored table is only scanned,
+    whereas an outer join from the offer would shuffle all of it.
     """
     wanted = offered.toDF("value").distinct()
-    return spread(join_summary(stored.toDF("value"), wanted, "value", "left_semi"))
+    return spread(stored.toDF("value").join(wanted, "value", "left_semi"))
 
 
 def reasons(conditions: dict[str, Column]) -> Column:

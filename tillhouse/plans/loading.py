@@ -30,8 +30,8 @@ def create_tables(spark: SparkSession, source: str, target: str | None = None) -
     Returns every column as it was stored, and whether the source has it with that type.
     """
     dataset = Dataset(spark, target)
-    for table in SHOP_TABLES:
-        dataset.ensure(table.name, table.schema)
+    missing = (table for table in SHOP_TABLES if table.name not in dataset)
+    dataset.replace_all({table.name: literal_frame(spark, [], table.schema) for table in missing})
     dataset.commit()
 
     stored, source_types = Dataset(spark, dataset.root), Shop(spark, source).stored_types()

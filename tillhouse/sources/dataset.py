@@ -152,12 +152,12 @@ class Dataset:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite one row per key; a row with ``DELETED`` true removes its key.
 
-        Only the given rows are written, and reads lay them over the table. The table itself is
-        rewritten once the changes amount to a quarter of it.
+        Only the given rows are written, and reads lay them over the table. When such writes pile
+        up they are merged: into the table if they amount to a quarter of it, else with each other.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if name not in self or not (self.tables[name].folders or self.tables[name].changes):
+        if name not in self or not (self.tables[name].written_rows or self.tables[name].changes):
             self.append(name, rows.where(~F.col(DELETED)).drop(DELETED))
             return
         table = self.tables[name]
@@ -218,11 +218,12 @@ class Dataset:
         for version in self._manifests.numbers()[-keep_versions:]:
             for table in Dataset(self.spark, self.root, version).tables.values():
                 needed.update(table.folders, table.changes, *table.sorted_copies.values())
+        files = Files(self.spark)
         return [
             join_path(self.root, name, folder)
-            for name in sorted(self.tables)
-            for folder in Files(self.spark).names_in(join_path(self.root, name))
-            if join_path(name, folder) not in needed
+            for name in files.names_in(self.root)
+            for folder in files.names_in(join_path(self.root, name))
+            if folder.startswith("rows-") and join_path(name, folder) not in needed
         ]
 
     def _read(self, folders: Sequence[str] | Mapping[str, int], schema: StructType) -> DataFrame:
@@ -237,7 +238,10 @@ class Dataset:
         return latest(changes, table.key, [_SEQUENCE]) if len(table.changes) > 1 else changes
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
-        """Write rows to a new folder; return it with its row count, or nothing without rows."""
+        """Write rows to a new folder, and return it with its row count.
+
+        A folder without rows is worth keeping only as a table's first, for the schema in it.
+        """
         table = self.tables[name]
         folder = fresh_path(name, "rows")
         measures = [F.count("*").alias("rows")]
@@ -249,7 +253,7 @@ class Dataset:
         table.seconds += seconds
         self.reserve_ids(name, written.get("last_id"))
         log.info("wrote %d rows of %s in %.2f s", written["rows"], name, seconds)
-        return {folder: written["rows"]} if written["rows"] else {}
+        return {folder: written["rows"]} if written["rows"] or not table.folders else {}
 
 
 def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import checksum
+from tillhouse.operators.frames import latest
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.workspace import scratch_scope
+from tillhouse.sources.workspace import scratch_scope, stage
 
 
 def open_for_change(spark: SparkSession, source: str, target: str | None) -> tuple[Shop, Dataset]:
@@ -35,6 +37,28 @@ def rewrite_without(shop: Shop, dataset: Dataset, doomed: Mapping[str, DataFrame
     map_together(shop.spark, rewrite, doomed)
 
 
+def set_aside(dataset: Dataset, name: str, rows: DataFrame) -> None:
+    """Add rows to a quarantine table, except those that it holds already."""
+    dataset.append(name, rows.exceptAll(dataset[name]) if name in dataset else rows)
+
+
+def not_superseded(
+    dataset: Dataset, name: str, changes: DataFrame, key: str, order_by: Sequence[str]
+) -> DataFrame:
+    """Per key, a delivery's latest change, unless an earlier delivery brought a later one.
+
+    The table ``name`` remembers how far each key has got.
+    """
+    winners, progress = latest(changes, [key], order_by), F.struct(*order_by)
+    if name in dataset:
+        applied = dataset[name].select(key, progress.alias("_applied"))
+        is_current = F.isnull("_applied") | (progress >= F.col("_applied"))
+        winners = winners.join(applied, key, "left").where(is_current).drop("_applied")
+    winners = stage(winners)
+    dataset.upsert(name, winners.select(key, *order_by), [key])
+    return winners
+
+
 def apply_once(
     dataset: Dataset, job: str, delivery: DataFrame, apply: Callable[[], DataFrame]
 ) -> DataFrame:
