@@ -41,7 +41,7 @@ def test_top_per_group_is_limited_before_its_shuffle(spark, small, plan_of):
 
 
 def test_synthetic_lines_need_no_shuffle_and_no_join(spark, plan_of):
-    lines = synthetic.own_order_items(spark, orders=100_000, products=50, seed=1)
+    lines = synthetic.own_order_items(spark, orders=100_000, products=50, per_order=(2, 4), seed=1)
     assert not re.search("Exchange|Join|from_json", plan_of(lines))
     count, distinct, highest = lines.agg(F.count("*"), F.count_distinct("id"), F.max("id")).first()
     assert count == distinct == highest

@@ -1,6 +1,8 @@
 import json
 import re
 import shutil
+import sqlite3
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import corner_shop
 from tests.support import assert_rows, instant, rows_of, source_rows
 from tillhouse.plans import transfer
 from tillhouse.schema import COUNT, DAY, ID, INSTANT, MONEY, SHOP, TEXT
-from tillhouse.sources import encrypted, exports
+from tillhouse.sources import encrypted, exports, sql_dump
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.exports import ExportRefused
 from tillhouse.sources.shop import Shop
@@ -186,6 +189,26 @@ def test_transfer_cleans_up_on_both_sides(spark, corner, tmp_path, target):
     assert Dataset(spark, target)["order_items"].count() == 8
 
 
+def test_a_sql_dump_loads_into_a_database_with_its_rules(spark, corner, target):
+    transfer.export_sql_dump(spark, corner, target)
+    script = "".join(part.read_text() for part in sorted(Path(target).glob("part-*")))
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript("PRAGMA foreign_keys = 1;" + script)
+        for name, rows in corner_shop.TABLES.items():
+            assert database.execute(f"SELECT count(*) FROM {name}").fetchone() == (len(rows),)
+        database.execute("DELETE FROM customers WHERE id = 1")
+        assert database.execute("SELECT count(*) FROM order_items").fetchone() == (3,)
+        with pytest.raises(sqlite3.IntegrityError):
+            database.execute("DELETE FROM products WHERE id = 3")
+
+
+def test_a_sql_dump_reads_back_exactly(spark, small):
+    inserts = transfer.export_sql_dump(spark, small)
+    judged = sql_dump.judge_statements(inserts.select(F.col("id").alias("line_no"), "sql_text"))
+    for name, rows in sql_dump.restored_tables(judged).items():
+        assert_rows(rows, source_rows(small, name))
+
+
 LITERALS = {
     ID: (r"-?[0-9]+", int, 2**63),
     COUNT: (r"-?[0-9]+", int, 2**31),

@@ -141,8 +141,8 @@ def status_id(draws: Draws) -> Column:
     return weighted_choice(draws("status"), STATUS_SHARES)
 
 
-def line_count(draws: Draws) -> Column:
-    return uniform_int(draws("lines"), *LINES_PER_ORDER)
+def line_count(draws: Draws, bounds: tuple[int, int]) -> Column:
+    return uniform_int(draws("lines"), *bounds)
 
 
 def quantity(draws: Draws) -> Column:

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import join_summary, spread, top_per_group, union_all
+from tillhouse.operators.frames import (
+    before_fan_out,
+    join_summary,
+    spread,
+    top_per_group,
+    union_all,
+)
 from tillhouse.session import map_together, run_together
 from tillhouse.sources.workspace import stage, stage_and_count
 
@@ -225,6 +231,4 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     left = join_summary(left, slices, "order_id").withColumn("slice", own_slice).drop("n")
     right = join_summary(right, slices, "order_id").withColumn("slice", every_slice).drop("n")
-    # The output is far larger than the input, so the partitions must not be merged by input size.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, "order_id", "slice").join(right, ["order_id", "slice"])
+    return before_fan_out(left, "order_id", "slice").join(right, ["order_id", "slice"])

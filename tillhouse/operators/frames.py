@@ -73,6 +73,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that a join is about to multiply.
+
+    Spark would otherwise size the tasks by this small input rather than by their large output.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:

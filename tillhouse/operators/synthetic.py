@@ -88,9 +88,11 @@ def orders(spark: SparkSession, buyers: Parents, count: int, seed: int) -> DataF
     )
 
 
-def line_slots(placed: DataFrame, seed: int) -> DataFrame:
+def line_slots(
+    placed: DataFrame, seed: int, per_order: tuple[int, int] = invented.LINES_PER_ORDER
+) -> DataFrame:
     """``order_id`` and ``line_no`` of each line that the ``placed`` orders are to get."""
-    size = invented.line_count(Draws(seed, "orders", "order_id"))
+    size = invented.line_count(Draws(seed, "orders", "order_id"), per_order)
     return fan_out(placed.select(F.col("id").alias("order_id")), size)
 
 
@@ -102,13 +104,15 @@ def order_items(placed: DataFrame, catalogue: DataFrame, seed: int) -> DataFrame
     return _finished(draw_parent(slots, prices, draws("product"), "product_id"), draws)
 
 
-def own_order_items(spark: SparkSession, orders: int, products: int, seed: int) -> DataFrame:
+def own_order_items(
+    spark: SparkSession, orders: int, products: int, per_order: tuple[int, int], seed: int
+) -> DataFrame:
     """What :func:`order_items` gives for this module's own orders and products, with no shuffle.
 
     Those orders are made in id order, and a product's price can be drawn again from its id.
     """
     draws = _line_draws(seed)
-    slots = number_in_place(line_slots(id_range(spark, orders), seed), "id")
+    slots = number_in_place(line_slots(id_range(spark, orders), seed, per_order), "id")
     lines = draw_parent(slots, range(1, products + 1), draws("product"), "product_id")
     price = invented.list_price(Draws(seed, "products", "product_id"))
     return _finished(lines.withColumn("unit_price", price), draws)

@@ -25,6 +25,8 @@ def rebuild_dataset(
     customers: int = 150_000,
     products: int = 8_000,
     orders: int = 700_000,
+    min_lines: int = invented.LINES_PER_ORDER[0],
+    max_lines: int = invented.LINES_PER_ORDER[1],
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Replace the dataset at ``target`` with a synthetic shop of the given size.
@@ -36,13 +38,14 @@ def rebuild_dataset(
     id range.
     """
     dataset, categories = Dataset.replacing(spark, target), _category_names(spark, source)
+    lines = synthetic.own_order_items(spark, orders, products, (min_lines, max_lines), seed)
     tables = {
         "categories": synthetic.lookup(spark, categories),
         "order_statuses": synthetic.lookup(spark, STATUSES),
         "customers": synthetic.customers(spark, customers, seed),
         "products": synthetic.products(spark, range(1, len(categories) + 1), products, seed),
         "orders": synthetic.orders(spark, range(1, customers + 1), orders, seed),
-        "order_items": synthetic.own_order_items(spark, orders, products, seed),
+        "order_items": lines,
     }
     dataset.load(tables)
     dataset.notes["load"] = {

@@ -12,7 +12,7 @@ from tillhouse.functions.checksums import content_totals
 from tillhouse.functions.money import id_sum
 from tillhouse.operators.comparison import difference_counts
 from tillhouse.operators.constraints import IntegrityError
-from tillhouse.operators.frames import literal_frame, stack, stack_summaries
+from tillhouse.operators.frames import literal_frame, stack, stack_summaries, union_all
 from tillhouse.schema import SHOP, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources import encrypted, exports, sql_dump
@@ -141,6 +141,29 @@ def trial_restores(spark: SparkSession, trials: Mapping[str, tuple[str, str]]) -
     return literal_frame(spark, map_together(spark, attempt, trials), _TRIAL_REPORT)
 
 
+def export_sql_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the dataset as a SQL script to the new folder ``target``, and return its inserts.
+
+    The script's files run in the order of their names, as one transaction, so a script that was
+    cut short restores nothing.
+    """
+
+    def fixed(*statements: str) -> DataFrame:
+        return literal_frame(spark, zip(statements), "sql_text string").coalesce(1)
+
+    shop = Shop(spark, source)
+    inserts = stack(
+        {
+            name: shop[name].select("id", sql_dump.insert_statement(table).alias("sql_text"))
+            for name, table in SHOP.items()
+        }
+    )
+    opening = fixed("BEGIN;", *map(sql_dump.create_statement, SHOP.values()))
+    script = union_all([opening, inserts.select("sql_text"), fixed("COMMIT;")])
+    script.write.text(target or fresh_folder(spark, "dump"))
+    return inserts
+
+
 def restore_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Restore a SQL text dump into six typed tables, setting unusable statements aside.
 

@@ -30,6 +30,9 @@ from tillhouse.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
+# Folders below the dataset's root, each with its number of rows.
+Folders = dict[str, int]
+
 DELETED = "_deleted"
 _SEQUENCE = "_sequence"
 
@@ -39,17 +42,21 @@ MAX_FOLDERS = 16
 
 @dataclass
 class StoredTable:
-    """What the manifest knows about one table. Folders map to their number of rows."""
+    """What the manifest knows about one table."""
 
     schema: dict
     rules: dict | None = None
     last_id: int | None = None
-    folders: dict[str, int] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    changes: dict[str, int] = field(default_factory=dict)
-    sorted_copies: dict[str, list[str]] = field(default_factory=dict)
+    changes: Folders = field(default_factory=dict)
+    sorted_copies: dict[str, Folders] = field(default_factory=dict)
     seconds: float = 0.0
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     @property
     def written_rows(self) -> int:
         """The rows in the table's own folders, before any changes are laid over them."""
@@ -84,7 +91,7 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         """A table's current rows."""
         table = self.tables[name]
-        rows = self._read(table.folders, StructType.fromJson(table.schema))
+        rows = self._read(table.folders, table.struct)
         if not table.changes:
             return rows
         changes = self._newest_changes(table)
@@ -105,7 +112,7 @@ class Dataset:
         table = self.tables[name]
         if column not in table.sorted_copies:
             return self[name]
-        return self._read(table.sorted_copies[column], StructType.fromJson(table.schema))
+        return self._read(table.sorted_copies[column], table.struct)
 
     def create(self, name: str, schema: StructType, rules: Table | None = None) -> None:
         """Make a table empty and typed. A shop table keeps its rules and its highest id."""
@@ -140,14 +147,13 @@ class Dataset:
         if table.changes:
             self.upsert(name, rows, table.key)
             return
-        schema = StructType.fromJson(table.schema)
+        schema = table.struct
         table.folders |= self._write(name, rows.select(schema.fieldNames()))
         table.sorted_copies = {}
         if len(table.folders) > MAX_FOLDERS:
-            by_size = sorted(table.folders, key=table.folders.get)
+            by_size = sorted(table.folders.items(), key=lambda folder: folder[1])
             small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            merged = self._write(name, self._read(small, schema))
-            table.folders = {folder: table.folders[folder] for folder in large} | merged
+            table.folders = dict(large) | self._write(name, self._read(dict(small), schema))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite one row per key; a row with ``DELETED`` true removes its key.
@@ -161,7 +167,7 @@ class Dataset:
             self.append(name, rows.where(~F.col(DELETED)).drop(DELETED))
             return
         table = self.tables[name]
-        columns = StructType.fromJson(table.schema).fieldNames()
+        columns = table.struct.fieldNames()
         numbered = rows.select(*columns, DELETED, F.lit(len(table.changes)).alias(_SEQUENCE))
         table.changes |= self._write(name, numbered)
         table.key, table.sorted_copies = list(key), {}
@@ -175,7 +181,7 @@ class Dataset:
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows with the given distinct keys, writing no more than those keys."""
-        no_rows = self._read([], StructType.fromJson(self.tables[name].schema))
+        no_rows = self._read({}, self.tables[name].struct)
         marks = no_rows.unionByName(keys, allowMissingColumns=True).withColumn(DELETED, F.lit(True))
         self.upsert(name, marks, keys.columns)
 
@@ -192,13 +198,13 @@ class Dataset:
             self.create(name, rows.schema)
         table = self.tables[name]
 
-        def write(column: str) -> dict[str, int]:
+        def write(column: str) -> Folders:
             is_written = in_order and column == columns[0]
             return table.folders if is_written else self._write(name, rows.orderBy(column, "id"))
 
         copies = map_together(self.spark, write, columns)
         table.folders = copies[0]
-        table.sorted_copies = {column: list(copy) for column, copy in zip(columns, copies)}
+        table.sorted_copies = dict(zip(columns, copies))
 
     def reserve_ids(self, name: str, up_to: int | None) -> None:
         """Record that a table's ids up to ``up_to`` are used, so that none is issued again."""
@@ -226,18 +232,18 @@ class Dataset:
             if folder.startswith("rows-") and join_path(name, folder) not in needed
         ]
 
-    def _read(self, folders: Sequence[str] | Mapping[str, int], schema: StructType) -> DataFrame:
-        if not folders:
+    def _read(self, folders: Folders, schema: StructType) -> DataFrame:
+        paths = [join_path(self.root, folder) for folder, rows in folders.items() if rows]
+        if not paths:
             return literal_frame(self.spark, [], schema)
-        paths = [join_path(self.root, folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _newest_changes(self, table: StoredTable) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(DELETED, "boolean").add(_SEQUENCE, "integer")
+        schema = table.struct.add(DELETED, "boolean").add(_SEQUENCE, "integer")
         changes = self._read(table.changes, schema)
         return latest(changes, table.key, [_SEQUENCE]) if len(table.changes) > 1 else changes
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
+    def _write(self, name: str, rows: DataFrame) -> Folders:
         """Write rows to a new folder, and return it with its row count.
 
         A folder without rows is worth keeping only as a table's first, for the schema in it.

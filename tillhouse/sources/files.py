@@ -70,10 +70,9 @@ class Files:
 
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
-        """Make a new folder inside ``parent``, and remove just that one when the block ends."""
+        """A new folder inside ``parent`` to write to; just that one goes when the block ends."""
         folder = fresh_path(parent, label)
         system, made_here = self._resolve(folder)
-        system.mkdirs(made_here)
         try:
             yield folder
         finally:

@@ -1,7 +1,7 @@
-"""Read the rows out of a SQL text dump, one ``INSERT`` statement per row.
+"""Write and read SQL text dumps, which have one ``INSERT`` statement per row.
 
-The shape of a sound statement follows from the table's schema, so each table needs one pattern
-and no SQL is interpreted.
+The shape of a sound statement follows from the table's schema, so reading needs one pattern per
+table and no SQL is interpreted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillhouse.functions.times import DAY_PATTERN, UTC_INSTANT_PATTERN
+from tillhouse.functions.times import DAY_PATTERN, UTC_INSTANT_PATTERN, iso_instant
 from tillhouse.operators.frames import all_of
 from tillhouse.schema import COUNT, DAY, ID, INSTANT, MONEY, SHOP_TABLES, TEXT, Table
 from tillhouse.sources.workspace import stage
@@ -29,10 +29,34 @@ _LITERALS = {
     DAY: f"'{DAY_PATTERN}'",
     INSTANT: f"'{UTC_INSTANT_PATTERN}'",
 }
+# All other types are declared and written as text, in which days and instants sort rightly.
+_NUMBER_TYPES = {ID: "BIGINT", COUNT: "INTEGER", MONEY: "DECIMAL(12,2)"}
 _OPENING = r"\AINSERT INTO (\w+) VALUES\("
 _NEXT_VALUE = rf"[(,]({_QUOTED}|[^,)]++)"
 
 
+def create_statement(table: Table) -> str:
+    """Standard SQL that creates a table with all of its rules."""
+    parts = []
+    for field in table.schema:
+        words = [field.name, _NUMBER_TYPES.get(field.dataType, "TEXT")]
+        if field.name in table.defaults:
+            words.append("DEFAULT '{}'".format(table.defaults[field.name].replace("'", "''")))
+        parts.append(" ".join(words if field.nullable else [*words, "NOT NULL"]))
+    parts += ["PRIMARY KEY (id)", *(f"UNIQUE ({column})" for column in table.unique)]
+    parts += [
+        f"FOREIGN KEY ({key.column}) REFERENCES {key.parent} (id) ON DELETE {key.on_delete.upper()}"
+        for key in table.foreign_keys
+    ]
+    return f"CREATE TABLE {table.name} ({', '.join(parts)});"
+
+
+def insert_statement(table: Table) -> Column:
+    """The statement that inserts the current row. Instants are cut to milliseconds."""
+    values = F.concat_ws(",", *(_literal(field.name, field.dataType) for field in table.schema))
+    return F.concat(F.lit(f"INSERT INTO {table.name} VALUES("), values, F.lit(");"))
+
+
 def judge_statements(statements: DataFrame, rules: Sequence[Table] = SHOP_TABLES) -> DataFrame:
     """The inserts into known tables, with ``table_name``, their ``literals`` and an ``outcome``.
 
@@ -82,13 +106,20 @@ def restored_tables(
     }
 
 
+def _literal(column: str, data_type: DataType) -> Column:
+    text = iso_instant(column) if data_type == INSTANT else F.col(column).cast("string")
+    if data_type not in _NUMBER_TYPES:
+        text = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
+    return F.coalesce(text, F.lit("NULL"))
+
+
 def _typed_values(table: Table) -> list[Column]:
     return [_typed(F.get("literals", at), field.dataType) for at, field in enumerate(table.schema)]
 
 
 def _typed(literal: Column, data_type: DataType) -> Column:
     """A literal's value, or null if it is out of range or names a day that does not exist."""
-    if data_type in (TEXT, DAY, INSTANT):
+    if data_type not in _NUMBER_TYPES:
         unquoted = F.substring(literal, 2, F.length(literal) - 2)
         literal = F.replace(unquoted, F.lit("''"), F.lit("'"))
     return literal.try_cast(data_type)

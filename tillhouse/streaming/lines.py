@@ -9,7 +9,7 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import MICROS_PER_HOUR, utc_day
 from tillhouse.operators import sales
 from tillhouse.operators.constraints import with_violations
-from tillhouse.operators.frames import any_null, join_summary, top_per_group
+from tillhouse.operators.frames import any_null, before_fan_out, join_summary, top_per_group
 from tillhouse.schema import ORDER_ITEMS, PAID
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset
@@ -215,7 +215,8 @@ def _near_in_time(lines: DataFrame, payments: DataFrame, hours: int) -> DataFram
     added, paid = F.unix_micros("added_at"), F.unix_micros("paid_at")
     slots = F.sequence(F.floor(paid / reach) - 1, F.floor(paid / reach) + 1)
     return (
-        lines.withColumn("slot", F.floor(added / reach))
+        before_fan_out(lines)
+        .withColumn("slot", F.floor(added / reach))
         .join(payments.withColumn("slot", F.explode(slots)), ["order_id", "slot"])
         .where(F.abs(added - paid) <= reach)
         .select("row_no", "event_id", "order_id", "product_id", "quantity", "added_at", "paid_at")
