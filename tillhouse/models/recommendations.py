@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.operators import sales
 from tillhouse.operators.frames import top_per_group
@@ -20,6 +21,8 @@ from tillhouse.sources.workspace import stage
 
 # A taste's ranking leans on general popularity as if it had this many more, average, buyers.
 _PRIOR_BUYERS = 20
+# Beyond this many, the smaller categories share one taste, which bounds the number of rankings.
+_KINDS = 50
 # Ranks are handled in pages whose owned products fit in the bits of one number.
 _PAGE = 60
 
@@ -40,13 +43,11 @@ def recommend_products(
     shop = Shop(spark, source)
     cutoff = F.date_sub(sales.latest_order_date(shop.orders), holdout_days)
     orders = shop.orders.where(F.col("order_date") <= cutoff)
-    catalogue = shop.products.join(shop.categories, "category_id", "left").select(
-        "product_id", F.when(F.isnotnull("category"), F.col("category_id")).alias("category_id")
-    )
+    catalogue = _catalogue(shop)
     owned = stage(
         shop.lines.join(catalogue, "product_id")
         .join(orders.join(shop.customers, "customer_id", "left_semi"), "order_id")
-        .select("customer_id", "product_id", "category_id")
+        .select("customer_id", "product_id", "kind")
         .distinct()
     )
     popularity = stage(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
@@ -62,16 +63,23 @@ def recommend_products(
     return publish(suggestions, "recommendations", target)
 
 
+def _catalogue(shop: Shop) -> DataFrame:
+    """Each product's ``kind``: a number for each of the largest categories, 0 for all others."""
+    sizes = shop.products.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
+    largest = [row.category_id for row in sizes.head(_KINDS)]
+    kind = F.array_position(constant(largest, "array<bigint>"), F.col("category_id"))
+    return shop.products.select("product_id", kind.alias("kind"))
+
+
 def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each buyer's ``taste`` and number of ``products``.
 
-    A product says the less about its owner the more people have it. Products without a known
-    category share one taste, so there is at most one taste more than the lookup has rows.
+    A product says the less about its owner the more people have it.
     """
     return (
         owned.join(popularity, "product_id")
         .withColumn("most_buyers", popularity.agg(F.max("all_buyers")).scalar())
-        .groupBy("customer_id", F.concat_ws("", F.col("category_id").cast("string")).alias("taste"))
+        .groupBy("customer_id", F.col("kind").alias("taste"))
         .agg(
             F.count("*").alias("products"),
             F.sum(F.col("most_buyers") + 1 - F.col("all_buyers")).alias("evidence"),

@@ -46,12 +46,6 @@ def stack_summaries(summaries: Mapping[str, DataFrame], label: str = "table_name
     return literal_frame(first.sparkSession, rows, schema)
 
 
-def in_listed_order(frame: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
-    """Sort a summary that has one row per listed value into the order of the list."""
-    values = list(values)
-    return frame.orderBy(F.array_position(F.lit(values), F.col(column))).limit(len(values))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import AMOUNT, revenue, rounded_ratio, total
 from tillhouse.functions.times import month_label
 from tillhouse.operators import sales
-from tillhouse.operators.frames import in_listed_order, stack
+from tillhouse.operators.frames import stack
 from tillhouse.schema import NEW, SHOP
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
@@ -132,7 +132,7 @@ def table_row_counts(
     """Summarise a dataset by the number of rows in each table."""
     shop = Shop(spark, source)
     counts = stack({name: shop[name].agg(F.count("*").alias("row_count")) for name in tables})
-    return in_listed_order(counts, "table_name", tables)
+    return counts.orderBy(F.array_position(F.lit(list(tables)), F.col("table_name")))
 
 
 # The published reports, each with the column that is summed as its control total.
