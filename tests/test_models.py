@@ -133,7 +133,10 @@ def test_suggestions_beat_the_best_sellers(spark, medium):
     assert hits >= 1.2 * plain_hits
 
 
-def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark, awkward_rows, tmp_path):
+def test_a_buyer_who_owns_nearly_everything_gets_the_rest(
+    spark, awkward_rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "_HEAD", 30)
     customer, products = awkward_rows["customers"][0][0], awkward_rows["products"]
     order = 10**9, customer, 1, min(order[3] for order in awkward_rows["orders"])
     lines = [(10**9 + at, order[0], row[0], 1, row[3]) for at, row in enumerate(products[:-3])]

@@ -21,7 +21,7 @@ def plan_of(capsys):
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small, plan_of):
-    assert "EqualTo(name,new)" in plan_of(reports.pending_orders(spark, small))
+    assert "EqualTo(status_id,1)" in plan_of(reports.pending_orders(spark, small))
     plan = plan_of(reports.top_products_by_units(spark, small))
     assert "ReadSchema: struct<product_id:bigint,quantity:int>" in plan
     assert "TakeOrderedAndProject" in plan

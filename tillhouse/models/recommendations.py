@@ -7,13 +7,13 @@ another, or scored against every product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.operators import sales
-from tillhouse.operators.frames import top_per_group
+from tillhouse.operators.frames import top_per_group, union_all
 from tillhouse.operators.ordering import row_number, with_ordered
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
@@ -23,6 +23,8 @@ from tillhouse.sources.workspace import stage
 _PRIOR_BUYERS = 20
 # Beyond this many, the smaller categories share one taste, which bounds the number of rankings.
 _KINDS = 50
+# Nearly all buyers are served from this many top ranks, which are few enough to be broadcast.
+_HEAD = 1_000
 # Ranks are handled in pages whose owned products fit in the bits of one number.
 _PAGE = 60
 
@@ -52,13 +54,14 @@ def recommend_products(
     )
     popularity = stage(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
     buyers = stage(_tastes(owned, popularity))
-    owned = owned.join(buyers.select("customer_id", "taste"), "customer_id")
+    owned = stage(owned.drop("kind").join(buyers, "customer_id"))
     rankings = stage(_rankings(catalogue, popularity, buyers, owned))
 
-    suggestions = (
-        top_per_group(_free_ranks(buyers, owned, rankings, count), ["customer_id"], ["rank"], count)
-        .join(rankings, ["taste", "rank"])
-        .select("customer_id", "place", "product_id", "score")
+    ordinary = F.col("products") + count <= _HEAD
+    heads = stage(rankings.where(F.col("rank") <= _HEAD))
+    suggestions = union_all(
+        _best_unowned(buyers.where(tier), owned.where(tier), ranked, count)
+        for tier, ranked in ((ordinary, heads), (~ordinary, rankings))
     )
     return publish(suggestions, "recommendations", target)
 
@@ -111,28 +114,29 @@ def _rankings(
     return with_ordered(scored, [F.desc("score"), "product_id"], ["taste"], rank=row_number())
 
 
-def _free_ranks(buyers: DataFrame, owned: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """Ranks that include each buyer's best ``count`` unowned products.
+def _best_unowned(buyers: DataFrame, owned: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """Each buyer's best ``count`` unowned products.
 
     Those lie within the first ``count`` ranks plus one for each product owned.
     """
-
-    def page_of(rank: Column) -> Column:
-        return F.floor((rank - 1) / _PAGE)
-
-    def bit_of(rank: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), ((rank - 1) % _PAGE).cast("int"))
-
+    rank, deepest = F.col("rank"), F.col("products") + count
+    page, first = F.floor((rank - 1) / _PAGE), F.col("page") * _PAGE + 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((rank - 1) % _PAGE).cast("int"))
     taken = (
-        owned.join(rankings, ["taste", "product_id"])
-        .groupBy("customer_id", page_of(F.col("rank")).alias("page"))
-        .agg(F.bit_or(bit_of(F.col("rank"))).alias("taken"))
+        owned.join(ranked, ["taste", "product_id"])
+        .where(rank <= deepest)
+        .groupBy("customer_id", page.alias("page"))
+        .agg(F.bit_or(bit).alias("taken"))
     )
-    first, deepest = F.col("page") * _PAGE + 1, F.col("products") + count
-    return (
-        buyers.withColumn("page", F.explode(F.sequence(F.lit(0), page_of(deepest))))
+    free = (
+        buyers.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((deepest - 1) / _PAGE))))
         .join(taken, ["customer_id", "page"], "left")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _PAGE - 1, deepest))))
-        .where(or_zero("taken").bitwiseAND(bit_of(F.col("rank"))) == 0)
+        .where(or_zero("taken").bitwiseAND(bit) == 0)
         .select("customer_id", "taste", "rank")
     )
+    return (
+        top_per_group(free, ["customer_id"], ["rank"], count)
+        .join(ranked, ["taste", "rank"])
+        .select("customer_id", "place", "product_id", "score")
+    )

@@ -50,8 +50,18 @@ def buyer_measures(shop: Shop, orders: DataFrame) -> DataFrame:
 
 
 def in_status(orders: DataFrame, statuses: DataFrame, status: str) -> DataFrame:
-    """The orders whose status has exactly this name, with that name as ``status``."""
-    return orders.join(statuses.where(F.col("status") == status), "status_id")
+    """The orders whose status has exactly this name, with that name as ``status``.
+
+    The name is resolved in the lookup first. Unlike a join, the resulting filter reaches the scan.
+    """
+    ids = [row.status_id for row in statuses.where(F.col("status") == status).collect()]
+    return orders.where(F.col("status_id").isin(ids)).withColumn("status", F.lit(status))
+
+
+def stored_in_status(shop: Shop, status: str) -> DataFrame:
+    """The shop's orders in a status, read from the copy sorted by status if there is one."""
+    orders = shop.sorted_by("orders", "status_id").withColumnRenamed("id", "order_id")
+    return in_status(orders, shop.statuses, status)
 
 
 def with_contacts(orders: DataFrame, shop: Shop) -> DataFrame:

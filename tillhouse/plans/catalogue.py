@@ -91,7 +91,7 @@ def idle_products(spark: SparkSession, source: str, idle_days: int = 180) -> Dat
 def pending_pick_list(spark: SparkSession, source: str, status: str = NEW) -> DataFrame:
     """Tell the warehouse the units that unprocessed orders need, and who has waited longest."""
     shop = Shop(spark, source)
-    wanted = shop.lines.join(sales.in_status(shop.orders, shop.statuses, status), "order_id")
+    wanted = shop.lines.join(sales.stored_in_status(shop, status), "order_id")
     return (
         spread(wanted)
         .groupBy("product_id")

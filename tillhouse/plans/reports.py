@@ -24,7 +24,7 @@ from tillhouse.sources.shop import Shop
 def pending_orders(spark: SparkSession, source: str, status: str = NEW) -> DataFrame:
     """List the orders that await processing with their customers' details, oldest first."""
     shop = Shop(spark, source)
-    waiting = sales.in_status(shop.orders, shop.statuses, status)
+    waiting = sales.stored_in_status(shop, status)
     return sales.with_contacts(waiting, shop).orderBy("order_date", "order_id")
 
 

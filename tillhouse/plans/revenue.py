@@ -40,13 +40,12 @@ def order_totals(spark: SparkSession, source: str, target: str | None = None) ->
 def sales_fact_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one wide row per order line. Where a parent is missing, its columns are null."""
     shop = Shop(spark, source)
-    orders = shop.orders.join(shop.statuses, "status_id", "left").join(
-        shop.customers, "customer_id", "left"
-    )
-    products = shop.products.join(shop.categories, "category_id", "left")
+    # The lookups come last, so that their names do not travel through the large shuffles.
     facts = (
-        shop.lines.join(orders, "order_id", "left")
-        .join(products, "product_id", "left")
+        shop.lines.join(shop.orders.join(shop.customers, "customer_id", "left"), "order_id", "left")
+        .join(shop.products, "product_id", "left")
+        .join(shop.statuses, "status_id", "left")
+        .join(shop.categories, "category_id", "left")
         .select(
             "line_id",
             "order_id",
