@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows, rows_of
 from tillhouse.operators import synthetic
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.joins import join_parents
 from tillhouse.plans import catalogue, reports
-from tillhouse.session import session_settings
 
 
 @pytest.fixture
@@ -47,16 +47,31 @@ def test_synthetic_lines_need_no_shuffle_and_no_join(spark, plan_of):
     assert count == distinct == highest
 
 
+@pytest.fixture
+def children(spark):
+    """Key 0 holds a third of the rows, and another quarter have no key."""
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 8 > 2 THEN id % 1000 END")
+    return spark.range(12_000, numPartitions=16).withColumn("key", key)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, children, plan_of, how):
+    parents = spark.range(0, 1_000, 2).selectExpr("int(id) AS key", "id * 7 AS value")
+    salted = join_parents(children, parents, "key", how)
+    assert "_salt" in plan_of(salted)
+    assert_rows(salted, rows_of(children.join(parents, "key", how)))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_hot_and_null_keys_are_split_even_against_an_aggregate(children):
+    joined = join_parents(children, children.groupBy("key").count(), "key", "left")
+    tasks = rows_of(joined.select("key", F.spark_partition_id()))
+    for hot in (0, None):
+        assert len({task for key, task in tasks if key == hot}) >= 4
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, plan_of):
-    defaults_scaled_down = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    with session_settings(spark, defaults_scaled_down):
-        joined = join_summary(rows, rows.groupBy("key").count(), "key")
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+def test_salting_reads_no_extra_column(spark, awkward, plan_of):
+    plan = plan_of(catalogue.idle_products(spark, awkward))
+    assert "_salt" in plan and "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan

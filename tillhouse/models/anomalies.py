@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.literals import constant
 from tillhouse.functions.money import revenue
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
@@ -80,7 +81,7 @@ def _aspects(shop: Shop) -> DataFrame:
     """Per order, each aspect as a whole number of steps; the higher, the more extreme."""
     markup = _step(_log("unit_price")) - F.col("usual_step")
     baskets = (
-        shop.lines.join(stage(_usual_prices(shop)), "product_id")
+        join_parents(shop.lines, stage(_usual_prices(shop)), "product_id")
         .withColumn("markup", markup)
         .groupBy("order_id")
         .agg(
@@ -103,9 +104,9 @@ def _aspects(shop: Shop) -> DataFrame:
         "before_signup": _step(_log(days_early)),
     }
     return (
-        shop.orders.join(baskets, "order_id", "left")
+        join_parents(shop.orders, shop.customers, "customer_id", "left")
+        .join(baskets, "order_id", "left")
         .fillna(0, baskets.columns[1:])
-        .join(shop.customers, "customer_id", "left")
         .select(*_SHOWN, *(steps.alias(name) for name, steps in aspects.items()))
     )
 

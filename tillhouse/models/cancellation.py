@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, revenue
 from tillhouse.models.learning import fit_chance, load_model, store_model, with_chance
 from tillhouse.operators import sales
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import CANCELLED
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
@@ -66,7 +67,7 @@ def _described(orders: DataFrame, shop: Shop) -> DataFrame:
         F.count("*").alias("lines"), revenue().cast("double").alias("value")
     )
     countries = shop.customers.select("customer_id", F.lower(F.trim("country")).alias("country"))
-    return orders.join(baskets, "order_id", "left").join(countries, "customer_id", "left")
+    return join_parents(orders, countries, "customer_id", "left").join(baskets, "order_id", "left")
 
 
 def _with_records(orders: DataFrame, dataset: Dataset) -> DataFrame:
@@ -74,9 +75,10 @@ def _with_records(orders: DataFrame, dataset: Dataset) -> DataFrame:
 
     ``usual_rate`` is that of a typical country, each weighted by how much is known about it.
     """
+    plain = orders
     for key, name in _HISTORIES.items():
         record = dataset[name].toDF(key, f"{key}_orders", f"{key}_cancellations")
-        orders = orders.join(record, key, "left")
+        orders = join_parents(orders, record, key, "left", like=plain)
     weight = _COUNTRY_PRIOR / (F.col("orders") + _COUNTRY_PRIOR)
     cancellations, placed = (or_zero(F.sum(weight * F.col(n))) for n in ("cancellations", "orders"))
     usual_rate = dataset[_HISTORIES["country"]].agg((cancellations + 1) / (placed + 2))

@@ -22,6 +22,7 @@ from tillhouse.models.shop_profile import ShopProfile, learn_profile, same_categ
 from tillhouse.operators import sales, synthetic
 from tillhouse.operators.constraints import require_no_orphans
 from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schema import CANCELLED, HOME_COUNTRY
 from tillhouse.session import map_together
@@ -174,7 +175,7 @@ def _lines(dataset: Dataset, profile: ShopProfile, stock: list[int], seed: int)
         number_rows(slots, ["order_id", "line_no"], "id")
         .withColumn("category_id", pick(category_draw, categories))
         .withColumn("product_id", product_id)
-        .join(prices, "product_id", "left")
+        .transform(join_parents, prices, "product_id", "left")
         .withColumn("quantity", _learned(profile.quantities, draws("quantity"), 1.0).cast("int"))
         .withColumn("unit_price", _scaled_price(F.col("price"), price_ratio))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import mark_matches
+from tillhouse.operators.joins import join_parents
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.workspace import stage
@@ -78,8 +79,7 @@ def _learn(products: DataFrame) -> DataFrame:
 def _predict(products: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
     likeliest_first = F.struct(-F.col("weight"), "candidate")
     return (
-        _clues(products, keep)
-        .join(model, "clue")
+        join_parents(_clues(products, keep), model, "clue")
         .select(*keep, F.inline("weights"))
         .groupBy(*keep, "candidate")
         .agg(F.sum("weight").alias("weight"))

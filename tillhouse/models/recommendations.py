@@ -14,6 +14,7 @@ from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.operators import sales
 from tillhouse.operators.frames import top_per_group, union_all
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import row_number, with_ordered
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
@@ -45,16 +46,16 @@ def recommend_products(
     shop = Shop(spark, source)
     cutoff = F.date_sub(sales.latest_order_date(shop.orders), holdout_days)
     orders = shop.orders.where(F.col("order_date") <= cutoff)
+    orders = join_parents(orders, shop.customers.select("customer_id"), "customer_id", "left_semi")
     catalogue = _catalogue(shop)
     owned = stage(
-        shop.lines.join(catalogue, "product_id")
-        .join(orders.join(shop.customers, "customer_id", "left_semi"), "order_id")
+        sales.with_product_and_order(shop.lines, catalogue, orders)
         .select("customer_id", "product_id", "kind")
         .distinct()
     )
     popularity = stage(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
     buyers = stage(_tastes(owned, popularity))
-    owned = stage(owned.drop("kind").join(buyers, "customer_id"))
+    owned = stage(join_parents(owned.drop("kind"), buyers, "customer_id"))
     rankings = stage(_rankings(catalogue, popularity, buyers, owned))
 
     ordinary = F.col("products") + count <= _HEAD
@@ -80,7 +81,7 @@ def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     A product says the less about its owner the more people have it.
     """
     return (
-        owned.join(popularity, "product_id")
+        join_parents(owned, popularity, "product_id")
         .withColumn("most_buyers", popularity.agg(F.max("all_buyers")).scalar())
         .groupBy("customer_id", F.col("kind").alias("taste"))
         .agg(

@@ -20,7 +20,7 @@ from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_day
 from tillhouse.operators import sales
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import row_number, with_ordered
 from tillhouse.schema import HOME_COUNTRY
 from tillhouse.session import run_together
@@ -127,7 +127,8 @@ def _customer_traits(shop: Shop, min_group: int) -> dict:
 
 def _order_traits(shop: Shop, status_ids: list[int], min_group: int) -> dict:
     last_day = shop.orders.agg(or_zero(F.max(F.unix_date("order_date")))).first()[0]
-    known = shop.orders.join(shop.statuses, "status_id").join(shop.customers, "customer_id")
+    placed = join_parents(shop.orders, shop.customers, "customer_id")
+    known = placed.join(shop.statuses, "status_id")
     counts = sorted(known.groupBy(situation(last_day), "status_id").count().collect())
     by_situation = [
         _slots([(status_ids.index(status) + 1, n) for at, status, n in counts if at == wanted])
@@ -151,7 +152,7 @@ def _line_traits(shop: Shop, category_ids: list[int], min_group: int) -> dict:
     by_chance = sum((count / lines) ** 2 for _, count in counts)
     excess = max((same_category_rate(sold).first()[0] or 0.0) - by_chance, 0.0)
     ratio = F.try_divide(F.col("unit_price").cast("double"), F.col("price").cast("double"))
-    priced = shop.lines.join(shop.products, "product_id")
+    priced = join_parents(shop.lines, shop.products, "product_id")
     return {
         "line_categories": _slots([(category_ids.index(key) + 1, n) for key, n in counts]),
         "loyalty": math.sqrt(excess / (1 - by_chance)) if excess else 0.0,
@@ -170,7 +171,7 @@ def _product_traits(shop: Shop, category_ids: list[int]) -> dict:
     sizes = products.groupBy("category_id").agg(F.count("*").alias("size"))
     ranked = with_ordered(products, by_sales, ["category_id"], rank=row_number())
     standing = (F.col("rank") - 0.5) / F.col("size")
-    ranked = stage(join_summary(ranked, sizes, "category_id").withColumn("standing", standing))
+    ranked = stage(join_parents(ranked, sizes, "category_id").withColumn("standing", standing))
 
     prices = (
         ranked.groupBy("category_id", "size", F.floor(_SLOTS_PER_CATEGORY * F.col("standing")))
@@ -179,7 +180,7 @@ def _product_traits(shop: Shop, category_ids: list[int]) -> dict:
         .agg(F.sort_array(F.collect_list("leader"))["price"])
     )
     standings = (
-        shop.lines.join(ranked, "product_id")
+        join_parents(shop.lines, ranked, "product_id")
         .groupBy("category_id")
         .agg(_marks(F.col("standing"), _SLOTS_PER_CATEGORY))
     )

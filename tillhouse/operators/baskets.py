@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import (
-    before_fan_out,
-    join_summary,
-    spread,
-    top_per_group,
-    union_all,
-)
+from tillhouse.operators.frames import top_per_group, union_all
+from tillhouse.operators.joins import before_fan_out, join_parents
 from tillhouse.session import map_together, run_together
 from tillhouse.sources.workspace import stage, stage_and_count
 
@@ -58,12 +53,12 @@ class Baskets:
         sizes = lines.groupBy("order_id").count()
         large_orders, large_count = stage_and_count(sizes.where(F.col("count") > ordinary_lines))
         ordinary = (
-            lines.join(large_orders, "order_id", "left_anti")
+            join_parents(lines, large_orders, "order_id", "left_anti")
             .groupBy("order_id")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
             .drop("order_id")
         )
-        large = lines.join(large_orders, "order_id", "left_semi").distinct()
+        large = join_parents(lines, large_orders, "order_id", "left_semi").distinct()
         (self.ordinary, ordinary_count), self.large = run_together(
             self._spark, lambda: stage_and_count(ordinary), lambda: stage(large)
         )
@@ -122,7 +117,7 @@ class Baskets:
     def _sized_large(self) -> DataFrame:
         """``large`` with each basket's number of products as ``basket_size``."""
         sizes = self.large.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-        return stage(join_summary(self.large, sizes, "order_id"))
+        return stage(join_parents(self.large, sizes, "order_id"))
 
     @cached_property
     def _reach(self) -> DataFrame:
@@ -135,18 +130,19 @@ class Baskets:
         Only the baskets of a set's ``rarest`` member are tried, so a best seller that is in every
         basket costs nothing extra. ``commonest`` is the member at the other extreme.
         """
-        members, ranks = candidates.columns, []
+        members, ranked, ranks = candidates.columns, candidates, []
         for member in members:
             reach = f"{member}_reach"
-            candidates = candidates.join(self._reach.toDF(member, reach), member)
+            ranked = join_parents(ranked, self._reach.toDF(member, reach), member, like=candidates)
             ranks.append(F.struct(F.col(reach).alias("reach"), F.col(member).alias("id")))
         rarest, commonest = F.least(*ranks)["id"], F.greatest(*ranks)["id"]
-        ranked = candidates.select(*members, rarest.alias("rarest"), commonest.alias("commonest"))
+        ranked = ranked.select(*members, rarest.alias("rarest"), commonest.alias("commonest"))
 
         held = ranked.distinct().join(self.large.toDF("order_id", "rarest"), "rarest")
         for member in members:
-            held = held.join(self.large.toDF("order_id", member), ["order_id", member], "left_semi")
-        return spread(held).groupBy(ranked.columns).agg(F.count("*").alias("large_orders"))
+            holders = self.large.toDF("order_id", member)
+            held = join_parents(held, holders, holders.columns, "left_semi", like=self.large)
+        return held.groupBy(ranked.columns).agg(F.count("*").alias("large_orders"))
 
     def _large_only_pairs(self, min_orders: int) -> DataFrame:
         """Candidates that include every pair held by at least ``min_orders`` large baskets.
@@ -180,7 +176,7 @@ class Baskets:
         groups = products.groupBy("baskets", "home").agg(
             F.min("product_id").alias("product_id"), F.count("*").alias("group_size")
         )
-        held = stage(join_summary(self.large, groups, "product_id"))
+        held = stage(join_parents(self.large, groups, "product_id"))
 
         others = held.select("order_id", F.col("product_id").alias("other"), "group_size")
         away = held.where(F.col("order_id") != F.col("home.order_id")).drop("group_size")
@@ -193,7 +189,7 @@ class Baskets:
             .agg(F.sum("group_size").alias("elsewhere"))
         )
         neighbours = F.col("home.basket_size") - 1 + or_zero("elsewhere")
-        return join_summary(products, elsewhere, "baskets", "left").select(
+        return join_parents(products, elsewhere, "baskets", "left").select(
             "product_id", neighbours.alias("neighbours")
         )
 
@@ -229,6 +225,6 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
     slices = left.groupBy("order_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_SLICE).alias("n"))
     own_slice = F.pmod(F.xxhash64("product_id"), F.col("n"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    left = join_summary(left, slices, "order_id").withColumn("slice", own_slice).drop("n")
-    right = join_summary(right, slices, "order_id").withColumn("slice", every_slice).drop("n")
+    left = join_parents(left, slices, "order_id").withColumn("slice", own_slice).drop("n")
+    right = join_parents(right, slices, "order_id").withColumn("slice", every_slice).drop("n")
     return before_fan_out(left, "order_id", "slice").join(right, ["order_id", "slice"])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.joins import join_parents
 from tillhouse.session import run_together
 from tillhouse.sources.workspace import stage
 
@@ -50,7 +50,7 @@ def _weighted_sums(values: DataFrame, edges: DataFrame, large: DataFrame) -> Dat
     along_edges = edges.join(values, "product_id").select("to", F.col("weight") * F.col("value"))
     members = large.join(values, "product_id")
     sums = members.groupBy("order_id").agg(F.sum("value").alias("basket_sum"))
-    within_large = join_summary(members, sums, "order_id").select(
+    within_large = join_parents(members, sums, "order_id", like=large).select(
         "product_id", F.col("basket_sum") - F.col("value")
     )
     parts = along_edges.union(within_large).toDF("product_id", "part")
@@ -60,7 +60,7 @@ def _weighted_sums(values: DataFrame, edges: DataFrame, large: DataFrame) -> Dat
 def _total_weights(edges: DataFrame, large: DataFrame) -> DataFrame:
     sizes = large.groupBy("order_id").agg((F.count("*") - 1).alias("others"))
     parts = edges.select("to", "weight").union(
-        join_summary(large, sizes, "order_id").select("product_id", "others")
+        join_parents(large, sizes, "order_id").select("product_id", "others")
     )
     totals = parts.toDF("product_id", "part").groupBy("product_id").agg(F.sum("part").alias("d"))
     return totals.where(F.col("d") > 0)

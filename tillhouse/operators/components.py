@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.joins import join_parents
 from tillhouse.sources.workspace import stage
 
 
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = stage(edges.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")
 
@@ -35,14 +35,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    handed_on = join_summary(edges, lowest, "low", "left")
+    handed_on = join_parents(edges, lowest, "low", "left")
     return handed_on.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = join_summary(edges, _lowest_neighbours(edges), "high")
+    attached = join_parents(edges, _lowest_neighbours(edges), "high")
     return attached.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import any_null, spread, union_all
-from tillhouse.schema import SHOP_TABLES, Table, Tables
+from tillhouse.operators.frames import any_null, union_all
+from tillhouse.operators.joins import join_parents
+from tillhouse.schema import SHOP_TABLES, ForeignKey, Table, Tables
 
 
 class IntegrityError(ValueError):
@@ -53,21 +54,19 @@ def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 def orphans(tables: Tables, rules: Iterable[Table] = SHOP_TABLES) -> DataFrame:
     """One row per child row and foreign key whose value is no id of the parent table."""
-    return union_all(
-        tables[table.name]
-        .select(F.col("id").alias("row_id"), F.col(key.column).alias("missing_id"))
-        .where(F.col("missing_id").isNotNull())
-        .join(tables[key.parent].select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
-        .select(
+
+    def of_key(table: Table, key: ForeignKey) -> DataFrame:
+        children = tables[table.name].select("id", key.column).dropna(subset=[key.column])
+        parents = tables[key.parent].select(F.col("id").alias(key.column))
+        return join_parents(children, parents, key.column, "left_anti").select(
             F.lit(table.name).alias("table_name"),
-            "row_id",
+            F.col("id").alias("row_id"),
             F.lit(key.column).alias("column_name"),
             F.lit(key.parent).alias("parent_table"),
-            "missing_id",
+            F.col(key.column).alias("missing_id"),
         )
-        for table in rules
-        for key in table.foreign_keys
-    )
+
+    return union_all(of_key(table, key) for table in rules for key in table.foreign_keys)
 
 
 def orphan_counts(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[str, int]:
@@ -84,10 +83,16 @@ def require_no_orphans(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) ->
     return counts
 
 
-def mark_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` is among ``keys``, a single column without repeats."""
+def mark_matches(
+    rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``: whether ``column`` is among ``keys``, a single column without repeats.
+
+    When marking rows several times over, pass the unmarked rows as ``like``.
+    """
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
-    return rows.join(marked, column, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
+    joined = join_parents(rows, marked, column, "left", like)
+    return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def stored_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
     whereas an outer join from the offer would shuffle all of it.
     """
     wanted = offered.toDF("value").distinct()
-    return spread(stored.toDF("value").join(wanted, "value", "left_semi"))
+    return stored.toDF("value").join(wanted, "value", "left_semi")
 
 
 def reasons(conditions: dict[str, Column]) -> Column:
@@ -117,12 +122,12 @@ def with_violations(offered: DataFrame, table: Table, tables: Tables) -> DataFra
     for key in table.foreign_keys:
         flag = f"_{key.column}_known"
         known = stored_among(tables[key.parent].select("id"), offered.select(key.column))
-        checked = mark_matches(checked, key.column, known, flag)
+        checked = mark_matches(checked, key.column, known, flag, like=offered)
         unknown = F.col(key.column).isNotNull() & ~F.col(flag)
         broken[f"unknown_{key.subject}"] = unknown
     for column in ("id", *table.unique):
         flag = f"_{column}_stored"
         taken = stored_among(tables[table.name].select(column), offered.select(column))
-        checked = mark_matches(checked, column, taken, flag)
+        checked = mark_matches(checked, column, taken, flag, like=offered)
         broken[f"{column}_taken"] = F.col(flag)
     return checked.select(*offered.columns, reasons(broken).alias("violations"))

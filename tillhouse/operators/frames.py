@@ -58,33 +58,6 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.col(column).isNull() for column in columns)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly, between two steps that would otherwise share one partitioning.
-
-    Adaptive execution splits a join's hot key over many tasks only if both sides come straight
-    from a shuffle and no later step counts on equal keys lying together.
-    """
-    return rows.hint("rebalance")
-
-
-def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Use all shuffle partitions for rows that a join is about to multiply.
-
-    Spark would otherwise size the tasks by this small input rather than by their large output.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows whose key may be hot to an aggregate on that key, so that the key can be split.
-
-    Spreading the aggregate also shows Spark its true size, and a small one is then broadcast.
-    """
-    return rows.join(spread(summary), on, how)
-
-
 def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last in ``order_by``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import percentage, revenue, total
 from tillhouse.functions.times import month_start
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import CANCELLED
 from tillhouse.sources.shop import Shop
 
@@ -67,7 +68,7 @@ def stored_in_status(shop: Shop, status: str) -> DataFrame:
 def with_contacts(orders: DataFrame, shop: Shop) -> DataFrame:
     """The orders that have a ``status`` and a known customer, with how to reach that customer."""
     customers = shop.customers.withColumnRenamed("name", "customer_name")
-    return orders.join(customers, "customer_id").select(
+    return join_parents(orders, customers, "customer_id").select(
         "order_id", "customer_name", "email", "city", "order_date", "status"
     )
 
@@ -84,9 +85,17 @@ def categorised_products(shop: Shop) -> DataFrame:
     return known.select("product_id", "category_id")
 
 
+def with_product_and_order(
+    lines: DataFrame, products: DataFrame, orders: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join lines to both of their parents; a product or an order may hold any share of them."""
+    with_order = join_parents(lines, orders, "order_id", how)
+    return join_parents(with_order, products, "product_id", how, like=lines)
+
+
 def categorised_sales(shop: Shop) -> DataFrame:
     """The lines whose order, product and category all exist, with order and ``category_id``."""
-    return shop.lines.join(categorised_products(shop), "product_id").join(shop.orders, "order_id")
+    return with_product_and_order(shop.lines, categorised_products(shop), shop.orders)
 
 
 def latest_order_date(orders: DataFrame) -> Column:

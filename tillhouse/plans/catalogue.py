@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import AMOUNT, revenue
 from tillhouse.functions.times import quarter_label
 from tillhouse.operators import sales
-from tillhouse.operators.frames import spread, top_per_group
+from tillhouse.operators.frames import top_per_group
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import row_number, running_sum, with_ordered
 from tillhouse.schema import NEW
 from tillhouse.sources.shop import Shop
@@ -76,7 +77,7 @@ def idle_products(spark: SparkSession, source: str, idle_days: int = 180) -> Dat
     """List the products that nobody has ordered for ``idle_days`` days or more, or ever."""
     shop = Shop(spark, source)
     last_sales = (
-        shop.lines.join(shop.orders, "order_id")
+        join_parents(shop.lines, shop.orders, "order_id")
         .groupBy("product_id")
         .agg(F.max("order_date").alias("last_ordered"))
     )
@@ -91,9 +92,8 @@ def idle_products(spark: SparkSession, source: str, idle_days: int = 180) -> Dat
 def pending_pick_list(spark: SparkSession, source: str, status: str = NEW) -> DataFrame:
     """Tell the warehouse the units that unprocessed orders need, and who has waited longest."""
     shop = Shop(spark, source)
-    wanted = shop.lines.join(sales.stored_in_status(shop, status), "order_id")
     return (
-        spread(wanted)
+        join_parents(shop.lines, sales.stored_in_status(shop, status), "order_id")
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),

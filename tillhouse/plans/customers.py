@@ -9,7 +9,8 @@ from tillhouse.functions.money import percentage, revenue, total
 from tillhouse.functions.times import month_label, month_number, month_start
 from tillhouse.operators import sales
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import all_of, join_summary, union_all
+from tillhouse.operators.frames import all_of, union_all
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.ordering import with_tiles
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
@@ -44,8 +45,7 @@ def customer_summary(spark: SparkSession, source: str, target: str | None = None
     )
     biggest_spend_first = F.struct(-F.col("spent"), "category_id")
     favourites = (
-        shop.lines.join(shop.products, "product_id")
-        .join(orders, "order_id")
+        sales.with_product_and_order(shop.lines, shop.products, orders)
         .groupBy("customer_id", "category_id")
         .agg(revenue().alias("spent"))
         .groupBy("customer_id")
@@ -109,7 +109,7 @@ def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     links = union_all(_links_to_smallest(customers, columns) for columns in _IDENTITIES)
     members = connected_components(links).toDF("customer_id", "group_id")
     sizes = stage(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+    return join_parents(members, sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
 def _links_to_smallest(customers: DataFrame, columns: list[str]) -> DataFrame:
@@ -122,4 +122,4 @@ def _links_to_smallest(customers: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    return join_summary(accounts, shared, columns).select("customer_id", "smallest")
+    return join_parents(accounts, shared, columns).select("customer_id", "smallest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import sales
 from tillhouse.operators.baskets import subsets
 from tillhouse.operators.frames import calendar, stack
+from tillhouse.operators.joins import join_parents
 from tillhouse.operators.statistics import SKETCH_BITS, estimated_statistics, hot_keys
 from tillhouse.schema import SHOP, SHOP_TABLES
 from tillhouse.session import map_together
@@ -64,8 +65,8 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of order values per country."""
     shop = Shop(spark, source)
     values = (
-        shop.orders.join(sales.order_values(shop.lines), "order_id")
-        .join(shop.customers, "customer_id")
+        join_parents(shop.orders, shop.customers.select("customer_id", "country"), "customer_id")
+        .join(sales.order_values(shop.lines), "order_id")
         .select("country", "order_total")
     )
     as_double = F.col("order_total").cast("double")

@@ -9,6 +9,7 @@ from tillhouse.functions.money import AMOUNT, line_amount, to_money
 from tillhouse.functions.times import iso_instant, month_label, utc_day
 from tillhouse.operators import sales
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import HOME_COUNTRY
 from tillhouse.sources.shop import Shop
 
@@ -64,17 +65,17 @@ def customer_activity(spark: SparkSession, source: str) -> DataFrame:
 def customer_order_history(spark: SparkSession, source: str) -> DataFrame:
     """List each customer's orders under their email address."""
     shop = Shop(spark, source)
-    history = shop.customers.join(shop.orders, "customer_id")
+    history = join_parents(shop.orders, shop.customers, "customer_id")
     return history.select("customer_id", "email", "order_id", "order_date")
 
 
 def customer_purchases(spark: SparkSession, source: str) -> DataFrame:
     """List every line with its buyer and the status of its order."""
     shop = Shop(spark, source)
+    orders = join_parents(shop.orders, shop.customers, "customer_id")
     return (
-        shop.orders.join(shop.statuses, "status_id")
-        .join(shop.customers, "customer_id")
-        .join(shop.lines, "order_id")
+        join_parents(shop.lines, orders, "order_id")
+        .join(shop.statuses, "status_id")
         .select("line_id", "customer_id", "country", "order_id", "status", "product_id", "quantity")
     )
 
@@ -116,7 +117,7 @@ def line_returns(spark: SparkSession, source: str) -> DataFrame:
 def lines_with_product(spark: SparkSession, source: str) -> DataFrame:
     """List the lines with their product's name, and the price paid beside today's list price."""
     shop = Shop(spark, source)
-    return shop.lines.join(shop.products, "product_id").select(
+    return join_parents(shop.lines, shop.products, "product_id").select(
         "line_id", "product_id", "product_name", "unit_price", F.col("price").alias("list_price")
     )
 

@@ -11,6 +11,7 @@ from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.functions.money import id_sum, or_zero
 from tillhouse.operators.constraints import mark_matches, orphan_counts, reasons, require_no_orphans
 from tillhouse.operators.frames import any_of, literal_frame, stack
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import SHOP, SHOP_TABLES, Table, load_waves
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
@@ -147,7 +148,8 @@ def sample_dataset(
         return rows.where(Draws(seed, "customers", customer_id)("sample") < share)
 
     def children(rows: DataFrame, column: str, parent: str) -> DataFrame:
-        return rows.join(sample[parent].select(F.col("id").alias(column)), column, "left_semi")
+        kept = sample[parent].select(F.col("id").alias(column))
+        return join_parents(rows, kept, column, "left_semi")
 
     lookups = {name: shop[name] for name in ("categories", "order_statuses")}
     sample.replace_all(lookups | {"customers": chosen(shop["customers"], "id")})
@@ -197,14 +199,15 @@ def _quarantine(name: str) -> str:
 
 def _unloadable(table: Table, shop: Shop, dataset: Dataset) -> DataFrame:
     """A table's rows that cannot be loaded, with the ``reason`` and the ``broken_keys``."""
-    rows, absent, set_aside = shop[table.name], {}, {}
+    rows = plain = shop[table.name]
+    absent, set_aside = {}, {}
     for key in table.foreign_keys:
         exists, held = f"_{key.subject}_exists", f"_{key.subject}_held"
-        rows = mark_matches(rows, key.column, shop[key.parent].select("id"), exists)
+        rows = mark_matches(rows, key.column, shop[key.parent].select("id"), exists, like=plain)
         absent[key.column] = ~F.col(exists)
         if _quarantine(key.parent) in dataset:
             held_parents = dataset[_quarantine(key.parent)].select("id")
-            rows = mark_matches(rows, key.column, held_parents, held)
+            rows = mark_matches(rows, key.column, held_parents, held, like=plain)
             set_aside[key.column] = F.col(held)
     reason = F.when(any_of(absent.values()), "orphan").otherwise("dependent")
     broken_keys = F.concat(reasons(absent), reasons(set_aside))

@@ -2,7 +2,7 @@
 
 Lines are reduced to one row per product or order before they meet another table wherever the
 report allows it. No join forces a broadcast: Spark chooses one when it has measured a side to be
-small, and otherwise shuffles and splits hot keys.
+small, and otherwise hot keys are salted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tillhouse.functions.money import AMOUNT, revenue, rounded_ratio, total
 from tillhouse.functions.times import month_label
 from tillhouse.operators import sales
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import NEW, SHOP
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
@@ -35,7 +36,7 @@ def category_sales(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = Shop(spark, source)
     return (
-        shop.lines.join(shop.products, "product_id")
+        join_parents(shop.lines, shop.products, "product_id")
         .groupBy("category_id")
         .agg(
             F.count_distinct("order_id").alias("orders_count"),

@@ -15,6 +15,7 @@ from tillhouse.functions.times import (
 )
 from tillhouse.operators import sales
 from tillhouse.operators.frames import calendar, latest
+from tillhouse.operators.joins import join_parents
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset, publish
 from tillhouse.sources.shop import Shop, read_feed
@@ -40,10 +41,10 @@ def order_totals(spark: SparkSession, source: str, target: str | None = None) ->
 def sales_fact_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one wide row per order line. Where a parent is missing, its columns are null."""
     shop = Shop(spark, source)
+    orders = join_parents(shop.orders, shop.customers, "customer_id", "left")
     # The lookups come last, so that their names do not travel through the large shuffles.
     facts = (
-        shop.lines.join(shop.orders.join(shop.customers, "customer_id", "left"), "order_id", "left")
-        .join(shop.products, "product_id", "left")
+        sales.with_product_and_order(shop.lines, shop.products, orders, "left")
         .join(shop.statuses, "status_id", "left")
         .join(shop.categories, "category_id", "left")
         .select(
@@ -72,7 +73,7 @@ def category_sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     The window that finds those first months sees one row per calendar month.
     """
     shop = Shop(spark, source)
-    categorised = shop.lines.join(sales.categorised_products(shop), "product_id")
+    categorised = join_parents(shop.lines, sales.categorised_products(shop), "product_id")
     sums = [F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue")]
     orders = F.sum("orders_count").alias("orders_count")
     before = F.lag("month").over(Window.partitionBy("category_id", "customer_id").orderBy("month"))

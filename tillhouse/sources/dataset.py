@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import all_of, join_summary, latest, literal_frame
+from tillhouse.operators.frames import all_of, latest, literal_frame
 from tillhouse.schema import SHOP, Table, Tables, load_waves
 from tillhouse.session import map_together
 from tillhouse.sources.files import Files, Manifests, fresh_path, join_path, writer
@@ -96,7 +96,7 @@ class Dataset:
             return rows
         changes = self._newest_changes(table)
         same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in table.key)
-        kept = join_summary(rows, changes, same_key, "left_anti")
+        kept = rows.join(changes, same_key, "left_anti")
         return kept.unionByName(changes.where(~F.col(DELETED)).select(rows.columns))
 
     def rules(self, name: str) -> Table:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 
 from tillhouse.functions.times import DAY_PATTERN, UTC_INSTANT_PATTERN, iso_instant
 from tillhouse.operators.frames import all_of
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import COUNT, DAY, ID, INSTANT, MONEY, SHOP_TABLES, TEXT, Table
 from tillhouse.sources.workspace import stage
 
@@ -88,7 +89,7 @@ def judge_statements(statements: DataFrame, rules: Sequence[Table] = SHOP_TABLES
     )
     later = F.col("line_no") > F.col("first_line")
     outcome = F.when(F.isnull("id"), DAMAGED).when(later, REPEATED).otherwise(RESTORED)
-    return parsed.join(contested, ["table_name", "id"], "left").select(
+    return join_parents(parsed, contested, ["id", "table_name"], "left").select(
         "line_no", "sql_text", "table_name", "literals", outcome.alias("outcome")
     )
 

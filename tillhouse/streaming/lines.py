@@ -9,7 +9,8 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import MICROS_PER_HOUR, utc_day
 from tillhouse.operators import sales
 from tillhouse.operators.constraints import with_violations
-from tillhouse.operators.frames import any_null, before_fan_out, join_summary, top_per_group
+from tillhouse.operators.frames import any_null, top_per_group
+from tillhouse.operators.joins import before_fan_out, join_parents
 from tillhouse.schema import ORDER_ITEMS, PAID
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset
@@ -48,7 +49,7 @@ def stream_ingest_lines(
         per_id = rivals.groupBy("id").agg(
             F.min("row_no").alias("first"), F.count("*").alias("lines")
         )
-        ranked = stage(join_summary(rivals, per_id, "id"))
+        ranked = stage(join_parents(rivals, per_id, "id", like=sound))
         wins = F.col("row_no") == F.col("first")
 
         unsound = checked.where(F.isnotnull("outcome")).select(*_LINE, "outcome").distinct()
@@ -85,7 +86,7 @@ def stream_category_sales(
     )
 
     def update(lines: DataFrame) -> None:
-        sold = lines.join(shop.products, "product_id").join(shop.categories, "category_id")
+        sold = join_parents(lines, shop.products, "product_id").join(shop.categories, "category_id")
         seen = touched_by(lines, dataset[counted], "order_id").withColumn("orders_count", F.lit(0))
         visits = stage(
             sales.sales_by(sold.withColumn("sales_date", utc_day("added_at")), *cell, "order_id")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import MICROS_PER_HOUR, month_label
 from tillhouse.operators import sales
-from tillhouse.operators.frames import join_summary, latest, spread, union_all
+from tillhouse.operators.frames import latest, union_all
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import NEW
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset
@@ -134,7 +135,7 @@ def stream_stalled_orders(
         clock = dataset.notes["event_clock"] = max(newest, dataset.notes.get("event_clock", newest))
         dataset.append(history, events.distinct())
 
-        touched = _waits(touched_by(batch, dataset[history], "order_id"))
+        touched = _waits(stage(touched_by(batch, dataset[history], "order_id")))
         run_out = dataset[waiting].where(deadline < clock)
         run_out = run_out.join(batch.select("order_id").distinct(), "order_id", "left_anti")
         judged = stage(touched.unionByName(run_out))
@@ -167,7 +168,7 @@ def _waits(events: DataFrame) -> DataFrame:
     openings = events.where("is_new").groupBy("order_id").agg(opened_at)
     is_move = ~F.col("is_new") & (F.col("changed_at") >= F.col("opened_at"))
     return (
-        spread(join_summary(events, openings, "order_id"))
+        join_parents(events, openings, "order_id")
         .groupBy("order_id", "opened_at")
         .agg(F.min(F.when(is_move, F.col("changed_at"))).alias("moved_at"))
     )

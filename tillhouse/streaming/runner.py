@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary, spread
+from tillhouse.operators.joins import join_parents
 from tillhouse.schema import FEEDS
 from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
@@ -72,8 +72,8 @@ def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """
     lowest, highest = batch.agg(F.min(column), F.max(column)).first()
     nearby = stored.where(F.col(column).between(lowest, highest))
-    touched = join_summary(nearby, batch.select(column).distinct(), column, "left_semi")
-    return spread(touched.select(stored.columns))
+    touched = join_parents(nearby, batch.select(column).distinct(), column, "left_semi")
+    return touched.select(stored.columns)
 
 
 def maintain(
