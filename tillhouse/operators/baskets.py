@@ -213,9 +213,8 @@ def _grow(heavy: DataFrame, heavy_pairs: DataFrame, size: int) -> DataFrame:
     point from which its many partners fan out.
     """
     steps = heavy_pairs.select("rarest", F.col("commonest").alias("added"))
-    grown = heavy.join(steps.withColumnRenamed("rarest", "commonest"), "commonest").join(
-        steps, ["rarest", "added"], "left_semi"
-    )
+    grown = join_parents(heavy, steps.withColumnRenamed("rarest", "commonest"), "commonest")
+    grown = grown.join(steps, ["rarest", "added"], "left_semi")
     ordered = F.sort_array(F.array(*member_columns(size), "added"))
     return grown.select(*(ordered[at].alias(to) for at, to in enumerate(member_columns(size + 1))))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, as_arrays
 from tillhouse.operators.centrality import product_ranks
+from tillhouse.operators.joins import join_parents
 from tillhouse.session import run_together
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.workspace import stage
@@ -24,14 +25,14 @@ def products_bought_together(spark: SparkSession, source: str, min_orders: int =
     baskets = Baskets(Shop(spark, source).lines, _LINES_FOR_PAIRS)
     pairs, singles = run_together(
         spark,
-        lambda: baskets.frequent_sets(min_orders, max_size=2)[2],
+        lambda: stage(baskets.frequent_sets(min_orders, max_size=2)[2]),
         lambda: stage(baskets.orders_per_product()),
     )
+    pairs = pairs.toDF("product_a", "product_b", "orders_both")
+    with_a = join_parents(pairs, singles.toDF("product_a", "orders_a"), "product_a")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / baskets.count
     return (
-        pairs.toDF("product_a", "product_b", "orders_both")
-        .join(singles.toDF("product_a", "orders_a"), "product_a")
-        .join(singles.toDF("product_b", "orders_b"), "product_b")
+        join_parents(with_a, singles.toDF("product_b", "orders_b"), "product_b", like=pairs)
         .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
         .withColumn("lift", F.col("orders_both") / by_chance)
     )
