@@ -71,6 +71,12 @@ def test_hot_and_null_keys_are_split_even_against_an_aggregate(children):
         assert len({task for key, task in tasks if key == hot}) >= 4
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_hot_keys_are_found_when_joins_inflate_the_size_estimate(spark, children, plan_of):
+    inflated = children.join(spark.range(12_000), "id").join(spark.range(12_000), "id")
+    assert "_salt" in plan_of(join_parents(inflated, spark.range(9).toDF("key"), "key"))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_salting_reads_no_extra_column(spark, awkward, plan_of):
     plan = plan_of(catalogue.idle_products(spark, awkward))

@@ -1,6 +1,8 @@
 """A stream's result does not depend on how it is cut, ordered, stopped or resumed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from tillhouse.operators.constraints import orphans
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.deletes import stream_cascade_delete
-from tillhouse.streaming.orders import stream_stalled_orders
+from tillhouse.streaming.orders import stream_order_status, stream_stalled_orders
 from tillhouse.streaming.runner import Pace
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -67,3 +69,22 @@ def test_no_version_shows_half_a_cascade(spark, tmp_path, target):
     for version, customers in enumerate([5, 4, 3], start=1):
         shop = Shop(spark, source, Dataset(spark, target, version))
         assert shop.customers.count() == customers and orphans(shop).isEmpty()
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path, target):
+    source, now = str(tmp_path / "source"), instant("2026-03-01")
+    arrive(source, "order_changes", 0, [])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_order_status, spark, source, target, Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for step in (1, 2):
+                arrive(source, "order_changes", step, [(step, 70, 1, step, now.date(), now, now)])
+                query.processAllAvailable()
+                status = Dataset(spark, target)["order_status"]
+                assert_rows(status.select("status_id", "events_count"), [(step, step)])
+        finally:
+            query.stop()
+    assert running.result().count() == 1

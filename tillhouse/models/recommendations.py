@@ -124,7 +124,7 @@ def _best_unowned(buyers: DataFrame, owned: DataFrame, ranked: DataFrame, count:
     page, first = F.floor((rank - 1) / _PAGE), F.col("page") * _PAGE + 1
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((rank - 1) % _PAGE).cast("int"))
     taken = (
-        owned.join(ranked, ["taste", "product_id"])
+        join_parents(owned, ranked, ["product_id", "taste"])
         .where(rank <= deepest)
         .groupBy("customer_id", page.alias("page"))
         .agg(F.bit_or(bit).alias("taken"))

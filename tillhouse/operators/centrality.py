@@ -9,7 +9,7 @@ pass a single Spark write.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
@@ -47,8 +47,10 @@ def _weighted_sums(values: DataFrame, edges: DataFrame, large: DataFrame) -> Dat
 
     A large basket has no edges: each of its products receives the basket's sum less its own value.
     """
-    along_edges = edges.join(values, "product_id").select("to", F.col("weight") * F.col("value"))
-    members = large.join(values, "product_id")
+    along_edges = join_parents(edges, values, "product_id").select(
+        "to", F.col("weight") * F.col("value")
+    )
+    members = join_parents(large, values, "product_id")
     sums = members.groupBy("order_id").agg(F.sum("value").alias("basket_sum"))
     within_large = join_parents(members, sums, "order_id", like=large).select(
         "product_id", F.col("basket_sum") - F.col("value")
@@ -73,7 +75,7 @@ def _solve(edges: DataFrame, large: DataFrame, damping: float, tolerance: float)
     search direction, ``s`` the matrix times ``p``, and ``w`` the matrix times ``r / d``.
     """
     d, x, r, p, s, w = (F.col(name) for name in "dxrpsw")
-    start: dict[str, Column] = {"x": F.lit(0.0), "r": F.lit(1.0), "p": F.lit(0.0), "s": F.lit(0.0)}
+    start = {"x": F.lit(0.0), "r": F.lit(1.0), "p": F.lit(0.0), "s": F.lit(0.0)}
     state = stage(_total_weights(edges, large)).withColumns(start)
     step = earlier_norm = None
 

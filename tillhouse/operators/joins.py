@@ -8,6 +8,7 @@ more than 2,000 partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 # No more keys than this are salted; adaptive execution evens out what lesser ones cause.
 _MOST_HOT_KEYS = 1_000
-# Hot keys are found in about this much of the stored column, some tens of thousands of rows.
-_SAMPLE_BYTES = 256_000
+# Hot keys are looked for in this share of the rows, or in this much of a small column.
+_SAMPLE_SHARE, _SAMPLE_BYTES = 0.01, 256_000
 
 
 def join_parents(
@@ -26,7 +27,7 @@ def join_parents(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """A many-to-one join (inner, left, semi or anti) in which no task gets a hot key to itself.
+    """An inner, left, semi or anti join in which no task gets a hot key of the children whole.
 
     If either side passes Spark's size check for a broadcast, this is a plain join. Otherwise the
     hot values of the first key are looked for in a sample: their children are split over many
@@ -75,10 +76,15 @@ def _is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+@lru_cache(maxsize=32)
 def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the values, null included, that each hold a whole task's share of the rows."""
+    """The hashes of the values, null included, that each hold a whole task's share of the rows.
+
+    The answer is remembered, since an iteration joins the same frame in every pass.
+    """
     hashes = rows.select(F.xxhash64(key).alias("hash"))
-    sample = hashes.sample(min(1.0, _SAMPLE_BYTES / max(_estimated_bytes(hashes), 1)), seed=0)
+    share = _SAMPLE_BYTES / max(_estimated_bytes(hashes), _SAMPLE_BYTES)
+    sample = hashes.sample(max(share, _SAMPLE_SHARE), seed=0)
     tasks = min(_shuffle_partitions(rows), _MOST_HOT_KEYS)
     # The rollup's total is the largest count, so it is among the rows fetched.
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).head(tasks + 1))

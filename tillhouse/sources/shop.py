@@ -6,6 +6,8 @@ folder called ``shop_<table>.parquet`` per table and ``<feed>.parquet`` per feed
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
@@ -14,6 +16,8 @@ from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import join_path
 
+log = logging.getLogger(__name__)
+
 
 class SchemaMismatch(ValueError):
     """Source files do not have the declared columns and types."""
@@ -31,6 +35,9 @@ class Shop:
         self.spark = spark
         self._source = source
         self._datasets = [dataset for dataset in (maintained, Dataset(spark, source)) if dataset]
+        for dataset in self._datasets:
+            if dataset.notes.get("ready") is False:
+                log.warning("%s failed its foreign key audit when it was loaded", dataset.root)
 
     def __getitem__(self, name: str) -> DataFrame:
         if dataset := self._holder(name):

@@ -215,10 +215,10 @@ def _near_in_time(lines: DataFrame, payments: DataFrame, hours: int) -> DataFram
     reach = hours * MICROS_PER_HOUR
     added, paid = F.unix_micros("added_at"), F.unix_micros("paid_at")
     slots = F.sequence(F.floor(paid / reach) - 1, F.floor(paid / reach) + 1)
+    slotted = before_fan_out(lines).withColumn("slot", F.floor(added / reach))
+    payments = payments.withColumn("slot", F.explode(slots))
     return (
-        before_fan_out(lines)
-        .withColumn("slot", F.floor(added / reach))
-        .join(payments.withColumn("slot", F.explode(slots)), ["order_id", "slot"])
+        join_parents(slotted, payments, ["order_id", "slot"], like=lines)
         .where(F.abs(added - paid) <= reach)
         .select("row_no", "event_id", "order_id", "product_id", "quantity", "added_at", "paid_at")
     )
