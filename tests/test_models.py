@@ -8,12 +8,14 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, duck, rows_of, source_rows, write_source
 from tillhouse.models import (
     anomalies,
     cancellation,
     demand,
+    learning,
     lookalike,
     product_categories,
     recommendations,
@@ -73,6 +75,15 @@ def test_repeat_purchase_ranks_well_and_is_calibrated(spark, medium, target):
     assert repeat_purchase.score_repeat_purchase(spark, medium, target).count() >= len(labels)
 
 
+def test_a_rare_outcome_is_learned_from_millions_of_equal_examples(spark):
+    rows = spark.range(4_000_000).selectExpr("id % 2 AS risky", "id div 2 % 100 AS lot")
+    rows = rows.withColumn("lost", F.col("lot") < 2 + 6 * F.col("risky"))
+    features = [F.col("risky")]
+    model = learning.fit_chance(rows, features, "lost")
+    chances = dict(rows_of(learning.with_chance(spark.range(2).toDF("risky"), features, model)))
+    assert chances == pytest.approx({0: 0.02, 1: 0.08}, abs=0.002)
+
+
 def test_a_shop_without_history_gets_even_odds(spark, corner):
     assert {row[2] for row in rows_of(cancellation.predict_cancellation(spark, corner))} == {0.5}
 

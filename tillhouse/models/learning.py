@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import fresh_path, join_path
 from tillhouse.sources.workspace import stage
 
-ChanceModel = GeneralizedLinearRegressionModel
+ChanceModel = LogisticRegressionModel
 
 # Features are logarithms or standardised values; a tenth of a unit tells them apart well enough.
 _GRID_STEPS = 10
@@ -37,7 +37,7 @@ def on_grid(rows: DataFrame, features: Sequence[Column], *labels: Column) -> Dat
 
 
 def fit_chance(rows: DataFrame, features: Sequence[Column], label: str) -> ChanceModel:
-    """Fit a logistic regression for a boolean column, by reweighted least squares.
+    """Fit a logistic regression for a boolean column.
 
     One featureless example of each outcome acts as a weak prior, so a shop with no history, or
     with only one outcome so far, still gets a model with finite odds.
@@ -45,9 +45,7 @@ def fit_chance(rows: DataFrame, features: Sequence[Column], label: str) -> Chanc
     outcome = F.col(label).cast("double").alias("label")
     both_outcomes = rows.sparkSession.range(2, numPartitions=1).toDF(label)
     prior = on_grid(both_outcomes, [F.lit(0)] * len(features), outcome)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3
-    )
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
     return regression.fit(stage(on_grid(rows, features, outcome).union(prior)))
 
 

@@ -65,20 +65,18 @@ def judge_statements(statements: DataFrame, rules: Sequence[Table] = SHOP_TABLES
     the sound statements for one id, the earliest is restored and the others are repeated.
     """
     table_name, text = F.col("table_name"), F.col("sql_text")
-    well_formed = fits_types = F.lit(False)
+    literals = row_id = F.lit(None)
     for table in rules:
-        values = ",".join(_LITERALS[field.dataType] for field in table.schema)
-        is_table = table_name == table.name
-        has_shape = text.rlike(rf"{_OPENING}{values}\);\z")
-        well_formed = F.when(is_table, has_shape).otherwise(well_formed)
-        fits = all_of(value.isNotNull() for value in _typed_values(table))
-        fits_types = F.when(is_table, fits).otherwise(fits_types)
+        is_table, values = table_name == table.name, _typed_values(table)
+        fits = all_of(value.isNotNull() for value in values)
+        literals = F.when(is_table, _split_values(text, table)).otherwise(literals)
+        row_id = F.when(is_table & fits, values[table.columns.index("id")]).otherwise(row_id)
 
     parsed = stage(
         statements.withColumn("table_name", F.regexp_extract(text, _OPENING, 1))
         .where(table_name.isin([table.name for table in rules]))
-        .withColumn("literals", F.when(well_formed, F.regexp_extract_all(text, F.lit(_NEXT_VALUE))))
-        .withColumn("id", F.when(fits_types, _typed(F.get("literals", 0), ID))),
+        .withColumn("literals", literals)
+        .withColumn("id", row_id),
         partition_by="table_name",
     )
     contested = stage(
@@ -114,6 +112,17 @@ def _literal(column: str, data_type: DataType) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
+def _split_values(text: Column, table: Table) -> Column:
+    """A statement's literals, or null unless it has exactly the table's shape."""
+    shape = ",".join(_LITERALS[field.dataType] for field in table.schema)
+    if table.columns_of_type(TEXT):
+        literals = F.regexp_extract_all(text, F.lit(_NEXT_VALUE))
+    else:
+        # Without free text, no value can hold a comma or a bracket, and splitting is much cheaper.
+        literals = F.split(F.substring_index(F.substring_index(text, "(", -1), ")", 1), ",")
+    return F.when(text.rlike(rf"{_OPENING}{shape}\);\z"), literals)
+
+
 def _typed_values(table: Table) -> list[Column]:
     return [_typed(F.get("literals", at), field.dataType) for at, field in enumerate(table.schema)]
 
