@@ -56,12 +56,15 @@ class Files:
             stream.close()
 
     def publish_json(self, path: str, content: dict) -> None:
+        self.publish(path, json.dumps(content, indent=1).encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         system, location = self._resolve(path)
         draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):

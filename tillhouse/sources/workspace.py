@@ -38,6 +38,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return fresh_path(_scope_folder.get() or shared_folder(spark), label)
 
 
+def session_folder(spark: SparkSession) -> str:
+    """This program's own part of the shared folder, which is removed when the program ends."""
+    return _session_scratch(spark, shared_folder(spark))
+
+
 def temporary_folder(
     spark: SparkSession, label: str, parent: str | None = None
 ) -> AbstractContextManager[str]:
@@ -66,8 +71,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the planner the result's true size, by which it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    scratch = _scope_folder.get() or _session_scratch(spark, shared_folder(spark))
-    folder = fresh_path(scratch, "stage")
+    folder = fresh_path(_scope_folder.get() or session_folder(spark), "stage")
     writer(rows).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
