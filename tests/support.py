@@ -47,10 +47,10 @@ def duck(source: str, sql: str) -> pa.Table:
     """Run SQL over a source folder, whose files are views under their own names."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in FILE_NAMES.values():
-            path = Path(source) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).to_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -13,5 +13,7 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str | None:
     """The SQL that defines a job's result, or None where SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = files(package) / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
