@@ -23,7 +23,7 @@ CACHED_RUNS, CACHED_RUN_BYTES = 600_000, 32
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 # Blanks in every kind of neighbourhood, to find out whether a tokenizer lets texts be cut.
-_TRIAL_TEXT = "One of the  two, it's\nfour.\n\nFive.\n\n six\t7 8 \r\né - ( ́x\n"
+_TRIAL_TEXT = "One of the  two, it's\nfour.\n\nFive.\n\n six\t7 8 \r\né - ( \u0301x\n"
 _RUNS_PER_CALL = 4_096
 
 
@@ -50,6 +50,8 @@ class RunEncoder:
         blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[blanks] = self._opens_word[content[blanks + 1]]
+        # A blank that ends a text is not followed by the next text's first word.
+        is_cut[text_edges - 1] = False
         is_cut[text_edges] = True
         cuts = np.flatnonzero(is_cut)
 
