@@ -196,7 +196,7 @@ def _rewritten(text: Column, spans: Column, policy: Disclosure) -> Column:
     """Replace the spans. Pieces are cut from UTF-32, where an offset is found without a scan."""
 
     def piece(wide: Column, start: Column, end: Column) -> Column:
-        byte_order_mark = F.lit("﻿".encode("utf-32-be"))
+        byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
         content = F.substring(wide, 4 * start + 1, 4 * (end - start))
         return F.decode(F.concat(byte_order_mark, content), "UTF-32")
 
