@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +125,6 @@ def lines_with_product(spark: SparkSession, source: str) -> DataFrame:
 
 
 def converted_prices(spark: SparkSession, source: str, rate: float = 1.0842) -> DataFrame:
-    """List the catalogue's prices in another currency, rounded to cents."""
-    converted = to_money(F.col("price") * rate).alias("converted_price")
+    """List the catalogue's prices in another currency, exactly, with half cents away from zero."""
+    converted = to_money(F.col("price") * F.lit(Decimal(str(rate)))).alias("converted_price")
     return Shop(spark, source).products.select("product_id", "price", converted)
