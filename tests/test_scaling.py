@@ -9,6 +9,7 @@ from tests.support import assert_rows, rows_of
 from tillhouse.operators import synthetic
 from tillhouse.operators.joins import join_parents
 from tillhouse.plans import catalogue, reports
+from tillhouse.session import session_settings
 
 
 @pytest.fixture
@@ -81,3 +82,11 @@ def test_hot_keys_are_found_when_joins_inflate_the_size_estimate(spark, children
 def test_salting_reads_no_extra_column(spark, awkward, plan_of):
     plan = plan_of(catalogue.idle_products(spark, awkward))
     assert "_salt" in plan and "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
+
+
+def test_salting_follows_the_number_of_partitions(spark, plan_of):
+    """Key 0 holds 0.08% of the rows, which is three tasks' worth among 4,000."""
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 1250 = 0, 0, id) AS key")
+    many = {"spark.sql.shuffle.partitions": "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, many):
+        assert "THEN 16 ELSE 1" in plan_of(join_parents(rows, spark.range(9).toDF("key"), "key"))

@@ -7,15 +7,16 @@ more than 2,000 partitions.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-# No more keys than this are salted; adaptive execution evens out what lesser ones cause.
-_MOST_HOT_KEYS = 1_000
+# A hot key gets at least this many salts for each task's worth of rows that it holds.
+_SALTS_PER_TASK = 4
 # Hot keys are looked for in this share of the rows, or in this much of a small column.
 _SAMPLE_SHARE, _SAMPLE_BYTES = 0.01, 256_000
 
@@ -38,22 +39,32 @@ def join_parents(
     """
     keys = [on] if isinstance(on, str) else list(on)
     like = children if like is None else like
-    hot = [] if _is_small(parents) or _is_small(like) else _hot_hashes(like, keys[0])
+    hot = {} if is_small(parents) or is_small(like) else _hot_hashes(like, keys[0])
     if not hot:
         return children.join(parents, keys, how)
 
-    salts = _shuffle_partitions(children)
-    is_hot = F.xxhash64(F.col(keys[0]).cast(children.schema[keys[0]].dataType)).isin(hot)
+    key_hash = F.xxhash64(F.col(keys[0]).cast(children.schema[keys[0]].dataType))
+    # As SQL text, thousands of hashes reach Spark in one call, and each list becomes a hash set.
+    tiers = (f"WHEN {_SALT} IN ({'L, '.join(map(str, hot[n]))}L) THEN {n}" for n in hot)
+    salts = F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
+    children, parents = (side.withColumn(_SALT, key_hash) for side in (children, parents))
     # A row's input partition is a salt that costs no column and is the same on every retry.
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        children.withColumn(_SALT, own_salt)
-        .join(parents.withColumn(_SALT, every_salt), [*keys, _SALT], how)
+        children.withColumn(_SALT, F.spark_partition_id() % salts)
+        .join(parents.withColumn(_SALT, _each_below(salts)), [*keys, _SALT], how)
         .drop(_SALT)
     )
 
 
+def join_in_slices(left: DataFrame, right: DataFrame, on: str, slice_rows: int) -> DataFrame:
+    """A many-to-many join in which a task gets only some ``slice_rows`` of a key's left rows."""
+    slices = left.groupBy(on).agg(F.ceil(F.count("*") / slice_rows).alias(_SALT))
+    own_slice = F.pmod(F.xxhash64(*left.columns), F.col(_SALT))
+    left = join_parents(left, slices, on).withColumn(_SALT, own_slice)
+    right = join_parents(right, slices, on).withColumn(_SALT, _each_below(F.col(_SALT)))
+    return before_fan_out(left, on, _SALT).join(right, [on, _SALT]).drop(_SALT)
+
+
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Use all shuffle partitions for rows that a join is about to multiply.
 
@@ -62,6 +73,16 @@ def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *key)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows pass Spark's size check for a broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -71,22 +92,22 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _is_small(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 @lru_cache(maxsize=32)
-def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
+def _hot_hashes(rows: DataFrame, key: str) -> dict[int, list[int]]:
     """The hashes of the values, null included, that each hold a whole task's share of the rows.
 
-    The answer is remembered, since an iteration joins the same frame in every pass.
+    They are listed under their number of salts, and cannot outnumber the shuffle partitions. The
+    answer is remembered, since an iteration joins the same frame in every pass.
     """
     hashes = rows.select(F.xxhash64(key).alias("hash"))
     share = _SAMPLE_BYTES / max(_estimated_bytes(hashes), _SAMPLE_BYTES)
     sample = hashes.sample(max(share, _SAMPLE_SHARE), seed=0)
-    tasks = min(_shuffle_partitions(rows), _MOST_HOT_KEYS)
+    tasks = _shuffle_partitions(rows)
     # The rollup's total is the largest count, so it is among the rows fetched.
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).head(tasks + 1))
-    total = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * tasks > total]
+    total, hot = counts.pop(None, 0), defaultdict(list)
+    for value, count in counts.items():
+        if count * tasks > total:
+            needed = _SALTS_PER_TASK * count * tasks // total
+            hot[min(1 << needed.bit_length(), tasks)].append(value)
+    return hot
