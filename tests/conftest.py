@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop, corner_shop
+from tests.event_log import EventLog
 from tests.support import write_source
 from tillhouse.session import build_session, session_settings
 from tillhouse.sources.dataset import Dataset
@@ -22,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -41,6 +43,11 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def event_log(spark, tmp_path_factory) -> EventLog:
+    return EventLog(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

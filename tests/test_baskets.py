@@ -2,16 +2,17 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_source
 from tillhouse.operators.baskets import Baskets, as_arrays
 from tillhouse.operators.centrality import product_ranks
 from tillhouse.operators.frames import literal_frame
-from tillhouse.plans.baskets import product_centrality
+from tillhouse.plans.baskets import frequent_product_sets, product_centrality
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,17 @@ def test_two_giant_baskets_are_never_expanded_into_pairs(spark):
     assert_rows(baskets.frequent_sets(min_orders=3, max_size=2)[2], [(7, 8, 3)])
     neighbours = baskets.neighbour_counts(baskets.ordinary_counts(2))
     assert_rows(neighbours.groupBy("neighbours").count(), [(99_999, 99_998), (100_000, 2), (2, 1)])
+
+
+def test_overlapping_mid_sized_orders_cost_no_more_than_their_pairs(spark, tmp_path, event_log):
+    rng = random.Random(4)
+    baskets = [sorted(rng.sample(range(1_200), 200)) for _ in range(40)]
+    pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    rows = [(0, n, product, 1, Decimal(1)) for n, basket in enumerate(baskets) for product in basket]
+    source = write_source(tmp_path, {"order_items": rows})
+    with event_log.recording():
+        found = frequent_product_sets(spark, source, min_orders=5, max_size=2)
+        assert_rows(found, [(list(pair), 2, n) for pair, n in pairs.items() if n >= 5])
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+    assert sum(map(sum, stages)) <= pairs.total()
+    assert max(map(max, stages)) <= pairs.total() / 4

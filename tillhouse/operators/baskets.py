@@ -1,7 +1,7 @@
 """Exact counts of products that share orders, however large an order is.
 
 Listing every pair in a basket is quadratic in its size, so baskets are treated in two ways. An
-ordinary one has a bounded number of lines and therefore of subsets, which are counted directly.
+ordinary one has a bounded number of lines and therefore of pairs, which are counted directly.
 A large one is never gathered or expanded as a whole: it stays a set of rows, in which candidate
 sets are looked up by joins.
 """
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import top_per_group, union_all
-from tillhouse.operators.joins import before_fan_out, join_parents
-from tillhouse.session import map_together, run_together
+from tillhouse.operators.joins import before_fan_out, join_in_slices, join_parents
+from tillhouse.session import run_together
 from tillhouse.sources.workspace import stage, stage_and_count
 
-# How many products of a large basket one task matches against the others.
-_PRODUCTS_PER_SLICE = 256
+# How many products of one large basket, or candidates of one product, a task looks up.
+_SLICE_ROWS = 256
 
 
 def member_columns(size: int) -> list[str]:
@@ -28,9 +28,9 @@ def member_columns(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
 
-def subsets(rows: DataFrame, items: str, size: int) -> DataFrame:
+def subsets(rows: DataFrame, items: str, size: int, *carry: str) -> DataFrame:
     """Every subset of ``size`` elements of the short, sorted array ``items``, one per row."""
-    rows, chosen = rows.select(F.col(items).alias("rest")), []
+    rows, chosen = rows.select(*carry, F.col(items).alias("rest")), list(carry)
     for column in member_columns(size):
         picked = rows.select("*", F.posexplode("rest").alias("at", column))
         chosen.append(column)
@@ -56,13 +56,12 @@ class Baskets:
             join_parents(lines, large_orders, "order_id", "left_anti")
             .groupBy("order_id")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-            .drop("order_id")
         )
         large = join_parents(lines, large_orders, "order_id", "left_semi").distinct()
         (self.ordinary, ordinary_count), self.large = run_together(
             self._spark, lambda: stage_and_count(ordinary), lambda: stage(large)
         )
-        self.count = ordinary_count + large_count
+        self.count, self._large_count = ordinary_count + large_count, large_count
 
     def orders_per_product(self) -> DataFrame:
         """``orders_count``, the number of baskets, for each ``product_id``."""
@@ -78,25 +77,27 @@ class Baskets:
     def frequent_sets(self, min_orders: int, max_size: int) -> dict[int, DataFrame]:
         """Per size from 2 up, the sets that at least ``min_orders`` baskets hold, with the count.
 
-        A frequent set is either in some ordinary basket or frequent among the large ones alone.
-        Candidates of the second kind are grown from smaller sets of that kind, as in Apriori.
+        As in Apriori, each size builds on the one before: a basket contributes only the sets that
+        unite two of its frequent sets. A frequent set is either in some ordinary basket or
+        frequent among the large ones alone, and those are grown from smaller sets of their kind.
         """
-        sizes = range(2, max_size + 1)
-        frequent, unseen, heavy_pairs = {}, self._large_only_pairs(min_orders), None
-        for size, seen in zip(sizes, map_together(self._spark, self.ordinary_counts, sizes)):
+        singles = self.orders_per_product().toDF(*member_columns(1), "orders_count")
+        frequent = {1: stage(singles.where(F.col("orders_count") >= min_orders))}
+        held = self.ordinary.select("order_id", F.explode("products").alias(*member_columns(1)))
+        heavy = {}
+        for size in range(2, max_size + 1):
             members = member_columns(size)
-            candidates = seen.select(members).union(unseen)
-            in_large = stage(self._large_counts(candidates))
-            heavy = in_large.where(F.col("large_orders") >= min_orders)
-            frequent[size] = (
-                seen.join(in_large, members, "left")
-                .where(or_zero("large_orders") + F.col("orders_count") >= min_orders)
-                .unionByName(heavy, allowMissingColumns=True)
-                .groupBy(members)
-                .agg(F.max(or_zero("large_orders") + or_zero("orders_count")).alias("orders_count"))
-            )
-            heavy_pairs = heavy if heavy_pairs is None else heavy_pairs
-            unseen = _grow(heavy, heavy_pairs, size)
+            held = _extended(held, frequent[size - 1], size)
+            counts = held.groupBy(members).agg(F.count("*").alias("orders_count"))
+            if self._large_count:
+                counts = stage(counts.where(F.col("orders_count") + self._large_count >= min_orders))
+                unseen = _grow(heavy, size) if heavy else self._large_only_pairs(min_orders)
+                in_large = stage(self._large_counts(counts.select(members).union(unseen)))
+                heavy[size] = in_large.where(F.col("large_orders") >= min_orders)
+                both = counts.union(in_large.select(*members, "large_orders"))
+                counts = both.groupBy(members).agg(F.sum("orders_count").alias("orders_count"))
+            frequent[size] = stage(counts.where(F.col("orders_count") >= min_orders))
+        del frequent[1]
         return frequent
 
     def neighbour_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
@@ -138,7 +139,8 @@ class Baskets:
         rarest, commonest = F.least(*ranks)["id"], F.greatest(*ranks)["id"]
         ranked = ranked.select(*members, rarest.alias("rarest"), commonest.alias("commonest"))
 
-        held = ranked.distinct().join(self.large.toDF("order_id", "rarest"), "rarest")
+        baskets = self.large.toDF("order_id", "rarest")
+        held = join_in_slices(stage(ranked.distinct()), baskets, "rarest", _SLICE_ROWS)
         for member in members:
             holders = self.large.toDF("order_id", member)
             held = join_parents(held, holders, holders.columns, "left_semi", like=self.large)
@@ -155,7 +157,8 @@ class Baskets:
         largest = top_per_group(self._sized_large, ["product_id"], by_size, min_orders - 1)
         rest = stage(self.large.join(largest, ["order_id", "product_id"], "left_anti"))
         first, second = member_columns(2)
-        pairs = _meet(rest, rest.withColumnRenamed("product_id", second))
+        partners = rest.withColumnRenamed("product_id", second)
+        pairs = join_in_slices(rest, partners, "order_id", _SLICE_ROWS)
         pairs = pairs.select(F.col("product_id").alias(first), second)
         return pairs.where(F.col(first) < F.col(second))
 
@@ -181,7 +184,7 @@ class Baskets:
         others = held.select("order_id", F.col("product_id").alias("other"), "group_size")
         away = held.where(F.col("order_id") != F.col("home.order_id")).drop("group_size")
         elsewhere = (
-            _meet(away, others)
+            join_in_slices(away, others, "order_id", _SLICE_ROWS)
             .select("baskets", F.col("home.order_id").alias("order_id"), "other", "group_size")
             .distinct()
             .join(others, ["order_id", "other"], "left_anti")
@@ -206,24 +209,29 @@ def as_arrays(frequent: dict[int, DataFrame]) -> DataFrame:
     )
 
 
-def _grow(heavy: DataFrame, heavy_pairs: DataFrame, size: int) -> DataFrame:
-    """Extend each set by one product that is more widespread than all of its members.
+def _extended(held: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Per basket, the unions of two of its frequent sets that differ only in their last member."""
+    members = member_columns(size)
+    *stem, last = members[:-1]
+    endings = stage(
+        join_parents(held, frequent, members[:-1], "left_semi")
+        .groupBy("order_id", F.array(*stem).cast("array<bigint>").alias("stem"))
+        .agg(F.sort_array(F.collect_list(last)).alias("endings"))
+        .where(F.size("endings") > 1)
+    )
+    pairs = subsets(before_fan_out(endings, "order_id", "stem"), "endings", 2, "order_id", "stem")
+    shared = (F.col("stem")[at] for at in range(len(stem)))
+    return pairs.select("order_id", *shared, *member_columns(2)).toDF("order_id", *members)
+
+
+def _grow(heavy: dict[int, DataFrame], size: int) -> DataFrame:
+    """Sets of ``size``: each smaller set with a product that is more widespread than its members.
 
     Growing in that direction means that a best seller is added to many sets but is never the
     point from which its many partners fan out.
     """
-    steps = heavy_pairs.select("rarest", F.col("commonest").alias("added"))
-    grown = join_parents(heavy, steps.withColumnRenamed("rarest", "commonest"), "commonest")
+    steps = heavy[2].select("rarest", F.col("commonest").alias("added"))
+    grown = join_parents(heavy[size - 1], steps.toDF("commonest", "added"), "commonest")
     grown = grown.join(steps, ["rarest", "added"], "left_semi")
-    ordered = F.sort_array(F.array(*member_columns(size), "added"))
-    return grown.select(*(ordered[at].alias(to) for at, to in enumerate(member_columns(size + 1))))
-
-
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two sets of basket rows on ``order_id``, a slice of a basket's left rows per task."""
-    slices = left.groupBy("order_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_SLICE).alias("n"))
-    own_slice = F.pmod(F.xxhash64("product_id"), F.col("n"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    left = join_parents(left, slices, "order_id").withColumn("slice", own_slice).drop("n")
-    right = join_parents(right, slices, "order_id").withColumn("slice", every_slice).drop("n")
-    return before_fan_out(left, "order_id", "slice").join(right, ["order_id", "slice"])
+    ordered = F.sort_array(F.array(*member_columns(size - 1), "added"))
+    return grown.select(*(ordered[at].alias(to) for at, to in enumerate(member_columns(size))))

@@ -12,9 +12,10 @@ from tillhouse.session import run_together
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.workspace import stage
 
-# The largest orders whose subsets are listed directly: at most some 20 subsets per line.
-_LINES_FOR_PAIRS = 40
-_LINES_FOR_SETS = 10
+# Pairs are counted directly in all but giant orders, for which a lookup by joins is cheaper.
+_LINES_FOR_COUNTS = 1_000
+# Ranking reads the pairs in every pass, so it lists them only for small orders.
+_LINES_FOR_RANKS = 40
 
 
 def products_bought_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
@@ -22,10 +23,10 @@ def products_bought_together(spark: SparkSession, source: str, min_orders: int =
 
     ``lift`` tells how many times more often a pair occurs than chance would have it.
     """
-    baskets = Baskets(Shop(spark, source).lines, _LINES_FOR_PAIRS)
+    baskets = Baskets(Shop(spark, source).lines, _LINES_FOR_COUNTS)
     pairs, singles = run_together(
         spark,
-        lambda: stage(baskets.frequent_sets(min_orders, max_size=2)[2]),
+        lambda: baskets.frequent_sets(min_orders, max_size=2)[2],
         lambda: stage(baskets.orders_per_product()),
     )
     pairs = pairs.toDF("product_a", "product_b", "orders_both")
@@ -42,7 +43,7 @@ def frequent_product_sets(
     spark: SparkSession, source: str, min_orders: int = 5, max_size: int = 4
 ) -> DataFrame:
     """Find candidates for bundles: sets of products that ``min_orders`` orders hold entirely."""
-    baskets = Baskets(Shop(spark, source).lines, _LINES_FOR_SETS)
+    baskets = Baskets(Shop(spark, source).lines, _LINES_FOR_COUNTS)
     return as_arrays(baskets.frequent_sets(min_orders, max_size))
 
 
@@ -54,4 +55,4 @@ def product_centrality(
     The scores are PageRank with shared orders as weights, and add up to 1. A central product
     that runs out of stock holds up the most other sales.
     """
-    return product_ranks(Baskets(Shop(spark, source).lines, _LINES_FOR_PAIRS), damping, tolerance)
+    return product_ranks(Baskets(Shop(spark, source).lines, _LINES_FOR_RANKS), damping, tolerance)
