@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import corner_shop
 from tests.support import assert_rows, duck, rows_of, source_rows, write_source
 from tillhouse.models import (
     anomalies,
@@ -220,11 +221,31 @@ def test_mistyped_orders_are_ranked_high(spark, medium, tmp_path):
     found = sorted(rows_of(anomalies.unusual_orders(spark, write_source(tmp_path, tables))))
     assert [row[0] for row in found] == list(range(1, len(found) + 1))
     assert [row[-2] for row in found] == sorted((row[-2] for row in found), reverse=True)
-    assert len(found) < 0.05 * len(tables["orders"])
+    assert len(found) == len(tables["orders"]) > 20 * sum(row[-3] for row in found)
     reasons = {row[1]: row[-1] for row in found[:100]}
     assert (reasons[first], reasons[second]) == ("high_price", "high_quantity")
 
 
+def test_a_common_mistake_does_not_hide_itself(spark, medium, tmp_path):
+    tables = {name: source_rows(medium, name) for name in SHOP}
+    lines, orders = tables["order_items"], {order[0] for order in tables["orders"][::50]}
+    # Made up for the test: one price in each of 2% of the orders has slipped by two places.
+    mistyped = {line[1]: at for at, line in enumerate(lines) if line[1] in orders}
+    for at in mistyped.values():
+        lines[at] = (*lines[at][:4], lines[at][4] * 100)
+    found = sorted(rows_of(anomalies.unusual_orders(spark, write_source(tmp_path, tables))))
+    top = {row[1] for row in found[: len(found) // 20]}
+    assert len(top & mistyped.keys()) >= 0.9 * len(mistyped)
+
+
+def test_a_tiny_shop_can_have_an_unusual_order(spark, tmp_path):
+    lines = [*corner_shop.TABLES["order_items"], (9, 4, 1, 5_000, Decimal(99_999))]
+    source = write_source(tmp_path, corner_shop.TABLES | {"order_items": lines})
+    ranked = anomalies.unusual_orders(spark, source)
+    assert ranked.count() == 7
+    assert_rows(ranked.where("is_unusual").select("place", "order_id"), [(1, 4)])
+
+
 def test_lookalike_behaves_alike_and_shares_no_person(spark, medium, target):
     compared = rows_of(lookalike.gen_lookalike_dataset(spark, medium, target, scale=2))
     assert len(compared) == 12

@@ -1,13 +1,18 @@
 """Rank the orders that look least like the others, for review.
 
-The model is each aspect's empirical distribution. An order's surprise in an aspect is the negative
-logarithm of the share of orders that are at least as extreme, so prices, quantities and dates
-compare on one scale. Its score is the sum of its surprises; see Li et al., "ECOD" (2022).
+The model is each aspect's distribution. An order's surprise in an aspect is the negative logarithm
+of the share of orders that are at least as extreme, so prices, quantities and dates compare on one
+scale. Its score is the sum of its surprises; see Li et al., "ECOD" (2022).
+
+A mistake that is made often would hide itself in that share. So the share is never taken to be
+larger than the bulk of the orders predicts: from the median on, it halves with every stretch as
+long as that from the median to the upper quartile.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import accumulate
 
@@ -28,29 +33,32 @@ _LEAST_SALES = 5
 # Aspects are measured in logarithmic steps of about 5 percent. Even the widest range of amounts
 # spans only a few thousand of them, which bounds the histograms that are fetched.
 _STEPS_PER_LOG = 20
+# The fewest steps over which a share halves. Ordering before signing up is common at any distance.
+_LEAST_HALVING = defaultdict(lambda: 4, before_signup=30)
 _SHOWN = ["order_id", "customer_id", "order_date", "lines_count", "order_total"]
 
 
 def unusual_orders(
-    spark: SparkSession, source: str, target: str | None = None, rarity: float = 0.005
+    spark: SparkSession, source: str, target: str | None = None, rarity: float = 1e-4
 ) -> DataFrame:
-    """Store the unusual orders, most unusual first, each with its ``score`` and main ``reason``.
+    """Store all orders, most unusual first, each with its ``score`` and main ``reason``.
 
-    An order is unusual if, in some aspect, at most the share ``rarity`` of all orders is as
-    extreme as it is.
+    ``is_unusual`` says that in some aspect at most the share ``rarity`` of sound orders would be
+    as extreme.
     """
     orders = stage(_aspects(Shop(spark, source)))
     surprises = _surprises(orders, [column for column in orders.columns if column not in _SHOWN])
     worst = F.greatest(*surprises)
     # A tie goes to the aspect listed first, which puts causes before an order's high value.
     reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in surprises))
-    flagged = (
-        orders.withColumns(surprises)
-        .where(worst >= -math.log10(rarity))
-        .select(*_SHOWN, sum(map(F.col, surprises)).alias("score"), reason.alias("reason"))
+    scored = orders.withColumns(surprises).select(
+        *_SHOWN,
+        (worst >= -math.log10(rarity)).alias("is_unusual"),
+        sum(map(F.col, surprises)).alias("score"),
+        reason.alias("reason"),
     )
-    ranked = number_rows(flagged, [F.desc("score"), "order_id"], "place")
-    return publish(ranked.select("place", *flagged.columns), "unusual_orders", target)
+    ranked = number_rows(scored, [F.desc("score"), "order_id"], "place")
+    return publish(ranked.select("place", *scored.columns), "unusual_orders", target)
 
 
 def _log(value: Column | str) -> Column:
@@ -118,12 +126,17 @@ def _surprises(orders: DataFrame, aspects: list[str]) -> dict[str, Column]:
     for aspect, step, count in counts.collect():
         histograms[aspect][step] = count
 
-    surprises = {}
-    for aspect in aspects:
-        histogram = histograms[aspect] or {0: 1}
-        top, everything = max(histogram), sum(histogram.values())
-        downwards = range(top, min(histogram) - 1, -1)
-        as_extreme = accumulate(histogram.get(step, 0) for step in downwards)
-        table = constant([math.log10(everything / count) for count in as_extreme], "array<double>")
-        surprises[aspect] = F.get(table, (top - F.col(aspect)).cast("int"))
-    return surprises
+    return {aspect: _surprise(aspect, histograms[aspect] or {0: 1}) for aspect in aspects}
+
+
+def _surprise(aspect: str, histogram: dict[int, int]) -> Column:
+    downwards = range(max(histogram), min(histogram) - 1, -1)
+    as_extreme = list(accumulate(histogram.get(step, 0) for step in downwards))
+    everything = as_extreme[-1]
+    median, quartile = (downwards[bisect_right(as_extreme, everything / part)] for part in (2, 4))
+    halving = max(quartile - median, _LEAST_HALVING[aspect])
+    table = [
+        max(math.log10(everything / count), math.log10(2) * (step - median) / halving)
+        for step, count in zip(downwards, as_extreme)
+    ]
+    return F.get(constant(table, "array<double>"), (downwards[0] - F.col(aspect)).cast("int"))
