@@ -160,6 +160,21 @@ def test_a_buyer_who_owns_nearly_everything_gets_the_rest(
     assert suggested[customer] == {row[0] for row in products[-3:]}
 
 
+def test_each_of_very_many_categories_is_a_taste_of_its_own(spark, tmp_path):
+    """A category has three products and three buyers, each of whom lacks a different one."""
+    customer, order = corner_shop.TABLES["customers"][0], corner_shop.TABLES["orders"][0]
+    owned = [(n, n // 3 * 3 + (n + step) % 3) for n in range(600) for step in (1, 2)]
+    tables = {
+        "customers": [(n, *customer[1:]) for n in range(600)],
+        "products": [(n, "Lamp", n // 3, Decimal(1)) for n in range(600)],
+        "orders": [(n, n, *order[2:]) for n in range(600)],
+        "order_items": [(at, *purchase, 1, Decimal(1)) for at, purchase in enumerate(owned)],
+    }
+    source = write_source(tmp_path, tables)
+    suggested = recommendations.recommend_products(spark, source, count=1, holdout_days=0)
+    assert_rows(suggested.select("customer_id", "product_id"), [(n, n) for n in range(600)])
+
+
 def test_forecast_beats_repeating_the_last_week(spark, medium):
     sql = """
         SELECT category_id, order_date, sum(quantity)::BIGINT

@@ -1,8 +1,8 @@
 """Suggest to each buyer what people with the same taste bought.
 
-A buyer's taste is the category they favour. Each taste has one ranking of the whole catalogue,
-and a buyer gets its best products that they do not own yet. No buyer is ever compared with
-another, or scored against every product.
+A buyer's taste is the category they favour. Each taste ranks the products that its buyers own,
+filled up from one ranking by general popularity, and a buyer gets the best of those that they do
+not own yet. No buyer is compared with another, and no taste is scored against every product.
 """
 
 from __future__ import annotations
@@ -10,20 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.literals import constant
 from tillhouse.functions.money import or_zero
 from tillhouse.operators import sales
 from tillhouse.operators.frames import top_per_group, union_all
 from tillhouse.operators.joins import join_parents
-from tillhouse.operators.ordering import row_number, with_ordered
+from tillhouse.operators.ordering import number_rows, row_number, with_ordered
 from tillhouse.sources.dataset import publish
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.workspace import stage
 
 # A taste's ranking leans on general popularity as if it had this many more, average, buyers.
 _PRIOR_BUYERS = 20
-# Beyond this many, the smaller categories share one taste, which bounds the number of rankings.
-_KINDS = 50
 # Nearly all buyers are served from this many top ranks, which are few enough to be broadcast.
 _HEAD = 1_000
 # Ranks are handled in pages whose owned products fit in the bits of one number.
@@ -47,16 +44,16 @@ def recommend_products(
     cutoff = F.date_sub(sales.latest_order_date(shop.orders), holdout_days)
     orders = shop.orders.where(F.col("order_date") <= cutoff)
     orders = join_parents(orders, shop.customers.select("customer_id"), "customer_id", "left_semi")
-    catalogue = _catalogue(shop)
+    catalogue = shop.products.select("product_id", "category_id")
     owned = stage(
         sales.with_product_and_order(shop.lines, catalogue, orders)
-        .select("customer_id", "product_id", "kind")
+        .select("customer_id", "product_id", "category_id")
         .distinct()
     )
     popularity = stage(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
     buyers = stage(_tastes(owned, popularity))
-    owned = stage(join_parents(owned.drop("kind"), buyers, "customer_id"))
-    rankings = stage(_rankings(catalogue, popularity, buyers, owned))
+    owned = stage(join_parents(owned.drop("category_id"), buyers, "customer_id"))
+    rankings = stage(_rankings(catalogue, popularity, buyers, owned, count))
 
     ordinary = F.col("products") + count <= _HEAD
     heads = stage(rankings.where(F.col("rank") <= _HEAD))
@@ -67,14 +64,6 @@ def recommend_products(
     return publish(suggestions, "recommendations", target)
 
 
-def _catalogue(shop: Shop) -> DataFrame:
-    """Each product's ``kind``: a number for each of the largest categories, 0 for all others."""
-    sizes = shop.products.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    largest = [row.category_id for row in sizes.head(_KINDS)]
-    kind = F.array_position(constant(largest, "array<bigint>"), F.col("category_id"))
-    return shop.products.select("product_id", kind.alias("kind"))
-
-
 def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each buyer's ``taste`` and number of ``products``.
 
@@ -83,7 +72,7 @@ def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     return (
         join_parents(owned, popularity, "product_id")
         .withColumn("most_buyers", popularity.agg(F.max("all_buyers")).scalar())
-        .groupBy("customer_id", F.col("kind").alias("taste"))
+        .groupBy("customer_id", F.col("category_id").alias("taste"))
         .agg(
             F.count("*").alias("products"),
             F.sum(F.col("most_buyers") + 1 - F.col("all_buyers")).alias("evidence"),
@@ -97,19 +86,33 @@ def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
 
 
 def _rankings(
-    catalogue: DataFrame, popularity: DataFrame, buyers: DataFrame, owned: DataFrame
+    catalogue: DataFrame, popularity: DataFrame, buyers: DataFrame, owned: DataFrame, count: int
 ) -> DataFrame:
-    """Per taste, every product with its ``score`` and its ``rank`` from 1."""
-    sizes = buyers.groupBy("taste").agg(F.count("*").alias("size"))
-    liked = owned.groupBy("taste", "product_id").agg(F.count("*").alias("buyers"))
-    expected = _PRIOR_BUYERS * or_zero("all_buyers") / F.col("everybody")
-    score = (or_zero("buyers") + expected) / (F.col("size") + _PRIOR_BUYERS)
+    """Per taste, enough products for any of its buyers, with their ``score`` and ``rank`` from 1.
+
+    Products that nobody of a taste owns follow general popularity, so only the first are needed.
+    """
+    counted = catalogue.select("product_id").join(popularity, "product_id", "left").fillna(0)
+    general = number_rows(counted, [F.desc("all_buyers"), "product_id"], "standing")
+    tastes = stage(
+        buyers.groupBy("taste").agg(
+            F.count("*").alias("size"), (F.max("products") + count).alias("depth")
+        )
+    )
+    wanted = tastes.select("taste", F.explode(F.sequence(F.lit(1), "depth")).alias("standing"))
+    fillers = join_parents(wanted, general, "standing").select("taste", "product_id", F.lit(0))
+    candidates = stage(
+        owned.select("taste", "product_id", F.lit(1).alias("buyers"))
+        .union(fillers)
+        .groupBy("taste", "product_id")
+        .agg(F.sum("buyers").alias("buyers"))
+    )
+    expected = _PRIOR_BUYERS * F.col("all_buyers") / F.col("everybody")
+    score = (F.col("buyers") + expected) / (F.col("size") + _PRIOR_BUYERS)
     scored = (
-        catalogue.join(popularity, "product_id", "left")
+        join_parents(candidates, general, "product_id")
+        .transform(join_parents, tastes, "taste", like=candidates)
         .withColumn("everybody", buyers.agg(F.count("*")).scalar())
-        .withColumn("tastes", sizes.agg(F.collect_list(F.struct("taste", "size"))).scalar())
-        .select("*", F.inline("tastes"))
-        .join(liked, ["taste", "product_id"], "left")
         .select("taste", "product_id", score.alias("score"))
     )
     return with_ordered(scored, [F.desc("score"), "product_id"], ["taste"], rank=row_number())
@@ -138,6 +141,6 @@ def _best_unowned(buyers: DataFrame, owned: DataFrame, ranked: DataFrame, count:
     )
     return (
         top_per_group(free, ["customer_id"], ["rank"], count)
-        .join(ranked, ["taste", "rank"])
+        .transform(join_parents, ranked, ["taste", "rank"], like=buyers)
         .select("customer_id", "place", "product_id", "score")
     )
