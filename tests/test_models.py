@@ -273,3 +273,14 @@ def test_lookalike_behaves_alike_and_shares_no_person(spark, medium, target):
     assert len({row[2] for row in made_up}) == len(made_up)
     rare = {place for place, count in Counter(row[3:5] for row in real).items() if count < 10}
     assert not rare & {row[3:5] for row in made_up}
+
+
+def test_lookalike_keeps_the_weight_of_ten_thousand_small_places(spark, tmp_path, target):
+    signup = corner_shop.TABLES["customers"][0][-1]
+    places = [("Tartu", "Estonia")] * 70_000 + [(f"Town {n}", "Peru") for n in range(10_000)] * 3
+    customers = [(n, "A", f"{n}@a.example", *place, signup) for n, place in enumerate(places)]
+    source = write_source(tmp_path / "source", corner_shop.TABLES | {"customers": customers})
+    compared = lookalike.gen_lookalike_dataset(spark, source, target, min_group=3)
+    ((_, real, made_up),) = rows_of(compared.where("measure = 'home_share'"))
+    assert real == 0.7 and made_up == pytest.approx(0.7, abs=0.01)
+    assert Dataset(spark, target)["customers"].select("city").distinct().count() > 9_000

@@ -18,20 +18,28 @@ from tillhouse.functions import invented
 from tillhouse.functions.draws import DEFAULT_SEED, Draws, mixture, pick
 from tillhouse.functions.literals import constant
 from tillhouse.functions.money import from_cents, or_zero
-from tillhouse.models.shop_profile import ShopProfile, learn_profile, same_category_rate, situation
+from tillhouse.models.shop_profile import (
+    ShopProfile,
+    learn_places,
+    learn_profile,
+    same_category_rate,
+    situation,
+)
 from tillhouse.operators import sales, synthetic
 from tillhouse.operators.constraints import require_no_orphans
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.joins import join_parents
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_rows, running_sum, with_ordered
 from tillhouse.schema import CANCELLED, HOME_COUNTRY
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.workspace import stage
 
 _NUMBERS, _NUMBER_LISTS = "array<double>", "array<array<double>>"
 _COMPARISON = "measure string, source_value double, lookalike_value double"
 _HIGHEST_CENTS = 10**12 - 1
+_TICKETS_PER_BUCKET = 256
 
 
 def gen_lookalike_dataset(
@@ -44,21 +52,24 @@ def gen_lookalike_dataset(
 ) -> DataFrame:
     """Learn the source's profile and store a lookalike ``scale`` times its size at ``target``.
 
-    The profile is stored with it. Returns key measures of both shops side by side.
+    The profile and its places are stored with it. Returns key measures of both shops side by side.
     """
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
     profile = learn_profile(shop, min_group)
-    write_lookalike(dataset, profile, scale, seed)
+    write_lookalike(dataset, profile, learn_places(shop, min_group), scale, seed)
     real, made_up = map_together(spark, _measures, [shop, Shop(spark, dataset.root)])
     compared = [(measure, real[measure], made_up[measure]) for measure in real]
     return literal_frame(spark, compared, _COMPARISON)
 
 
-def write_lookalike(dataset: Dataset, profile: ShopProfile, scale: float, seed: int) -> None:
-    """Generate the six tables from a profile alone, audit them and commit them."""
+def write_lookalike(
+    dataset: Dataset, profile: ShopProfile, places: DataFrame, scale: float, seed: int
+) -> None:
+    """Generate the six tables from a profile and its places alone, audit them and commit them."""
     spark = dataset.spark
+    dataset.replace("profile_places", places)
     stock = [math.ceil(count * scale) for count in profile.products_by_category]
-    people = _people(spark, profile, round(profile.customers * scale), seed)
+    people = _people(dataset["profile_places"], profile, round(profile.customers * scale), seed)
     dataset.replace_all(
         {
             "categories": synthetic.lookup(spark, profile.categories),
@@ -94,16 +105,27 @@ def _for_category(values: list, data_type: str) -> Column:
     return F.get(constant(values, data_type), (F.col("category_id") - 1).cast("int"))
 
 
-def _people(spark: SparkSession, profile: ShopProfile, count: int, seed: int) -> DataFrame:
+def _people(places: DataFrame, profile: ShopProfile, count: int, seed: int) -> DataFrame:
+    """Each real customer is a ticket, and everyone moves to the place of a ticket they draw."""
     draws = Draws(seed, "customers", "id")
-    place = pick(draws("place"), constant(profile.places, "array<array<string>>"))
-    return synthetic.id_range(spark, count).select(
-        "id",
-        invented.person_name(draws).alias("name"),
-        invented.email_address(draws, F.col("id")).alias("email"),
-        F.coalesce(place[1], invented.town_name(draws)).alias("city"),
-        F.coalesce(place[0], invented.foreign_country(draws)).alias("country"),
-        _learned(profile.orders_per_customer, draws("orders")).alias("orders"),
+    ticket, last = F.col("ticket"), F.col("tickets") - 1
+    first = F.col("tickets") - F.col("customers")
+    buckets = F.sequence(F.floor(first / _TICKETS_PER_BUCKET), F.floor(last / _TICKETS_PER_BUCKET))
+    places = with_ordered(places, ["country", "city"], tickets=running_sum("customers"))
+    return stage(
+        synthetic.id_range(places.sparkSession, count)
+        .withColumn("ticket", F.floor(draws("place") * profile.customers))
+        .withColumn("bucket", F.floor(ticket / _TICKETS_PER_BUCKET))
+        .join(places.withColumn("bucket", F.explode(buckets)), "bucket")
+        .where(ticket.between(first, last))
+        .select(
+            "id",
+            invented.person_name(draws).alias("name"),
+            invented.email_address(draws, F.col("id")).alias("email"),
+            F.coalesce("city", invented.town_name(draws)).alias("city"),
+            F.coalesce("country", invented.foreign_country(draws)).alias("country"),
+            _learned(profile.orders_per_customer, draws("orders")).alias("orders"),
+        )
     )
 
 

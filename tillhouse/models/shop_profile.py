@@ -43,8 +43,6 @@ class ShopProfile:
     statuses: list[str]
     customers: int
     last_day: int
-    places: list[list[str | None]]
-    """Country and city; either is None where it is too rare to name."""
     signup_days: list[float]
     days_to_first_order: list[float]
     orders_per_customer: list[float]
@@ -96,25 +94,29 @@ def learn_profile(shop: Shop, min_group: int) -> ShopProfile:
     return ShopProfile(list(categories.values()), list(statuses.values()), **traits)
 
 
+def learn_places(shop: Shop, min_group: int) -> DataFrame:
+    """The ``customers`` of each ``country`` and ``city``; either is null if too rare to name.
+
+    The number of places grows with a shop, so they are a table beside the profile.
+    """
+    common, customers = F.col("customers") >= min_group, F.sum("customers").alias("customers")
+    return (
+        shop.customers.groupBy("country", "city")
+        .agg(F.count("*").alias("customers"))
+        .groupBy("country", F.when(common, F.col("city")).alias("city"))
+        .agg(customers)
+        .groupBy(F.when(common, F.col("country")).alias("country"), "city")
+        .agg(customers)
+    )
+
+
 def _customer_traits(shop: Shop, min_group: int) -> dict:
     history = shop.orders.groupBy("customer_id").agg(
         F.count("*").alias("orders"), F.min("order_date").alias("first_order")
     )
     signup = utc_day("created_at")
-    common = F.col("count") >= min_group
-    places = (
-        shop.customers.groupBy("country", "city")
-        .count()
-        .groupBy("country", F.when(common, F.col("city")).alias("town"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy(F.when(common, F.col("country")).alias("country"), "town")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "country", "town")
-        .limit(_SLOTS)
-    )
     return {
         "customers": shop.customers.count(),
-        "places": _slots([([country, town], count) for country, town, count in places.collect()]),
         **_quantiles(
             shop.customers.join(history, "customer_id", "left"),
             min_group,
