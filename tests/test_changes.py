@@ -9,8 +9,13 @@ from tests import corner_shop
 from tests.support import assert_rows, instant, rows_of, write_source
 from tillhouse.operators.constraints import fill_defaults, orphans
 from tillhouse.plans import deletes, loading, order_flow, prices, reports, revenue, signups
+from tillhouse.plans.generation import rebuild_dataset
 from tillhouse.schema import CUSTOMERS, SHOP
+from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.layout import ACCESS_PATHS
+from tillhouse.streaming.deletes import stream_cascade_delete
+from tillhouse.streaming.lines import stream_ingest_lines
 
 NOW = instant("2026-06-15")
 
@@ -24,6 +29,14 @@ def request(request_id: int, customer=None, order=None, product=None) -> tuple:
     return request_id, customer, order, product, None, None, NOW
 
 
+def order_event(event_id: int, order_id: int, status_id: int) -> tuple:
+    return event_id, order_id, 1, status_id, date(2024, 3, 31), NOW, NOW
+
+
+def offered_line(row_no: int, line_id: int, order_id: int) -> tuple:
+    return row_no, row_no, line_id, order_id, 1, 1, Decimal(1_000), NOW
+
+
 def ids(dataset: Dataset, name: str) -> list[int]:
     return sorted(row[0] for row in rows_of(dataset[name]))
 
@@ -151,3 +164,40 @@ def test_monthly_sales_rewrite_only_the_cells_that_change(spark, loaded, deliver
         Dataset(spark, loaded)["monthly_sales"].where("month = '2024-03'"),
         [("2024-03", 2, 1, 0), ("2024-03", 4, 1, 30), ("2024-03", 5, 1, Decimal("25.50"))],
     )
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_access_paths_survive_a_merge_and_a_delete(spark, loaded, delivery, broadcast_bytes):
+    loading.cluster_tables(spark, loaded, loaded)
+    clustered = Dataset(spark, loaded).tables["orders"]
+    feeds = delivery(order_changes=[order_event(1, 6, 4)], delete_requests=[request(1, order=1)])
+    order_flow.merge_order_changes(spark, feeds, loaded)
+    merged = Dataset(spark, loaded).tables["orders"]
+    assert merged.sorted_copies == clustered.sorted_copies and sum(merged.changes.values()) == 1
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        deletes.cascade_delete(spark, feeds, loaded)
+    dataset = Dataset(spark, loaded)
+    assert ids(dataset, "order_items") == [4, 5, 6, 7, 8]
+    for name, columns in ACCESS_PATHS.items():
+        assert tuple(dataset.tables[name].sorted_copies) == columns
+        for column in columns[1:]:
+            assert_rows(dataset.sorted_by(name, column), rows_of(dataset[name]))
+    delivered = loading.find_rows(spark, loaded, "orders", "status_id", "4")
+    assert_rows(delivered.select("id"), [(3,), (6,)])
+
+
+def test_a_small_micro_batch_reads_a_small_share_of_the_lines(spark, target, delivery, event_log):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "5000"}):
+        rebuild_dataset(spark, target=target, customers=1_000, products=50, orders=60_000)
+    feeds = delivery(
+        delete_requests=[request(1, order=3), request(2, order=59_000)],
+        incoming_lines=[offered_line(1, 10**6, 10**6), offered_line(2, 5, 10**6)],
+    )
+    with event_log.recording():
+        stream_ingest_lines(spark, feeds, target)
+        stream_cascade_delete(spark, feeds, target)
+    dataset = Dataset(spark, target)
+    assert dataset["order_items"].where("order_id IN (3, 59000)").isEmpty()
+    # These orders are stored by date, which says nothing about their ids, so they are read once.
+    assert event_log.rows_read() - 60_000 < dataset.tables["order_items"].written_rows / 8

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import any_null, union_all
 from tillhouse.operators.joins import join_parents
+from tillhouse.operators.lookups import Lookup
 from tillhouse.schema import SHOP_TABLES, ForeignKey, Table, Tables
 
 
@@ -112,7 +113,7 @@ def reasons(conditions: dict[str, Column]) -> Column:
     return F.concat(none, *named)
 
 
-def with_violations(offered: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def with_violations(offered: DataFrame, table: Table, look_up: Lookup) -> DataFrame:
     """Add ``violations``: the rules that each row would break if it alone were inserted.
 
     They are ``null_value``, then ``unknown_<parent>`` per foreign key, then ``<column>_taken``
@@ -121,13 +122,13 @@ def with_violations(offered: DataFrame, table: Table, tables: Tables) -> DataFra
     checked, broken = offered, {"null_value": any_null(table.required)}
     for key in table.foreign_keys:
         flag = f"_{key.column}_known"
-        known = stored_among(tables[key.parent].select("id"), offered.select(key.column))
+        known = look_up(key.parent, "id", offered.select(key.column)).select("id")
         checked = mark_matches(checked, key.column, known, flag, like=offered)
         unknown = F.col(key.column).isNotNull() & ~F.col(flag)
         broken[f"unknown_{key.subject}"] = unknown
     for column in ("id", *table.unique):
         flag = f"_{column}_stored"
-        taken = stored_among(tables[table.name].select(column), offered.select(column))
+        taken = look_up(table.name, column, offered.select(column)).select(column)
         checked = mark_matches(checked, column, taken, flag, like=offered)
         broken[f"{column}_taken"] = F.col(flag)
     return checked.select(*offered.columns, reasons(broken).alias("violations"))

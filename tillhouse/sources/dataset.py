@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +26,7 @@ from tillhouse.operators.frames import all_of, latest, literal_frame
 from tillhouse.schema import SHOP, Table, Tables, load_waves
 from tillhouse.session import map_together
 from tillhouse.sources.files import Files, Manifests, fresh_path, join_path, writer
-from tillhouse.sources.workspace import fresh_folder
+from tillhouse.sources.workspace import fresh_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -90,14 +90,7 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's current rows."""
-        table = self.tables[name]
-        rows = self._read(table.folders, table.struct)
-        if not table.changes:
-            return rows
-        changes = self._newest_changes(table)
-        same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in table.key)
-        kept = rows.join(changes, same_key, "left_anti")
-        return kept.unionByName(changes.where(~F.col(DELETED)).select(rows.columns))
+        return self._current(self.tables[name], self.tables[name].folders)
 
     def rules(self, name: str) -> Table:
         """The keys, required columns, defaults and delete rules stored with a table."""
@@ -108,11 +101,9 @@ class Dataset:
         return self.tables[name].last_id or 0
 
     def sorted_by(self, name: str, column: str) -> DataFrame:
-        """A table's rows for filtering on ``column``: its sorted copy, if it has a current one."""
+        """A table's current rows for filtering on ``column``, from its sorted copy if it has one."""
         table = self.tables[name]
-        if column not in table.sorted_copies:
-            return self[name]
-        return self._read(table.sorted_copies[column], table.struct)
+        return self._current(table, table.sorted_copies.get(column, table.folders))
 
     def create(self, name: str, schema: StructType, rules: Table | None = None) -> None:
         """Make a table empty and typed. A shop table keeps its rules and its highest id."""
@@ -131,6 +122,13 @@ class Dataset:
         self.create(name, rows.schema, rules)
         self.append(name, rows)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Like :meth:`replace` for a new state of the same table, whose sorted copies follow."""
+        self.ensure(name, rows.schema)
+        rows = self._for_each_copy(name, rows)
+        self._change_copies(name, lambda order, _: self._write(name, rows, order, is_whole=True))
+        self.tables[name].changes = {}
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at once."""
         map_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
@@ -141,40 +139,45 @@ class Dataset:
             self.replace_all({table.name: tables[table.name] for table in wave})
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created if need be."""
+        """Add rows to a table and to its sorted copies. The table is created if need be."""
         self.ensure(name, rows.schema)
         table = self.tables[name]
         if table.changes:
             self.upsert(name, rows, table.key)
             return
-        schema = table.struct
-        table.folders |= self._write(name, rows.select(schema.fieldNames()))
-        table.sorted_copies = {}
-        if len(table.folders) > MAX_FOLDERS:
-            by_size = sorted(table.folders.items(), key=lambda folder: folder[1])
+        rows = self._for_each_copy(name, rows)
+
+        def extended(order: str | None, folders: Folders) -> Folders:
+            folders = folders | self._write(name, rows, order, is_whole=not folders)
+            if len(folders) <= MAX_FOLDERS:
+                return folders
+            by_size = sorted(folders.items(), key=lambda folder: folder[1])
             small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            table.folders = dict(large) | self._write(name, self._read(dict(small), schema))
+            return dict(large) | self._write(name, self._read(dict(small), table.struct), order)
+
+        self._change_copies(name, extended)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite one row per key; a row with ``DELETED`` true removes its key.
 
-        Only the given rows are written, and reads lay them over the table. When such writes pile
-        up they are merged: into the table if they amount to a quarter of it, else with each other.
+        Only the given rows are written, and reads lay them over the table or its sorted copies.
+        When such writes pile up they are merged: into the table if they amount to a quarter of it,
+        else with each other.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if name not in self or not (self.tables[name].written_rows or self.tables[name].changes):
-            self.append(name, rows.where(~F.col(DELETED)).drop(DELETED))
+            self.append(name, rows.where(~F.col(DELETED)).drop(DELETED).sortWithinPartitions(*key))
             return
         table = self.tables[name]
         columns = table.struct.fieldNames()
         numbered = rows.select(*columns, DELETED, F.lit(len(table.changes)).alias(_SEQUENCE))
-        table.changes |= self._write(name, numbered)
-        table.key, table.sorted_copies = list(key), {}
+        table.changes |= self._write(name, numbered.sortWithinPartitions(*key))
+        table.key = list(key)
         if len(table.changes) <= MAX_FOLDERS:
             return
         if 4 * sum(table.changes.values()) >= table.written_rows:
-            table.folders, table.changes = self._write(name, self[name]), {}
+            self.rewrite(name, self[name])
         else:
             merged = self._newest_changes(table).withColumn(_SEQUENCE, F.lit(0))
             table.changes = self._write(name, merged)
@@ -190,21 +193,17 @@ class Dataset:
     ) -> None:
         """Store a table sorted by the first column, with a sorted copy for each of the others.
 
-        The copies are dropped when the table next changes. ``in_order`` says that the table is
-        stored in the first order already. The id is part of every sort key, so the rows of a hot
-        value are spread over as many files as they need.
+        The copies follow every later change. ``in_order`` says that the table is stored in the
+        first order already. The id is part of every sort key, so the rows of a hot value are
+        spread over as many files as they need.
         """
         if not in_order:
             self.create(name, rows.schema)
         table = self.tables[name]
-
-        def write(column: str) -> Folders:
-            is_written = in_order and column == columns[0]
-            return table.folders if is_written else self._write(name, rows.orderBy(column, "id"))
-
-        copies = map_together(self.spark, write, columns)
-        table.folders = copies[0]
-        table.sorted_copies = dict(zip(columns, copies))
+        table.sorted_copies = dict.fromkeys(columns, {}) | {columns[0]: table.folders}
+        self._change_copies(
+            name, lambda order, written: written or self._write(name, rows, order, is_whole=True)
+        )
 
     def reserve_ids(self, name: str, up_to: int | None) -> None:
         """Record that a table's ids up to ``up_to`` are used, so that none is issued again."""
@@ -238,17 +237,43 @@ class Dataset:
             return literal_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _current(self, table: StoredTable, folders: Folders) -> DataFrame:
+        """One copy of a table with the changes laid over it."""
+        rows = self._read(folders, table.struct)
+        if not table.changes:
+            return rows
+        changes = self._newest_changes(table)
+        same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in table.key)
+        kept = rows.join(changes, same_key, "left_anti")
+        return kept.unionByName(changes.where(~F.col(DELETED)).select(rows.columns))
+
+    def _for_each_copy(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows in a table's columns, computed once if they are to be sorted in several ways."""
+        table = self.tables[name]
+        rows = rows.select(table.struct.fieldNames())
+        return stage(rows) if len(table.sorted_copies) > 1 else rows
+
+    def _change_copies(self, name: str, change: Callable[[str | None, Folders], Folders]) -> None:
+        """Give new folders to each sorted copy of a table, or else to its only, unsorted one."""
+        table = self.tables[name]
+        copies = table.sorted_copies or {None: table.folders}
+        changed = map_together(self.spark, lambda order: change(order, copies[order]), copies)
+        table.folders, table.sorted_copies = changed[0], dict(zip(table.sorted_copies, changed))
+
     def _newest_changes(self, table: StoredTable) -> DataFrame:
         schema = table.struct.add(DELETED, "boolean").add(_SEQUENCE, "integer")
         changes = self._read(table.changes, schema)
         return latest(changes, table.key, [_SEQUENCE]) if len(table.changes) > 1 else changes
 
-    def _write(self, name: str, rows: DataFrame) -> Folders:
-        """Write rows to a new folder, and return it with its row count.
+    def _write(
+        self, name: str, rows: DataFrame, order: str | None = None, is_whole: bool = False
+    ) -> Folders:
+        """Write rows to a new folder, sorted if an order is given; return it with its row count.
 
-        A folder without rows is worth keeping only as a table's first, for the schema in it.
+        A folder without rows is worth keeping only as a whole table, for the schema in it.
         """
         table = self.tables[name]
+        rows = rows.orderBy(order, "id") if order else rows
         folder = fresh_path(name, "rows")
         measures = [F.count("*").alias("rows")]
         if table.rules:
@@ -259,7 +284,7 @@ class Dataset:
         table.seconds += seconds
         self.reserve_ids(name, written.get("last_id"))
         log.info("wrote %d rows of %s in %.2f s", written["rows"], name, seconds)
-        return {folder: written["rows"]} if written["rows"] or not table.folders else {}
+        return {folder: written["rows"]} if written["rows"] or is_whole else {}
 
 
 def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import checksum
+from tillhouse.operators.deletes import survivors
 from tillhouse.operators.frames import latest
+from tillhouse.operators.joins import is_small
+from tillhouse.schema import SHOP
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
@@ -26,15 +29,28 @@ def adopt(shop: Shop, dataset: Dataset, names: Iterable[str]) -> None:
     dataset.replace_all({name: shop[name] for name in names if name not in dataset})
 
 
-def rewrite_without(shop: Shop, dataset: Dataset, doomed: Mapping[str, DataFrame]) -> None:
-    """Write tables anew without the given ids, which stay reserved."""
+def remove_rows(shop: Shop, dataset: Dataset, doomed: Mapping[str, DataFrame]) -> None:
+    """Take the given ids out of the tables. The ids stay reserved.
 
-    def rewrite(name: str) -> None:
-        last_id = shop.last_id(name)
-        dataset.replace(name, shop[name].join(doomed[name], "id", "left_anti"))
-        dataset.reserve_ids(name, last_id)
+    While they are few enough for later reads to skip them without a shuffle, only they are written.
+    """
+
+    def remove(name: str) -> None:
+        if name in dataset and is_small(doomed[name]):
+            dataset.delete(name, doomed[name].select("id"))
+            return
+        dataset.rewrite(name, survivors(shop[name], SHOP[name], doomed))
+        dataset.reserve_ids(name, doomed[name].agg(F.max("id")).first()[0])
+
+    map_together(shop.spark, remove, doomed)
 
-    map_together(shop.spark, rewrite, doomed)
+
+def store_merged(dataset: Dataset, name: str, merged: DataFrame, is_changed: Column) -> None:
+    """Store a table's state after a merge: just the changed rows, if the dataset has the others."""
+    if name in dataset:
+        dataset.upsert(name, merged.where(is_changed), ["id"])
+    else:
+        dataset.replace(name, merged)
 
 
 def set_aside(dataset: Dataset, name: str, rows: DataFrame) -> None:

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from tillhouse.operators.lookups import matching_nearby
 from tillhouse.schema import FEEDS, SHOP, SHOP_TABLES
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
@@ -54,6 +55,15 @@ class Shop:
         dataset = self._holder(name)
         return dataset.sorted_by(name, column) if dataset else self[name]
 
+    def look_up(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """A table's rows with the given keys, reading little else while the keys are few."""
+        return matching_nearby(self.sorted_by(name, column), column, keys)
+
+    def state(self, name: str) -> list[str] | None:
+        """Something that changes whenever a table does; None for plain files, which cannot tell."""
+        dataset = self._holder(name)
+        return dataset and [*dataset.tables[name].folders, *dataset.tables[name].changes]
+
     def last_id(self, name: str) -> int | None:
         """The highest id that a table is known to have held, None if there was none."""
         if dataset := self._holder(name):

@@ -41,7 +41,7 @@ def stream_ingest_lines(
 
     def take_in(batch: DataFrame) -> None:
         flaw = F.when(any_null(_LINE), "null_value").otherwise(F.get("violations", 0))
-        checked = with_violations(batch, ORDER_ITEMS, shop)
+        checked = with_violations(batch, ORDER_ITEMS, shop.look_up)
         checked = stage(checked.select(*batch.columns, flaw.alias("outcome")))
         sound = checked.where(F.isnull("outcome")).drop("outcome")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_parents
+from tillhouse.operators.lookups import matching_nearby
 from tillhouse.schema import FEEDS
 from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
@@ -68,12 +68,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` occurs in a batch.
 
-    Ids follow time roughly, so the batch's range of values lets the scan skip most old files.
+    Ids follow time roughly, so the batch's ranges of values let the scan skip most old files.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    nearby = stored.where(F.col(column).between(lowest, highest))
-    touched = join_parents(nearby, batch.select(column).distinct(), column, "left_semi")
-    return touched.select(stored.columns)
+    return matching_nearby(stored, column, batch.select(column))
 
 
 def maintain(
