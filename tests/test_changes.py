@@ -201,3 +201,45 @@ def test_a_small_micro_batch_reads_a_small_share_of_the_lines(spark, target, del
     assert dataset["order_items"].where("order_id IN (3, 59000)").isEmpty()
     # These orders are stored by date, which says nothing about their ids, so they are read once.
     assert event_log.rows_read() - 60_000 < dataset.tables["order_items"].written_rows / 8
+
+
+def test_a_grown_feed_keeps_earlier_ids_and_new_deletes_take_effect(spark, loaded, delivery):
+    first = [signup(5, "a@example.com")]
+    signups.assign_ids(spark, delivery(incoming_customers=first), loaded)
+    leaving = delivery(incoming_customers=first, delete_requests=[request(1, customer=4)])
+    assert_rows(signups.assign_ids(spark, leaving, loaded).drop("email"), [(5, 6)])
+    assert ids(Dataset(spark, loaded), "customers") == [1, 2, 3, 5]
+    grown = delivery(incoming_customers=[signup(1, "b@example.com"), *first])
+    assert_rows(signups.assign_ids(spark, grown, loaded).drop("email"), [(5, 6), (1, 7)])
+
+
+def test_a_grown_feed_changes_no_verdict_and_row_numbers_may_be_reused(spark, loaded, delivery):
+    def register(*offered: tuple):
+        feeds = delivery(incoming_customers=offered)
+        return signups.register_customers(spark, feeds, loaded).select("row_no", "customer_id")
+
+    register(signup(1, "a@example.com"))
+    assert_rows(register(signup(1, "a@example.com"), signup(2, "a@example.com")), [(1, 6), (2, None)])
+    assert_rows(register(signup(1, "b@example.com")), [(1, 7)])
+
+    lines = [offered_line(1, 9, 5), offered_line(2, 9, 5), offered_line(3, 10, 5)]
+    order_flow.checked_append(spark, delivery(incoming_lines=lines[:1]), loaded)
+    verdicts = order_flow.checked_append(spark, delivery(incoming_lines=lines), loaded)
+    assert_rows(verdicts, [(1, 1, 0, True), (2, 1, 1, False), (3, 1, 0, True)])
+    dataset = Dataset(spark, loaded)
+    assert ids(dataset, "refused_lines") == ids(dataset, "refused_signups") == [2]
+
+
+def test_a_replayed_feed_revives_no_deleted_order(spark, loaded, delivery):
+    feeds = delivery(order_changes=[order_event(1, 6, 4)], delete_requests=[request(1, order=6)])
+    order_flow.merge_order_changes(spark, feeds, loaded)
+    deletes.cascade_delete(spark, feeds, loaded)
+    order_flow.merge_order_changes(spark, feeds, loaded)
+    assert ids(Dataset(spark, loaded), "orders") == [1, 2, 3, 4, 5, 7]
+
+
+def test_a_replayed_price_change_still_shows_its_time(spark, loaded, delivery):
+    feeds = delivery(price_changes=[(1, 4, Decimal(5), NOW)])
+    prices.merge_price_changes(spark, feeds, loaded)
+    again = prices.merge_price_changes(spark, feeds, loaded).where("id = 4")
+    assert_rows(again.select("price", "old_price", "changed_at"), [(5, 5, NOW)])

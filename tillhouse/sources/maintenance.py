@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.checksums import checksum
+from tillhouse.functions.checksums import row_hash
 from tillhouse.operators.deletes import survivors
 from tillhouse.operators.frames import latest
 from tillhouse.operators.joins import is_small
@@ -15,7 +15,9 @@ from tillhouse.schema import SHOP
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.workspace import scratch_scope, stage
+from tillhouse.sources.workspace import scratch_scope, stage, stage_and_count
+
+_CONTENT = "_content"
 
 
 def open_for_change(spark: SparkSession, source: str, target: str | None) -> tuple[Shop, Dataset]:
@@ -63,29 +65,42 @@ def not_superseded(
 ) -> DataFrame:
     """Per key, a delivery's latest change, unless an earlier delivery brought a later one.
 
-    The table ``name`` remembers how far each key has got.
+    ``is_news`` is false if that very change was applied before. The table ``name`` remembers how
+    far each key has got.
     """
     winners, progress = latest(changes, [key], order_by), F.struct(*order_by)
-    if name in dataset:
-        applied = dataset[name].select(key, progress.alias("_applied"))
-        is_current = F.isnull("_applied") | (progress >= F.col("_applied"))
-        winners = winners.join(applied, key, "left").where(is_current).drop("_applied")
-    winners = stage(winners)
-    dataset.upsert(name, winners.select(key, *order_by), [key])
+    dataset.ensure(name, changes.select(key, *order_by).schema)
+    applied = dataset[name].select(key, progress.alias("_applied"))
+    winners = stage(
+        winners.join(applied, key, "left")
+        .withColumn("is_news", F.isnull("_applied") | (progress > F.col("_applied")))
+        .where(F.col("is_news") | (progress == F.col("_applied")))
+        .drop("_applied")
+    )
+    dataset.upsert(name, winners.where("is_news"), [key])
     return winners
 
 
 def apply_once(
-    dataset: Dataset, job: str, delivery: DataFrame, apply: Callable[[], DataFrame]
+    dataset: Dataset,
+    receipts: str,
+    delivery: DataFrame,
+    apply: Callable[[DataFrame], DataFrame],
+    key: str = "row_no",
 ) -> DataFrame:
-    """Let ``apply`` change the dataset, unless this job has taken in the same delivery before.
+    """Let ``apply`` change the dataset with the delivered rows that it has not had before; commit.
 
-    What ``apply`` returns is committed together with its changes, as a receipt named after the
-    delivery's checksum. A rerun finds the receipt and returns it, so nothing is inserted twice.
+    ``apply`` returns a receipt for each ``key``, which is committed together with its changes. A
+    row is recognised by its key and its content, so a feed may be replayed or grow, and separate
+    deliveries may use the same keys. Returns the receipts of all delivered rows, old and new.
     """
-    receipt = f"{job}_{delivery.agg(checksum(delivery.columns)).first()[0]}"
-    if receipt not in dataset:
-        with scratch_scope(dataset.spark):
-            dataset.replace(receipt, apply())
-        dataset.commit()
-    return dataset[receipt]
+    stamped, identity = delivery.withColumn(_CONTENT, row_hash(delivery.columns)), [key, _CONTENT]
+    with scratch_scope(dataset.spark):
+        unseen, has_work = stamped, True
+        if receipts in dataset:
+            unseen, has_work = stage_and_count(stamped.join(dataset[receipts], identity, "left_anti"))
+        if has_work:
+            issued = apply(unseen.select(delivery.columns))
+            dataset.append(receipts, issued.join(unseen.select(identity), key))
+    dataset.commit()
+    return dataset[receipts].join(stamped, identity, "left_semi").drop(_CONTENT)
