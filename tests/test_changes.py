@@ -243,3 +243,23 @@ def test_a_replayed_price_change_still_shows_its_time(spark, loaded, delivery):
     prices.merge_price_changes(spark, feeds, loaded)
     again = prices.merge_price_changes(spark, feeds, loaded).where("id = 4")
     assert_rows(again.select("price", "old_price", "changed_at"), [(5, 5, NOW)])
+
+
+def test_monthly_sales_follow_what_other_jobs_do_to_the_tables(spark, loaded, delivery):
+    feeds = delivery(
+        order_changes=[order_event(1, 6, 4), order_event(2, 8, 1)],
+        incoming_lines=[offered_line(1, 9, 5)],
+        delete_requests=[request(1, order=7), request(2, order=8)],
+    )
+    revenue.refresh_monthly_sales(spark, feeds, loaded)
+    for job in (order_flow.merge_order_changes, order_flow.checked_append, deletes.cascade_delete):
+        job(spark, feeds, loaded)
+    january = [(1, 2, Decimal("56.49")), (4, 1, 40), (5, 1, Decimal("4.95"))]
+    cells = [("2024-01", *cell) for cell in january]
+    cells += [("2024-03", 2, 1, 1_000), ("2024-03", 4, 1, 30)]
+    assert_rows(revenue.refresh_monthly_sales(spark, feeds, loaded), [(*c, 0, 0) for c in cells])
+
+    dataset = Dataset(spark, loaded)
+    assert_rows(dataset["monthly_sales"], cells)
+    rewritten = (f"{loaded}/{folder}" for folder in dataset.tables["monthly_sales"].changes)
+    assert_rows(spark.read.parquet(*rewritten).select("month").distinct(), [("2024-03",)])

@@ -16,8 +16,10 @@ from tillhouse.functions.times import (
 from tillhouse.operators import sales
 from tillhouse.operators.frames import calendar, latest
 from tillhouse.operators.joins import join_parents
+from tillhouse.plans.order_flow import APPLIED_EVENTS
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import DELETED, Dataset, publish
+from tillhouse.sources.maintenance import open_for_change
 from tillhouse.sources.shop import Shop, read_feed
 from tillhouse.sources.workspace import stage
 
@@ -149,19 +151,79 @@ def cancellation_spikes(
 def refresh_monthly_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep a stored summary of orders and revenue per month and status current as orders change.
 
-    The first run also stores where each order is counted. From then on, an order that the feed
-    moves is taken out of its old cell and added to its new one, and no other cell is rewritten.
-    Returns every cell with its values after this run and the change that the run made.
+    A ledger remembers where each order is counted. A run first books whatever other jobs did to
+    the orders and lines since the last one, and then the feed's new events. Either way an order is
+    taken out of its old cell and added to its new one, and no other cell is rewritten. Returns
+    every cell with its values after this run and the change that the events made.
     """
-    dataset = Dataset(spark, target)
+    shop, dataset = open_for_change(spark, source, target)
+    state = [shop.state("orders"), shop.state("order_items")]
     if _SUMMARY not in dataset:
-        dataset.replace(_LEDGER, _opening_ledger(Shop(spark, source, dataset)))
+        dataset.replace(_LEDGER, _entries_from_tables(shop, dataset))
         dataset.replace(_SUMMARY, _cell_sums(dataset[_LEDGER].withColumn("sign", F.lit(1))))
         dataset.commit()
+    elif None in state or state != dataset.notes.get(_LEDGER):
+        _book(dataset, _table_moves(dataset[_LEDGER], _entries_from_tables(shop, dataset)))
 
-    moves = stage(_order_moves(dataset[_LEDGER], read_feed(spark, source, "order_changes")))
-    leaving = moves.select("order_total", "old.*", F.lit(-1).alias("sign"))
-    arriving = moves.select("order_total", "new.*", F.lit(1).alias("sign"))
+    events = read_feed(spark, source, "order_changes")
+    refreshed = _book(dataset, _event_moves(dataset[_LEDGER], events))
+    dataset.notes[_LEDGER] = state
+    dataset.commit()
+    return refreshed
+
+
+def _entries_from_tables(shop: Shop, dataset: Dataset) -> DataFrame:
+    """A ledger entry per order: its value, the ``cell`` it counts in and its ``stored`` cell.
+
+    Lines may be there before their order is. An order that was merged in and deleted again has a
+    stored cell of nulls, which tells it from one that was never stored.
+    """
+    orders = shop.orders
+    if APPLIED_EVENTS in dataset:
+        orders = orders.join(dataset[APPLIED_EVENTS].select("order_id"), "order_id", "full")
+    cells = orders.select("order_id", F.struct("status_id", "order_date").alias("cell"))
+    no_event = F.lit(None).cast("struct<changed_at: timestamp, event_id: bigint>")
+    return cells.join(sales.order_values(shop.lines), "order_id", "full").select(
+        "order_id", "order_total", "cell", F.col("cell").alias("stored"), no_event.alias("event")
+    )
+
+
+def _table_moves(ledger: DataFrame, current: DataFrame) -> DataFrame:
+    """The new entries, each with its ``old`` one, of the orders whose row or lines have changed."""
+    same_row = F.col("stored").eqNullSafe(F.col("old.stored"))
+    same_value = F.col("order_total").eqNullSafe(F.col("old.order_total"))
+    cell = F.when(same_row, F.col("old.cell")).otherwise(F.col("cell"))
+    return (
+        current.join(_as_old(ledger), "order_id", "full")
+        .where(~(same_row & same_value))
+        .withColumns({"cell": cell, "event": F.col("old.event")})
+    )
+
+
+def _event_moves(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """The same for the orders with an event that is newer than the last one applied."""
+    usable = events.dropna(subset=["status_id", "order_date"]).select(
+        "order_id",
+        F.struct("status_id", "order_date").alias("cell"),
+        F.struct("changed_at", "event_id").alias("event"),
+    )
+    newest = stage(latest(usable, ["order_id"], ["event"]))
+    return (
+        newest.join(_as_old(ledger.join(newest, "order_id", "left_semi")), "order_id", "left")
+        .where(F.isnull("old.event") | (F.col("event") > F.col("old.event")))
+        .select("*", "old.order_total", "old.stored")
+    )
+
+
+def _as_old(ledger: DataFrame) -> DataFrame:
+    return ledger.select("order_id", F.struct("order_total", "cell", "stored", "event").alias("old"))
+
+
+def _book(dataset: Dataset, moves: DataFrame) -> DataFrame:
+    """Enter moves in the ledger and the summary; return every cell with the change to it."""
+    moves = stage(moves)
+    leaving = moves.select("old.order_total", "old.cell", F.lit(-1).alias("sign"))
+    arriving = moves.select("order_total", "cell", F.lit(1).alias("sign"))
     changes = _cell_sums(leaving.union(arriving)).toDF(
         *_SUMMARY_KEY, "orders_change", "revenue_change"
     )
@@ -175,43 +237,19 @@ def refresh_monthly_sales(spark: SparkSession, source: str, target: str | None =
 
     touched = refreshed.where((F.col("orders_change") != 0) | (F.col("revenue_change") != 0))
     cells = touched.withColumn(DELETED, F.col("orders_count") == 0)
-    positions = moves.select("order_id", "order_total", "new.*")
     run_together(
-        spark,
+        dataset.spark,
         lambda: dataset.upsert(_SUMMARY, cells, _SUMMARY_KEY),
-        lambda: dataset.upsert(_LEDGER, positions, ["order_id"]),
+        lambda: dataset.upsert(_LEDGER, moves, ["order_id"]),
     )
-    dataset.commit()
     return refreshed
 
 
-def _opening_ledger(shop: Shop) -> DataFrame:
-    """Each order's value, status and date. Lines may be there before their order is."""
-    return shop.orders.join(sales.order_values(shop.lines), "order_id", "full").select(
-        "order_id",
-        "order_total",
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("event_id"),
-        "status_id",
-        "order_date",
-    )
-
-
-def _order_moves(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` position of the orders with an event newer than the last applied."""
-    position = F.struct("changed_at", "event_id", "status_id", "order_date")
-    usable = events.dropna(subset=["status_id", "order_date"])
-    newest = stage(latest(usable.select("order_id", position.alias("new")), ["order_id"], ["new"]))
-    known = ledger.join(newest, "order_id", "left_semi")
-    known = known.select("order_id", "order_total", position.alias("old"))
-    is_news = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    return newest.join(known, "order_id", "left").where(is_news)
-
-
 def _cell_sums(orders: DataFrame) -> DataFrame:
     """Orders and revenue per month and status, each order counting by its ``sign``."""
     return (
-        orders.where(F.col("order_date").isNotNull())
+        orders.select("sign", "order_total", "cell.*")
+        .where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"), "status_id")
         .agg(
             F.sum("sign").alias("orders_count"),
