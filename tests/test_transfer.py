@@ -117,6 +117,13 @@ def test_encrypted_export_shows_nothing_and_restores_exactly(spark, sealed_expor
     assert_holds(encrypted.restore_encrypted(spark, str(sealed_export), PASSPHRASE), awkward_rows)
 
 
+def test_no_readable_row_is_shuffled_on_its_way_to_encryption(spark, small, target, event_log):
+    with event_log.recording():
+        transfer.export_encrypted(spark, small, target, PASSPHRASE)
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written")
+    assert event_log.rows_read() > 0 and not any(map(sum, stages.values()))
+
+
 def test_the_key_stays_out_of_query_plans(spark, monkeypatch, capsys):
     monkeypatch.setattr(encrypted.hashlib, "scrypt", lambda *_, **__: b"\xab" * 64)
     keys = encrypted.Keys(spark, PASSPHRASE, "salt")

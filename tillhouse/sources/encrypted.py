@@ -1,8 +1,8 @@
 """Exports encrypted with AES-256-GCM under a passphrase.
 
-Executors gather rows into small blocks and encrypt them before anything is written, so no
-readable export ever exists. Each block is authenticated together with its table and number, and
-the manifest, which says how many blocks each table has, carries a signature. An altered, lost,
+Each task cuts the rows that it reads into small blocks and encrypts them. Nothing is shuffled, so
+no readable row reaches any disk. Each block is authenticated together with its table and number,
+and the manifest, which says how many blocks each table has, carries a signature. An altered, lost,
 repeated or transplanted block is therefore found from the export and the passphrase alone.
 """
 
@@ -11,15 +11,17 @@ from __future__ import annotations
 import hashlib
 import hmac
 import json
-import math
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.workers import Batches, map_batches
 from tillhouse.schema import SHOP_TABLES, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources import exports
@@ -74,13 +76,17 @@ def write_encrypted(
     keys = Keys(spark, passphrase, salt)
 
     def write(table: Table) -> dict:
-        rows, seen, path = tables[table.name], Observation(), exports.table_folder(table)
-        row_count = rows.count()
-        blocks = _blocks(rows, table, row_count).select(
-            "block_no", keys.encrypt(F.col("text"), table.name).alias("ciphertext")
+        seen, path = Observation(), exports.table_folder(table)
+        row_count = or_zero(F.sum(F.size("id"))).alias("row_count")
+        packed = map_batches(tables[table.name].select(table.columns), _pack, _block_layout(table))
+        text = F.to_json(F.struct(*table.columns), _JSON)
+        blocks = (
+            packed.observe(seen, row_count, F.count("*").alias("blocks"))
+            .withColumn("block_no", F.monotonically_increasing_id())
+            .select("block_no", keys.encrypt(text, table.name).alias("ciphertext"))
         )
-        write_blocks(blocks.observe(seen, F.count("*").alias("blocks")), join_path(folder, path))
-        return {"table": table.to_json(), "folder": path, "row_count": row_count, **seen.get}
+        write_blocks(blocks, join_path(folder, path))
+        return {"table": table.to_json(), "folder": path, **seen.get}
 
     manifest = {
         "format": FORMAT,
@@ -140,22 +146,20 @@ def _block_label(table: str) -> Column:
     return F.concat(F.lit(f"{table}/"), F.col("block_no").cast("string"))
 
 
-def _blocks(rows: DataFrame, table: Table, row_count: int) -> DataFrame:
-    """Spread rows evenly over blocks by their hash; a block's ``text`` has an array per column."""
-    block_count = max(1, math.ceil(row_count / ROWS_PER_BLOCK))
-    block_no = F.pmod(F.xxhash64(*table.columns), F.lit(block_count)).alias("block_no")
-    columns = F.struct(*(F.col("rows")[column].alias(column) for column in table.columns))
-    return (
-        rows.groupBy(block_no)
-        .agg(F.collect_list(F.struct(*table.columns)).alias("rows"))
-        .select("block_no", F.to_json(columns, _JSON).alias("text"))
-    )
+def _block_layout(table: Table) -> StructType:
+    """A block has an array per column."""
+    return StructType([StructField(field.name, ArrayType(field.dataType)) for field in table.schema])
+
+
+def _pack(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        edges = [*range(0, len(batch), ROWS_PER_BLOCK), len(batch)]
+        yield [pa.ListArray.from_arrays(edges, column) for column in batch.columns]
 
 
 def _rows(texts: DataFrame, table: Table) -> DataFrame:
-    arrays = (StructField(field.name, ArrayType(field.dataType)) for field in table.schema)
-    layout = StructType(list(arrays))
-    columns = texts.select(F.from_json("text", layout, _JSON).alias("block")).select("block.*")
+    block = F.from_json("text", _block_layout(table), _JSON)
+    columns = texts.select(block.alias("block")).select("block.*")
     return columns.select(F.inline(F.arrays_zip(*table.columns)))
 
 
