@@ -8,7 +8,7 @@ import pytest
 
 from tests import corner_shop
 from tests.support import assert_binomial, assert_rows, rows_of, source_rows, write_source
-from tillhouse.plans import loading, profiling
+from tillhouse.plans import loading, profiling, transfer
 from tillhouse.schema import SHOP, SHOP_TABLES
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layout import ACCESS_PATHS
@@ -22,6 +22,63 @@ def mistyped(tmp_path) -> str:
     return source
 
 
+@pytest.fixture
+def with_standby(tmp_path) -> str:
+    """The corner shop, and a copy of it with faults that were made up for the tests."""
+    kai, ott, ana, twin, lee = corner_shop.TABLES["customers"]
+    nameless, renamed = (ott[0], None, *ott[2:]), (ana[0], "Ana Silva ", *ana[2:])
+    borrowing = [(*row[:2], other[2], *row[3:]) for row, other in [(twin, ana), (lee, kai)]]
+    standby = {
+        "standby_customers": [kai] * 3 + [ott, nameless, nameless, ana, renamed, *borrowing],
+        "standby_products": corner_shop.TABLES["products"][1:],
+        "standby_orders": [*corner_shop.TABLES["orders"], (8, 1, None, None)],
+        "standby_order_items": corner_shop.TABLES["order_items"],
+    }
+    return write_source(tmp_path / "source", corner_shop.TABLES | standby)
+
+
+def test_checked_load_sets_each_kind_of_fault_aside(spark, with_standby, target):
+    expected = [
+        ("categories", 3, 6, 0, 0, 0, 0, 0),
+        ("order_statuses", 5, 15, 0, 0, 0, 0, 0),
+        ("customers", 3, 7, 2, 2, 2, 1, 0),
+        ("products", 3, 9, 0, 0, 0, 0, 0),
+        ("orders", 4, 12, 1, 0, 0, 0, 3),
+        ("order_items", 3, 12, 0, 0, 0, 0, 5),
+    ]
+    assert_rows(loading.checked_load(spark, with_standby, target), expected)
+    dataset = Dataset(spark, target)
+    assert dataset.notes["ready"] and list(dataset.notes["seconds"]) == ["load", "organise", "total"]
+    assert sum(len(table.sorted_copies) for table in dataset.tables.values()) == 6
+
+
+def test_the_standby_copy_is_compared_by_id(spark, with_standby):
+    differing = transfer.compare_datasets(spark, with_standby).where("missing_rows + extra_rows > 0")
+    expected = [("customers", 3, 2, 0, 5), ("products", 3, 0, 1, 0), ("orders", 7, 0, 0, 1)]
+    assert_rows(differing, expected)
+
+
+def test_a_load_records_the_other_rules_that_are_broken(spark, with_standby, tmp_path, target):
+    source = write_source(tmp_path, {"customers": source_rows(with_standby, "standby_customers")})
+    loading.bulk_load(spark, source, target)
+    assert Dataset(spark, target).notes["broken_rules"] == {
+        "customers.null_value": 2,
+        "customers.id_repeated": 5,
+        "customers.email_repeated": 7,
+    }
+
+
+def test_a_lookup_reads_little_besides_its_matches(spark, samples, target, event_log):
+    loading.cluster_tables(spark, str(samples / "sf0.1"), target)
+    line = Dataset(spark, target)["order_items"].first()
+    with event_log.recording():
+        found = sum(
+            loading.find_rows(spark, target, "order_items", column, str(line[column])).count()
+            for column in ACCESS_PATHS["order_items"]
+        )
+    assert found and event_log.rows_read() - found <= 100_000
+
+
 def test_created_tables_are_empty_typed_and_carry_their_rules(spark, mistyped, target):
     created = loading.create_tables(spark, mistyped, target)
     described = {row[:2]: row[2:] for row in rows_of(created)}

@@ -11,6 +11,7 @@ from tillhouse.operators.frames import any_null, union_all
 from tillhouse.operators.joins import join_parents
 from tillhouse.operators.lookups import Lookup
 from tillhouse.schema import SHOP_TABLES, ForeignKey, Table, Tables
+from tillhouse.session import map_together
 
 
 class IntegrityError(ValueError):
@@ -84,6 +85,25 @@ def require_no_orphans(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) ->
     return counts
 
 
+def broken_rules(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[str, int]:
+    """The rows too many for each broken rule other than the foreign keys; empty if all hold.
+
+    Rules are named like ``orders.null_value`` and ``customers.email_repeated``.
+    """
+
+    def audit(table: Table) -> list:
+        rows = tables[table.name]
+        nulls = rows.where(any_null(table.required))
+        findings = [nulls.select(F.lit("null_value").alias("rule"), F.lit(1).alias("rows"))]
+        for column in ("id", *table.unique):
+            rule, surplus = F.lit(f"{column}_repeated"), F.col("occurrences") - 1
+            findings.append(repeated_values(rows, column).select(rule, surplus).toDF("rule", "rows"))
+        return union_all(findings).groupBy("rule").sum("rows").collect()
+
+    found = map_together(tables[rules[0].name].sparkSession, audit, rules)
+    return {f"{table.name}.{rule}": n for table, rows in zip(rules, found) for rule, n in rows}
+
+
 def mark_matches(
     rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:

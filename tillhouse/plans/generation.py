@@ -12,7 +12,7 @@ from tillhouse.operators.constraints import require_no_orphans
 from tillhouse.operators.frames import stack
 from tillhouse.operators.statistics import estimated_statistics
 from tillhouse.schema import SHOP, STATUSES
-from tillhouse.session import run_together
+from tillhouse.session import Stopwatch, run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layout import organise
 from tillhouse.sources.shop import Shop
@@ -34,9 +34,10 @@ def rebuild_dataset(
     Category names come from ``source``, or are the standard twelve without one. Tables are
     written parents first, then organised for lookups, audited and measured; an orphan fails the
     job, and the earlier dataset stays in place until all of that has succeeded. Rows and time
-    per table are logged and kept in the note ``load``. Returns each stored table's row count and
-    id range.
+    per table are logged and kept in the note ``load``, and the time of each phase in the note
+    ``seconds``. Returns each stored table's row count and id range.
     """
+    clock = Stopwatch()
     dataset, categories = Dataset.replacing(spark, target), _category_names(spark, source)
     lines = synthetic.own_order_items(spark, orders, products, (min_lines, max_lines), seed)
     tables = {
@@ -48,6 +49,7 @@ def rebuild_dataset(
         "order_items": lines,
     }
     dataset.load(tables)
+    clock.finished("load")
     dataset.notes["load"] = {
         name: {"rows": table.written_rows, "seconds": round(table.seconds, 2)}
         for name, table in dataset.tables.items()
@@ -61,7 +63,8 @@ def rebuild_dataset(
         lambda: organise(loaded, dataset, in_order=["order_items"]),
         lambda: dataset.replace("estimated_statistics", statistics),
     )
-    dataset.notes.update(ready=True, seed=seed)
+    clock.finished("organise")
+    dataset.notes.update(ready=True, seed=seed, seconds=clock.report())
     dataset.commit()
     return stack(
         {

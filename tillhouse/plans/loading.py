@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.functions.money import id_sum, or_zero
-from tillhouse.operators.constraints import mark_matches, orphan_counts, reasons, require_no_orphans
-from tillhouse.operators.frames import any_of, literal_frame, stack
+from tillhouse.operators import screening
+from tillhouse.operators.constraints import (
+    IntegrityError,
+    broken_rules,
+    mark_matches,
+    orphan_counts,
+    reasons,
+    require_no_orphans,
+)
+from tillhouse.operators.frames import any_of, literal_frame, stack, union_all
 from tillhouse.operators.joins import join_parents
 from tillhouse.schema import SHOP, SHOP_TABLES, Table, load_waves
-from tillhouse.session import map_together
+from tillhouse.session import Stopwatch, map_together, run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layout import ACCESS_PATHS, organise
 from tillhouse.sources.maintenance import open_for_change
-from tillhouse.sources.shop import Shop
+from tillhouse.sources.shop import Shop, read_standby
 
 _COLUMN_REPORT = """
     table_name string, column_name string, column_no int, data_type string, is_unique boolean,
@@ -78,13 +86,14 @@ def bulk_load(spark: SparkSession, source: str, target: str | None = None) -> Da
     """Load the six source tables as a new dataset, parents first, then audit the foreign keys.
 
     All rows are stored either way, but the dataset's ``ready`` note is true only if it has no
-    orphan. Returns rows, a control sum, orphans and load time per stored table.
+    orphan. Nulls, repeated ids and repeated unique values are counted in the note ``broken_rules``.
+    Returns rows, a control sum, orphans and load time per stored table.
     """
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
     shop.require_declared_schemas()
     dataset.load(shop)
-    orphans = orphan_counts(dataset)
-    dataset.notes["ready"] = not any(orphans.values())
+    orphans, broken = map_together(spark, lambda audit: audit(dataset), [orphan_counts, broken_rules])
+    dataset.notes.update(ready=not any(orphans.values()), broken_rules=broken)
     dataset.commit()
     return stack(
         {
@@ -104,7 +113,8 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
     """Load the largest part of the source that has no orphans, and set the other rows aside.
 
     A row in ``quarantined_<table>`` has the ``reason`` ``orphan`` if a parent is absent from the
-    source, or ``dependent`` if a parent was itself set aside. Returns the counts per table.
+    source, or ``dependent`` if a parent was itself set aside. Other rules are only audited, into
+    the note ``broken_rules``; :func:`checked_load` enforces them. Returns the counts per table.
     """
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
 
@@ -115,19 +125,45 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
             rows = rows.join(dataset[quarantine], "id", "left_anti")
         dataset.replace(table.name, rows)
 
-    def outcomes(name: str) -> DataFrame:
-        fates = dataset[name].select(F.lit("loaded").alias("reason"))
-        if _quarantine(name) in dataset:
-            fates = fates.union(dataset[_quarantine(name)].select("reason"))
-        kinds, reason = ("loaded", "orphan", "dependent"), F.col("reason")
-        return fates.agg(*(F.count_if(reason == kind).alias(f"{kind}_rows") for kind in kinds))
+    for wave in load_waves():
+        map_together(spark, load, wave)
+    dataset.notes.update(ready=True, broken_rules=_audit(dataset))
+    dataset.commit()
+    counts = {name: _load_counts(dataset, name, ["orphan", "dependent"]) for name in SHOP}
+    return stack(counts).drop("id_sum")
+
+
+def checked_load(
+    spark: SparkSession, source: str, target: str | None = None, copy: str = "standby"
+) -> DataFrame:
+    """Turn the source's ``standby`` copy, or its ``shop`` tables, into a dataset that keeps all rules.
+
+    Rows with a null, surplus copies, rows that share an id, later users of a unique value and
+    orphans go to ``quarantined_<table>`` with their ``reason``. The rest is organised for lookups
+    and audited, and only then replaces what ``target`` held. The time of each phase is logged and
+    kept in the note ``seconds``. Returns the counts per table.
+    """
+    clock, dataset = Stopwatch(), Dataset.replacing(spark, target)
+    unchecked = {"standby": read_standby, "shop": Shop}[copy](spark, source)
+    sound: dict[str, DataFrame] = {}
+
+    def load(table: Table) -> None:
+        screened = screening.screen(unchecked[table.name], table, sound)
+        sound[table.name] = screened.where(F.isnull("reason")).drop("reason")
+        dataset.replace(_quarantine(table.name), screened.where(F.isnotnull("reason")))
+        if table.name not in ACCESS_PATHS:
+            dataset.replace(table.name, sound[table.name])
 
     for wave in load_waves():
         map_together(spark, load, wave)
-    require_no_orphans(dataset)
-    dataset.notes["ready"] = True
+    clock.finished("load")
+    organise(sound, dataset)
+    clock.finished("organise")
+    if broken := _audit(dataset):
+        raise IntegrityError(f"rows break rules: {broken}")
+    dataset.notes.update(ready=True, seconds=clock.report())
     dataset.commit()
-    return stack({name: outcomes(name) for name in SHOP})
+    return stack({name: _load_counts(dataset, name, screening.REASONS) for name in SHOP})
 
 
 def sample_dataset(
@@ -193,6 +229,52 @@ def cluster_tables(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
+def probe_access_paths(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Organise the tables, then look up the commonest and the rarest value of every access path.
+
+    Ties go to the smaller commonest and the larger rarest value. Returns the rows found per path,
+    with nulls in the columns that their table does not have.
+    """
+    shop, dataset = open_for_change(spark, source, target)
+    organise(shop, dataset)
+    dataset.commit()
+    types = {field.name: field.dataType for name in ACCESS_PATHS for field in SHOP[name].schema}
+
+    def probe(path: tuple[str, str]) -> DataFrame:
+        name, column = path
+        standing = F.struct(-F.col("count"), column)
+        counts = dataset.sorted_by(name, column).groupBy(column).count()
+        extremes = counts.agg(*(end(standing)[column].cast("string") for end in (F.min, F.max)))
+        values = set(extremes.first())
+        found = union_all(find_rows(spark, dataset.root, name, column, value) for value in values)
+        absent = {c: F.lit(None).cast(kind) for c, kind in types.items() if c not in found.columns}
+        labels = F.lit(name).alias("table_name"), F.lit(column).alias("column_name")
+        return found.withColumns(absent).select(*labels, *types)
+
+    paths = [(name, column) for name, columns in ACCESS_PATHS.items() for column in columns]
+    return union_all(map_together(spark, probe, paths))
+
+
+def _audit(dataset: Dataset) -> dict[str, int]:
+    """Fail on an orphan, and return the other rules that are broken."""
+    _, broken = run_together(
+        dataset.spark, lambda: require_no_orphans(dataset), lambda: broken_rules(dataset)
+    )
+    return broken
+
+
+def _load_counts(dataset: Dataset, name: str, kinds: Sequence[str]) -> DataFrame:
+    """A table's loaded rows with their ``id_sum``, and its quarantined rows by reason."""
+    fates = dataset[name].select("id", F.lit(None).cast("string").alias("reason"))
+    if _quarantine(name) in dataset:
+        fates = fates.union(dataset[_quarantine(name)].select(F.lit(None), "reason"))
+    return fates.agg(
+        F.count_if(F.isnull("reason")).alias("loaded_rows"),
+        id_sum().alias("id_sum"),
+        *(F.count_if(F.col("reason") == kind).alias(f"{kind}_rows") for kind in kinds),
+    )
+
+
 def _quarantine(name: str) -> str:
     return f"quarantined_{name}"
 

@@ -17,7 +17,7 @@ from tillhouse.schema import SHOP, Table, Tables
 from tillhouse.session import map_together
 from tillhouse.sources import encrypted, exports, sql_dump
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.shop import Shop, read_feed
+from tillhouse.sources.shop import Shop, read_feed, read_standby
 from tillhouse.sources.workspace import fresh_folder, temporary_folder
 
 _MANIFEST_REPORT = """
@@ -198,9 +198,14 @@ def verify_restore(spark: SparkSession, source: str) -> DataFrame:
     return _differences(Shop(spark, source), sql_dump.restored_tables(judged))
 
 
-def compare_datasets(spark: SparkSession, source: str, other: str) -> DataFrame:
-    """Count the rows that are equal, changed, missing and extra in the ``other`` dataset."""
-    return _differences(Shop(spark, source), Shop(spark, other))
+def compare_datasets(spark: SparkSession, source: str, other: str | None = None) -> DataFrame:
+    """Count, by id, the rows that are equal, changed, missing and extra in the ``other`` dataset.
+
+    Without one, the source's standby copy is compared. Values must match exactly, and neither
+    dataset is changed.
+    """
+    compared = Shop(spark, other) if other else read_standby(spark, source)
+    return _differences(Shop(spark, source), compared)
 
 
 def _differences(expected: Tables, actual: Tables) -> DataFrame:

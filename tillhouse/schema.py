@@ -138,6 +138,9 @@ ORDER_ITEMS = Table(
 SHOP_TABLES = (CATEGORIES, ORDER_STATUSES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 SHOP = {table.name: table for table in SHOP_TABLES}
 
+# A standby copy has its own growing tables, under these names, and shares the shop's lookups.
+STANDBY = {name: f"standby_{name}" for name in ("customers", "products", "orders", "order_items")}
+
 # Inputs as they arrive, before any rule has been checked.
 FEEDS = {
     "incoming_customers": _unchecked(
@@ -179,6 +182,7 @@ FEEDS = {
         requested_at=INSTANT,
     ),
     "dump_statements": _unchecked(line_no=ID, sql_text=TEXT),
+    **{copy: SHOP[name].schema.toNullable() for name, copy in STANDBY.items()},
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -56,6 +60,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Stopwatch:
+    """Times the phases of a job, one after the other."""
+
+    def __init__(self) -> None:
+        self._started = self._last = time.perf_counter()
+        self._phases: dict[str, float] = {}
+
+    def finished(self, phase: str) -> None:
+        now = time.perf_counter()
+        self._phases[phase], self._last = round(now - self._last, 2), now
+
+    def report(self) -> dict[str, float]:
+        """Log and return the seconds of each phase, and the ``total`` so far."""
+        seconds = self._phases | {"total": round(time.perf_counter() - self._started, 2)}
+        log.info("seconds taken: %s", seconds)
+        return seconds
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

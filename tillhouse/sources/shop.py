@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from tillhouse.operators.lookups import matching_nearby
-from tillhouse.schema import FEEDS, SHOP, SHOP_TABLES
+from tillhouse.schema import FEEDS, SHOP, SHOP_TABLES, STANDBY
 from tillhouse.session import map_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import join_path
@@ -39,6 +39,8 @@ class Shop:
         for dataset in self._datasets:
             if dataset.notes.get("ready") is False:
                 log.warning("%s failed its foreign key audit when it was loaded", dataset.root)
+            if broken := dataset.notes.get("broken_rules"):
+                log.warning("%s was loaded with rows that break rules: %s", dataset.root, broken)
 
     def __getitem__(self, name: str) -> DataFrame:
         if dataset := self._holder(name):
@@ -132,3 +134,12 @@ def feed_path(source: str, name: str) -> str:
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """All rows of a feed that have arrived so far."""
     return spark.read.schema(FEEDS[name]).parquet(feed_path(source, name))
+
+
+def read_standby(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The six tables of a source folder's standby copy, in which no rule has been enforced."""
+    shop = Shop(spark, source)
+    return {
+        name: read_feed(spark, source, STANDBY[name]) if name in STANDBY else shop[name]
+        for name in SHOP
+    }
