@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import corner_shop
-from tests.support import assert_rows, instant, rows_of, source_rows
+from tests.support import assert_rows, instant, rows_of, source_rows, write_source
 from tillhouse.plans import transfer
 from tillhouse.schema import COUNT, DAY, ID, INSTANT, MONEY, SHOP, TEXT
 from tillhouse.sources import encrypted, exports, sql_dump
@@ -198,7 +198,8 @@ def test_transfer_cleans_up_on_both_sides(spark, corner, tmp_path, target):
 
 def test_a_sql_dump_loads_into_a_database_with_its_rules(spark, corner, target):
     transfer.export_sql_dump(spark, corner, target)
-    script = "".join(part.read_text() for part in sorted(Path(target).glob("part-*")))
+    files = exports.read_manifest(spark, target)["files"]
+    script = "".join(Path(target, name).read_text() for name in files)
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript("PRAGMA foreign_keys = 1;" + script)
         for name, rows in corner_shop.TABLES.items():
@@ -209,11 +210,41 @@ def test_a_sql_dump_loads_into_a_database_with_its_rules(spark, corner, target):
             database.execute("DELETE FROM products WHERE id = 3")
 
 
-def test_a_sql_dump_reads_back_exactly(spark, small):
-    inserts = transfer.export_sql_dump(spark, small)
-    judged = sql_dump.judge_statements(inserts.select(F.col("id").alias("line_no"), "sql_text"))
-    for name, rows in sql_dump.restored_tables(judged).items():
-        assert_rows(rows, source_rows(small, name))
+@pytest.mark.parametrize("restore", [transfer.restore_dump, transfer.restore_backup])
+def test_a_sql_dump_reads_back_exactly_from_its_files(spark, small, tmp_path, target, restore):
+    tables = {name: source_rows(small, name) for name in SHOP}
+    # Names made up to look like the end of one statement and the start of another.
+    tables["categories"] += [(-1, "');\nINSERT INTO categories VALUES(-2,'x');\r\n-- \n"), (-3, "")]
+    transfer.export_sql_dump(spark, write_source(tmp_path / "source", tables), f"{tmp_path}/dump")
+    restore(spark, f"{tmp_path}/dump", target)
+    assert_holds(Dataset(spark, target), tables)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "damage"),
+    [
+        ("commit-*", Path.unlink),
+        ("orders/*/part-*", Path.unlink),
+        ("orders/*/part-*", lambda file: file.write_bytes(file.read_bytes()[:-30])),
+        ("orders/*/part-*", lambda file: file.write_text(file.read_text().replace("-31'", "-30'"))),
+    ],
+    ids=["no commit", "missing", "cut off", "altered"],
+)
+def test_a_damaged_sql_dump_is_refused(spark, corner, tmp_path, target, pattern, damage):
+    transfer.export_sql_dump(spark, corner, f"{tmp_path}/dump")
+    folder = copy_of(tmp_path / "dump", tmp_path)
+    damage(next(folder.glob(pattern)))
+    with pytest.raises(ExportRefused):
+        transfer.restore_backup(spark, str(folder), target)
+    assert Dataset(spark, target).version == 0
+
+
+@pytest.mark.parametrize("shop", ["awkward", "empty"])
+def test_a_copy_by_sql_script_has_every_row(spark, request, shop):
+    source = request.getfixturevalue(shop)
+    totals = transfer.restore_sql_script(spark, source)
+    expected = [(name, len(source_rows(source, name)), 0, 0) for name in SHOP]
+    assert_rows(totals.select("table_name", "row_count", "missing_rows", "extra_rows"), expected)
 
 
 LITERALS = {

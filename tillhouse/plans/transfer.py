@@ -12,10 +12,10 @@ from tillhouse.functions.checksums import content_totals
 from tillhouse.functions.money import id_sum
 from tillhouse.operators.comparison import difference_counts
 from tillhouse.operators.constraints import IntegrityError
-from tillhouse.operators.frames import literal_frame, stack, stack_summaries, union_all
-from tillhouse.schema import SHOP, Table, Tables
+from tillhouse.operators.frames import literal_frame, stack, stack_summaries
+from tillhouse.schema import INSTANT, SHOP, Table, Tables
 from tillhouse.session import map_together
-from tillhouse.sources import encrypted, exports, sql_dump
+from tillhouse.sources import encrypted, exports, sql_dump, sql_script
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.shop import Shop, read_feed, read_standby
 from tillhouse.sources.workspace import fresh_folder, temporary_folder
@@ -63,13 +63,15 @@ def export_encrypted(
 def restore_backup(
     spark: SparkSession, source: str, target: str | None = None, passphrase: str | None = None
 ) -> DataFrame:
-    """Restore the export in ``source``, decrypting it if a passphrase is given.
+    """Restore the export or SQL script in ``source``, decrypting it if a passphrase is given.
 
     Returns control totals per restored table.
     """
-    if passphrase is None:
-        return _control_totals(exports.restore_export(spark, source, target))
-    return _control_totals(encrypted.restore_encrypted(spark, source, passphrase, target))
+    if passphrase is not None:
+        return _control_totals(encrypted.restore_encrypted(spark, source, passphrase, target))
+    is_script = exports.read_manifest(spark, source)["format"] == sql_script.FORMAT
+    restore = sql_script.restore_script if is_script else exports.restore_export
+    return _control_totals(restore(spark, source, target))
 
 
 def import_dataset(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -110,16 +112,7 @@ def encrypted_transfer(
         export_encrypted(spark, source, outgoing, passphrase)
         encrypted.hand_over(spark, outgoing, incoming)
         restored = encrypted.restore_encrypted(spark, incoming, passphrase, target)
-
-    changed = F.col("changed_rows")
-    differences = compare_datasets(spark, source, restored.root).select(
-        "table_name",
-        (F.col("missing_rows") + changed).alias("missing_rows"),
-        (F.col("extra_rows") + changed).alias("extra_rows"),
-    )
-    if not differences.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
-        raise IntegrityError(f"the dataset restored at {restored.root} differs from {source}")
-    return _control_totals(restored).join(differences, "table_name")
+    return _verified_totals(Shop(spark, source), restored)
 
 
 def trial_restores(spark: SparkSession, trials: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -142,34 +135,49 @@ def trial_restores(spark: SparkSession, trials: Mapping[str, tuple[str, str]]) -
 
 
 def export_sql_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the dataset as a SQL script to the new folder ``target``, and return its inserts.
+    """Write the dataset as a SQL script to the folder ``target``, and return its inserts.
 
-    The script's files run in the order of their names, as one transaction, so a script that was
-    cut short restores nothing.
+    The folder's manifest lists the script's files in order. A database can run them, and
+    ``restore_backup`` and ``restore_dump`` read the folder.
     """
-
-    def fixed(*statements: str) -> DataFrame:
-        return literal_frame(spark, zip(statements), "sql_text string").coalesce(1)
-
-    shop = Shop(spark, source)
-    inserts = stack(
+    shop, folder = Shop(spark, source), target or fresh_folder(spark, "dump")
+    sql_script.write_script(spark, shop, folder, reserved_ids=shop.reserved_ids())
+    return stack(
         {
             name: shop[name].select("id", sql_dump.insert_statement(table).alias("sql_text"))
             for name, table in SHOP.items()
         }
     )
-    opening = fixed("BEGIN;", *map(sql_dump.create_statement, SHOP.values()))
-    script = union_all([opening, inserts.select("sql_text"), fixed("COMMIT;")])
-    script.write.text(target or fresh_folder(spark, "dump"))
-    return inserts
+
+
+def restore_sql_script(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy a dataset by way of SQL script files, which hold instants to the millisecond.
+
+    Returns control totals per restored table and the rows that differ from the source, and fails
+    if there are any.
+    """
+    with temporary_folder(spark, "dump") as folder:
+        export_sql_dump(spark, source, folder)
+        restored = sql_script.restore_script(spark, folder, target)
+
+    shop, expected = Shop(spark, source), {}
+    for name, table in SHOP.items():
+        cut = {c: F.timestamp_millis(F.unix_millis(c)) for c in table.columns_of_type(INSTANT)}
+        expected[name] = shop[name].withColumns(cut)
+    return _verified_totals(expected, restored)
 
 
 def restore_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Restore a SQL text dump into six typed tables, setting unusable statements aside.
 
+    ``source`` holds the feed ``dump_statements``, or is a folder that ``export_sql_dump`` wrote.
     Returns per table the statements restored, damaged and repeated, with control totals.
     """
-    judged = sql_dump.judge_statements(read_feed(spark, source, "dump_statements"))
+    if exports.is_export(spark, source):
+        statements = sql_script.read_inserts(spark, source)
+    else:
+        statements = read_feed(spark, source, "dump_statements")
+    judged = sql_dump.judge_statements(statements)
     rejected = judged.where(F.col("outcome") != sql_dump.RESTORED).drop("literals")
     dataset = Dataset.replacing(spark, target)
     dataset.replace_all(sql_dump.restored_tables(judged) | {"rejected_statements": rejected})
@@ -212,6 +220,19 @@ def _differences(expected: Tables, actual: Tables) -> DataFrame:
     return stack_summaries({name: difference_counts(expected[name], actual[name]) for name in SHOP})
 
 
+def _verified_totals(expected: Tables, restored: Dataset) -> DataFrame:
+    """A restored dataset's control totals and differing rows, of which there must be none."""
+    changed = F.col("changed_rows")
+    differences = _differences(expected, restored).select(
+        "table_name",
+        (F.col("missing_rows") + changed).alias("missing_rows"),
+        (F.col("extra_rows") + changed).alias("extra_rows"),
+    )
+    if not differences.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
+        raise IntegrityError(f"the dataset restored at {restored.root} differs from its source")
+    return _control_totals(restored).join(differences, "table_name")
+
+
 def _control_totals(dataset: Dataset) -> DataFrame:
     counts = F.count("*").alias("row_count"), id_sum().alias("id_sum")
     return stack(

@@ -108,6 +108,10 @@ def publish_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
     manifests.publish(manifests.latest_number() + 1, manifest)
 
 
+def is_export(spark: SparkSession, folder: str) -> bool:
+    return Manifests(spark, folder, "_manifests").latest_number() > 0
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     """An export's newest manifest. It comes from elsewhere, so its paths are not trusted."""
     manifests = Manifests(spark, folder, "_manifests")

@@ -42,10 +42,13 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
+        return list(self.sizes_in(folder))
+
+    def sizes_in(self, folder: str) -> dict[str, int]:
+        """The size in bytes of each file in a folder; none if it does not exist."""
         system, location = self._resolve(folder)
-        if not system.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        entries = system.listStatus(location) if system.exists(location) else []
+        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
     def read_json(self, path: str) -> dict:
         system, location = self._resolve(path)

@@ -105,6 +105,12 @@ def restored_tables(
     }
 
 
+def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
+    """The typed row of each of one table's inserts; a damaged statement gives nulls."""
+    split = statements.select(_split_values(F.col("sql_text"), table).alias("literals"))
+    return split.select(_typed_values(table)).toDF(*table.columns)
+
+
 def _literal(column: str, data_type: DataType) -> Column:
     text = iso_instant(column) if data_type == INSTANT else F.col(column).cast("string")
     if data_type not in _NUMBER_TYPES:
