@@ -10,6 +10,7 @@ from tests.support import assert_rows, instant, rows_of, write_source
 from tillhouse.operators.constraints import fill_defaults, orphans
 from tillhouse.plans import deletes, loading, order_flow, prices, reports, revenue, signups
 from tillhouse.plans.generation import rebuild_dataset
+from tillhouse.plans.upkeep import maintain_dataset
 from tillhouse.schema import CUSTOMERS, SHOP
 from tillhouse.session import session_settings
 from tillhouse.sources.dataset import Dataset
@@ -263,3 +264,41 @@ def test_monthly_sales_follow_what_other_jobs_do_to_the_tables(spark, loaded, de
     assert_rows(dataset["monthly_sales"], cells)
     rewritten = (f"{loaded}/{folder}" for folder in dataset.tables["monthly_sales"].changes)
     assert_rows(spark.read.parquet(*rewritten).select("month").distinct(), [("2024-03",)])
+
+
+def test_upkeep_applies_every_feed_once_in_spite_of_a_stop(spark, tmp_path, target, stopped_at_commit):
+    feeds = {
+        "incoming_customers": [signup(1, "new@example.com")],
+        "price_changes": [(1, 1, Decimal(11), NOW)],
+        # The new customer's order, and a line for that order.
+        "order_changes": [(1, 8, 6, 1, date(1970, 1, 11), NOW, NOW)],
+        "incoming_lines": [offered_line(1, 9, 8), offered_line(2, 10, 99)],
+        # Category 3 is still in use by product 4 when both are judged.
+        "delete_requests": [request(1, customer=1, product=4), (2, None, None, None, 3, None, NOW)],
+    }
+    source = write_source(tmp_path / "source", corner_shop.TABLES | feeds)
+    with stopped_at_commit(7, published=True):
+        maintain_dataset(spark, source, target)
+    days = sum((order[3] - date(1970, 1, 1)).days for order in corner_shop.TABLES["orders"][2:])
+    assert_rows(
+        maintain_dataset(spark, source, target),
+        [
+            ("categories", "id", 3, 3, 6, 0),
+            ("order_statuses", "id", 5, 5, 15, 0),
+            ("customers", "id", 5, 5, 20, 0),
+            ("products", "id", 3, 3, 6, Decimal("37.49")),
+            ("products", "category_id", 3, 2, 4, Decimal("37.49")),
+            ("orders", "id", 5, 5, 27, 0),
+            ("orders", "customer_id", 5, 4, 19, 0),
+            ("orders", "status_id", 5, 4, 13, 0),
+            ("orders", "order_date", 5, 5, days - 19_813 + 10, 0),
+            ("order_items", "id", 4, 4, 28, Decimal("1046.49")),
+            ("order_items", "order_id", 4, 4, 22, Decimal("1046.49")),
+            ("order_items", "product_id", 4, 3, 9, Decimal("1046.49")),
+        ],
+    )
+    dataset = Dataset(spark, target)
+    assert sum(len(table.sorted_copies) for table in dataset.tables.values()) == 6
+    assert_rows(dataset["refused_deletes"], [("categories", 3, "refused", 1)])
+    assert ids(dataset, "refused_lines") == [2]
+    assert ("orders", "id", 5, 5, 0, "3", "8") in rows_of(dataset["table_statistics"])
