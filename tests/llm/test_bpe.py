@@ -16,7 +16,7 @@ from tillhouse.operators.frames import literal_frame
 BYTES, WORDS = (tokenizer_path(name) for name in (queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER))
 LIBRARY = Tokenizer.from_file(str(BYTES))
 
-awkward_pieces = st.sampled_from([" ", "  ", "\n", "\u00a0", "'s", "aa", "<|endoftext|>", "Σ", "7"])
+awkward_pieces = st.sampled_from([" ", "  ", "\n", "\u00a0", "'s", "aa", "<|endoftext|>", *"Σ7.,"])
 texts = st.lists(awkward_pieces | st.text(max_size=3), max_size=12).map("".join)
 
 

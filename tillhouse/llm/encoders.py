@@ -1,8 +1,8 @@
 """Tokenize many texts at once, encoding each distinct word only once.
 
-The usual pre-tokenizers always start a new token at the last blank before a word. Texts can
-therefore be cut there into *runs*, and a text's ids are those of its runs put together. Most runs
-recur, so a bounded cache answers them.
+The usual pre-tokenizers always start a new token at the last blank before a word, and at a comma or
+full stop after a letter. Texts can therefore be cut there into *runs*, and a text's ids are those
+of its runs put together. Most runs recur, so a bounded cache answers them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_bytes, edges_of, ranges, utf8
 
-CACHED_RUNS, CACHED_RUN_BYTES = 600_000, 32
+CACHED_RUNS, CACHED_RUN_BYTES = 1_000_000, 32
 
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -39,22 +39,14 @@ class RunEncoder:
         added = tokenizer.get_added_tokens_decoder().values()
         self._opens_word[[token.content.encode()[0] for token in added]] = False
 
-        takes_blanks = any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        self._may_cut = not any(t.lstrip or t.rstrip or set(t.content) & set(" \n.,") for t in added)
         in_runs, _ = self.encode(pa.array([_TRIAL_TEXT]))
-        if takes_blanks or [in_runs.tobytes()] != encode_runs([_TRIAL_TEXT]):
-            self._opens_word[:] = False
+        self._may_cut &= [in_runs.tobytes()] == encode_runs([_TRIAL_TEXT])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the edges between the texts."""
         content, text_edges = utf8(texts)
-        blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[blanks] = self._opens_word[content[blanks + 1]]
-        # A blank that ends a text is not followed by the next text's first word.
-        is_cut[text_edges - 1] = False
-        is_cut[text_edges] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(content, text_edges) if self._may_cut else np.unique(text_edges)
         runs = as_bytes(content, cuts).dictionary_encode()
         encoded = self._look_up(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
         id_bytes, byte_edges = utf8(pa.array(encoded, pa.large_binary()))
@@ -63,6 +55,17 @@ class RunEncoder:
         ids = id_bytes.view(np.int32)[ranges(edges[order], lengths)]
         return ids, edges_of(lengths)[np.searchsorted(cuts, text_edges)]
 
+    def _cuts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+        stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[blanks] = self._opens_word[content[blanks + 1]]
+        # A blank that ends a text is not followed by the next text's first word.
+        is_cut[text_edges - 1] = False
+        is_cut[stops] = (content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))
+        is_cut[text_edges] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, runs: list[bytes]) -> list[bytes]:
         if len(self._known) > CACHED_RUNS:
             # Frequent words were met first, so the newest entries are the ones to give up.
