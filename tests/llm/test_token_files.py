@@ -21,7 +21,8 @@ WORDS = tokenizer_path(queries.WORD_TOKENIZER)
 
 def expected_documents(rows) -> list[tuple]:
     library = Tokenizer.from_file(str(WORDS))
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows = sorted(rows, key=lambda row: zlib.crc32((row[1] or "").encode()))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0))
     ids = [[*each.ids, 2] for each in library.encode_batch([text or "" for _, text in rows])]
     return list(zip((doc for doc, _ in rows), accumulate(map(len, ids), initial=0), ids))
 

@@ -64,13 +64,13 @@ def write_tokens(docs: DataFrame, tokenizer: Path | str, folder: str, end_id: in
 
     ``folder`` must be new, and lie where all executors reach it through PyArrow: a shared mount,
     HDFS, S3 or GCS. A null or empty text is just the end id. Null ids come first, rows that share
-    an id are ordered by text, and repeated rows are all written. An empty table gives a folder
-    without shards. Other columns are ignored.
+    an id are ordered by the CRC-32 of their text, and repeated rows are all written. An empty table
+    gives a folder without shards. Other columns are ignored.
     """
     files, marker = Files(docs.sparkSession), join_path(folder, "tokens.json")
     if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
-    in_order = docs.select(doc_id(), whole_text()).orderBy("doc_id", "text")
+    in_order = docs.select(doc_id(), whole_text()).orderBy("doc_id", F.crc32("text"))
     write = partial(_write_shard, Path(tokenizer).read_bytes(), end_id, _shard_folder(folder))
     columns = "part int, shard string, offset long, n_bytes long, n_ids long"
     frames = settle(map_batches(in_order, write, columns))
