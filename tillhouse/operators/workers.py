@@ -9,7 +9,8 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,25 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def batch_function(
+    spark: SparkSession, function: Callable[[pa.Array], Iterator[Iterable]], fields: str
+) -> Callable[[Column], Column]:
+    """A column function that gives a struct. ``function`` yields its fields for runs of the values.
+
+    Unlike :func:`map_batches`, it leaves a row's other columns in the JVM.
+    """
+    ship_library(spark)
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(values: pa.Array) -> pa.Array:
+        parts = [pa.record_batch(list(part), schema=arrow_schema) for part in function(values)]
+        return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
+
+    # Spark would otherwise copy the function into every filter on its result, and run it twice.
+    return F.arrow_udf(apply, schema).asNondeterministic()
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once per session."""
