@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from tests.llm.plain import documents, odd_documents
 from tests.support import assert_rows, rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.mixing import Mixture, TokenTable, mix_documents, sampling_probability
-from tillhouse.llm.topics import assign_topics
+from tillhouse.llm.mixing import (
+    Mixture,
+    TokenTable,
+    mix_documents,
+    sample_mixture,
+    sampling_probability,
+)
+from tillhouse.llm.topics import Topics
 from tillhouse.operators.frames import literal_frame
 
 DIMENSIONS = ["source", "lang", "topic"]
@@ -75,17 +81,18 @@ def test_contradictory_targets_are_refused(sized):
 def test_topics_follow_the_vocabulary(spark):
     rng = random.Random(2)
     rows = [(n, " ".join(f"theme{n % 3}-{rng.randrange(20)}" for _ in range(80))) for n in range(90)]
-    topics = rows_of(assign_topics(documents(spark, rows), "doc_id", topics=3))
+    topics = rows_of(Topics(documents(spark, rows), "doc_id", count=3).rows)
     assert len({(doc % 3, topic) for doc, _, topic in topics}) == len({t[2] for t in topics}) == 3
 
 
 def test_odd_rows_are_drawn_alike_in_any_partitioning(spark):
-    docs = documents(spark, odd_documents(), "topic", "probability", "profile").withColumns(
+    docs = documents(spark, odd_documents(), "topic", "probability", "profile", "row").withColumns(
         {"source": F.when(F.col("doc_id") > 5, "web"), "lang": F.lit(None)}
     )
-    mixed = rows_of(mix_documents(docs).drop("key"))
+    mixed = rows_of(mix_documents(docs))
     assert len(mixed) == len(odd_documents()) and all(0 < row[-2] <= 1 for row in mixed)
-    assert_rows(mix_documents(docs.repartition(7)).drop("key"), mixed)
+    assert_rows(mix_documents(docs.repartition(7)), mixed)
+    assert_rows(sample_mixture(docs).select("doc_id"), [row[:1] for row in mixed if row[-1]])
     assert mix_documents(docs.limit(0)).isEmpty()
 
 

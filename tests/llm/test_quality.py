@@ -75,9 +75,16 @@ def test_sample_corpus(spark, medium, sample_texts):
     assert_rows(verdicts, [(doc, *base_signals(text)) for doc, text in sample_texts])
 
 
-def test_held_out_labels_of_the_largest_sample(spark, samples):
+def test_held_out_labels_of_the_largest_sample(spark, samples, capsys):
     docs, labels = (read_table(spark, str(samples / "sf0.1"), n) for n in ("documents", "labels"))
     judged = quality.judge_quality(docs, labels.where("doc_id % 4 > 0"))
     unseen = judged.where("NOT base_failed").join(labels.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(rows_of(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.98 and kept[0] <= 0.15
+
+    expected = rows_of(judged.where("kept").select("doc_id"))
+    filtered = quality.drop_low_quality(docs, labels.where("doc_id % 4 > 0"))
+    assert_rows(filtered.select("doc_id"), expected)
+    filtered.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hash" not in plan

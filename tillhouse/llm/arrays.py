@@ -28,6 +28,10 @@ def slices(
             yield batch[start:end]
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in slices([pa.record_batch({"text": texts})]))
+
+
 def groups(batches: Batches, key: Sequence[str]) -> Iterator[list[dict]]:
     """The rows of a partition that is sorted by ``key``, one group at a time."""
     parts = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))

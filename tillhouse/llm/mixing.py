@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.functions.literals import constant
-from tillhouse.llm.corpus import row_key, without
-from tillhouse.llm.topics import assign_topics
+from tillhouse.llm.corpus import row_key
+from tillhouse.llm.topics import Topics
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -50,7 +50,7 @@ class Mixture:
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), topics: int = 8) -> DataFrame:
-    """Per row: ``key``, ``doc_id``, its three levels, ``n_tokens``, ``probability``, ``sampled``.
+    """Per row: ``doc_id``, its three levels, ``n_tokens``, ``probability`` and ``sampled``.
 
     Tokens are the words of the whole text, and topics are learned from the corpus. For counts or
     topics of your own, use :func:`sampling_probability`.
@@ -59,17 +59,24 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), topics: int = 8
     nothing and is drawn like others of its levels. Every row counts and gives a row, but rows equal
     in id and text share their draw. An empty table gives an empty one. Other columns are ignored.
     """
-    levels = (F.col(name).cast("string") for name in ("source", "lang"))
-    rows = assign_topics(docs, row_key(), *levels, topics=topics)
-    rows = rows.select("key", "key.doc_id", *DIMENSIONS, F.col("n_words").alias("n_tokens"))
-    probability = sampling_probability(rows, "n_tokens", DIMENSIONS, mixture)
-    is_drawn = Draws(mixture.seed, "mixture", "key")("draw") < F.col("probability")
-    return rows.withColumn("probability", probability).withColumn("sampled", is_drawn)
+    learned, probability = _fit(docs, mixture, topics)
+    return learned.rows.select(
+        "key.doc_id",
+        *DIMENSIONS,
+        F.col("n_words").alias("n_tokens"),
+        probability.alias("probability"),
+        (_draw(mixture) < probability).alias("sampled"),
+    )
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture(), topics: int = 8) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`mix_documents` samples."""
-    return without(docs, mix_documents(docs, mixture, topics).where(~F.col("sampled")))
+    """The rows of ``docs``, with all their columns, that :func:`mix_documents` samples.
+
+    One pass over the texts fits and a second one draws, so they are never shuffled.
+    """
+    learned, probability = _fit(docs, mixture, topics)
+    rows = docs.select(F.struct("*").alias("row"), *_given(), learned.of_text().alias("topic"))
+    return rows.where(_draw(mixture) < probability).select("row.*")
 
 
 def sampling_probability(
@@ -159,6 +166,19 @@ class TokenTable:
         return np.minimum(self.supply, scale * weights)
 
 
+def _given() -> list[Column]:
+    return [row_key(), F.col("source").cast("string"), F.col("lang").cast("string")]
+
+
+def _fit(docs: DataFrame, mixture: Mixture, topics: int) -> tuple[Topics, Column]:
+    learned = Topics(docs, *_given(), count=topics)
+    return learned, sampling_probability(learned.rows, "n_words", DIMENSIONS, mixture)
+
+
+def _draw(mixture: Mixture) -> Column:
+    return Draws(mixture.seed, "mixture", "key")("draw")
+
+
 def _large_values(
     rows: DataFrame, tokens: str, dimensions: Sequence[str], min_share: float
 ) -> dict[str, list[str]]:

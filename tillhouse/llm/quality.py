@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.llm.binomial import critical_count
-from tillhouse.llm.corpus import doc_id, row_key, settle, settle_and_measure, without
+from tillhouse.llm.corpus import doc_id, settle, settle_and_measure
 from tillhouse.llm.text_signals import SIGNALS, text_signals
-from tillhouse.operators.joins import join_parents
+from tillhouse.operators.joins import is_small, join_parents
 from tillhouse.operators.workers import Batches, map_batches
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -58,6 +58,16 @@ class Thresholds:
     """Per ``stratum``: ``good`` holdout documents, ``allowed`` rejections among them, and the
     ``slack`` of the strictest rung that passed, null if none did."""
 
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """Add ``slack``, ``failed_rules`` and ``kept`` to rows of :func:`measure_quality`."""
+        scores, slack = rule_scores(), F.col("slack")
+        broken = (F.when(scores[rule] > most * slack, rule) for rule, most in self.cutoffs.items())
+        return (
+            join_parents(measured, self.strata, "stratum", "left")
+            .withColumn("failed_rules", F.array_compact(F.array(*broken).cast("array<string>")))
+            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+        )
+
 
 def rule_scores() -> dict[str, Column]:
     """The rules to choose from, each a score from 0 to 1 in which higher is worse."""
@@ -75,7 +85,7 @@ def rule_scores() -> dict[str, Column]:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()) -> DataFrame:
-    """Per row: ``key``, ``doc_id``, its text signals, ``base_failed``, ``kept`` and the reasons.
+    """Per row: ``doc_id``, its text signals, ``base_failed``, ``kept`` and the reasons.
 
     The base rules fail a text of under 50 words, or with over half of them in repeated windows;
     null and empty texts fail them. ``failed_rules`` names the calibrated rules that a text breaks,
@@ -88,38 +98,34 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLim
     Every row gives one row, also if its id is null or repeated. Texts are measured whole, an empty
     table gives an empty one, and other columns are ignored.
     """
-    measured = measure_quality(docs, limit.strata)
-    thresholds = calibrate(measured, labels, limit)
-    scores = rule_scores()
-    broken = [
-        F.when(scores[rule] > cutoff * F.col("slack"), rule)
-        for rule, cutoff in thresholds.cutoffs.items()
-    ]
-    judged = join_parents(measured, thresholds.strata, "stratum", "left").withColumn(
-        "failed_rules", F.array_compact(F.array(*broken).cast("array<string>"))
-    )
-    kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
-    return judged.select(
-        "key", "key.doc_id", *SIGNALS, "base_failed", kept.alias("kept"), "failed_rules", "slack"
-    )
+    measured = settle(measure_quality(docs, limit.strata))
+    judged = calibrate(measured, labels, limit).judge(measured)
+    return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "failed_rules", "slack")
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps."""
-    verdicts = judge_quality(docs, labels, limit)
-    return without(docs, settle(verdicts.where(~F.col("kept")).select("key")))
+    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps.
+
+    One pass calibrates and a second one filters, so the texts are never shuffled.
+    """
+    texts, labelled_ids = docs.select(doc_id(), "text", *limit.strata), labels.select(doc_id())
+    if is_small(labelled_ids):
+        texts = texts.join(labelled_ids, "doc_id", "left_semi")
+    thresholds = calibrate(measure_quality(texts, limit.strata), labels, limit)
+    measured = measure_quality(docs, limit.strata, F.struct("*").alias("row"))
+    return thresholds.judge(measured).where("kept").select("row.*")
 
 
-def measure_quality(docs: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """One pass over the texts: ``key``, ``stratum``, the signals and ``base_failed``."""
-    stratum = F.to_json(F.array(*(F.col(name).cast("string") for name in strata)))
+def measure_quality(docs: DataFrame, strata: Sequence[str], *carry: Column) -> DataFrame:
+    """Per row: the ``carry`` columns, ``doc_id``, ``stratum``, the signals and ``base_failed``."""
+    stratum = F.to_json(F.array(*(F.col(name).cast("string") for name in strata))).alias("stratum")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    signals = text_signals(docs, row_key(), stratum.alias("stratum"))
-    return settle(signals.withColumn("base_failed", base_failed))
+    rows = docs.select(*carry, doc_id(), stratum, text_signals(docs.sparkSession).alias("signals"))
+    return rows.select("*", "signals.*").drop("signals").withColumn("base_failed", base_failed)
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, limit: RiskLimit) -> Thresholds:
@@ -128,7 +134,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, limit: RiskLimit) -> Thres
     labelled = settle(
         measured.where(~F.col("base_failed"))
         .withColumns(rule_scores())
-        .select("key.doc_id", "stratum", *rule_scores())
+        .select("doc_id", "stratum", *rule_scores())
         .join(verdicts.dropna(), "doc_id")
         .distinct()
     )

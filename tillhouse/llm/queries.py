@@ -54,7 +54,7 @@ def token_counts(
 
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its probability in a flatter mixture, and say if it was sampled."""
-    return mixing.mix_documents(read_table(spark, source, "documents")).drop("key")
+    return mixing.mix_documents(read_table(spark, source, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -6,13 +6,13 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 
-from tillhouse.llm.arrays import counts_between, ranges, slices, sums_between
+from tillhouse.llm.arrays import counts_between, ranges, sums_between, text_slices
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.words import Words, hash_spans
-from tillhouse.operators.workers import Batches, map_batches
+from tillhouse.operators.workers import batch_function
 
 _SYMBOLS = "#*$%&|<>"
 # Signals that count characters, with the characters that each counts.
@@ -31,8 +31,8 @@ _REPEAT_WORDS = 3
 SIGNALS = ["n_words", "word_chars", *_CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
-def text_signals(docs: DataFrame, *carry: Column) -> DataFrame:
-    """Per row, the ``carry`` columns and these counts, all 0 for a null or empty text.
+def text_signals(spark: SparkSession) -> Column:
+    """A struct with these counts over the column ``text``, all 0 for a null or empty one.
 
     - ``n_words``, and ``word_chars``, the code points in them.
     - ``n_symbols``, ``n_punctuation``, ``n_capitals`` and ``n_digits``: ASCII characters by class.
@@ -41,20 +41,17 @@ def text_signals(docs: DataFrame, *carry: Column) -> DataFrame:
 
     Lines and windows are compared, within their own text only, by 64-bit hashes.
     """
-    carried = docs.select(*carry).schema
-    schema = StructType([*carried, *(StructField(name, LongType()) for name in SIGNALS)])
-    return map_batches(docs.select(*carry, whole_text()), _measure, schema)
+    fields = ", ".join(f"{name} long" for name in SIGNALS)
+    return batch_function(spark, _measure, fields)(whole_text())
 
 
-def _measure(batches: Batches) -> Iterator[list]:
-    for batch in slices(batches):
-        *carried, texts = batch.columns
+def _measure(batch: pa.Array) -> Iterator[list]:
+    for texts in text_slices(batch):
         words = Words(texts)
         edges = words.text_edges
         trailing_bytes = counts_between(words.content & 0xC0 == 0x80, edges)
         classes = np.frombuffer(words.content.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
         yield [
-            *carried,
             words.counts,
             sums_between(words.ends - words.starts, words.edges) - trailing_bytes,
             *(counts_between(classes == n, edges) for n in range(len(_CHARACTER_CLASSES))),

@@ -6,20 +6,19 @@ and with them the topics, do not depend on how the rows are partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import slices, utf8
+from tillhouse.llm.arrays import text_slices, utf8
 from tillhouse.llm.corpus import settle, whole_text
 from tillhouse.llm.kmeans import nearest_centres
 from tillhouse.llm.words import Words
-from tillhouse.operators.workers import Batches, map_batches
+from tillhouse.operators.workers import Batches, batch_function, map_batches
 
 _DIMENSIONS, _RADIUS = 128, 127
 # Shorter words are mostly grammar, and say little about a topic.
@@ -27,41 +26,50 @@ _MIN_WORD_BYTES = 4
 _SEEDS_PER_TOPIC = 8
 
 
-def assign_topics(
-    docs: DataFrame, *carry: Column | str, topics: int = 8, iterations: int = 3
-) -> DataFrame:
-    """Per row: the ``carry`` columns, the ``n_words`` of its whole text and a ``topic`` from 0 up.
+class Topics:
+    """Topics, numbered from 0, that are learned from the whole texts of ``docs``.
 
-    A text that is null or has only short words gets a null topic.
+    ``rows`` has the ``carry`` columns, ``n_words`` and ``topic`` of each document. A text that is
+    null or has only short words gets a null topic.
     """
-    carried = docs.select(*carry).schema.add("n_words", "long")
-    schema = StructType([*carried]).add("profile", "binary")
-    profiled = settle(map_batches(docs.select(*carry, whole_text()), _profile, schema))
 
-    profiles = profiled.select("profile").where(F.col("profile") != bytes(_DIMENSIONS))
-    centres = _far_apart(profiles, topics)
-    for _ in range(iterations):
-        centres = _recentred(profiles, centres)
+    def __init__(self, docs: DataFrame, *carry: Column | str, count: int = 8, iterations: int = 3):
+        self._spark = docs.sparkSession
+        measures = batch_function(self._spark, _profile, "n_words long, profile binary")
+        profiled = docs.select(*carry, measures(whole_text()).alias("measures"))
+        profiled = settle(profiled.select("*", "measures.*").drop("measures"))
 
-    def label(batches: Batches) -> Iterator:
-        for batch in batches:
-            vectors = _vectors(batch["profile"])
-            topic = pa.array(nearest_centres(vectors, centres), mask=~vectors.any(axis=1))
-            yield *batch.columns[:-1], topic
+        profiles = profiled.select("profile").where(F.col("profile") != bytes(_DIMENSIONS))
+        self._centres = _far_apart(profiles, count)
+        for _ in range(iterations):
+            self._centres = _recentred(profiles, self._centres)
+
+        topic = self._nearest(lambda stored: [stored], F.col("profile"))
+        self.rows = settle(profiled.withColumn("topic", topic).drop("profile"))
+
+    def of_text(self) -> Column:
+        """The topic of the column ``text``, in these documents or others."""
+        return self._nearest(lambda texts: (found for _, found in _profile(texts)), whole_text())
+
+    def _nearest(self, profiles_of: Callable[[pa.Array], Iterable], given: Column) -> Column:
+        centres = self._centres
+
+        def label(values: pa.Array) -> Iterator:
+            for vectors in map(_vectors, profiles_of(values)):
+                yield [pa.array(nearest_centres(vectors, centres), mask=~vectors.any(axis=1))]
 
-    return settle(map_batches(profiled, label, StructType([*carried]).add("topic", "integer")))
+        return batch_function(self._spark, label, "topic int")(given).topic
 
 
-def _profile(batches: Batches) -> Iterator:
-    for batch in slices(batches):
-        *carried, texts = batch.columns
+def _profile(batch: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    for texts in text_slices(batch):
         words = Words(pc.ascii_lower(texts))
         telling = words.ends - words.starts >= _MIN_WORD_BYTES
         hashes = words.hashes[telling].view(np.int64)
         cells = words.owners()[telling] * _DIMENSIONS + hashes % _DIMENSIONS
-        sums = np.bincount(cells, np.sign(hashes), len(batch) * _DIMENSIONS)
+        sums = np.bincount(cells, np.sign(hashes), len(texts) * _DIMENSIONS)
         profiles = _on_sphere(sums.reshape(-1, _DIMENSIONS)).astype(np.int8)
-        yield *carried, words.counts, [profile.tobytes() for profile in profiles]
+        yield words.counts, pa.array([profile.tobytes() for profile in profiles])
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
