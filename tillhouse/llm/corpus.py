@@ -59,10 +59,13 @@ def settle_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int
     return settled, seen.get["measure"] or 0
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose row key is not among the ``key`` values."""
-    name = _unused_name()
-    return docs.join(keys.select(F.col("key").alias(name)), row_key() == F.col(name), "left_anti")
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark a frame with one narrow row per document for a join with the documents themselves.
+
+    Each partition of it becomes a hash table, past which the texts stream without being sorted. It
+    grows with the corpus, so it is not broadcast.
+    """
+    return findings.hint("shuffle_hash")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
@@ -72,7 +75,7 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """
     name = _unused_name()
     packed = findings.select(F.col("key").alias(f"{name}_key"), F.struct("*").alias(name))
-    joined = docs.join(packed, row_key() == F.col(f"{name}_key"), "left")
+    joined = docs.join(beside_texts(packed), row_key() == F.col(f"{name}_key"), "left")
     return joined.drop(f"{name}_key"), name
 
 

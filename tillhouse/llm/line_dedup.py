@@ -19,7 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import attach, doc_id, row_key, settle, settle_and_measure, whole_text
+from tillhouse.llm.corpus import (
+    attach,
+    beside_texts,
+    doc_id,
+    row_key,
+    settle,
+    settle_and_measure,
+    whole_text,
+)
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.expressions import indices, let
 from tillhouse.operators.frames import union_all
@@ -198,7 +206,7 @@ def _with_text(docs: DataFrame, hits: DataFrame) -> DataFrame:
     def look_up(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry.line_no]))
 
-    found = docs.select(row_key(), "text").join(wanted, "key")
+    found = docs.select(row_key(), "text").join(beside_texts(wanted), "key")
     return found.select("key", F.inline_outer(let(_lines(), look_up)))
 
 

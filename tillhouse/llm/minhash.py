@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.llm.arrays import as_bytes, counts_between, edges_of, ranges, slices
 from tillhouse.llm.binomial import critical_count
-from tillhouse.llm.corpus import doc_id, settle, whole_text
+from tillhouse.llm.corpus import beside_texts, doc_id, settle, whole_text
 from tillhouse.llm.linking import Comparison, block_count, spanning_links
 from tillhouse.llm.words import Words, scramble
 from tillhouse.operators.components import connected_components
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps."""
     dropped = settle(near_duplicates(docs, method).where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(beside_texts(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -203,7 +203,7 @@ def _confirmed_links(
     nodes = neighbourhoods.toDF("node", "group").join(originals.select("node", "n_shingles"), "node")
     blocks = block_count(F.col("n_shingles") * _SHINGLE_BYTES, method.block_bytes)
     sizes = settle(nodes.groupBy("group").agg(blocks.alias("blocks")))
-    placed = join_parents(neighbourhoods.toDF("doc_id", "group"), sizes, "group")
+    placed = settle(join_parents(neighbourhoods.toDF("doc_id", "group"), sizes, "group"))
 
     def with_sets(batches: Batches) -> Iterator:
         for batch in slices(batches):
@@ -211,5 +211,5 @@ def _confirmed_links(
             yield batch["group"], batch["group"], batch["blocks"], batch["doc_id"], sets
 
     columns = "group long, pivot long, blocks int, node long, payload binary"
-    members = map_batches(texts.join(settle(placed), "doc_id"), with_sets, columns)
+    members = map_batches(texts.join(beside_texts(placed), "doc_id"), with_sets, columns)
     return spanning_links(members, method.compare_sets, method.block_bytes)
