@@ -50,7 +50,8 @@ def test_every_near_repeat_is_found(spark, match):
     rng = random.Random(match.max_edits)
     originals = [prose(length, 30, 30)[:length] for length in range(4, 70, 3)]
     lines = [edited(line, rng.randint(0, 4), rng) for line in originals for _ in range(12)]
-    lines += [f"A long opening that very many lines have in common {n * n:x}" for n in range(70, 130)]
+    opening = "A long opening that very many lines have in common"
+    lines += [f"{opening} {n * n:x}" for n in range(70, 130)]
     rng.shuffle(lines)
     rows = [(-at, "\n".join(lines[at : at + 6])) for at in range(0, len(lines), 6)]
     expected = plain_dedup(rows, match)

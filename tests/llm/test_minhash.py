@@ -59,7 +59,8 @@ def test_a_group_far_larger_than_a_block_loses_no_link(spark):
     rows = list(enumerate(texts))
     expected = near_duplicate_rows(rows, 3, 85)
     assert 20 < sum(kept for *_, kept in expected) < 150
-    assert_rows(near_duplicates(documents(spark, rows), MinHash(3, 85, block_bytes=9_000)), expected)
+    in_small_blocks = MinHash(3, 85, block_bytes=9_000)
+    assert_rows(near_duplicates(documents(spark, rows), in_small_blocks), expected)
 
 
 def test_a_clique_gives_about_one_link_per_member(spark):

@@ -60,7 +60,8 @@ def test_all_three_marginals_are_met_even_if_the_budget_is_not(sized, budget):
         "lang": {"en": 1, "de": 1},
         "topic": {"a": 2, "b": 3},
     }
-    chance = sampling_probability(sized, "tokens", DIMENSIONS, Mixture(targets, budget_share=budget))
+    mixture = Mixture(targets, budget_share=budget)
+    chance = sampling_probability(sized, "tokens", DIMENSIONS, mixture)
     rows = rows_of(sized.fillna(0).replace("forum", None).select("*", chance))
     assert all(0 <= row[4] <= 1 for row in rows)
     found = [shares(rows, place, lambda row: row[3] * row[4]) for place in range(3)]
@@ -80,7 +81,8 @@ def test_contradictory_targets_are_refused(sized):
 
 def test_topics_follow_the_vocabulary(spark):
     rng = random.Random(2)
-    rows = [(n, " ".join(f"theme{n % 3}-{rng.randrange(20)}" for _ in range(80))) for n in range(90)]
+    themes = [[f"theme{theme}-{word}" for word in range(20)] for theme in range(3)]
+    rows = [(n, " ".join(rng.choices(themes[n % 3], k=80))) for n in range(90)]
     topics = rows_of(Topics(documents(spark, rows), "doc_id", count=3).rows)
     assert len({(doc % 3, topic) for doc, _, topic in topics}) == len({t[2] for t in topics}) == 3
 

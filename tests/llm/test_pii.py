@@ -30,7 +30,7 @@ def telling_corpus() -> list[str]:
 
 def test_identifiers_in_odd_rows(spark):
     rng = random.Random(10)
-    pieces = "a é 😀 @ . . - _ + ( ) 0 1 25 255 256 x@y.z 4111111111111111 +1 1.2.3.4".split() + [" "]
+    pieces = [*"aé😀@..-_+() 01", *"25 255 256 x@y.z 4111111111111111 +1 1.2.3.4".split()]
     jumbles = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(1_500)]
     cases = ["a@b.c_d@e.f", "0000255.1.1.1.1.1.1.1", "4111-1111 1111 1111", "+1 (234) 567-8901."]
     rows = [*odd_documents(), *enumerate(jumbles + cases, 100)]

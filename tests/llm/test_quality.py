@@ -26,7 +26,8 @@ def labels_of(spark, rows):
 def test_the_critical_count_is_exact(trials):
     chance = Fraction(1, 20)
     each = (comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials // 9))
-    assert critical_count(trials, 0.05, 0.05) == sum(tail <= chance for tail in accumulate(each)) - 1
+    significant = sum(tail <= chance for tail in accumulate(each))
+    assert critical_count(trials, 0.05, 0.05) == significant - 1
 
 
 def test_signals_of_odd_rows(spark):
@@ -35,7 +36,8 @@ def test_signals_of_odd_rows(spark):
     jumbles = ["".join(rng.choices(pieces, k=rng.randint(1, 200))) for _ in range(200)]
     rows = [*odd_documents(), *enumerate([*jumbles, "x\nx", "x", "a b a b a", "a b"], 100)]
     docs = documents(spark, rows, "kept", "stratum").withColumn("lang", F.lit(None))
-    judged = quality.judge_quality(docs, labels_of(spark, [(50, None), (None, 1), (60, 1), (60, 0)]))
+    labels = labels_of(spark, [(50, None), (None, 1), (60, 1), (60, 0)])
+    judged = quality.judge_quality(docs, labels)
     expected = [(doc, *base_signals(text), not base_signals(text)[-1]) for doc, text in rows]
     assert_rows(judged.select("doc_id", *BASE, "kept"), expected)
 
@@ -46,7 +48,7 @@ def test_an_empty_table(spark):
 
 
 def test_each_stratum_is_held_to_the_limit(spark):
-    """Good texts of one small language are fairly loud, so the common cutoff would cost too many."""
+    """Good texts of one small language are fairly loud, so the common cutoff is too strict."""
     rng = random.Random(7)
 
     def text(seed: int, least: float, most: float) -> str:

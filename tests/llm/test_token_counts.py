@@ -36,7 +36,8 @@ def test_cuts_in_awkward_places_change_no_count(spark, name):
 
 
 def test_the_overlap_widens_where_chunks_do_not_align(spark):
-    rows = [(1, prose(1, 100) + "=" * 150 + prose(2, 1_000)), (2, "x" + "a" * 900), (3, prose(3, 99))]
+    with_rule = prose(1, 100) + "=" * 150 + prose(2, 1_000)
+    rows = [(1, with_rule), (2, "x" + "a" * 900), (3, prose(3, 99))]
     counts = sorted(rows_of(count_tokens(documents(spark, rows), PIECES, 41, 40)))
     assert [row[:3] for row in counts] == whole_counts(PIECES, rows)
     first_cut = [len(range(0, len(text) - 40, 41)) for _, text in rows]

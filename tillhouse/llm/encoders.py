@@ -39,7 +39,9 @@ class RunEncoder:
         added = tokenizer.get_added_tokens_decoder().values()
         self._opens_word[[token.content.encode()[0] for token in added]] = False
 
-        self._may_cut = not any(t.lstrip or t.rstrip or set(t.content) & set(" \n.,") for t in added)
+        self._may_cut = not any(
+            token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added
+        )
         in_runs, _ = self.encode(pa.array([_TRIAL_TEXT]))
         self._may_cut &= [in_runs.tobytes()] == encode_runs([_TRIAL_TEXT])
 

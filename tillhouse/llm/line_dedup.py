@@ -78,8 +78,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
         staying.alias("staying"),
     )
     n_copies = F.col("n_lines") - F.coalesce(F.array_size("staying"), F.lit(0)) - F.col("n_near")
-    text = F.array_join("staying", "\n")
-    return parts.select("doc_id", text.alias("text"), "n_lines", n_copies.alias("n_copies"), "n_near")
+    text = F.array_join("staying", "\n").alias("text")
+    return parts.select("doc_id", text, "n_lines", n_copies.alias("n_copies"), "n_near")
 
 
 def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:

@@ -3,7 +3,7 @@
 Only links that join two parts not yet connected are reported, so a thousand near copies cost a
 thousand comparisons. No group has to fit in a task:
 
-1. A group is dealt into blocks of bounded size, and its smallest node, the *pivot*, is sent to each.
+1. A group is dealt into blocks of bounded size, and its smallest node, the *pivot*, goes to each.
    Every block is settled on its own. What it connects to the pivot is connected across all blocks.
 2. Members that are still apart from the pivot, the *strays*, are dealt into blocks of their own,
    and each of those meets every block of the group in a tile.
@@ -59,7 +59,8 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_bytes: int) ->
         return links
 
     lanes = block_count(F.length("payload"), block_bytes).alias("lanes")
-    split = join_parents(settled, settle(settled.where(is_stray).groupBy("group").agg(lanes)), "group")
+    unsettled = settle(settled.where(is_stray).groupBy("group").agg(lanes))
+    split = join_parents(settled, unsettled, "group")
     strays = split.where(is_stray).withColumn("block", F.explode(indices(F.col("blocks"))))
     others = split.withColumn("lane", F.explode(indices(F.col("lanes"))))
     tiles = strays.withColumns({"lane": _dealt("lanes"), "probes": F.lit(True)}).unionByName(
@@ -90,7 +91,8 @@ def _connect_tiles(comparer: Comparer, with_members: bool, batches: Batches) ->
         passes_on = with_members and tile[0]["blocks"] > 1
         for member, root in zip(tile, _merged_roots(tile, comparer).tolist()):
             if passes_on or root != member["root"]:
-                found.append((*group, member["node"], root, member["payload"] if passes_on else None))
+                payload = member["payload"] if passes_on else None
+                found.append((*group, member["node"], root, payload))
         if passes_on or len(found) >= _ROWS_PER_BATCH:
             yield zip(*found)
             found = []

@@ -200,7 +200,7 @@ def _confirmed_links(
     texts: DataFrame, originals: DataFrame, neighbourhoods: DataFrame, method: MinHash
 ) -> DataFrame:
     """Connect the documents of each neighbourhood whose full sets are similar."""
-    nodes = neighbourhoods.toDF("node", "group").join(originals.select("node", "n_shingles"), "node")
+    nodes = neighbourhoods.toDF("node", "group").join(originals, "node")
     blocks = block_count(F.col("n_shingles") * _SHINGLE_BYTES, method.block_bytes)
     sizes = settle(nodes.groupBy("group").agg(blocks.alias("blocks")))
     placed = settle(join_parents(neighbourhoods.toDF("doc_id", "group"), sizes, "group"))

@@ -52,7 +52,7 @@ class TreeSearch:
 
 
 class VectorIndex:
-    """An index over the ``vec_id`` and ``embedding`` of every usable row; other columns are ignored.
+    """An index of every usable row's ``vec_id`` and ``embedding``; other columns are ignored.
 
     A row is usable if it has an id, and its vector has the table's commonest length, is not zero
     and holds only finite numbers. Of rows that share an id, the one with the least vector counts.
@@ -75,7 +75,7 @@ class VectorIndex:
         self._leaf_edges = edges_of([sizes.get(leaf, 0) for leaf in self.tree.leaves])
 
     def search(self, queries: DataFrame, count: int = 10, visits: int | None = None) -> DataFrame:
-        """Per usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
+        """Per usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and its distance ``score``.
 
         ``queries`` has the same columns as the indexed table. Each gets the ``count`` nearest rows
         that were found, or all rows if there are fewer, but never the row with its own id. Ties go
@@ -181,7 +181,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     # NaN is the largest number to Spark.
     extent = F.greatest(F.abs(F.array_min("vector")), F.abs(F.array_max("vector")))
     is_complete = F.size(F.array_compact("vector")) == F.size("vector")
-    return rows.where(F.col("vec_id").isNotNull() & is_complete & (extent > 0) & (extent < math.inf))
+    return rows.where(F.isnotnull("vec_id") & is_complete & (extent > 0) & (extent < math.inf))
 
 
 def _sample(rows: DataFrame, count: int, size: int, seed: int) -> pa.Table:

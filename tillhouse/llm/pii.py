@@ -171,7 +171,7 @@ def _terms_to_hide(docs: DataFrame, policy: Disclosure) -> DataFrame:
 
 def _as_spans(kind: str, found: Column) -> Column:
     def span(match: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), match.start.alias("start"), match.end.alias("end"))
+        return F.struct(F.lit(kind).alias("kind"), *(match[f].alias(f) for f in ("start", "end")))
 
     return F.transform(found, span)
 
@@ -207,7 +207,8 @@ def _rewritten(text: Column, spans: Column, policy: Disclosure) -> Column:
             follower = F.coalesce(F.get(ordered, n + 1).start, span.end)
             stands_alone = (span.start >= covered[n]) & (follower >= span.end)
             mark = F.when((span.kind == GENERALISED) & stands_alone, stem).otherwise(label)
-            return F.when(span.end > covered[n], F.concat(piece(wide, covered[n], span.start), mark))
+            before = piece(wide, covered[n], span.start)
+            return F.when(span.end > covered[n], F.concat(before, mark))
 
         rest = piece(wide, F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to_end_of), ""), rest)

@@ -7,7 +7,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
     FROM placed
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place = 0 OR place + 3 <= n_words
