@@ -84,7 +84,7 @@ def test_overlapping_mid_sized_orders_cost_no_more_than_their_pairs(spark, tmp_p
     rng = random.Random(4)
     baskets = [sorted(rng.sample(range(1_200), 200)) for _ in range(40)]
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    rows = [(0, n, product, 1, Decimal(1)) for n, basket in enumerate(baskets) for product in basket]
+    rows = [(0, n, item, 1, Decimal(1)) for n, basket in enumerate(baskets) for item in basket]
     source = write_source(tmp_path, {"order_items": rows})
     with event_log.recording():
         found = frequent_product_sets(spark, source, min_orders=5, max_size=2)

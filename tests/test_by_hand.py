@@ -63,5 +63,6 @@ def test_a_repeated_status_is_no_move(spark, tmp_path):
 
 def test_converted_half_cents_round_away_from_zero(spark, tmp_path):
     products = [(sign, "Lamp", 1, sign * Decimal("36.50")) for sign in (1, -1)]
-    converted = listings.converted_prices(spark, write_source(tmp_path, {"products": products}), 1.15)
+    source = write_source(tmp_path, {"products": products})
+    converted = listings.converted_prices(spark, source, rate=1.15)
     assert_rows(converted.drop("price"), [(1, Decimal("41.98")), (-1, Decimal("-41.98"))])

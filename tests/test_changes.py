@@ -220,7 +220,8 @@ def test_a_grown_feed_changes_no_verdict_and_row_numbers_may_be_reused(spark, lo
         return signups.register_customers(spark, feeds, loaded).select("row_no", "customer_id")
 
     register(signup(1, "a@example.com"))
-    assert_rows(register(signup(1, "a@example.com"), signup(2, "a@example.com")), [(1, 6), (2, None)])
+    grown = register(signup(1, "a@example.com"), signup(2, "a@example.com"))
+    assert_rows(grown, [(1, 6), (2, None)])
     assert_rows(register(signup(1, "b@example.com")), [(1, 7)])
 
     lines = [offered_line(1, 9, 5), offered_line(2, 9, 5), offered_line(3, 10, 5)]
@@ -266,7 +267,7 @@ def test_monthly_sales_follow_what_other_jobs_do_to_the_tables(spark, loaded, de
     assert_rows(spark.read.parquet(*rewritten).select("month").distinct(), [("2024-03",)])
 
 
-def test_upkeep_applies_every_feed_once_in_spite_of_a_stop(spark, tmp_path, target, stopped_at_commit):
+def test_upkeep_applies_each_feed_once_despite_a_stop(spark, tmp_path, target, stopped_at_commit):
     feeds = {
         "incoming_customers": [signup(1, "new@example.com")],
         "price_changes": [(1, 1, Decimal(11), NOW)],

@@ -48,12 +48,14 @@ def test_checked_load_sets_each_kind_of_fault_aside(spark, with_standby, target)
     ]
     assert_rows(loading.checked_load(spark, with_standby, target), expected)
     dataset = Dataset(spark, target)
-    assert dataset.notes["ready"] and list(dataset.notes["seconds"]) == ["load", "organise", "total"]
+    assert dataset.notes["ready"]
+    assert list(dataset.notes["seconds"]) == ["load", "organise", "total"]
     assert sum(len(table.sorted_copies) for table in dataset.tables.values()) == 6
 
 
 def test_the_standby_copy_is_compared_by_id(spark, with_standby):
-    differing = transfer.compare_datasets(spark, with_standby).where("missing_rows + extra_rows > 0")
+    compared = transfer.compare_datasets(spark, with_standby)
+    differing = compared.where("missing_rows + extra_rows > 0")
     expected = [("customers", 3, 2, 0, 5), ("products", 3, 0, 1, 0), ("orders", 7, 0, 0, 1)]
     assert_rows(differing, expected)
 

@@ -90,7 +90,8 @@ class Baskets:
             held = _extended(held, frequent[size - 1], size)
             counts = held.groupBy(members).agg(F.count("*").alias("orders_count"))
             if self._large_count:
-                counts = stage(counts.where(F.col("orders_count") + self._large_count >= min_orders))
+                has_a_chance = F.col("orders_count") + self._large_count >= min_orders
+                counts = stage(counts.where(has_a_chance))
                 unseen = _grow(heavy, size) if heavy else self._large_only_pairs(min_orders)
                 in_large = stage(self._large_counts(counts.select(members).union(unseen)))
                 heavy[size] = in_large.where(F.col("large_orders") >= min_orders)

@@ -96,8 +96,9 @@ def broken_rules(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[s
         nulls = rows.where(any_null(table.required))
         findings = [nulls.select(F.lit("null_value").alias("rule"), F.lit(1).alias("rows"))]
         for column in ("id", *table.unique):
-            rule, surplus = F.lit(f"{column}_repeated"), F.col("occurrences") - 1
-            findings.append(repeated_values(rows, column).select(rule, surplus).toDF("rule", "rows"))
+            rule = F.lit(f"{column}_repeated").alias("rule")
+            surplus = (F.col("occurrences") - 1).alias("rows")
+            findings.append(repeated_values(rows, column).select(rule, surplus))
         return union_all(findings).groupBy("rule").sum("rows").collect()
 
     found = map_together(tables[rules[0].name].sparkSession, audit, rules)

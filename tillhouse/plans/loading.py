@@ -92,7 +92,9 @@ def bulk_load(spark: SparkSession, source: str, target: str | None = None) -> Da
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
     shop.require_declared_schemas()
     dataset.load(shop)
-    orphans, broken = map_together(spark, lambda audit: audit(dataset), [orphan_counts, broken_rules])
+    orphans, broken = run_together(
+        spark, lambda: orphan_counts(dataset), lambda: broken_rules(dataset)
+    )
     dataset.notes.update(ready=not any(orphans.values()), broken_rules=broken)
     dataset.commit()
     return stack(
@@ -136,7 +138,7 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
 def checked_load(
     spark: SparkSession, source: str, target: str | None = None, copy: str = "standby"
 ) -> DataFrame:
-    """Turn the source's ``standby`` copy, or its ``shop`` tables, into a dataset that keeps all rules.
+    """Load the source's ``standby`` or ``shop`` copy as a dataset that keeps every declared rule.
 
     Rows with a null, surplus copies, rows that share an id, later users of a unique value and
     orphans go to ``quarantined_<table>`` with their ``reason``. The rest is organised for lookups

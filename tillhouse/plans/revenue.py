@@ -216,7 +216,8 @@ def _event_moves(ledger: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _as_old(ledger: DataFrame) -> DataFrame:
-    return ledger.select("order_id", F.struct("order_total", "cell", "stored", "event").alias("old"))
+    entry = F.struct("order_total", "cell", "stored", "event")
+    return ledger.select("order_id", entry.alias("old"))
 
 
 def _book(dataset: Dataset, moves: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ class Dataset:
         return self.tables[name].last_id or 0
 
     def sorted_by(self, name: str, column: str) -> DataFrame:
-        """A table's current rows for filtering on ``column``, from its sorted copy if it has one."""
+        """A table's current rows for a filter on ``column``: its sorted copy, if it has one."""
         table = self.tables[name]
         return self._current(table, table.sorted_copies.get(column, table.folders))
 

@@ -148,7 +148,8 @@ def _block_label(table: str) -> Column:
 
 def _block_layout(table: Table) -> StructType:
     """A block has an array per column."""
-    return StructType([StructField(field.name, ArrayType(field.dataType)) for field in table.schema])
+    arrays = (StructField(field.name, ArrayType(field.dataType)) for field in table.schema)
+    return StructType(list(arrays))
 
 
 def _pack(batches: Batches) -> Iterator[list]:

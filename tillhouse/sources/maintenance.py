@@ -98,7 +98,8 @@ def apply_once(
     with scratch_scope(dataset.spark):
         unseen, has_work = stamped, True
         if receipts in dataset:
-            unseen, has_work = stage_and_count(stamped.join(dataset[receipts], identity, "left_anti"))
+            unseen = stamped.join(dataset[receipts], identity, "left_anti")
+            unseen, has_work = stage_and_count(unseen)
         if has_work:
             issued = apply(unseen.select(delivery.columns))
             dataset.append(receipts, issued.join(unseen.select(identity), key))
