@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -20,8 +20,8 @@ from tillhouse.streaming.runner import Pace
 PASSPHRASE_VARIABLE = "TILLHOUSE_PASSPHRASE"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, master, output, shown = (options.pop(name) for name in ("job", "master", "output", "show"))
     parameters = inspect.signature(job).parameters
     if "passphrase" in parameters:
@@ -40,15 +40,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit gives it")
     common.add_argument("--output", help="write the result as Parquet to this new folder")
     common.add_argument("--show", type=int, default=25, help="rows to print otherwise")
 
-    parser = argparse.ArgumentParser("tillhouse", description="Spark jobs for a shop's order data.")
+    parser = argparse.ArgumentParser("tillhouse", description="Run a Spark job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], help=about.partition("\n")[0], description=about
