@@ -8,6 +8,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,11 @@ def near_duplicate_groups(
     return minhash.near_duplicates(read_table(spark, source, "documents"), method)
 
 
+def sanitised_texts(spark: SparkSession, source: str, names: Sequence[str] = ()) -> DataFrame:
+    """Return every document without its identifiers, the ``names`` and what would reveal them."""
+    return pii.sanitise(read_table(spark, source, "documents"), pii.Disclosure(names=names))
+
+
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Count and locate every document's identifiers, and the terms that would reveal them."""
     found = pii.sanitise(read_table(spark, source, "documents"))
