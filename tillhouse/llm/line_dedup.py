@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     an id are ordered by a hash of their text. Lines are compared whole, however long. An empty
     table gives an empty one, and other columns are ignored.
     """
-    joined, found = attach(docs, _first_lines(docs, match))
+    joined, found = attach(docs, beside_texts(_first_lines(docs, match)))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines()))
     staying = _staying_lines(F.col(found).staying, match)
     parts = joined.select(
@@ -87,7 +87,7 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
 
     A document goes if it had lines of ``min_chars`` or more and lost all of them.
     """
-    joined, found = attach(docs, _first_lines(docs, match))
+    joined, found = attach(docs, beside_texts(_first_lines(docs, match)))
     staying = F.col(found).staying
     had_long_line = F.exists(_lines(), lambda line: F.length(line) >= match.min_chars)
     remaining = joined.where((F.array_size(staying) > 0) | ~had_long_line)
