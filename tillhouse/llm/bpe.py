@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import as_bytes, as_lists, edges_of, from_lists, ranges, slices, utf8
+from tillhouse.llm.arrays import as_bytes, as_lists, edges_of, from_lists, slices, utf8
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.encoders import RunEncoder, load_tokenizer
 from tillhouse.operators.workers import Batches, map_batches
@@ -148,7 +148,7 @@ class BytePairCodec:
         spelt |= {id_: word.encode() for word, id_ in self._added.items()}
         self._unknown_id = max(spelt) + 1
         spellings = [spelt.get(id_, b"") for id_ in range(self._unknown_id + 1)]
-        self._spellings, self._spelling_edges = utf8(pa.array(spellings))
+        self._spellings = pa.array(spellings, pa.large_binary())
 
         tokenizer = load_tokenizer(definition)
         self._pre_tokenizer = tokenizer.pre_tokenizer
@@ -159,9 +159,8 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
         ids = np.where((ids >= 0) & (ids < self._unknown_id), ids, self._unknown_id).astype(np.intp)
-        lengths = np.diff(self._spelling_edges)[ids]
-        content = self._spellings[ranges(self._spelling_edges[ids], lengths)]
-        texts = as_bytes(content, edges_of(lengths)[edges]).to_pylist()
+        content, token_edges = utf8(self._spellings.take(ids))
+        texts = as_bytes(content, token_edges[edges]).to_pylist()
         return [text.decode(errors="replace") for text in texts]
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:

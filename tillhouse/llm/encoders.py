@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_bytes, edges_of, ranges, utf8
+from tillhouse.llm.arrays import as_bytes, utf8
 
 CACHED_RUNS, CACHED_RUN_BYTES = 1_000_000, 32
 
@@ -51,11 +51,8 @@ class RunEncoder:
         cuts = self._cuts(content, text_edges) if self._may_cut else np.unique(text_edges)
         runs = as_bytes(content, cuts).dictionary_encode()
         encoded = self._look_up(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, byte_edges = utf8(pa.array(encoded, pa.large_binary()))
-        order, edges = runs.indices.to_numpy(), byte_edges // 4
-        lengths = np.diff(edges)[order]
-        ids = id_bytes.view(np.int32)[ranges(edges[order], lengths)]
-        return ids, edges_of(lengths)[np.searchsorted(cuts, text_edges)]
+        id_bytes, run_edges = utf8(pa.array(encoded, pa.large_binary()).take(runs.indices))
+        return id_bytes.view(np.int32), run_edges[np.searchsorted(cuts, text_edges)] // 4
 
     def _cuts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
         blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
