@@ -2,11 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests import corner_shop
-from tests.support import assert_rows, instant, rows_of, write_source
+from tests.support import assert_rows, instant, rows_of, write_rows, write_source
 from tillhouse.operators.constraints import fill_defaults, orphans
 from tillhouse.plans import deletes, loading, order_flow, prices, reports, revenue, signups
 from tillhouse.plans.generation import rebuild_dataset
@@ -188,20 +189,38 @@ def test_access_paths_survive_a_merge_and_a_delete(spark, loaded, delivery, broa
     assert_rows(delivered.select("id"), [(3,), (6,)])
 
 
-def test_a_small_micro_batch_reads_a_small_share_of_the_lines(spark, target, delivery, event_log):
-    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "5000"}):
+def test_a_small_micro_batch_reads_a_small_share_of_the_lines(spark, target, tmp_path, event_log):
+    def run_streams() -> None:
+        for job in (stream_ingest_lines, stream_cascade_delete):
+            job(spark, str(tmp_path), target)
+
+    # Each feed has a recent key and a very old one.
+    feeds = {
+        "delete_requests": [request(1, order=3), request(2, order=59_000)],
+        "incoming_lines": [offered_line(1, 10**6, 60_000), offered_line(2, 5, 60_000)],
+    }
+    for name in feeds:
+        (tmp_path / f"{name}.parquet").mkdir()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3000"}):
         rebuild_dataset(spark, target=target, customers=1_000, products=50, orders=60_000)
-    feeds = delivery(
-        delete_requests=[request(1, order=3), request(2, order=59_000)],
-        incoming_lines=[offered_line(1, 10**6, 10**6), offered_line(2, 5, 10**6)],
-    )
+        run_streams()
+
+    for name, rows in feeds.items():
+        write_rows(tmp_path / f"{name}.parquet" / "new.parquet", name, rows)
     with event_log.recording():
-        stream_ingest_lines(spark, feeds, target)
-        stream_cascade_delete(spark, feeds, target)
+        run_streams()
     dataset = Dataset(spark, target)
     assert dataset["order_items"].where("order_id IN (3, 59000)").isEmpty()
-    # These orders are stored by date, which says nothing about their ids, so they are read once.
-    assert event_log.rows_read() - 60_000 < dataset.tables["order_items"].written_rows / 8
+    assert ids(dataset, "accepted_lines") == [10**6]
+    assert event_log.rows_read() < dataset.tables["order_items"].written_rows / 8
+
+
+def test_reserved_ids_follow_a_table_into_another_dataset(spark, loaded, delivery, tmp_path):
+    deletes.cascade_delete(spark, delivery(delete_requests=[request(1, customer=5)]), loaded)
+    offered = [signup(1, "a@example.com")]
+    write_rows(Path(loaded, "incoming_customers.parquet"), "incoming_customers", offered)
+    registered = signups.register_customers(spark, loaded, f"{tmp_path}/other")
+    assert_rows(registered.select("customer_id"), [(6,)])
 
 
 def test_a_grown_feed_keeps_earlier_ids_and_new_deletes_take_effect(spark, loaded, delivery):

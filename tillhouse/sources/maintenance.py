@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,14 @@ def open_for_change(spark: SparkSession, source: str, target: str | None) -> tup
     return Shop(spark, source, dataset), dataset
 
 
-def adopt(shop: Shop, dataset: Dataset, names: Iterable[str]) -> None:
-    """Copy into the dataset those of the named tables that it does not hold yet."""
-    dataset.replace_all({name: shop[name] for name in names if name not in dataset})
+def adopt(shop: Shop, dataset: Dataset, name: str, sorted_by: Sequence[str] = ()) -> None:
+    """See to it that the dataset holds a table, with its reserved ids and these sorted copies."""
+    copies = list(dataset.tables[name].sorted_copies) if name in dataset else []
+    if missing := [column for column in sorted_by if column not in copies]:
+        dataset.store_sorted(name, shop[name], copies + missing)
+    elif name not in dataset:
+        dataset.replace(name, shop[name])
+    dataset.reserve_ids(name, shop.last_id(name))
 
 
 def remove_rows(shop: Shop, dataset: Dataset, doomed: Mapping[str, DataFrame]) -> None:
@@ -43,6 +48,7 @@ def remove_rows(shop: Shop, dataset: Dataset, doomed: Mapping[str, DataFrame]) -
             return
         dataset.rewrite(name, survivors(shop[name], SHOP[name], doomed))
         dataset.reserve_ids(name, doomed[name].agg(F.max("id")).first()[0])
+        dataset.reserve_ids(name, shop.last_id(name))
 
     map_together(shop.spark, remove, doomed)
 

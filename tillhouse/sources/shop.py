@@ -68,8 +68,8 @@ class Shop:
 
     def last_id(self, name: str) -> int | None:
         """The highest id that a table is known to have held, None if there was none."""
-        if dataset := self._holder(name):
-            return dataset.tables[name].last_id
+        if held := [dataset.tables[name].last_id for dataset in self._datasets if name in dataset]:
+            return max((last_id for last_id in held if last_id is not None), default=None)
         return self[name].agg({"id": "max"}).first()[0]
 
     def reserved_ids(self) -> dict[str, int]:

@@ -10,7 +10,7 @@ from tillhouse.operators.deletes import cascade, requested_ids
 from tillhouse.operators.frames import stack
 from tillhouse.schema import CASCADE
 from tillhouse.session import map_together
-from tillhouse.sources.maintenance import open_for_change
+from tillhouse.sources.maintenance import adopt, open_for_change
 from tillhouse.streaming.runner import Pace, maintain, stream_feed
 
 # The tables that a cascade changes, with the columns by which it looks their rows up.
@@ -22,13 +22,12 @@ def stream_cascade_delete(
 ) -> DataFrame:
     """Delete requested customers and orders from a stored copy, with all that depends on them.
 
-    A micro-batch finds its rows through sorted copies and writes only the ids that go, for all
-    three tables in one version, so readers never see half a cascade. The table ``deleted_rows``
-    logs them. Returns the totals per table.
+    A micro-batch finds its rows through sorted copies, which the first run makes. It writes only
+    the ids that go, for all three tables in one version, so readers never see half a cascade. The
+    table ``deleted_rows`` logs them. Returns the totals per table.
     """
     (shop, dataset), log = open_for_change(spark, source, target), "deleted_rows"
-    copied = {name: shop[name] for name in _AFFECTED if name not in dataset}
-    map_together(spark, lambda n: dataset.store_sorted(n, copied[n], _AFFECTED[n]), copied)
+    map_together(spark, lambda name: adopt(shop, dataset, name, _AFFECTED[name]), _AFFECTED)
     dataset.ensure(log, "table_name string, id bigint, cause string")
 
     def delete(requests: DataFrame) -> None:
