@@ -5,12 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.plain import documents, near_duplicate_rows, odd_documents, prose
 from tests.support import assert_binomial, assert_matches_sql, assert_rows
 from tillhouse.definitions import sql_definition
 from tillhouse.llm import queries
-from tillhouse.llm.linking import spanning_links
+from tillhouse.llm.linking import Similarity, spanning_links
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
 
@@ -67,7 +68,21 @@ def test_a_clique_gives_about_one_link_per_member(spark):
     members = spark.range(20_000).selectExpr(
         "0L AS group", "0L AS pivot", "40 AS blocks", "id AS node", "binary('eight by') AS payload"
     )
-    assert spanning_links(members, MinHash().compare_sets, 4_000).count() == 19_999
+    similarity = Similarity(MinHash().compare_sets, F.array("payload"), F.lit(1))
+    assert spanning_links(members, similarity, 4_000).count() == 19_999
+
+
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark, event_log):
+    """Every band puts hundreds of them in one bucket; tiling those would move a million rows."""
+    passage = numbered_words(0, 70)
+    rows = [(n, f"{passage} {numbered_words(100 * n, 30)}") for n in range(1, 3_000)]
+    rows += [(-n, f"{text} more") for n, text in rows[:50]]
+    with event_log.recording():
+        found = near_duplicates(documents(spark, rows), MinHash(1, 90, 128, block_bytes=512))
+        dropped = found.where("NOT kept").select("doc_id", "component_id")
+        assert_rows(dropped, [(n, -n) for n in range(1, 51)])
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Bytes Written").values()
+    assert sum(map(sum, stages)) < 50e6
 
 
 def test_an_empty_table(spark):

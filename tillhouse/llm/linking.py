@@ -9,12 +9,14 @@ thousand comparisons. No group has to fit in a task:
    and each of those meets every block of the group in a tile.
 
 Any pair that could change the outcome is thus compared. The second step grows with strays times
-members, and is spread over as many tasks as that takes.
+members. So if strays are many, as when unrelated texts share a passage, those members leave first
+that have too few features in common with all the others together to match any one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -34,6 +36,17 @@ Comparer = Callable[[list[bytes]], Comparison]
 
 _TILE = ["group", "block", "lane"]
 _ROWS_PER_BATCH = 10_000
+# Up to so many blocks of strays, comparing them costs less than counting features.
+_FEW_LANES = 8
+
+
+@dataclass(frozen=True)
+class Similarity:
+    comparer: Comparer
+    features: Column
+    """The distinct features in a member's ``payload``, as an array."""
+    least_shared: Column
+    """The fewest of them that it shares with any similar member."""
 
 
 def block_count(weight: Column, block_weight: int) -> Column:
@@ -41,7 +54,7 @@ def block_count(weight: Column, block_weight: int) -> Column:
     return F.ceil(F.sum(F.least(weight, F.lit(block_weight))) / block_weight).cast("int")
 
 
-def spanning_links(members: DataFrame, comparer: Comparer, block_bytes: int) -> DataFrame:
+def spanning_links(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Pairs ``node``, ``root`` that connect exactly what similarity within the groups connects.
 
     ``members`` has ``group``, ``node`` and a binary ``payload``, and repeats on each row the
@@ -53,20 +66,43 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_bytes: int) ->
         {"lane": F.lit(0), "root": F.col("node"), "probes": F.lit(True)}
     )
     is_stray = (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
-    settled, stray_count = settle_and_measure(_connect(alone, comparer, True), F.count_if(is_stray))
+    settled = _connect(alone, similarity.comparer, with_members=True)
+    settled, stray_count = settle_and_measure(settled, F.count_if(is_stray))
     links = settled.where(F.col("node") != F.col("root")).select("node", "root")
     if not stray_count:
         return links
 
-    lanes = block_count(F.length("payload"), block_bytes).alias("lanes")
-    unsettled = settle(settled.where(is_stray).groupBy("group").agg(lanes))
-    split = join_parents(settled, unsettled, "group")
+    def with_lanes(rows: DataFrame) -> tuple[DataFrame, int]:
+        lanes = block_count(F.length("payload"), block_bytes).alias("lanes")
+        unsettled = rows.where(is_stray).groupBy("group").agg(lanes)
+        unsettled, most = settle_and_measure(unsettled, F.max("lanes"))
+        return join_parents(rows, unsettled, "group"), most
+
+    split, most_lanes = with_lanes(settled)
+    if most_lanes > _FEW_LANES:
+        split, _ = with_lanes(settle(_without_loners(split.drop("lanes"), similarity)))
     strays = split.where(is_stray).withColumn("block", F.explode(indices(F.col("blocks"))))
     others = split.withColumn("lane", F.explode(indices(F.col("lanes"))))
     tiles = strays.withColumns({"lane": _dealt("lanes"), "probes": F.lit(True)}).unionByName(
         others.withColumns({"block": _dealt("blocks"), "probes": F.lit(False)})
     )
-    return links.union(settle(_connect(tiles, comparer, False).select("node", "root").distinct()))
+    across_blocks = _connect(tiles, similarity.comparer, with_members=False)
+    return links.union(settle(across_blocks.select("node", "root").distinct()))
+
+
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    members = members.withColumn("member", F.xxhash64("node", "payload"))
+    unshared = (
+        members.select("group", "member", F.explode_outer(similarity.features).alias("feature"))
+        .groupBy("group", "feature")
+        .agg(F.min("member").alias("member"), F.max("member").alias("last"))
+        .where(F.col("member") == F.col("last"))
+        .groupBy("group", "member")
+        .count()
+    )
+    shared = F.size(similarity.features) - F.coalesce("count", F.lit(0))
+    counted = members.join(unshared, ["group", "member"], "left")
+    return counted.where(shared >= similarity.least_shared).drop("member", "count")
 
 
 def _dealt(count: str) -> Column:

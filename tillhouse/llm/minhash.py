@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,7 +30,8 @@ from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.llm.arrays import as_bytes, counts_between, edges_of, ranges, slices
 from tillhouse.llm.binomial import critical_count
 from tillhouse.llm.corpus import beside_texts, doc_id, settle, whole_text
-from tillhouse.llm.linking import Comparison, block_count, spanning_links
+from tillhouse.llm.expressions import indices
+from tillhouse.llm.linking import Comparison, Similarity, block_count, spanning_links
 from tillhouse.llm.words import Words, scramble
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_parents
@@ -193,7 +194,9 @@ def _plausible_links(originals: DataFrame, method: MinHash) -> DataFrame:
     )
     signatures = originals.select("node", F.col("signature").alias("payload"))
     members = join_parents(bands, buckets, "group").join(signatures, "node")
-    return spanning_links(members, method.compare_signatures, method.block_bytes)
+    minima = F.transform(_payload_pieces(_MINIMUM_BYTES), lambda piece, n: F.xxhash64(n, piece))
+    similarity = Similarity(method.compare_signatures, minima, F.lit(method.agreeing_minima))
+    return spanning_links(members, similarity, method.block_bytes)
 
 
 def _confirmed_links(
@@ -212,4 +215,12 @@ def _confirmed_links(
 
     columns = "group long, pivot long, blocks int, node long, payload binary"
     members = map_batches(texts.join(beside_texts(placed), "doc_id"), with_sets, columns)
-    return spanning_links(members, method.compare_sets, method.block_bytes)
+    shingles = _payload_pieces(_SHINGLE_BYTES)
+    least_shared = F.size(shingles).cast("long") * method.similarity_percent / 100
+    similarity = Similarity(method.compare_sets, shingles, least_shared)
+    return spanning_links(members, similarity, method.block_bytes)
+
+
+def _payload_pieces(width: int) -> Column:
+    numbers = indices((F.length("payload") / width).cast("int"))
+    return F.transform(numbers, lambda number: F.substring("payload", number * width + 1, width))
