@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.plain import documents, edit_distance, edited, prose
+from tests.llm.plain import documents, edit_distance, edited, prose, sha256
 from tests.support import assert_rows, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.edit_distance import within_edits
@@ -52,6 +52,8 @@ def test_every_near_repeat_is_found(spark, match):
     lines = [edited(line, rng.randint(0, 4), rng) for line in originals for _ in range(12)]
     opening = "A long opening that very many lines have in common"
     lines += [f"{opening} {n * n:x}" for n in range(70, 130)]
+    tailed = [opening[:24] + "".join(rng.choices("cdefgh", k=44)) for _ in range(25)]
+    lines += tailed + [edited(line, rng.randint(1, 4), rng) for line in tailed[:18]]
     rng.shuffle(lines)
     rows = [(-at, "\n".join(lines[at : at + 6])) for at in range(0, len(lines), 6)]
     expected = plain_dedup(rows, match)
@@ -59,6 +61,17 @@ def test_every_near_repeat_is_found(spark, match):
     assert_rows(dedup_lines(documents(spark, rows), match), expected)
 
 
+def test_lines_that_only_share_an_opening_are_not_all_compared(spark, event_log):
+    """Their one common segment has 4,000 lines; tiling it would move eight million rows."""
+    lines = [f"The same opening for all: {sha256(str(n))[:44]}" for n in range(4_000)]
+    rows = list(enumerate([*lines, f"{lines[7][:40]}{lines[7][41:]}!"]))
+    with event_log.recording():
+        result = dedup_lines(documents(spark, rows), LineMatch(tile_lines=4))
+        assert_rows(result.where("n_near > 0").select("doc_id"), [(4_000,)])
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+    assert sum(map(sum, stages)) < 100 * len(rows)
+
+
 def test_odd_rows(spark):
     shared, long = "A line that several documents share.", prose(1, 20_000, 20_000)
     rows = [

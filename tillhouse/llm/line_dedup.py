@@ -7,9 +7,10 @@ index is divided by length, in classes that share one way of cutting, so a line
 sets of probes instead of one per length. Candidates are verified by a bit-parallel edit distance.
 
 Exact copies are aggregated away first, and all steps before the verification move only hashes.
-Pairs are never listed: a semi-join stops at a line's first earlier match. A segment that very many
-different lines share is cut into tiles of bounded size, which are visited in growing waves so that
-lines with a match leave early. All of this is DataFrame operations.
+Pairs are never listed: a semi-join stops at a line's first earlier match. Where very many different
+lines share a segment, those that are too unlike all the others leave first. The rest are cut into
+tiles of bounded size, which are visited in growing waves so that lines with a match leave early.
+All of this is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tillhouse.llm.expressions import indices, let
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import before_fan_out, join_parents
 
-_CLASS_CHARS = 16
+_CLASS_CHARS, _PIECE_CHARS = 16, 8
 _PLACE = ["key", "line_no"]
 _TILE = ["segment", "block", "lane"]
 _WAVE_GROWTH = 16
@@ -169,19 +170,14 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, match: LineMatch) -> DataF
     """The places of the distinct lines that are within ``max_edits`` of an earlier line."""
     keys = firsts.select(*_PLACE, F.posexplode("segments").alias("slot", "segment"))
     keys = keys.select(*_PLACE, "segment", (F.col("slot") <= match.max_edits).alias("is_own"))
-    sizes = keys.groupBy("segment").agg(
-        F.count_if("is_own").alias("indexed"), F.count("*").alias("probing")
-    )
-    shared, most_blocks = settle_and_measure(
-        sizes.where((F.col("indexed") > 0) & (F.col("probing") > 1)).select(
-            "segment",
-            F.ceil(F.col("indexed") / match.tile_lines).cast("int").alias("blocks"),
-            F.ceil(F.col("probing") / match.tile_lines).cast("int").alias("lanes"),
-        ),
-        F.max("blocks"),
-    )
+    shared, most_blocks = _shared_segments(keys, match)
     suspects = settle(_with_text(docs, settle(join_parents(keys, shared, "segment"))))
     suspects = suspects.select(*_PLACE, "line", F.length("line").alias("chars"), F.inline("hits"))
+    if most_blocks > _WAVE_GROWTH:
+        is_crowded = F.col("blocks") > _WAVE_GROWTH
+        hopeful = settle(_without_loners(suspects.where(is_crowded).drop("blocks", "lanes"), match))
+        shared, most_blocks = _shared_segments(hopeful, match)
+        suspects = suspects.where(~is_crowded).unionByName(join_parents(hopeful, shared, "segment"))
 
     probes, repeats, wave = suspects, [], range(_WAVE_GROWTH)
     while True:
@@ -192,6 +188,45 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, match: LineMatch) -> DataF
         wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
 
 
+def _shared_segments(keys: DataFrame, match: LineMatch) -> tuple[DataFrame, int]:
+    """The segments that another line probes, with their ``blocks`` of indexed lines and ``lanes``
+    of probing ones; and the largest number of blocks."""
+    sizes = keys.groupBy("segment").agg(
+        F.count_if("is_own").alias("indexed"), F.count("*").alias("probing")
+    )
+    shared = sizes.where((F.col("indexed") > 0) & (F.col("probing") > 1)).select(
+        "segment",
+        F.ceil(F.col("indexed") / match.tile_lines).cast("int").alias("blocks"),
+        F.ceil(F.col("probing") / match.tile_lines).cast("int").alias("lanes"),
+    )
+    return settle_and_measure(shared, F.max("blocks"))
+
+
+def _without_loners(suspects: DataFrame, match: LineMatch) -> DataFrame:
+    """Leave out the lines that cannot match any other one of these.
+
+    An edit spoils one short piece of a line at most, and moves the others by one character. So a
+    line with a match has at most ``max_edits`` pieces that no other line has near the same place.
+    """
+    edits, start, shift = match.max_edits, F.col("start"), F.col("shift")
+    is_piece = (shift == 0) & (start + _PIECE_CHARS - 1 <= F.col("chars"))
+    starts = F.sequence(F.lit(1), F.col("chars") + edits, F.lit(_PIECE_CHARS))
+    is_unshared = F.bool_or(is_piece) & (F.min("place") == F.max("place"))
+    loners = (
+        suspects.select(F.struct(*_PLACE).alias("place"), "line", "chars")
+        .distinct()
+        .withColumn("start", F.explode(starts))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-edits), F.lit(edits))))
+        .groupBy(F.xxhash64(start, F.substring("line", start + shift, _PIECE_CHARS)))
+        .agg(is_unshared.alias("is_unshared"), F.min("place").alias("place"))
+        .where("is_unshared")
+        .groupBy("place")
+        .count()
+        .where(F.col("count") > edits)
+    )
+    return suspects.join(loners.select("place.*"), _PLACE, "left_anti")
+
+
 def _with_text(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """A row per line that shares a segment: its place, the ``line`` and its ``hits``."""
     hit = F.struct("segment", "is_own", "blocks", "lanes")
