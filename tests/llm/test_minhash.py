@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.plain import documents, near_duplicate_rows, odd_documents, prose
 from tests.support import assert_binomial, assert_matches_sql, assert_rows
 from tillhouse.definitions import sql_definition
-from tillhouse.llm import queries
+from tillhouse.llm import linking, queries
 from tillhouse.llm.linking import Similarity, spanning_links
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
@@ -51,8 +51,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert_rows(found, near_duplicate_rows(rows, 3, 85))
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_a_group_far_larger_than_a_block_loses_no_link(spark):
+def test_a_group_far_larger_than_a_block_loses_no_link(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(linking, "_FEW_LANES", 2)
     rng, texts = random.Random(9), [prose(7, 150)] * 100
     for _ in range(200):
         texts.append(variant(rng.choice(texts[90:]), rng.randint(1, 6), rng))

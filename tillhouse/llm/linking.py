@@ -35,9 +35,11 @@ Comparer = Callable[[list[bytes]], Comparison]
 """Prepares the comparison for the payloads of a tile."""
 
 _TILE = ["group", "block", "lane"]
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 1_000
+# A tile's time grows with the square of its members, so bytes alone do not bound a block.
+_BLOCK_MEMBERS = 96
 # Up to so many blocks of strays, comparing them costs less than counting features.
-_FEW_LANES = 8
+_FEW_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,9 @@ class Similarity:
     """The fewest of them that it shares with any similar member."""
 
 
-def block_count(weight: Column, block_weight: int) -> Column:
-    """An aggregate: the blocks that a group needs. A block holds at least one member."""
-    return F.ceil(F.sum(F.least(weight, F.lit(block_weight))) / block_weight).cast("int")
+def block_share(payload_bytes: Column, block_bytes: int) -> Column:
+    """How much of a block a member fills. A group needs as many blocks as its shares add up to."""
+    return F.least(F.greatest(payload_bytes / block_bytes, F.lit(1 / _BLOCK_MEMBERS)), F.lit(1))
 
 
 def spanning_links(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -73,14 +75,16 @@ def spanning_links(members: DataFrame, similarity: Similarity, block_bytes: int)
         return links
 
     def with_lanes(rows: DataFrame) -> tuple[DataFrame, int]:
-        lanes = block_count(F.length("payload"), block_bytes).alias("lanes")
-        unsettled = rows.where(is_stray).groupBy("group").agg(lanes)
+        lanes = F.ceil(F.sum(block_share(F.length("payload"), block_bytes))).cast("int")
+        unsettled = rows.where(is_stray).groupBy("group").agg(lanes.alias("lanes"))
         unsettled, most = settle_and_measure(unsettled, F.max("lanes"))
         return join_parents(rows, unsettled, "group"), most
 
     split, most_lanes = with_lanes(settled)
     if most_lanes > _FEW_LANES:
-        split, _ = with_lanes(settle(_without_loners(split.drop("lanes"), similarity)))
+        is_crowded = F.col("lanes") > _FEW_LANES
+        hopeful = settle(_without_loners(split.where(is_crowded), similarity))
+        split, _ = with_lanes(split.where(~is_crowded).unionByName(hopeful).drop("lanes"))
     strays = split.where(is_stray).withColumn("block", F.explode(indices(F.col("blocks"))))
     others = split.withColumn("lane", F.explode(indices(F.col("lanes"))))
     tiles = strays.withColumns({"lane": _dealt("lanes"), "probes": F.lit(True)}).unionByName(

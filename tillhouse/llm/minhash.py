@@ -31,7 +31,7 @@ from tillhouse.llm.arrays import as_bytes, counts_between, edges_of, ranges, sli
 from tillhouse.llm.binomial import critical_count
 from tillhouse.llm.corpus import beside_texts, doc_id, settle, whole_text
 from tillhouse.llm.expressions import indices
-from tillhouse.llm.linking import Comparison, Similarity, block_count, spanning_links
+from tillhouse.llm.linking import Comparison, Similarity, block_share, spanning_links
 from tillhouse.llm.words import Words, scramble
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_parents
@@ -184,13 +184,13 @@ def _plausible_links(originals: DataFrame, method: MinHash) -> DataFrame:
         F.min("node").alias("pivot"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    blocks = F.ceil(F.col("size") * method.hashes * _MINIMUM_BYTES / method.block_bytes)
+    share = block_share(F.lit(method.hashes * _MINIMUM_BYTES), method.block_bytes)
     # Near copies share many bands. Of buckets with the very same members, one is enough.
     buckets = settle(
         buckets.where(F.col("size") > 1)
         .groupBy("pivot", "size", "roster")
         .agg(F.min("group").alias("group"))
-        .select("group", "pivot", F.least(blocks, "size").cast("int").alias("blocks"))
+        .select("group", "pivot", F.ceil(F.col("size") * share).cast("int").alias("blocks"))
     )
     signatures = originals.select("node", F.col("signature").alias("payload"))
     members = join_parents(bands, buckets, "group").join(signatures, "node")
@@ -204,8 +204,8 @@ def _confirmed_links(
 ) -> DataFrame:
     """Connect the documents of each neighbourhood whose full sets are similar."""
     nodes = neighbourhoods.toDF("node", "group").join(originals, "node")
-    blocks = block_count(F.col("n_shingles") * _SHINGLE_BYTES, method.block_bytes)
-    sizes = settle(nodes.groupBy("group").agg(blocks.alias("blocks")))
+    share = block_share(F.col("n_shingles") * _SHINGLE_BYTES, method.block_bytes)
+    sizes = settle(nodes.groupBy("group").agg(F.ceil(F.sum(share)).cast("int").alias("blocks")))
     placed = settle(join_parents(neighbourhoods.toDF("doc_id", "group"), sizes, "group"))
 
     def with_sets(batches: Batches) -> Iterator:
