@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tillhouse.operators import synthetic
-from tillhouse.operators.joins import join_parents
+from tillhouse.operators.joins import join_in_slices, join_parents
 from tillhouse.plans import catalogue, reports
 from tillhouse.session import session_settings
 
@@ -90,3 +90,11 @@ def test_salting_follows_the_number_of_partitions(spark, plan_of):
     many = {"spark.sql.shuffle.partitions": "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, many):
         assert "THEN 16 ELSE 1" in plan_of(join_parents(rows, spark.range(9).toDF("key"), "key"))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_many_to_many_join_spreads_its_hot_key(spark, children):
+    partners = spark.range(6).selectExpr("id % 2 AS key", "id AS partner")
+    joined = join_in_slices(children, partners, "key", slice_rows=100)
+    assert_rows(joined, rows_of(children.join(partners, "key")))
+    assert len(set(rows_of(joined.where("key = 0").select(F.spark_partition_id())))) >= 6

@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
+_SALT, _SLICE = "_salt", "_slice"
 # A hot key gets at least this many salts for each task's worth of rows that it holds.
 _SALTS_PER_TASK = 4
 # Hot keys are looked for in this share of the rows, or in this much of a small column.
@@ -58,11 +58,11 @@ def join_parents(
 
 def join_in_slices(left: DataFrame, right: DataFrame, on: str, slice_rows: int) -> DataFrame:
     """A many-to-many join in which a task gets only some ``slice_rows`` of a key's left rows."""
-    slices = left.groupBy(on).agg(F.ceil(F.count("*") / slice_rows).alias(_SALT))
-    own_slice = F.pmod(F.xxhash64(*left.columns), F.col(_SALT))
-    left = join_parents(left, slices, on).withColumn(_SALT, own_slice)
-    right = join_parents(right, slices, on).withColumn(_SALT, _each_below(F.col(_SALT)))
-    return before_fan_out(left, on, _SALT).join(right, [on, _SALT]).drop(_SALT)
+    slices = left.groupBy(on).agg(F.ceil(F.count("*") / slice_rows).alias(_SLICE))
+    own_slice = F.pmod(F.xxhash64(*left.columns), F.col(_SLICE))
+    left = join_parents(left, slices, on).withColumn(_SLICE, own_slice)
+    right = join_parents(right, slices, on).withColumn(_SLICE, _each_below(F.col(_SLICE)))
+    return before_fan_out(left, on, _SLICE).join(right, [on, _SLICE]).drop(_SLICE)
 
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
