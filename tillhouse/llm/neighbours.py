@@ -171,7 +171,8 @@ class VectorIndex:
         usable = self._one_per_id(_usable(queries))
         vector_type = usable.schema["vector"].dataType.simpleString()
         columns = f"vec_id long, vector {vector_type}, shard long, leaves array<long>"
-        return map_batches(before_fan_out(usable, "vec_id"), route, columns)
+        # Spark would merge a shuffle by id alone with the one before it, and shrink it to one task.
+        return map_batches(before_fan_out(usable, "vec_id", "vector"), route, columns)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
