@@ -24,7 +24,9 @@ def telling_corpus() -> list[str]:
     about = "{} Kowalczyk, the zymurgist, at JK@mail.example {}"
     mentions = [about.format(prose(n, 3), prose(-n, 3)) for n in range(1, 21)]
     copies = ["Quux is all that copies have next to 10.0.0.1"] * 9
-    others = [f"the kowtow {prose(n, 40)}" for n in range(100, 400)]
+    # These also hold the filler words around the mentions.
+    others = [f"the kowtow {prose(n, 40)}" for n in range(300)]
+    others.append("Quux is all that copies have next to it")
     return [*mentions, "İ😀 ask the ZYMURGIST", *copies, *others]
 
 
@@ -42,17 +44,25 @@ def test_identifiers_in_odd_rows(spark):
 
 def test_very_long_runs_and_lists_take_linear_time(spark):
     texts = ["1" * 300_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "é 1.2.3.4;" * 30_000]
-    assert [len(spans) for spans, _ in sanitised(spark, texts)] == [0, 0, 1, 30_000]
+    expected = [*texts[:2], "[EMAIL]", "[REMOVED] [IP];" * 30_000]
+    assert [text for _, text in sanitised(spark, texts)] == expected
 
 
 def test_overlapping_spans_and_names_are_all_replaced(spark):
     texts = ["😀 +4222222222222 or 1.2.3.4@x.example\ufeff!", "Ask ANN Lee, not Ann Leeds."]
+    texts.append("Ask Ann in Leeds or not.")
     assert sanitised(spark, texts, pii.Disclosure(names=["Ann Lee"])) == [
         (identifier_spans(texts[0]), "😀 [PHONE] or [EMAIL]\ufeff!"),
         ([("name", 4, 11)], "Ask [NAME], not Ann Leeds."),
+        ([], texts[2]),
     ]
 
 
+def test_a_word_that_occurs_nowhere_else_reveals_a_single_mention(spark):
+    found = sanitised(spark, ["Write to Wrigley at w@mail.example", "Write to us at once"])
+    assert [text for _, text in found] == ["Write to Wri* at [EMAIL]", "Write to us at once"]
+
+
 def test_disclosure_is_the_share_of_the_entity_that_a_term_tells(spark, telling_corpus):
     terms = pii.revealing_terms(documents(spark, list(enumerate(telling_corpus))))
     prior = 20 / len(telling_corpus)

@@ -13,8 +13,9 @@ too much. All counts cover every document, and everything is DataFrame operation
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ class Disclosure:
     window: int = 10
     """A term co-occurs with a mention if it is among so many terms before or after it."""
     min_contexts: int = 3
-    """It must do so in this many differently worded windows; copies are no further evidence."""
+    """A term that also occurs without the entity must do so in this many differently worded
+    windows. Copies are no further evidence, so chance neighbours do not spoil other documents."""
     stem_chars: int = 3
     names: Sequence[str] = ()
 
@@ -58,7 +60,7 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points of the original. The
     kinds come in the order email, ip, card, phone, name, generalised, removed, each by start. In
     the text, a generalised term reads like ``kow*`` and any other span like ``[EMAIL]``. Spans of
-    different kinds may overlap; one that lies inside another leaves no mark of its own.
+    different kinds may overlap, but a term inside an identifier is not listed.
 
     A null text is an empty one and has no spans. Every row gives one row and counts as a document,
     also if its id is null or repeated. Texts are searched whole, an empty table gives an empty one,
@@ -68,7 +70,7 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     joined = joined.select(doc_id(), whole_text(), F.col(found).verdicts.alias("verdicts"))
     text = F.col("text")
     by_kind = [_as_spans(each.kind, each.find(text)) for each in policy.identifiers]
-    spans = F.concat(*by_kind, _term_spans(text, F.col("verdicts")))
+    spans = let(F.concat(*by_kind), lambda own: _with_term_spans(own, text, F.col("verdicts")))
     marked = joined.select("doc_id", "text", spans.alias("spans"))
     return marked.select("doc_id", "spans", _rewritten(text, F.col("spans"), policy).alias("text"))
 
@@ -81,15 +83,10 @@ def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataF
     commonest term, which can overstate its disclosure but never hides one.
     """
     mentions = settle(_mentions(docs, policy))
-    entities = mentions.groupBy("entity").agg(
-        F.count_distinct("document").alias("with_entity"),
-        F.count_distinct(F.xxhash64("window")).alias("contexts"),
-    )
-    entities = settle(entities.where(F.col("contexts") >= policy.min_contexts).drop("contexts"))
-
+    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
     terms = F.array_union("window", F.transform("window", lambda t: policy.generalisation(t)))
     pairs = settle(
-        join_parents(mentions, entities, "entity")
+        join_parents(mentions, settle(entities), "entity")
         .withColumn("context", F.xxhash64("window"))
         .withColumn("term", F.explode(terms))
         .groupBy("term", "entity", "with_entity")
@@ -97,7 +94,6 @@ def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataF
             F.count_distinct("document").alias("with_both"),
             F.count_distinct("context").alias("contexts"),
         )
-        .where(F.col("contexts") >= policy.min_contexts)
     )
 
     prior = F.col("with_entity") / max(docs.count(), 1)
@@ -105,7 +101,8 @@ def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataF
     disclosure = F.try_divide(F.log2(posterior) - F.log2(prior), -F.log2(prior))
     frequencies = settle(_document_frequencies(docs, policy).join(pairs, "term", "left_semi"))
     scored = join_parents(pairs, frequencies, "term").withColumn("disclosure", disclosure)
-    return scored.where(F.col("disclosure") >= policy.threshold)
+    is_established = (F.col("contexts") >= policy.min_contexts) | (posterior == 1)
+    return scored.where(is_established & (F.col("disclosure") >= policy.threshold))
 
 
 def _terms(text: Column) -> Column:
@@ -176,7 +173,7 @@ def _as_spans(kind: str, found: Column) -> Column:
     return F.transform(found, span)
 
 
-def _term_spans(text: Column, verdicts: Column) -> Column:
+def _with_term_spans(identifiers: Column, text: Column, verdicts: Column) -> Column:
     def of_kind(terms: Column, kind: str) -> Column:
         def is_hit(match: Column) -> Column:
             term_hash = F.xxhash64(_folded(match.value)).alias("hash")
@@ -185,11 +182,30 @@ def _term_spans(text: Column, verdicts: Column) -> Column:
 
         return _as_spans(kind, F.filter(terms, is_hit))
 
-    spans = let(
+    def in_the_open(ordered: Column, covered: Column) -> Column:
+        return F.filter(ordered, lambda span, n: _is_term(span) & (span.end > covered[n]))
+
+    everything = let(
         matches(text, _TERM),
-        lambda terms: F.concat(of_kind(terms, GENERALISED), of_kind(terms, REMOVED)),
+        lambda terms: F.concat(identifiers, of_kind(terms, GENERALISED), of_kind(terms, REMOVED)),
     )
-    return F.when(verdicts.isNotNull(), spans).otherwise(F.array())
+    listed = F.concat(identifiers, F.sort_array(_along_text(everything, in_the_open)))
+    return F.when(verdicts.isNotNull(), listed).otherwise(identifiers)
+
+
+def _is_term(span: Column) -> Column:
+    return span.kind.isin(GENERALISED, REMOVED)
+
+
+def _along_text(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Give ``body`` the spans by start, longest first, and how far those before each one reach."""
+    keyed = F.transform(spans, lambda s: F.struct(s.start, -s.end, _is_term(s), s.alias("span")))
+
+    def with_reach(ordered: Column) -> Column:
+        covered = running(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
+        return let(covered, lambda reach: body(ordered, reach))
+
+    return let(F.sort_array(keyed)["span"], with_reach)
 
 
 def _rewritten(text: Column, spans: Column, policy: Disclosure) -> Column:
@@ -213,14 +229,5 @@ def _rewritten(text: Column, spans: Column, policy: Disclosure) -> Column:
         rest = piece(wide, F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to_end_of), ""), rest)
 
-    def longest_first(span: Column) -> Column:
-        fields = {"start": span.start, "order": -span.end, "end": span.end, "kind": span.kind}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def rewrite(ordered: Column) -> Column:
-        covered = running(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
-        both = F.struct(F.encode(text, "UTF-32").alias("wide"), covered.alias("covered"))
-        return let(both, lambda known: splice(known.wide, ordered, known.covered))
-
-    changed = let(F.sort_array(F.transform(spans, longest_first)), rewrite)
+    changed = let(F.encode(text, "UTF-32"), lambda wide: _along_text(spans, partial(splice, wide)))
     return F.when(F.size(spans) > 0, changed).otherwise(text)
