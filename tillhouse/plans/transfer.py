@@ -5,12 +5,12 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import content_totals
 from tillhouse.functions.money import id_sum
-from tillhouse.operators.comparison import difference_counts
+from tillhouse.operators.comparison import audit_copy, difference_counts
 from tillhouse.operators.constraints import IntegrityError
 from tillhouse.operators.frames import literal_frame, stack, stack_summaries
 from tillhouse.schema import INSTANT, SHOP, Table, Tables
@@ -222,22 +222,18 @@ def _differences(expected: Tables, actual: Tables) -> DataFrame:
 
 def _verified_totals(expected: Tables, restored: Dataset) -> DataFrame:
     """A restored dataset's control totals and differing rows, of which there must be none."""
-    changed = F.col("changed_rows")
-    differences = _differences(expected, restored).select(
-        "table_name",
-        (F.col("missing_rows") + changed).alias("missing_rows"),
-        (F.col("extra_rows") + changed).alias("extra_rows"),
+    audited = stack_summaries(
+        {name: audit_copy(expected[name], restored[name], *_totals(SHOP[name])) for name in SHOP}
     )
-    if not differences.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
+    if not audited.where(F.col("missing_rows") + F.col("extra_rows") > 0).isEmpty():
         raise IntegrityError(f"the dataset restored at {restored.root} differs from its source")
-    return _control_totals(restored).join(differences, "table_name")
+    return audited
 
 
 def _control_totals(dataset: Dataset) -> DataFrame:
-    counts = F.count("*").alias("row_count"), id_sum().alias("id_sum")
-    return stack(
-        {
-            name: dataset[name].agg(*counts, *content_totals(dataset.rules(name)))
-            for name in sorted(dataset.tables)
-        }
-    )
+    names = sorted(dataset.tables)
+    return stack({name: dataset[name].agg(*_totals(dataset.rules(name))) for name in names})
+
+
+def _totals(table: Table) -> list[Column]:
+    return [F.count("*").alias("row_count"), id_sum().alias("id_sum"), *content_totals(table)]
