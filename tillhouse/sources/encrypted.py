@@ -1,9 +1,9 @@
 """Exports encrypted with AES-256-GCM under a passphrase.
 
-Each task cuts the rows that it reads into small blocks and encrypts them. Nothing is shuffled, so
-no readable row reaches any disk. Each block is authenticated together with its table and number,
-and the manifest, which says how many blocks each table has, carries a signature. An altered, lost,
-repeated or transplanted block is therefore found from the export and the passphrase alone.
+Each task cuts the rows that it reads into small Arrow blocks and encrypts them. Nothing is
+shuffled, so no readable row reaches any disk. Each block is authenticated together with its table
+and number, and the manifest, which says how many blocks each table has, carries a signature. An
+altered, lost, repeated or transplanted block is found from the export and the passphrase alone.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import literal_frame
@@ -29,11 +28,10 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.exports import ExportRefused
 from tillhouse.sources.files import join_path, writer
 
-FORMAT = "aes-256-gcm"
+FORMAT = "arrow+aes-256-gcm"
 ROWS_PER_BLOCK = 1_000
 
 _BLOCK_SCHEMA = "block_no bigint, ciphertext binary"
-_JSON = exports.FORMAT_OPTIONS["json"]
 _SCRYPT_COST = {"n": 2**17, "r": 8, "p": 1, "maxmem": 2**28}
 
 
@@ -55,10 +53,9 @@ class Keys:
         return F.aes_encrypt(plaintext, self._cipher_key, F.lit("GCM"), aad=_block_label(table))
 
     def decrypt(self, table: str) -> Column:
-        """The text of the block in ``ciphertext``, or null if it is not authentic."""
+        """The content of the block in ``ciphertext``, or null if it is not authentic."""
         label = _block_label(table)
-        plaintext = F.try_aes_decrypt("ciphertext", self._cipher_key, F.lit("GCM"), aad=label)
-        return plaintext.cast("string")
+        return F.try_aes_decrypt("ciphertext", self._cipher_key, F.lit("GCM"), aad=label)
 
 
 def write_encrypted(
@@ -77,13 +74,13 @@ def write_encrypted(
 
     def write(table: Table) -> dict:
         seen, path = Observation(), exports.table_folder(table)
-        row_count = or_zero(F.sum(F.size("id"))).alias("row_count")
-        packed = map_batches(tables[table.name].select(table.columns), _pack, _block_layout(table))
-        text = F.to_json(F.struct(*table.columns), _JSON)
+        row_count = or_zero(F.sum("rows")).alias("row_count")
+        rows = tables[table.name].select(table.columns)
+        packed = map_batches(rows, _pack, "rows bigint, content binary")
         blocks = (
             packed.observe(seen, row_count, F.count("*").alias("blocks"))
             .withColumn("block_no", F.monotonically_increasing_id())
-            .select("block_no", keys.encrypt(text, table.name).alias("ciphertext"))
+            .select("block_no", keys.encrypt(F.col("content"), table.name).alias("ciphertext"))
         )
         write_blocks(blocks, join_path(folder, path))
         return {"table": table.to_json(), "folder": path, **seen.get}
@@ -118,6 +115,8 @@ def restore_encrypted(
     leaves nothing at ``target``.
     """
     manifest = exports.read_manifest(spark, folder)
+    if manifest["format"] != FORMAT:
+        raise ExportRefused(f"the export is in the format {manifest['format']}")
     keys = Keys(spark, passphrase, str(manifest.get("salt")))
     claimed = str(manifest.get("signature")).encode()
     if not hmac.compare_digest(keys.signature(manifest).encode(), claimed):
@@ -125,8 +124,9 @@ def restore_encrypted(
     map_together(spark, lambda entry: _authenticate(spark, folder, entry, keys), manifest["tables"])
 
     def restore(dataset: Dataset, table: Table, entry: dict) -> None:
-        texts = read_blocks(spark, folder, entry).select(keys.decrypt(table.name).alias("text"))
-        dataset.replace(table.name, _rows(texts, table), table)
+        contents = read_blocks(spark, folder, entry).select(keys.decrypt(table.name))
+        rows = map_batches(contents.toDF("content"), _unpack, table.schema.toNullable())
+        dataset.replace(table.name, rows, table)
         if dataset.tables[table.name].written_rows != entry["row_count"]:
             raise ExportRefused(f"{table.name} changed while it was being restored")
 
@@ -146,22 +146,24 @@ def _block_label(table: str) -> Column:
     return F.concat(F.lit(f"{table}/"), F.col("block_no").cast("string"))
 
 
-def _block_layout(table: Table) -> StructType:
-    """A block has an array per column."""
-    arrays = (StructField(field.name, ArrayType(field.dataType)) for field in table.schema)
-    return StructType(list(arrays))
+def _pack(batches: Batches) -> Iterator[tuple]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
 
+    def content(block: pa.RecordBatch) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
+            stream.write_batch(block)
+        return sink.getvalue().to_pybytes()
 
-def _pack(batches: Batches) -> Iterator[list]:
     for batch in batches:
-        edges = [*range(0, len(batch), ROWS_PER_BLOCK), len(batch)]
-        yield [pa.ListArray.from_arrays(edges, column) for column in batch.columns]
+        blocks = [batch.slice(at, ROWS_PER_BLOCK) for at in range(0, len(batch), ROWS_PER_BLOCK)]
+        yield list(map(len, blocks)), list(map(content, blocks))
 
 
-def _rows(texts: DataFrame, table: Table) -> DataFrame:
-    block = F.from_json("text", _block_layout(table), _JSON)
-    columns = texts.select(block.alias("block")).select("block.*")
-    return columns.select(F.inline(F.arrays_zip(*table.columns)))
+def _unpack(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for content in batch["content"].drop_null():
+            yield from (block.columns for block in pa.ipc.open_stream(content.as_buffer()))
 
 
 def _authenticate(spark: SparkSession, folder: str, entry: dict, keys: Keys) -> None:
