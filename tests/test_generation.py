@@ -103,6 +103,14 @@ def test_order_items(spark, awkward):
     assert prices == tuple(catalogue[product] for product in products)
 
 
+def test_lines_of_shuffled_orders_are_numbered_across_blocks(spark, like_a_cluster):
+    placed = synthetic.id_range(spark, 2_000).repartition(5)
+    catalogue = synthetic.products(spark, range(1, 4), 30, seed=7)
+    in_place = synthetic.own_order_items(spark, 2_000, 30, invented.LINES_PER_ORDER, seed=7)
+    assert_rows(synthetic.order_items(placed, catalogue, seed=7), rows_of(in_place))
+    assert synthetic.order_items(placed.limit(0), catalogue, seed=7).isEmpty()
+
+
 def test_rows_depend_on_the_seed_but_not_on_the_cluster(spark, awkward, request):
     first = rows_of(generation.gen_order_items(spark, awkward))
     assert sorted(rows_of(generation.gen_order_items(spark, awkward, seed=1))) != sorted(first)

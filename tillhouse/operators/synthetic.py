@@ -12,7 +12,7 @@ from tillhouse.functions import invented
 from tillhouse.functions.draws import Draws, uniform_int
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import literal_frame
-from tillhouse.operators.ordering import number_in_place, number_rows
+from tillhouse.operators.ordering import number_in_place, number_rows, running_sum, with_ordered
 
 # Rows to refer to: a frame with the column ``id``, or ids that are known to have no gaps.
 Parents = DataFrame | range
@@ -92,14 +92,18 @@ def line_slots(
     placed: DataFrame, seed: int, per_order: tuple[int, int] = invented.LINES_PER_ORDER
 ) -> DataFrame:
     """``order_id`` and ``line_no`` of each line that the ``placed`` orders are to get."""
-    size = invented.line_count(Draws(seed, "orders", "order_id"), per_order)
-    return fan_out(placed.select(F.col("id").alias("order_id")), size)
+    return fan_out(placed.select(F.col("id").alias("order_id")), _order_size(seed, per_order))
 
 
 def order_items(placed: DataFrame, catalogue: DataFrame, seed: int) -> DataFrame:
-    """Lines for any orders, numbered in order of their orders and priced from any catalogue."""
-    draws = _line_draws(seed)
-    slots = number_rows(line_slots(placed, seed), ["order_id", "line_no"], "id")
+    """Lines for any orders, numbered in order of their orders and priced from any catalogue.
+
+    Only the order ids are sorted. A running sum of the orders' sizes numbers their lines.
+    """
+    draws, size = _line_draws(seed), _order_size(seed, invented.LINES_PER_ORDER)
+    order_ids = placed.select(F.col("id").alias("order_id"))
+    counted = with_ordered(order_ids, ["order_id"], last_id=running_sum(size))
+    slots = fan_out(counted, size).withColumn("id", F.col("last_id") - size + F.col("line_no"))
     prices = catalogue.select("id", F.col("price").alias("unit_price"))
     return _finished(draw_parent(slots, prices, draws("product"), "product_id"), draws)
 
@@ -118,6 +122,10 @@ def own_order_items(
     return _finished(lines.withColumn("unit_price", price), draws)
 
 
+def _order_size(seed: int, per_order: tuple[int, int]) -> Column:
+    return invented.line_count(Draws(seed, "orders", "order_id"), per_order)
+
+
 def _line_draws(seed: int) -> Draws:
     return Draws(seed, "order_items", "order_id", "line_no")
 
