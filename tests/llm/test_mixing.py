@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.plain import documents, odd_documents
 from tests.support import assert_rows, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import mixing, queries
 from tillhouse.llm.mixing import (
     Mixture,
     TokenTable,
     mix_documents,
     sample_mixture,
     sampling_probability,
+    with_probability,
 )
 from tillhouse.llm.topics import Topics
 from tillhouse.operators.frames import literal_frame
@@ -79,6 +80,26 @@ def test_contradictory_targets_are_refused(sized):
         sampling_probability(twins, "tokens", DIMENSIONS, Mixture(targets))
 
 
+@pytest.mark.parametrize("cells_in_memory", [0, 10_000])
+def test_a_hot_source_gives_way_to_a_long_tail(spark, monkeypatch, cells_in_memory):
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", cells_in_memory)
+    source = F.when(F.col("doc_id") < 2_000, F.col("doc_id").cast("string")).otherwise("hot")
+    docs = documents(spark, [(n, "same words everywhere") for n in range(3_000)])
+    docs = docs.withColumns({"source": source, "lang": F.lit("en")})
+    rows = rows_of(mix_documents(docs).select("doc_id", "source", "probability", "sampled"))
+    assert [row[2] for row in rows] == pytest.approx([0.1 if r[1] == "hot" else 1 for r in rows])
+    assert_rows(sample_mixture(docs).select("doc_id"), [row[:1] for row in rows if row[3]])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_raking_by_joins_takes_the_same_steps_as_in_memory(sized, monkeypatch):
+    monkeypatch.setattr(mixing, "_SWEEPS", 2)
+    rows = sized.withColumn("tokens", F.expr("IF(source <=> 'code', 0, tokens)"))
+    in_memory = rows_of(with_probability(rows, "tokens", DIMENSIONS).distinct())
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    assert_rows(with_probability(rows, "tokens", DIMENSIONS).distinct(), in_memory)
+
+
 def test_topics_follow_the_vocabulary(spark):
     rng = random.Random(2)
     themes = [[f"theme{theme}-{word}" for word in range(20)] for theme in range(3)]

@@ -5,24 +5,28 @@ topic. A document's probability is the product of its factors, or 1 if that is l
 repeated, and the fitting makes up for what the cap withholds. Each document is then drawn by a
 hash, so the sample is the same on any cluster and after any retry.
 
-Only the table of token totals per combination of levels is fetched. A dimension has at most
-``1 / min_share`` levels, or those that the targets name, and one more that pools all other values
-and null. So the table's size is bounded by the settings, whatever the corpus holds.
+Without targets, every value of a dimension, null included, is a level with its own marginal and
+factor. The token totals per combination of levels are raked in memory if they are few, and else by
+the same steps as aggregates and joins. With targets, the levels are the values that these name and
+one more for all others, so the settings bound the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED, Draws
 from tillhouse.functions.literals import constant
-from tillhouse.llm.corpus import row_key
+from tillhouse.llm.corpus import row_key, settle, settle_and_measure
 from tillhouse.llm.topics import Topics
+from tillhouse.operators.joins import join_parents
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -30,6 +34,10 @@ _SWEEPS, _TOLERANCE = 500, 1e-6
 # Targets count as met if no level is off by more than this share of the sample.
 _ACCEPTED_ERROR = 1e-3
 _SHRINKING, _SMALLEST_BUDGET = 0.9, 1e-6
+# Targets that are out of reach would otherwise drive a factor to infinity.
+_LARGEST_FACTOR = 1e30
+# A combination of levels is a few numbers, so this many take some 10 MB to fetch or broadcast.
+_CELLS_IN_MEMORY = 250_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +53,6 @@ class Mixture:
     raised to this power, which takes the weight off whatever dominates."""
     budget_share: float = 0.7
     """The share of the corpus's tokens to sample."""
-    min_share: float = 0.002
     seed: int = DEFAULT_SEED
 
 
@@ -53,43 +60,51 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), topics: int = 8
     """Per row: ``doc_id``, its three levels, ``n_tokens``, ``probability`` and ``sampled``.
 
     Tokens are the words of the whole text, and topics are learned from the corpus. For counts or
-    topics of your own, use :func:`sampling_probability`.
+    topics of your own, use :func:`with_probability`.
 
-    Null sources, languages and topics belong to the pooled level. A null or empty text weighs
+    Null is a level of its own, or with targets one of the other values. A null or empty text weighs
     nothing and is drawn like others of its levels. Every row counts and gives a row, but rows equal
     in id and text share their draw. An empty table gives an empty one. Other columns are ignored.
     """
-    learned, probability = _fit(docs, mixture, topics)
-    return learned.rows.select(
+    learned = Topics(docs, *_given(), count=topics)
+    return with_probability(learned.rows, "n_words", DIMENSIONS, mixture).select(
         "key.doc_id",
         *DIMENSIONS,
         F.col("n_words").alias("n_tokens"),
-        probability.alias("probability"),
-        (_draw(mixture) < probability).alias("sampled"),
+        "probability",
+        (_draw(mixture) < F.col("probability")).alias("sampled"),
     )
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture(), topics: int = 8) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`mix_documents` samples.
 
-    One pass over the texts fits and a second one draws, so they are never shuffled.
+    One pass over the texts fits and a second one draws. They are shuffled only if there are too
+    many combinations of levels to broadcast.
     """
-    learned, probability = _fit(docs, mixture, topics)
+    learned = Topics(docs, *_given(), count=topics)
+    rated = _fit(learned.rows, "n_words", DIMENSIONS, mixture)
     rows = docs.select(F.struct("*").alias("row"), *_given(), learned.of_text().alias("topic"))
-    return rows.where(_draw(mixture) < probability).select("row.*")
+    return rated(rows).where(_draw(mixture) < F.col("probability")).select("row.*")
 
 
-def sampling_probability(
+def with_probability(
     rows: DataFrame, tokens: str, dimensions: Sequence[str], mixture: Mixture = Mixture()
-) -> Column:
-    """Fit the factors to ``rows``, and return the expression for a row's probability.
+) -> DataFrame:
+    """Fit the factors to ``rows``, and give each row its ``probability``.
 
     Raises a ValueError if the targets contradict each other on these rows.
     """
-    if mixture.targets:
-        names = {name: [v for v in to if v is not None] for name, to in mixture.targets.items()}
-    else:
-        names = _large_values(rows, tokens, dimensions, mixture.min_share)
+    return _fit(rows, tokens, dimensions, mixture)(rows)
+
+
+def sampling_probability(
+    rows: DataFrame, tokens: str, dimensions: Sequence[str], mixture: Mixture
+) -> Column:
+    """Like :func:`with_probability` for a mixture with targets, but as an expression."""
+    if not mixture.targets:
+        raise ValueError(f"give targets for some of {list(dimensions)}, or use with_probability")
+    names = {name: [v for v in to if v is not None] for name, to in mixture.targets.items()}
     levels = [_level(dimension, values) for dimension, values in names.items()]
     totals = rows.where(F.col(tokens) > 0).groupBy(*levels).agg(F.sum(tokens)).toArrow()
     if not len(totals):
@@ -97,12 +112,8 @@ def sampling_probability(
     *cells, supply = (column.to_numpy() for column in totals.columns)
     table = TokenTable(cells, [len(values) + 1 for values in names.values()], supply.astype(float))
 
-    budget = mixture.budget_share * table.supply.sum()
-    if mixture.targets:
-        weights = [[mixture.targets[d].get(v, 0) for v in (None, *names[d])] for d in names]
-        factors = table.fit_weights(weights, budget)
-    else:
-        factors, _ = table.rake(table.marginals(table.flattened(mixture.temperature, budget)))
+    weights = [[mixture.targets[d].get(v, 0) for v in (None, *names[d])] for d in names]
+    factors = table.fit_weights(weights, mixture.budget_share * table.supply.sum())
 
     product = F.lit(1.0)
     for level, values in zip(levels, factors):
@@ -131,8 +142,7 @@ class TokenTable:
                 expected = np.bincount(levels, self.supply * np.minimum(rates, 1), len(target))
                 error = max(error, np.abs(expected - target).max() / target.sum())
                 change = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
-                # Targets that are out of reach would otherwise drive a factor to infinity.
-                change = np.where(factor > 1e30, np.minimum(change, 1), change)
+                change = np.where(factor > _LARGEST_FACTOR, np.minimum(change, 1), change)
                 factor *= change
                 rates *= change[levels]
             if error < _TOLERANCE:
@@ -170,29 +180,94 @@ def _given() -> list[Column]:
     return [row_key(), F.col("source").cast("string"), F.col("lang").cast("string")]
 
 
-def _fit(docs: DataFrame, mixture: Mixture, topics: int) -> tuple[Topics, Column]:
-    learned = Topics(docs, *_given(), count=topics)
-    return learned, sampling_probability(learned.rows, "n_words", DIMENSIONS, mixture)
+def _fit(
+    rows: DataFrame, tokens: str, dimensions: Sequence[str], mixture: Mixture
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the ``probability`` to these rows, or to others of the same levels."""
+    if mixture.targets:
+        probability = sampling_probability(rows, tokens, dimensions, mixture)
+        return lambda given: given.withColumn("probability", probability)
+
+    levels = {f"level_{n}": F.xxhash64(F.col(d).cast("string")) for n, d in enumerate(dimensions)}
+    supply = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("supply")
+    totals = rows.groupBy(*(level.alias(name) for name, level in levels.items())).agg(supply)
+    cells, count = settle_and_measure(totals, F.count("*"))
+    are_few = count <= _CELLS_IN_MEMORY
+    rates = (_rake_in_memory if are_few else _rake_by_joins)(cells, list(levels), mixture)
+    rates = rates.select(F.xxhash64(*levels).alias("_cell"), F.col("rate").alias("_rate"))
+
+    def rated(given: DataFrame) -> DataFrame:
+        cell = F.xxhash64(*levels.values()).alias("_cell")
+        given = given.select("*", cell)
+        if are_few:
+            joined = given.join(F.broadcast(rates), "_cell", "left")
+        else:
+            joined = join_parents(given, rates, "_cell", "left", like=rows.select(cell))
+        return joined.withColumn("probability", F.least("_rate", F.lit(1.0))).drop("_cell", "_rate")
+
+    return rated
+
+
+def _rake_in_memory(cells: DataFrame, levels: Sequence[str], mixture: Mixture) -> DataFrame:
+    """The ``rate`` of each combination of ``levels``: the product of its factors."""
+    fetched = cells.toArrow().sort_by([(level, "ascending") for level in levels])
+    supply, rates = fetched["supply"].to_numpy(), np.ones(len(fetched))
+    if (filled := supply > 0).any():
+        places = [np.unique(fetched[level].to_numpy(), return_inverse=True)[1] for level in levels]
+        sizes = [place.max() + 1 for place in places]
+        table = TokenTable([place[filled] for place in places], sizes, supply[filled])
+        wanted = table.flattened(mixture.temperature, mixture.budget_share * supply.sum())
+        factors, _ = table.rake(table.marginals(wanted))
+        rates = np.prod([factor[place] for factor, place in zip(factors, places)], axis=0)
+    return cells.sparkSession.createDataFrame(fetched.append_column("rate", pa.array(rates)))
+
+
+def _rake_by_joins(cells: DataFrame, levels: Sequence[str], mixture: Mixture) -> DataFrame:
+    """Like :func:`_rake_in_memory` for any number of combinations; only sums are fetched."""
+    factors = {level: f"{level}_factor" for level in levels}
+    rate = math.prod(map(F.col, factors.values()))
+    cells = cells.withColumn("wanted", _flattened(cells, mixture))
+    cells = cells.withColumns({factor: F.lit(1.0) for factor in factors.values()})
+    target, expected = F.col("target"), F.col("expected")
+    amiss = F.try_divide(F.max(F.abs(expected - target)), F.sum(target))
+    change = F.coalesce(F.try_divide(target, expected), F.lit(1.0))
+    for _ in range(_SWEEPS):
+        error = 0.0
+        for level, factor in factors.items():
+            marginals = cells.groupBy(level).agg(
+                F.sum("wanted").alias("target"),
+                F.sum(F.col("supply") * F.least(rate, F.lit(1.0))).alias("expected"),
+            )
+            marginals, off = settle_and_measure(marginals, amiss)
+            error = max(error, off)
+            step = F.least(change, F.when(F.col(factor) > _LARGEST_FACTOR, 1.0))
+            cells = join_parents(cells, marginals, level).withColumn(factor, F.col(factor) * step)
+            cells = settle(cells.drop("target", "expected"))
+        if error < _TOLERANCE:
+            break
+    return cells.withColumn("rate", rate)
+
+
+def _flattened(cells: DataFrame, mixture: Mixture) -> Column:
+    """:meth:`TokenTable.flattened` for a frame: the scale rises until no further cell runs out."""
+    supply = F.col("supply")
+    weight = F.when(supply > 0, supply**mixture.temperature).otherwise(0.0)
+    budget = mixture.budget_share * cells.agg(F.sum(supply)).first()[0]
+    scale, known = 0.0, -1
+    while True:
+        is_out = supply <= scale * weight
+        count, exhausted, open_weight = cells.agg(
+            F.count_if(is_out), F.sum(F.when(is_out, supply)), F.sum(F.when(~is_out, weight))
+        ).first()
+        if count <= known or not open_weight:
+            return F.least(supply, scale * weight)
+        scale, known = (budget - (exhausted or 0)) / open_weight, count
 
 
 def _draw(mixture: Mixture) -> Column:
     return Draws(mixture.seed, "mixture", "key")("draw")
 
 
-def _large_values(
-    rows: DataFrame, tokens: str, dimensions: Sequence[str], min_share: float
-) -> dict[str, list[str]]:
-    as_text = [F.col(name).cast("string").alias(str(n)) for n, name in enumerate(dimensions)]
-    rows = rows.where(F.col(tokens) > 0).select(F.col(tokens).alias("tokens"), *as_text)
-    least = min_share * (rows.agg(F.sum("tokens")).first()[0] or 0)
-    values = rows.unpivot("tokens", None, "dimension", "value").dropna()
-    sizes = values.groupBy("dimension", "value").agg(F.sum("tokens").alias("tokens"))
-    large = {name: [] for name in dimensions}
-    for dimension, value, _ in sorted(sizes.where(F.col("tokens") >= least).collect()):
-        large[dimensions[int(dimension)]].append(value)
-    return large
-
-
 def _level(dimension: str, values: Sequence[str]) -> Column:
     """A value's place among ``values``, counted from 1, or 0 for the pooled level."""
     place = F.array_position(constant(values), F.col(dimension).cast("string"))
