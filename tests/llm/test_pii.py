@@ -87,6 +87,26 @@ def test_revealing_terms_are_generalised_or_removed(
     assert found[30:] == [([], text) for text in telling_corpus[30:]]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_terms_count_wherever_they_stand_in_a_document(spark):
+    """One word is always far from the address, one sometimes, and one is also a part of it."""
+    filler = " ".join(f"word{n}" for n in range(30))
+    near = f"Kowalczyk {filler} Janek zymurgist janek@mail.example"
+    far = f"Kowalczyk zymurgist {filler} janek@mail.example"
+    found = [text for _, text in sanitised(spark, [near] * 12 + [far] * 8 + [filler] * 80)]
+    assert found[:12] == [f"[REMOVED] {filler} [REMOVED] [REMOVED] [EMAIL]"] * 12
+    assert found[12:] == [f"[REMOVED] [REMOVED] {filler} [EMAIL]"] * 8 + [filler] * 80
+
+
+def test_a_directory_is_not_multiplied_by_its_own_words(spark, event_log):
+    directory = " ".join(f"name{n} box{n}@mail.example" for n in range(1_000))
+    with event_log.recording():
+        found = sanitised(spark, [directory, "name"])
+    assert [text for _, text in found] == [" ".join(["[REMOVED] [EMAIL]"] * 1_000), "name"]
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+    assert sum(map(sum, stages)) < 50_000
+
+
 def test_an_empty_table(spark):
     assert pii.sanitise(documents(spark, [])).isEmpty()
 

@@ -1,7 +1,7 @@
 """Remove personal data, and also the words that would give it away.
 
 Protected entities are the identifiers in the texts, and any names that the caller adds. Taking them
-out is not enough if a word that keeps appearing next to one still points to it. Following Sánchez
+out is not enough if a word anywhere in the same documents still points to one. Following Sánchez
 and Batet (2016), the corpus itself tells how much a term ``t`` discloses about an entity ``c``::
 
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log(p(c))
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import attach, doc_id, row_key, settle, settle_and_measure, whole_text
-from tillhouse.llm.expressions import let, running
+from tillhouse.llm.expressions import let, powers_of_two, running
 from tillhouse.llm.pii_patterns import IDENTIFIERS, TERM_CHARS, Identifier, matches, named_entities
 from tillhouse.operators.joins import join_parents
 
@@ -39,10 +39,11 @@ class Disclosure:
 
     threshold: float = 0.95
     window: int = 10
-    """A term co-occurs with a mention if it is among so many terms before or after it."""
+    """The context of a mention is so many terms before and after it. It only tells copies apart:
+    a term co-occurs with the entity wherever it stands in the document."""
     min_contexts: int = 3
-    """A term that also occurs without the entity must do so in this many differently worded
-    windows. Copies are no further evidence, so chance neighbours do not spoil other documents."""
+    """A term that also occurs without the entity must meet it in this many differently worded
+    contexts. Copies are no further evidence, so chance neighbours do not spoil other documents."""
     stem_chars: int = 3
     names: Sequence[str] = ()
 
@@ -80,29 +81,64 @@ def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataF
 
     Terms are runs of letters and digits, in lower case; generalisations count as terms too.
     Probabilities are shares of documents. A generalisation is taken to be only as frequent as its
-    commonest term, which can overstate its disclosure but never hides one.
+    commonest term, which can overstate its disclosure but never hides one. Terms that only ever
+    stand inside identifiers go with those, and are not listed.
     """
-    mentions = settle(_mentions(docs, policy))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    terms = F.array_union("window", F.transform("window", lambda t: policy.generalisation(t)))
-    pairs = settle(
-        join_parents(mentions, settle(entities), "entity")
-        .withColumn("context", F.xxhash64("window"))
-        .withColumn("term", F.explode(terms))
-        .groupBy("term", "entity", "with_entity")
-        .agg(
-            F.count_distinct("document").alias("with_both"),
-            F.count_distinct("context").alias("contexts"),
+    evidence = _Evidence(docs, policy)
+    pairs = settle(evidence.pairs.where("is_established"))
+    named = join_parents(evidence.entities.select("entity", "circle"), pairs, "circle")
+    return named.drop("circle", "is_established")
+
+
+class _Evidence:
+    """What the documents that mention an entity say about their terms.
+
+    Entities with the same evidence form one ``circle``, which is scored once. So a long list of
+    addresses is not multiplied by its own words. ``entities`` has each entity's circle, and
+    ``pairs`` each term and circle whose disclosure reaches the threshold.
+    """
+
+    def __init__(self, docs: DataFrame, policy: Disclosure):
+        mentioning = settle(_mentioning(docs, policy))
+        mentions = mentioning.select("document", F.inline("mentions"))
+        self.entities, most = settle_and_measure(_entities(mentions, policy), F.max("with_entity"))
+        # Contexts are only compared with the minimum, which so many of one document already meet.
+        contexts = F.slice(F.sort_array(F.collect_set("context")), 1, max(policy.min_contexts, 1))
+        members = settle(
+            join_parents(mentions, self.entities, "entity")
+            .withColumn("context", F.when(F.col("is_varied"), F.col("context")).otherwise(0))
+            .groupBy("document", "circle", "with_entity")
+            .agg(contexts.alias("contexts"))
         )
-    )
 
-    prior = F.col("with_entity") / max(docs.count(), 1)
-    posterior = F.least(F.col("with_both") / F.col("with_term"), F.lit(1.0))
-    disclosure = F.try_divide(F.log2(posterior) - F.log2(prior), -F.log2(prior))
-    frequencies = settle(_document_frequencies(docs, policy).join(pairs, "term", "left_semi"))
-    scored = join_parents(pairs, frequencies, "term").withColumn("disclosure", disclosure)
-    is_established = (F.col("contexts") >= policy.min_contexts) | (posterior == 1)
-    return scored.where(is_established & (F.col("disclosure") >= policy.threshold))
+        total, with_term = max(docs.count(), 1), F.col("with_term")
+
+        def can_reveal(with_entity: Column) -> Column:
+            """Whether a term is rare enough, if it were in all the documents of such an entity."""
+            return with_term <= total * (with_entity / total) ** max(policy.threshold, 0) + 1
+
+        frequencies = _document_frequencies(docs, mentioning, policy)
+        rare = settle(frequencies.where(can_reveal(F.lit(most))))
+        forms = F.array_union("terms", F.transform("terms", lambda t: policy.generalisation(t)))
+        used = mentioning.select("document", F.explode(forms).alias("term"))
+        used = join_parents(used, rare, "term")
+        meetings = used.join(members, "document").where(can_reveal(F.col("with_entity")))
+
+        prior = F.col("with_entity") / total
+        posterior = F.least(F.col("with_both") / with_term, F.lit(1.0))
+        disclosure = F.try_divide(F.log2(posterior) - F.log2(prior), -F.log2(prior))
+        is_established = (F.col("contexts") >= policy.min_contexts) | (posterior == 1)
+        self.pairs = (
+            meetings.select("*", F.posexplode("contexts").alias("place", "context"))
+            .groupBy("term", "circle", "with_entity", "with_term")
+            .agg(
+                F.count_if(F.col("place") == 0).alias("with_both"),
+                F.count_distinct("context").alias("contexts"),
+            )
+            .withColumns({"disclosure": disclosure, "is_established": is_established})
+            .where(F.col("disclosure") >= policy.threshold)
+            .drop("contexts")
+        )
 
 
 def _terms(text: Column) -> Column:
@@ -114,36 +150,79 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(_terms(_folded(text)))
+
+
 def _each_distinct_term() -> Column:
-    return F.explode_outer(F.array_distinct(_terms(_folded(whole_text())))).alias("term")
+    return F.explode_outer(_distinct_terms(whole_text())).alias("term")
 
 
-def _mentions(docs: DataFrame, policy: Disclosure) -> DataFrame:
-    """A row per mention of an ``entity``: its ``document`` and the terms of its ``window``."""
+def _mentioning(docs: DataFrame, policy: Disclosure) -> DataFrame:
+    """A row per ``document`` with ``mentions``, each an entity and its context. It has all the
+    distinct ``terms``, and those of them that are ``enclosed`` by identifiers wherever they are."""
+    text, found = F.col("text"), F.col("found")
 
     def mentions_of(identifier: Identifier) -> Column:
         def describe(match: Column) -> Column:
             before, after = F.reverse(_terms(_folded(match.before))), _terms(_folded(match.after))
             entity = F.concat(F.lit(f"{identifier.kind}:"), identifier.canonical(match.value))
             window = F.concat(F.slice(before, 1, policy.window), F.slice(after, 1, policy.window))
-            return F.struct(entity.alias("entity"), window.alias("window"))
+            mention = F.struct(entity.alias("entity"), F.xxhash64(window).alias("context"))
+            # Without a kind, a span is replaced by bare brackets, which add no term.
+            span = _as_span(F.lit(""), match).alias("span")
+            return F.struct(mention.alias("mention"), span, match.value.alias("value"))
 
-        return F.transform(identifier.find(F.col("text")), describe)
+        return F.transform(identifier.find(text), describe)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("document"), whole_text())
-    return numbered.select("document", F.inline(F.concat(*map(mentions_of, policy.identifiers))))
+    everything = F.array(F.concat(*map(mentions_of, policy.identifiers)))
+    if_any = F.explode(F.filter(everything, lambda mentions: F.size(mentions) > 0))
+    inside = _distinct_terms(F.array_join(found["value"], " "))
+    outside = _terms(_folded(_rewritten(text, found["span"], policy)))
+    return numbered.select("*", if_any.alias("found")).select(
+        "document",
+        found["mention"].alias("mentions"),
+        _distinct_terms(text).alias("terms"),
+        F.array_intersect(_distinct_terms(text), F.array_except(inside, outside)).alias("enclosed"),
+    )
 
 
-def _document_frequencies(docs: DataFrame, policy: Disclosure) -> DataFrame:
-    counts = docs.select(_each_distinct_term()).groupBy("term").count()
+def _entities(mentions: DataFrame, policy: Disclosure) -> DataFrame:
+    """Each entity's ``circle``. If it has too few contexts to matter, only its documents count."""
+    entities = mentions.groupBy("entity").agg(
+        F.count_distinct("document").alias("with_entity"),
+        (F.count_distinct("context") >= policy.min_contexts).alias("is_varied"),
+        F.sum_distinct(F.xxhash64("document").cast("decimal(28, 0)")).alias("documents"),
+    )
+    by_documents = F.concat_ws(":", "with_entity", "documents")
+    circle = F.when(F.col("is_varied"), F.col("entity")).otherwise(by_documents)
+    return entities.withColumn("circle", circle).drop("documents")
+
+
+def _document_frequencies(docs: DataFrame, mentioning: DataFrame, policy: Disclosure) -> DataFrame:
+    """The number of documents ``with_term``, for the terms that ever stand outside identifiers."""
+    uses = docs.select(_each_distinct_term(), F.lit(False).alias("is_enclosed"))
+    uses = uses.union(mentioning.select(F.explode("enclosed"), F.lit(True)))
+    counts = uses.groupBy("term").agg(
+        F.count_if(~F.col("is_enclosed")).alias("count"),
+        F.count_if("is_enclosed").alias("enclosed"),
+    )
     forms = F.explode(F.array("term", policy.generalisation(F.col("term"))))
-    counts = counts.select(forms.alias("term"), "count")
-    return counts.groupBy("term").agg(F.max("count").alias("with_term"))
+    is_open = F.bool_or(F.col("count") > F.col("enclosed"))
+    return (
+        counts.select(forms.alias("term"), "count", "enclosed")
+        .groupBy("term")
+        .agg(F.max("count").alias("with_term"), is_open.alias("is_open"))
+        .where("is_open")
+        .drop("is_open")
+    )
 
 
 def _terms_to_hide(docs: DataFrame, policy: Disclosure) -> DataFrame:
     """Per affected document, the hashes of its revealing terms and whether each is generalised."""
-    revealing = settle(revealing_terms(docs, policy).select("term").distinct())
+    pairs = _Evidence(docs, policy).pairs.where("is_established")
+    revealing = settle(pairs.select("term").distinct())
     term, is_stem = F.col("term"), F.col("term").endswith("*")
     stems = revealing.where(is_stem).select(term.alias("stem"), F.lit(True).alias("reveals"))
     terms = revealing.where(~is_stem).withColumn("stem", policy.generalisation(term))
@@ -161,34 +240,44 @@ def _terms_to_hide(docs: DataFrame, policy: Disclosure) -> DataFrame:
         hits = used.join(F.broadcast(verdicts), "hash")
     else:
         hits = join_parents(used, verdicts, "hash")
-    return settle(
-        hits.groupBy("key").agg(F.collect_set(F.struct("hash", "generalised")).alias("verdicts"))
-    )
+    ordered = F.sort_array(F.collect_set(F.struct("hash", "generalised")))
+    return settle(hits.groupBy("key").agg(ordered.alias("verdicts")))
+
+
+def _as_span(kind: Column, match: Column) -> Column:
+    return F.struct(kind.alias("kind"), *(match[f].alias(f) for f in ("start", "end")))
 
 
 def _as_spans(kind: str, found: Column) -> Column:
-    def span(match: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), *(match[f].alias(f) for f in ("start", "end")))
+    return F.transform(found, lambda match: _as_span(F.lit(kind), match))
 
-    return F.transform(found, span)
+
+def _kind_of_term(verdicts: Column, steps: Column, term_hash: Column) -> Column:
+    """What becomes of a term, or null. A long text has many verdicts, so they are bisected."""
+
+    def advance(place: Column, step: Column) -> Column:
+        ahead = place + step
+        return F.when(F.get(verdicts, ahead).hash <= term_hash, ahead).otherwise(place)
+
+    def kind_at(place: Column) -> Column:
+        kind = F.when(verdicts[place].generalised, GENERALISED).otherwise(REMOVED)
+        return F.when(verdicts[place].hash == term_hash, kind)
+
+    return F.aggregate(steps, F.lit(0), advance, kind_at)
 
 
 def _with_term_spans(identifiers: Column, text: Column, verdicts: Column) -> Column:
-    def of_kind(terms: Column, kind: str) -> Column:
-        def is_hit(match: Column) -> Column:
-            term_hash = F.xxhash64(_folded(match.value)).alias("hash")
-            verdict = F.struct(term_hash, F.lit(kind == GENERALISED).alias("generalised"))
-            return F.array_contains(verdicts, verdict)
+    def hits(steps: Column) -> Column:
+        def judged(match: Column) -> Column:
+            kind = let(F.xxhash64(_folded(match.value)), partial(_kind_of_term, verdicts, steps))
+            return _as_span(kind, match)
 
-        return _as_spans(kind, F.filter(terms, is_hit))
+        return F.filter(F.transform(matches(text, _TERM), judged), _is_term)
 
     def in_the_open(ordered: Column, covered: Column) -> Column:
         return F.filter(ordered, lambda span, n: _is_term(span) & (span.end > covered[n]))
 
-    everything = let(
-        matches(text, _TERM),
-        lambda terms: F.concat(identifiers, of_kind(terms, GENERALISED), of_kind(terms, REMOVED)),
-    )
+    everything = F.concat(identifiers, let(powers_of_two(F.size(verdicts)), hits))
     listed = F.concat(identifiers, F.sort_array(_along_text(everything, in_the_open)))
     return F.when(verdicts.isNotNull(), listed).otherwise(identifiers)
 
