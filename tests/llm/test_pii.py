@@ -83,7 +83,7 @@ def test_revealing_terms_are_generalised_or_removed(
     assert found[0][1] == f"{prose(1, 3)} Kow*, the [REMOVED], [REMOVED] [EMAIL] {prose(-1, 3)}"
     assert [span[0] for span in found[0][0]] == ["email", "generalised", "removed", "removed"]
     assert found[20] == ([("removed", 11, 20)], "İ😀 ask the [REMOVED]")
-    assert found[21][1] == "Quux is all that copies have next to [IP]"
+    assert found[21][1] == "[REMOVED] " * 8 + "[IP]"
     assert found[30:] == [([], text) for text in telling_corpus[30:]]
 
 
@@ -98,6 +98,13 @@ def test_terms_count_wherever_they_stand_in_a_document(spark):
     assert found[12:] == [f"[REMOVED] [REMOVED] {filler} [EMAIL]"] * 8 + [filler] * 80
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_copied_signature_is_hidden_without_spoiling_other_documents(spark):
+    others = ["Kowalczyk street", "street 10.0.0.1", *["kowtow street"] * 300]
+    found = [text for _, text in sanitised(spark, ["Kowalczyk, jk@mail.example"] * 100 + others)]
+    assert found == ["Kow*, [EMAIL]"] * 100 + [others[0], "street [IP]", *others[2:]]
+
+
 def test_a_directory_is_not_multiplied_by_its_own_words(spark, event_log):
     directory = " ".join(f"name{n} box{n}@mail.example" for n in range(1_000))
     with event_log.recording():

@@ -7,8 +7,9 @@ and Batet (2016), the corpus itself tells how much a term ``t`` discloses about
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log(p(c))
 
 This is 0 for an unrelated term and 1 for one that never occurs without the entity. A term above the
-threshold is generalised to its first letters wherever it stands, or removed if even those disclose
-too much. All counts cover every document, and everything is DataFrame operations.
+threshold is generalised to its first letters, or removed if even those disclose too much: always in
+the documents that mention the entity, and in all others unless ``Disclosure.min_contexts`` spares
+them. All counts cover every document, and everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class Disclosure:
     """The context of a mention is so many terms before and after it. It only tells copies apart:
     a term co-occurs with the entity wherever it stands in the document."""
     min_contexts: int = 3
-    """A term that also occurs without the entity must meet it in this many differently worded
+    """To be hidden in documents without the entity too, a term must meet it in this many different
     contexts. Copies are no further evidence, so chance neighbours do not spoil other documents."""
     stem_chars: int = 3
     names: Sequence[str] = ()
@@ -77,7 +78,8 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
-    """Each ``term`` and ``entity`` whose ``disclosure`` reaches the threshold.
+    """Each ``term`` and ``entity`` whose ``disclosure`` reaches the threshold, on enough evidence
+    to hide the term in all documents.
 
     Terms are runs of letters and digits, in lower case; generalisations count as terms too.
     Probabilities are shares of documents. A generalisation is taken to be only as frequent as its
@@ -85,7 +87,7 @@ def revealing_terms(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataF
     stand inside identifiers go with those, and are not listed.
     """
     evidence = _Evidence(docs, policy)
-    pairs = settle(evidence.pairs.where("is_established"))
+    pairs = evidence.pairs.where("is_established")
     named = join_parents(evidence.entities.select("entity", "circle"), pairs, "circle")
     return named.drop("circle", "is_established")
 
@@ -99,12 +101,12 @@ class _Evidence:
     """
 
     def __init__(self, docs: DataFrame, policy: Disclosure):
-        mentioning = settle(_mentioning(docs, policy))
+        self._mentioning = mentioning = settle(_mentioning(docs, policy))
         mentions = mentioning.select("document", F.inline("mentions"))
         self.entities, most = settle_and_measure(_entities(mentions, policy), F.max("with_entity"))
         # Contexts are only compared with the minimum, which so many of one document already meet.
         contexts = F.slice(F.sort_array(F.collect_set("context")), 1, max(policy.min_contexts, 1))
-        members = settle(
+        self._members = members = settle(
             join_parents(mentions, self.entities, "entity")
             .withColumn("context", F.when(F.col("is_varied"), F.col("context")).otherwise(0))
             .groupBy("document", "circle", "with_entity")
@@ -128,7 +130,7 @@ class _Evidence:
         posterior = F.least(F.col("with_both") / with_term, F.lit(1.0))
         disclosure = F.try_divide(F.log2(posterior) - F.log2(prior), -F.log2(prior))
         is_established = (F.col("contexts") >= policy.min_contexts) | (posterior == 1)
-        self.pairs = (
+        self.pairs = settle(
             meetings.select("*", F.posexplode("contexts").alias("place", "context"))
             .groupBy("term", "circle", "with_entity", "with_term")
             .agg(
@@ -140,6 +142,12 @@ class _Evidence:
             .drop("contexts")
         )
 
+    def beside_entities(self, pairs: DataFrame) -> DataFrame:
+        """Each of these pairs with the ``key`` of every document that has its term and circle."""
+        used = self._mentioning.select("key", "document", F.explode("terms").alias("term"))
+        found = join_parents(used, pairs, "term")
+        return found.join(self._members, ["document", "circle"], "left_semi")
+
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
@@ -175,13 +183,15 @@ def _mentioning(docs: DataFrame, policy: Disclosure) -> DataFrame:
 
         return F.transform(identifier.find(text), describe)
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("document"), whole_text())
+    document = F.monotonically_increasing_id().alias("document")
+    numbered = docs.select(document, row_key(), whole_text())
     everything = F.array(F.concat(*map(mentions_of, policy.identifiers)))
     if_any = F.explode(F.filter(everything, lambda mentions: F.size(mentions) > 0))
     inside = _distinct_terms(F.array_join(found["value"], " "))
     outside = _terms(_folded(_rewritten(text, found["span"], policy)))
     return numbered.select("*", if_any.alias("found")).select(
         "document",
+        "key",
         found["mention"].alias("mentions"),
         _distinct_terms(text).alias("terms"),
         F.array_intersect(_distinct_terms(text), F.array_except(inside, outside)).alias("enclosed"),
@@ -221,18 +231,21 @@ def _document_frequencies(docs: DataFrame, mentioning: DataFrame, policy: Disclo
 
 def _terms_to_hide(docs: DataFrame, policy: Disclosure) -> DataFrame:
     """Per affected document, the hashes of its revealing terms and whether each is generalised."""
-    pairs = _Evidence(docs, policy).pairs.where("is_established")
-    revealing = settle(pairs.select("term").distinct())
+    evidence = _Evidence(docs, policy)
+    everywhere = F.bool_or("is_established").alias("everywhere")
+    revealing = settle(evidence.pairs.groupBy("term").agg(everywhere))
     term, is_stem = F.col("term"), F.col("term").endswith("*")
     stems = revealing.where(is_stem).select(term.alias("stem"), F.lit(True).alias("reveals"))
     terms = revealing.where(~is_stem).withColumn("stem", policy.generalisation(term))
     can_generalise = F.col("reveals").isNull() & (F.length(term) > policy.stem_chars)
+    judged = join_parents(terms, stems, "stem", "left").select(
+        "term", "everywhere", F.xxhash64(term).alias("hash"), can_generalise.alias("generalised")
+    )
     verdicts, count = settle_and_measure(
-        join_parents(terms, stems, "stem", "left").select(
-            F.xxhash64(term).alias("hash"), can_generalise.alias("generalised")
-        ),
-        F.count("*"),
+        judged.where("everywhere").select("hash", "generalised"), F.count("*")
     )
+    confined = judged.where(~F.col("everywhere"))
+    confined = settle(join_parents(evidence.pairs.select("term", "circle"), confined, "term"))
 
     used = docs.select(row_key(), "text").select("key", _each_distinct_term())
     used = used.select("key", F.xxhash64("term").alias("hash"))
@@ -240,6 +253,7 @@ def _terms_to_hide(docs: DataFrame, policy: Disclosure) -> DataFrame:
         hits = used.join(F.broadcast(verdicts), "hash")
     else:
         hits = join_parents(used, verdicts, "hash")
+    hits = hits.union(evidence.beside_entities(confined).select(hits.columns))
     ordered = F.sort_array(F.collect_set(F.struct("hash", "generalised")))
     return settle(hits.groupBy("key").agg(ordered.alias("verdicts")))
 
