@@ -16,9 +16,10 @@ from tillhouse.operators.frames import literal_frame
 
 def plain_dedup(rows: list[tuple], match: LineMatch) -> list[tuple]:
     def is_near(line: str, other: str) -> bool:
-        comparable = min(len(line), len(other)) >= match.min_near_chars
-        close = abs(len(line) - len(other)) <= match.max_edits
-        return comparable and close and edit_distance(line, other) <= match.max_edits
+        shorter, longer = sorted((len(line), len(other)))
+        allowed = min(match.max_edits, longer * match.max_edits // match.min_near_chars)
+        comparable = shorter >= match.min_chars and longer - shorter <= allowed
+        return comparable and edit_distance(line, other) <= allowed
 
     seen, results = set(), []
     for doc, text in sorted(rows):
@@ -61,6 +62,18 @@ def test_every_near_repeat_is_found(spark, match):
     assert_rows(dedup_lines(documents(spark, rows), match), expected)
 
 
+def test_the_allowed_edits_grow_with_the_longer_line(spark):
+    cases = [(32, 2, 1), (33, 2, 1), (31, 2, 0), (26, 1, 1), (16, 1, 1), (15, 1, 0)]
+    rows, expected = [], []
+    for length, edits, n_near in cases:
+        for at in range(length - edits + 1):
+            for order in (1, -1):
+                line = sha256(str(len(rows)))[:length]
+                expected.append((len(rows), n_near))
+                rows.append((len(rows), "\n".join([line, line[:at] + line[at + edits :]][::order])))
+    assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "n_near"), expected)
+
+
 def test_lines_that_only_share_an_opening_are_not_all_compared(spark, event_log):
     """Their one common segment has 4,000 lines; tiling it would move eight million rows."""
     lines = [f"The same opening for all: {sha256(str(n))[:44]}" for n in range(4_000)]

@@ -24,13 +24,18 @@ _CHAR_BYTES = 4
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """Whether at most ``max_edits`` (up to 14) insertions, deletions and substitutions of code
     points turn one text into the other. Neither text may be null."""
+    return bounded_distance(left, right, max_edits) <= max_edits
+
+
+def bounded_distance(left: Column, right: Column, max_edits: int) -> Column:
+    """The edit distance if it is at most ``max_edits``, else something larger."""
     if not 0 <= max_edits <= 14:
         raise ValueError("the band must fit in a 32-bit integer")
     pair = F.struct(left.cast("binary").alias("a"), right.cast("binary").alias("b"))
     pair = let(pair, _without_common_start)
     pair = let(pair, _without_common_end)
     pair = let(pair, lambda texts: _both(texts, lambda x: F.encode(x.cast("string"), "UTF-32")))
-    return let(pair, lambda texts: _banded_distance(texts.a, texts.b, max_edits)) <= max_edits
+    return let(pair, lambda texts: _banded_distance(texts.a, texts.b, max_edits))
 
 
 def _both(pair: Column, change: Callable[[Column], Column]) -> Column:

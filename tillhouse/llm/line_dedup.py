@@ -5,6 +5,7 @@ segments, of which any ``max_edits`` edits leave one intact and close to its pla
 indexed under its segments and probes with the few substrings that could be such a survivor. The
 index is divided by length, in classes that share one way of cutting, so a line needs one or two
 sets of probes instead of one per length. Candidates are verified by a bit-parallel edit distance.
+Short lines are allowed fewer edits, and so are cut into fewer segments.
 
 Exact copies are aggregated away first, and all steps before the verification move only hashes.
 Pairs are never listed: a semi-join stops at a line's first earlier match. Where very many different
@@ -29,7 +30,7 @@ from tillhouse.llm.corpus import (
     settle_and_measure,
     whole_text,
 )
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.edit_distance import bounded_distance
 from tillhouse.llm.expressions import indices, let
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import before_fan_out, join_parents
@@ -48,7 +49,8 @@ class LineMatch:
     min_chars: int = 10
     """Shorter lines, such as blank ones and closing brackets, always stay."""
     min_near_chars: int = 32
-    """Lines shorter than this only match their exact copies."""
+    """Two lines may differ by ``max_edits`` if the longer has this length, and below it by
+    proportionally fewer, rounded down."""
     tile_lines: int = 256
     """About so many lines of a shared segment meet as many others in one tile."""
 
@@ -56,12 +58,16 @@ class LineMatch:
         if not 1 <= self.max_edits <= _CLASS_CHARS // 2 or self.min_near_chars < _CLASS_CHARS:
             raise ValueError("allow 1 to 8 edits, in lines of at least 16 characters")
 
+    def chars_for(self, edits: int) -> int:
+        """The length from which a line is allowed so many edits."""
+        return -(-edits * self.min_near_chars // self.max_edits)
+
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_copies`` and ``n_near``.
 
     Texts are split at line feeds, and lines are ordered by ``doc_id`` and position. A line goes if
-    it equals an earlier one (``n_copies``), or else is within ``max_edits`` of an earlier one
+    it equals an earlier one (``n_copies``), or else is within the allowed edits of an earlier one
     (``n_near``), whether or not that one stays. The other lines keep their order.
 
     A null text stays null and has no lines; an empty one stays empty. Null ids sort first. Rows
@@ -139,18 +145,34 @@ def _first_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _segment_keys(match: LineMatch) -> Column:
-    """The hashes that a line probes with. The first ``max_edits + 1`` are its own segments.
+    """The hashes that a line probes with, for each number of edits in turn.
+
+    A line takes part for every number that a pair with it may be allowed. So it also meets a
+    slightly longer twin that is allowed more edits than itself.
+    """
+    chars, tiers = F.col("chars"), []
+    for edits in range(1, match.max_edits + 1):
+        takes_part = chars >= match.chars_for(edits) - edits
+        if edits < match.max_edits:
+            takes_part &= chars < match.chars_for(edits + 1)
+        tiers.append(F.when(takes_part, _keys_within(edits, match.chars_for(edits))))
+    return F.array(*tiers)
+
+
+def _keys_within(edits: int, from_chars: int) -> Column:
+    """The hashes that a line probes with. The first ``edits + 1`` are its own segments.
 
     If the lines match, some segment ``n`` is intact with at most ``n`` edits before it and at most
-    ``max_edits - n`` after it. So it lies at most ``n`` characters off, and the last segment lies
+    ``edits - n`` after it. So it lies at most ``n`` characters off, and the last segment lies
     at the very end.
     """
-    edits, chars = match.max_edits, F.col("chars")
+    chars = F.col("chars")
     own_places = [(number, 0) for number in range(edits + 1)]
     shifted_places = [(n, shift) for n in range(edits) for shift in range(-n, n + 1) if shift]
 
     def shortest_in_class(length: Column) -> Column:
-        return length - length % _CLASS_CHARS
+        start = length - length % _CLASS_CHARS
+        return F.when(start > from_chars, start).otherwise(from_chars - edits)
 
     def keys(shortest: Column) -> Column:
         width = (shortest / (edits + 1)).cast("int")
@@ -163,13 +185,14 @@ def _segment_keys(match: LineMatch) -> Column:
 
     own, lower, upper = (shortest_in_class(chars + change) for change in (0, -edits, edits))
     of_next_class = F.when(lower != upper, keys(lower + upper - own)).otherwise(F.array())
-    return F.when(chars >= match.min_near_chars, F.array_union(keys(own), of_next_class))
+    return F.array_union(keys(own), of_next_class)
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFrame:
-    """The places of the distinct lines that are within ``max_edits`` of an earlier line."""
-    keys = firsts.select(*_PLACE, F.posexplode("segments").alias("slot", "segment"))
-    keys = keys.select(*_PLACE, "segment", (F.col("slot") <= match.max_edits).alias("is_own"))
+    """The places of the distinct lines that are within the allowed edits of an earlier line."""
+    keys = firsts.select(*_PLACE, F.posexplode("segments").alias("tier", "segments"))
+    keys = keys.select(*_PLACE, "tier", F.posexplode("segments").alias("slot", "segment"))
+    keys = keys.select(*_PLACE, "segment", (F.col("slot") <= F.col("tier") + 1).alias("is_own"))
     shared, most_blocks = _shared_segments(keys, match)
     suspects = settle(_with_text(docs, settle(join_parents(keys, shared, "segment"))))
     suspects = suspects.select(*_PLACE, "line", F.length("line").alias("chars"), F.inline("hits"))
@@ -263,10 +286,11 @@ def _matched(probes: DataFrame, indexed: DataFrame, wave: range, match: LineMatc
         .withColumn("lane", F.explode(indices(F.col("lanes"))))
     )
     later, earlier = F.col("later"), F.col("earlier")
-    is_candidate = (earlier.place < later.place) & (
-        F.abs(earlier.chars - later.chars) <= match.max_edits
-    )
-    is_match = F.when(is_candidate, within_edits(earlier.line, later.line, match.max_edits))
+    length = F.least(F.greatest(earlier.chars, later.chars), F.lit(match.min_near_chars))
+    allowed = F.floor(length * match.max_edits / match.min_near_chars)
+    is_candidate = (earlier.place < later.place) & (F.abs(earlier.chars - later.chars) <= allowed)
+    distance = bounded_distance(earlier.line, later.line, match.max_edits)
+    is_match = F.when(is_candidate, distance <= allowed)
     left, right = in_tiles(probes, "later").alias("l"), in_tiles(indexed, "earlier").alias("r")
     same_tile = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in _TILE]
     return left.join(right, [*same_tile, is_match], "left_semi").select("later.place.*")
