@@ -66,6 +66,18 @@ def test_centrality_of_the_awkward_shop(spark, awkward, awkward_rows):
     assert_ranks(product_centrality(spark, awkward), lines)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_centrality_shuffles_the_edges_once_however_many_passes_it_takes(spark, event_log):
+    rng = random.Random(5)
+    lines = [(order, product) for order in range(150) for product in rng.sample(range(200), 20)]
+    edges = {pair for basket in baskets_of(lines) for pair in permutations(basket, 2)}
+    baskets = Baskets(literal_frame(spark, lines, "order_id bigint, product_id bigint"), 20)
+    with event_log.recording():
+        assert_ranks(product_ranks(baskets, 0.85, 1e-8), lines)
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+    assert sum(sum(tasks) >= len(edges) for tasks in stages) == 1
+
+
 def test_centrality_without_lines(spark, empty):
     assert product_centrality(spark, empty).isEmpty()
 

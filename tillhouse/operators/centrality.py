@@ -5,19 +5,30 @@ Let ``W`` hold the weights and ``D`` each product's total weight. The scores are
 conjugate gradients solve it in a fraction of the passes that power iteration needs. The form by
 Chronopoulos and Gear (1989) takes all inner products of a pass at one point, which makes each
 pass a single Spark write.
+
+The edges far outnumber the products, so they move only once: ``W`` is cut into a square grid of
+tiles, each cached as one partition. A pass sends a product's value to the tiles of its row and gets
+one partial sum back from each tile of its column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import join_parents
 from tillhouse.session import run_together
-from tillhouse.sources.workspace import stage
+from tillhouse.sources.workspace import stage, stage_and_count
 
 _MAX_PASSES = 500
+# A task holds the values of one band of products and the sums of another, but none of its edges.
+_BAND_PRODUCTS, _MIN_BANDS = 2_000_000, 3
 
 
 def product_ranks(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
@@ -35,19 +46,38 @@ def product_ranks(baskets: Baskets, damping: float, tolerance: float) -> DataFra
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
-    """Both directions of every pair, sorted by target so that a pass adds them up in place."""
+    """Both directions of every pair."""
     first, second, weight = pairs.columns
     directions = F.stack(F.lit(2), first, second, second, first).alias("product_id", "to")
-    edges = pairs.select(directions, F.col(weight).alias("weight"))
-    return stage(edges.orderBy("to", "product_id"))
+    return pairs.select(directions, F.col(weight).alias("weight"))
+
+
+def _band(product: str, bands: int) -> Column:
+    return F.pmod(F.xxhash64(product), F.lit(bands)).cast("int")
+
+
+@contextmanager
+def _tiled(edges: DataFrame, bands: int) -> Iterator[DataFrame]:
+    """The edges with their ``tile``, kept on the executors' disks for the length of a block."""
+    tiles = edges.withColumn("tile", _band("product_id", bands) * bands + _band("to", bands))
+    tiles = tiles.repartitionById(bands**2, "tile").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Joins can rely on the partitioning of a cache only once it is filled.
+        tiles.count()
+        yield tiles
+    finally:
+        tiles.unpersist()
 
 
-def _weighted_sums(values: DataFrame, edges: DataFrame, large: DataFrame) -> DataFrame:
+def _weighted_sums(values: DataFrame, tiles: DataFrame, bands: int, large: DataFrame) -> DataFrame:
     """``W`` times the column ``value``, as ``received`` per product.
 
     A large basket has no edges: each of its products receives the basket's sum less its own value.
     """
-    along_edges = join_parents(edges, values, "product_id").select(
+    first_tile = _band("product_id", bands) * bands
+    sent = values.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + bands - 1)))
+    sent = sent.repartitionById(bands**2, "tile").hint("shuffle_hash")
+    along_edges = tiles.join(sent, ["tile", "product_id"]).select(
         "to", F.col("weight") * F.col("value")
     )
     members = join_parents(large, values, "product_id")
@@ -69,6 +99,22 @@ def _total_weights(edges: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _solve(edges: DataFrame, large: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The scores, from a grid with a tile for every core and a bounded number of products each."""
+    totals, products = stage_and_count(_total_weights(edges, large))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    bands = math.ceil(max(_MIN_BANDS, math.sqrt(cores), products / _BAND_PRODUCTS))
+    with _tiled(edges, bands) as tiles:
+        return _iterate(totals, tiles, bands, large, damping, tolerance)
+
+
+def _iterate(
+    totals: DataFrame,
+    tiles: DataFrame,
+    bands: int,
+    large: DataFrame,
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
     """Run the iteration on one row per product.
 
     ``d`` is the product's total weight, ``x`` the solution so far, ``r`` the residual, ``p`` the
@@ -76,11 +122,12 @@ def _solve(edges: DataFrame, large: DataFrame, damping: float, tolerance: float)
     """
     d, x, r, p, s, w = (F.col(name) for name in "dxrpsw")
     start = {"x": F.lit(0.0), "r": F.lit(1.0), "p": F.lit(0.0), "s": F.lit(0.0)}
-    state = stage(_total_weights(edges, large)).withColumns(start)
+    state = totals.withColumns(start)
     step = earlier_norm = None
 
     for _ in range(_MAX_PASSES):
-        received = _weighted_sums(state.select("product_id", (r / d).alias("value")), edges, large)
+        values = state.select("product_id", (r / d).alias("value"))
+        received = _weighted_sums(values, tiles, bands, large).hint("merge")
         seen = Observation()
         state = stage(
             state.join(received, "product_id")
