@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_rows
 from tillhouse.operators.frames import literal_frame
-from tillhouse.session import run_together
+from tillhouse.session import run_together, session_settings
 from tillhouse.sources import dataset as dataset_module
 from tillhouse.sources import workspace
 from tillhouse.sources.dataset import DELETED, Dataset
@@ -78,6 +78,24 @@ def test_many_appends_are_merged_into_few_folders(spark, target, named, monkeypa
     assert_rows(dataset["things"], [(key, "a") for key in range(7)])
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_folded_changes_reach_every_sorted_copy(spark, target, named, event_log, broadcast):
+    rows = {key: str(key % 7) for key in range(2_000)}
+    dataset = Dataset(spark, target)
+    dataset.store_sorted("things", named(*rows.items()), ["name", "id"])
+    dataset.upsert("things", named((1, "changed"), (-1, "new")), ["id"])
+    dataset.delete("things", named((2, rows.pop(2))).select("id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast}
+    with event_log.recording(), session_settings(spark, settings):
+        dataset.fold("things")
+    assert not dataset.tables["things"].changes
+    for column in ("name", "id"):
+        assert_rows(dataset.sorted_by("things", column), (rows | {1: "changed", -1: "new"}).items())
+    if broadcast != "-1":
+        stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+        assert sum(map(sum, stages)) < 100
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         (staged,) = run_together(spark, lambda: workspace.stage(spark.range(3)))

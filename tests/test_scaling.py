@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tillhouse.operators import synthetic
+from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.joins import join_in_slices, join_parents
+from tillhouse.operators.statistics import exact_statistics
 from tillhouse.plans import catalogue, reports
 from tillhouse.session import session_settings
 
@@ -98,3 +100,13 @@ def test_a_many_to_many_join_spreads_its_hot_key(spark, children):
     joined = join_in_slices(children, partners, "key", slice_rows=100)
     assert_rows(joined, rows_of(children.join(partners, "key")))
     assert len(set(rows_of(joined.where("key = 0").select(F.spark_partition_id())))) >= 6
+
+
+def test_exact_statistics_shuffle_neighbouring_ids_together(spark, event_log):
+    lowest, highest = -(2**63), 2**63 - 1
+    odd = literal_frame(spark, [(lowest,), (highest,), (-1,), (5,), (None,)], "id bigint")
+    with event_log.recording():
+        found = rows_of(exact_statistics(spark.range(6_400).union(odd)))
+    assert found == [("id", 6_405, 6_403, 1, str(lowest), str(highest))]
+    stages = event_log.per_task("Shuffle Write Metrics", "Shuffle Records Written").values()
+    assert sum(map(sum, stages)) < 640
