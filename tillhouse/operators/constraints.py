@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import any_null, union_all
-from tillhouse.operators.joins import join_parents
+from tillhouse.operators.joins import join_parents, repeat_counts
 from tillhouse.operators.lookups import Lookup
 from tillhouse.schema import SHOP_TABLES, ForeignKey, Table, Tables
 from tillhouse.session import map_together
@@ -28,15 +28,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+def repeated_values(rows: DataFrame, column: str, row_count: int = 0) -> DataFrame:
     """The values that break a unique rule, with their ``occurrences``. Nulls never clash."""
-    return broken_keys(rows.where(F.col(column).isNotNull()), column)
+    return broken_keys(rows.where(F.col(column).isNotNull()), column, row_count)
 
 
-def broken_keys(rows: DataFrame, column: str = "id") -> DataFrame:
+def broken_keys(rows: DataFrame, column: str = "id", row_count: int = 0) -> DataFrame:
     """The values that cannot be a primary key, with their ``occurrences``: repeated or null."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("occurrences"))
-    return counts.where((F.col("occurrences") > 1) | F.col(column).isNull())
+    return repeat_counts(rows, column, row_count)
 
 
 def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
@@ -54,13 +53,27 @@ def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
-def orphans(tables: Tables, rules: Iterable[Table] = SHOP_TABLES) -> DataFrame:
-    """One row per child row and foreign key whose value is no id of the parent table."""
+def row_counts(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[str, int]:
+    """The number of rows in these tables and in their parents."""
+    names = {table.name for table in rules}
+    names |= {key.parent for table in rules for key in table.foreign_keys}
+    spark = tables[rules[0].name].sparkSession
+    return dict(zip(names, map_together(spark, lambda name: tables[name].count(), names)))
+
+
+def orphans(
+    tables: Tables, rules: Iterable[Table] = SHOP_TABLES, sizes: Mapping[str, int] | None = None
+) -> DataFrame:
+    """One row per child row and foreign key whose value is no id of the parent table.
+
+    With the tables' :func:`row_counts` as ``sizes``, a task's memory does not grow with them.
+    """
 
     def of_key(table: Table, key: ForeignKey) -> DataFrame:
         children = tables[table.name].select("id", key.column).dropna(subset=[key.column])
         parents = tables[key.parent].select(F.col("id").alias(key.column))
-        return join_parents(children, parents, key.column, "left_anti").select(
+        row_count = sizes[table.name] + sizes[key.parent] if sizes else 0
+        return join_parents(children, parents, key.column, "left_anti", row_count=row_count).select(
             F.lit(table.name).alias("table_name"),
             F.col("id").alias("row_id"),
             F.lit(key.column).alias("column_name"),
@@ -73,7 +86,8 @@ def orphans(tables: Tables, rules: Iterable[Table] = SHOP_TABLES) -> DataFrame:
 
 def orphan_counts(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[str, int]:
     """Per table, the number of rows that miss at least one parent."""
-    counts = orphans(tables, rules).groupBy("table_name").agg(F.count_distinct("row_id"))
+    found = orphans(tables, rules, row_counts(tables, rules))
+    counts = found.groupBy("table_name").agg(F.count_distinct("row_id"))
     return {table.name: 0 for table in rules} | dict(counts.collect())
 
 
@@ -93,12 +107,12 @@ def broken_rules(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[s
 
     def audit(table: Table) -> list:
         rows = tables[table.name]
-        nulls = rows.where(any_null(table.required))
+        nulls, row_count = rows.where(any_null(table.required)), rows.count()
         findings = [nulls.select(F.lit("null_value").alias("rule"), F.lit(1).alias("rows"))]
         for column in ("id", *table.unique):
             rule = F.lit(f"{column}_repeated").alias("rule")
             surplus = (F.col("occurrences") - 1).alias("rows")
-            findings.append(repeated_values(rows, column).select(rule, surplus))
+            findings.append(repeated_values(rows, column, row_count).select(rule, surplus))
         return union_all(findings).groupBy("rule").sum("rows").collect()
 
     found = map_together(tables[rules[0].name].sparkSession, audit, rules)
