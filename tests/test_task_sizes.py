@@ -9,7 +9,7 @@ from tests import corner_shop
 from tests.support import rows_of, write_source
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import broken_keys
-from tillhouse.plans import loading
+from tillhouse.plans import integrity, loading
 from tillhouse.session import session_settings
 
 ROWS_PER_TASK = 1_000
@@ -52,3 +52,9 @@ def test_hot_and_null_keys_are_counted_in_small_tasks(spark, in_small_tasks):
     rows = spark.range(12_000, numPartitions=16).selectExpr(key)
     found = in_small_tasks(lambda: broken_keys(rows, row_count=12_000))
     assert dict(found) == {0: 4_000, 1: 2, None: 4_000} and len(found) == 3
+
+
+def test_orphans_are_listed_in_small_tasks(spark, shop, in_small_tasks):
+    found = in_small_tasks(lambda: integrity.check_foreign_keys(spark, shop))
+    expected = [("order_items", n, "order_id", "orders", 2_000) for n in range(6_000, 6_003)]
+    assert sorted(found) == expected

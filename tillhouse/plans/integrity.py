@@ -63,4 +63,5 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """List every orphan: one row per child row and foreign key that matches no parent."""
-    return constraints.orphans(Shop(spark, source))
+    shop = Shop(spark, source)
+    return constraints.orphans(shop, sizes=constraints.row_counts(shop))
