@@ -9,7 +9,7 @@ from tests import corner_shop
 from tests.support import rows_of, write_source
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import broken_keys
-from tillhouse.plans import integrity, loading
+from tillhouse.plans import integrity, loading, transfer
 from tillhouse.session import session_settings
 
 ROWS_PER_TASK = 1_000
@@ -58,3 +58,11 @@ def test_orphans_are_listed_in_small_tasks(spark, shop, in_small_tasks):
     found = in_small_tasks(lambda: integrity.check_foreign_keys(spark, shop))
     expected = [("order_items", n, "order_id", "orders", 2_000) for n in range(6_000, 6_003)]
     assert sorted(found) == expected
+
+
+def test_a_copy_by_sql_script_writes_less_than_its_text(spark, shop, in_small_tasks, event_log):
+    report = in_small_tasks(lambda: transfer.restore_sql_script(spark, shop))
+    assert ("order_items", 6_003, sum(range(6_003)), 0, 6_003, 0, 0) in report
+    text = sum(len(row[-1]) for row in rows_of(transfer.export_sql_dump(spark, shop)))
+    written = event_log.per_task("Output Metrics", "Bytes Written").values()
+    assert sum(map(sum, written)) < text / 2

@@ -6,6 +6,8 @@ so a script that was cut short restores nothing.
 
 Values may hold line breaks and text that looks like a statement. Each insert is therefore followed
 by a comment with a random token, at which Spark can split the files without parsing SQL.
+
+The files of inserts may be gzipped. They hold the same text, and a restore reads either kind.
 """
 
 from __future__ import annotations
@@ -34,14 +36,17 @@ def write_script(
     folder: str,
     rules: Sequence[Table] = SHOP_TABLES,
     reserved_ids: Mapping[str, int] | None = None,
+    compression: str = "none",
 ) -> None:
     token, files = secrets.token_hex(8), Files(spark)
     separator = f"\n-- {token}\n"
+    options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
 
     def write_inserts(table: Table) -> dict:
         seen, path = Observation(), exports.table_folder(table)
         inserts = tables[table.name].select(sql_dump.insert_statement(table).alias("sql_text"))
-        writer(inserts.observe(seen, *_measures())).text(join_path(folder, path), lineSep=separator)
+        output = writer(inserts.observe(seen, *_measures())).options(**options)
+        output.text(join_path(folder, path), lineSep=separator)
         return {"table": table.to_json(), "folder": path, **seen.get}
 
     def write_fixed(label: str, *statements: str) -> dict[str, int]:
