@@ -66,3 +66,8 @@ def test_a_copy_by_sql_script_writes_less_than_its_text(spark, shop, in_small_ta
     text = sum(len(row[-1]) for row in rows_of(transfer.export_sql_dump(spark, shop)))
     written = event_log.per_task("Output Metrics", "Bytes Written").values()
     assert sum(map(sum, written)) < text / 2
+
+
+def test_orphans_are_set_aside_in_small_tasks(spark, shop, in_small_tasks):
+    report = in_small_tasks(lambda: loading.load_with_quarantine(spark, shop))
+    assert [row for row in report if any(row[2:])] == [("order_items", 6_000, 3, 0)]

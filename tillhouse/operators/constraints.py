@@ -120,14 +120,20 @@ def broken_rules(tables: Tables, rules: Sequence[Table] = SHOP_TABLES) -> dict[s
 
 
 def mark_matches(
-    rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
+    rows: DataFrame,
+    column: str,
+    keys: DataFrame,
+    flag: str,
+    like: DataFrame | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add ``flag``: whether ``column`` is among ``keys``, a single column without repeats.
 
-    When marking rows several times over, pass the unmarked rows as ``like``.
+    When marking rows several times over, pass the unmarked rows as ``like``. The ``row_count`` of
+    both frames together sets the number of tasks.
     """
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
-    joined = join_parents(rows, marked, column, "left", like)
+    joined = join_parents(rows, marked, column, "left", like, row_count)
     return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 

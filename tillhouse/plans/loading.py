@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillhouse.operators.constraints import (
     orphan_counts,
     reasons,
     require_no_orphans,
+    row_counts,
 )
 from tillhouse.operators.frames import any_of, literal_frame, stack, union_all
 from tillhouse.operators.joins import join_parents
@@ -119,12 +120,15 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
     the note ``broken_rules``; :func:`checked_load` enforces them. Returns the counts per table.
     """
     shop, dataset = Shop(spark, source), Dataset.replacing(spark, target)
+    sizes = row_counts(shop)
 
     def load(table: Table) -> None:
         rows, quarantine = shop[table.name], _quarantine(table.name)
         if table.foreign_keys:
-            dataset.replace(quarantine, _unloadable(table, shop, dataset))
-            rows = rows.join(dataset[quarantine], "id", "left_anti")
+            dataset.replace(quarantine, _unloadable(table, shop, dataset, sizes))
+            held = dataset[quarantine].select("id")
+            row_count = sizes[table.name] + dataset.tables[quarantine].written_rows
+            rows = join_parents(rows, held, "id", "left_anti", row_count=row_count)
         dataset.replace(table.name, rows)
 
     for wave in load_waves():
@@ -281,17 +285,18 @@ def _quarantine(name: str) -> str:
     return f"quarantined_{name}"
 
 
-def _unloadable(table: Table, shop: Shop, dataset: Dataset) -> DataFrame:
+def _unloadable(table: Table, shop: Shop, dataset: Dataset, sizes: Mapping[str, int]) -> DataFrame:
     """A table's rows that cannot be loaded, with the ``reason`` and the ``broken_keys``."""
     rows = plain = shop[table.name]
     absent, set_aside = {}, {}
     for key in table.foreign_keys:
         exists, held = f"_{key.subject}_exists", f"_{key.subject}_held"
-        rows = mark_matches(rows, key.column, shop[key.parent].select("id"), exists, like=plain)
+        parents, row_count = shop[key.parent].select("id"), sizes[table.name] + sizes[key.parent]
+        rows = mark_matches(rows, key.column, parents, exists, plain, row_count)
         absent[key.column] = ~F.col(exists)
         if _quarantine(key.parent) in dataset:
             held_parents = dataset[_quarantine(key.parent)].select("id")
-            rows = mark_matches(rows, key.column, held_parents, held, like=plain)
+            rows = mark_matches(rows, key.column, held_parents, held, plain, row_count)
             set_aside[key.column] = F.col(held)
     reason = F.when(any_of(absent.values()), "orphan").otherwise("dependent")
     broken_keys = F.concat(reasons(absent), reasons(set_aside))
